@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.conventions import INVESTMENT_CLASSES, SAVINGS
 from tallyworth.functions.money import ratio, total
+from tallyworth.workspace import materialize
 
 CLASSES = (*INVESTMENT_CLASSES, SAVINGS)
 SHARES = tuple(f"{name}_share" for name in CLASSES)
@@ -39,18 +40,19 @@ def fit_centres(shares: DataFrame, segments: int = 5, seed: int = 0) -> list[Cen
     bounds the work of every iteration. The cells are then laid out in a fixed way, so the centres
     depend on the data and the seed, and not on how the input was partitioned.
     """
-    if shares.isEmpty():
-        return []
     cell = F.array(*[F.round(F.col(share) * _GRID_STEPS).cast("int") for share in SHARES])
     mean = [F.avg(F.col(share).cast("decimal(13,12)")).cast("double") for share in SHARES]
-    cells = (
+    cells = materialize(
         shares.groupBy(cell.alias("cell"))
         .agg(array_to_vector(F.array(*mean)).alias("features"), F.count("*").alias("weight"))
         .repartition(_GRID_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
     )
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(cells)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    centres = [row.features.toArray() for row in cells.take(segments + 1)]
+    if len(centres) > segments:
+        means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3)
+        centres = means.fit(cells).clusterCenters()
+    return sorted(centre.tolist() for centre in centres)
 
 
 def assign_segments(shares: DataFrame, centres: Sequence[Centre]) -> DataFrame:

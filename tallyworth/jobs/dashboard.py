@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions.money import total
-from tallyworth.jobs.reports import report_rejected_prices
+from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.jobs.workbooks import LoadedWorkbooks, load_workbooks
 from tallyworth.operators.history import balance_history
 from tallyworth.operators.holdings import current_holdings
@@ -39,7 +39,7 @@ def refresh_dashboard(
             balance_history(ledger, prices, bank, loans, params, conventions), output_dir
         ),
         lambda: write_holdings(current_holdings(ledger, prices, bank, conventions), output_dir),
-        lambda: report_rejected_prices(prices, output_dir),
+        lambda: quarantine_prices(prices, output_dir),
     )
     return write_table(_summary(loaded, holdings, history), output_dir, "refresh_summary")
 

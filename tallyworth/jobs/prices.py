@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.jobs import progress
-from tallyworth.jobs.reports import report_rejected_prices
+from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import drop_incomplete
-from tallyworth.operators.prices import accepted_prices, price_changes, rejected_prices
+from tallyworth.operators.prices import (
+    accepted_prices,
+    price_changes,
+    rejected_prices,
+    unusable_price_rows,
+)
 from tallyworth.operators.quotes import current_prices, quote_history
 from tallyworth.schemas import PRICE_KEY
 from tallyworth.sinks.keyed_table import KeyedTable
@@ -66,22 +71,23 @@ def upsert_price_list(
 ) -> DataFrame:
     """Merge the price list of `run_date`, and any newly typed prices, into the price table.
 
-    Conflicting and incomplete rows go to `rejected_prices` if typed and to `rejected_quotes` if
-    listed. Returns the whole table, with what the list did to each price as `action`: `inserted`,
-    `updated` or `kept`.
+    Conflicting and incomplete rows go to `quarantined_prices` if typed and to `quarantined_quotes`
+    if listed. Returns the whole table, with what the list did to each price as `action`:
+    `inserted`, `updated` or `kept`.
     """
     table = price_table(tables.spark, output_dir)
     price_list, *_ = run_together(
         tables.spark,
         lambda: publish_price_list(tables, output_dir, run_date, conventions),
         lambda: _import_typed_prices(table, tables.asset_values),
-        lambda: report_rejected_prices(tables.asset_values, output_dir),
+        lambda: quarantine_prices(tables.asset_values, output_dir),
     )
     stored = table.read().where(F.col("date") == run_date).drop("action")
+    unusable = unusable_price_rows(price_list, rejected_prices(price_list))
     version, _ = run_together(
         tables.spark,
         lambda: table.replace(price_changes(stored, accepted_prices(price_list))),
-        lambda: write_table(rejected_prices(price_list), output_dir, "rejected_quotes"),
+        lambda: write_table(unusable, output_dir, "quarantined_quotes"),
     )
     action = F.when(F.col("_version") == version, F.col("action")).otherwise(KEPT)
     return table.read_versioned().select(*PRICE_KEY, "unit_price", action.alias("action"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.operators.history import balance_history, unleveraged_history
 from tallyworth.operators.holdings import current_holdings
-from tallyworth.operators.prices import rejected_prices
+from tallyworth.operators.prices import rejected_prices, unusable_price_rows
 from tallyworth.sinks.reports import write_history, write_holdings, write_table
 from tallyworth.sources.tables import Tables
 from tallyworth.workspace import run_together
@@ -65,10 +65,24 @@ def publish_unleveraged_history(
 
 
 def report_rejected_prices(asset_values: DataFrame, output_dir: str) -> DataFrame:
-    """Write the typed prices that no report uses, with the reason, as `rejected_prices`."""
+    """Write `rejected_prices`: the assets and days that go unpriced because of a conflict."""
     return write_table(rejected_prices(asset_values), output_dir, "rejected_prices")
 
 
+def quarantine_prices(
+    asset_values: DataFrame, output_dir: str, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Write every conflicting or incomplete row, with the reason, as `quarantined_prices`.
+
+    The rejected keys are stored first, unless given. Spark then knows how few they are, and need
+    not shuffle the prices again.
+    """
+    if rejected is None:
+        rejected = report_rejected_prices(asset_values, output_dir)
+    unusable = unusable_price_rows(asset_values, rejected)
+    return write_table(unusable, output_dir, "quarantined_prices")
+
+
 def _with_rejected_prices(
     publish: Callable[[], DataFrame], tables: Tables, output_dir: str
 ) -> DataFrame:

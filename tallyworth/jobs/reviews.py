@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyworth.analytics.ledger_audit import broken_rules
 from tallyworth.analytics.price_audit import price_conflicts
-from tallyworth.jobs.reports import report_rejected_prices
+from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.sinks.reports import write_table
 from tallyworth.sources.tables import Tables
-from tallyworth.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +32,7 @@ def review_ledger(tables: Tables, output_dir: str) -> DataFrame:
 
 
 def review_prices(tables: Tables, output_dir: str) -> DataFrame:
-    """Write the prices typed more than once as `price_conflicts`, and the `rejected_prices`."""
-    conflicts, _ = run_together(
-        tables.spark,
-        lambda: write_table(price_conflicts(tables.asset_values), output_dir, "price_conflicts"),
-        lambda: report_rejected_prices(tables.asset_values, output_dir),
-    )
-    return conflicts
+    """Write and return `price_conflicts`, and quarantine all rows of the keys that it rejects."""
+    repeats = write_table(price_conflicts(tables.asset_values), output_dir, "price_conflicts")
+    quarantine_prices(tables.asset_values, output_dir, repeats.where("rejected"))
+    return repeats

@@ -14,7 +14,7 @@ from tallyworth.schemas import QUANTITY, SHEET_SCHEMAS
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sinks.reports import write_table
 from tallyworth.sources import sheets
-from tallyworth.sources.exports import latest_export, with_sheets
+from tallyworth.sources.exports import latest_export, read_export_folders, with_sheets
 from tallyworth.sources.tables import Tables
 from tallyworth.workspace import materialize, run_together
 
@@ -35,6 +35,12 @@ class LoadedWorkbooks:
         return lines.select(*sheets.LINE_KEY, "status", "date", *sheets.TEXT_CELLS, value)
 
 
+def collect_exports(tables: Tables, output_dir: str) -> DataFrame:
+    """Gather sheet files, stored as `<portfolio_id>/<export>/<sheet>.csv`, as `workbook_exports`."""
+    exports = read_export_folders(tables.spark, tables.folder)
+    return write_table(exports, output_dir, "workbook_exports")
+
+
 def load_workbooks(tables: Tables, output_dir: str) -> LoadedWorkbooks:
     """Load each portfolio's newest export into five typed tables, setting bad lines aside.
 

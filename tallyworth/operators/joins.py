@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     route = F.xxhash64(*keys)
     routed = rows.withColumn("_route", route)
-    return routed.join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
 def asof_join(

@@ -18,8 +18,7 @@ from tallyworth.functions.money import running_total, total
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import movements
 from tallyworth.operators.prices import valuation_date
-from tallyworth.operators.series import stack
-from tallyworth.schemas import PORTFOLIO_DAY, POSITION
+from tallyworth.schemas import ASSET, PORTFOLIO_DAY, POSITION
 
 DAILY_COLUMNS = ("portfolio_id", "date", "name", "account_class", "unit_type", "qty_cum")
 DAILY_ORDER = ("portfolio_id", "date", "account_class", "name", "unit_type")
@@ -67,24 +66,20 @@ def on_spine(rows: DataFrame, flows: DataFrame, conventions: Conventions = STAND
     return marked.where(~early | F.col("_moved")).drop("_moved")
 
 
-def fill_positions(
-    flows: DataFrame, days: DataFrame, on: Sequence[str] = ("portfolio_id",)
-) -> DataFrame:
-    """The `qty_cum` of each position on the given days, from its first movement on.
+def fill_positions(flows: DataFrame, days: DataFrame) -> DataFrame:
+    """The `qty_cum` of each position on the given days of its portfolio, once it has opened.
 
-    `days` has a row per `date` and `on` key, and its other columns are passed through. A closed
-    position stays, at 0. Flows and wanted days share one running sum, so nothing is computed for
-    days that were not asked for.
+    A closed position stays, at 0. Nothing is computed for days that were not asked for.
     """
-    opened = flows.groupBy(*POSITION).agg(F.min("date").alias("_opened"))
-    wanted = lookup(opened, days, on, "inner").where(F.col("date") >= F.col("_opened"))
-    is_wanted = F.isnotnull("_opened")
-    return (
-        stack(flows.select(*POSITION, "date", "qty"), wanted)
-        .withColumn("qty_cum", running_total("qty", so_far(POSITION, "date", is_wanted)))
-        .where(is_wanted)
-        .drop("qty", "_opened")
-    )
+    years = _by_year(days, ["portfolio_id"])
+    return _days_held(lookup(running_position(flows), years, ["portfolio_id"], "inner"))
+
+
+def fill_asset_positions(flows: DataFrame, days: DataFrame) -> DataFrame:
+    """`fill_positions` for days that belong to one asset. Their other columns are passed through."""
+    # An asset has few rows per day, so one shuffle can serve both the running sum and the join.
+    running = running_position(flows.repartition(*ASSET)).hint("merge")
+    return _days_held(running.join(_by_year(days, ASSET), list(ASSET)))
 
 
 def sort_positions(positions: DataFrame) -> DataFrame:
@@ -116,6 +111,37 @@ def daily_positions(
     )
 
 
+def _by_year(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack a series into a row per key and year.
+
+    A quantity is then compared only with the days of the years in which it held. Joining it to all
+    days of its key would be quadratic in the length of the history.
+    """
+    day = F.struct(*[name for name in days.columns if name not in keys])
+    return (
+        days.repartition(*keys)
+        .groupBy(*keys, F.year("date"))
+        .agg(
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+            F.collect_list(day).alias("days"),
+        )
+    )
+
+
+def _days_held(running_by_year: DataFrame) -> DataFrame:
+    """Unpack the days on which each running quantity held."""
+    since, until = F.col("since"), F.col("until")
+    return (
+        running_by_year.withColumnRenamed("date", "since")
+        .withColumn("until", F.least(F.date_sub("next_date", 1), "last_day"))
+        .where(F.greatest(since, "first_day") <= until)
+        .select(*POSITION, since, until, F.inline("days"), "qty_cum")
+        .where(F.col("date").between(since, until))
+        .drop("since", "until")
+    )
+
+
 def _quantity_spans(
     flows: DataFrame, asset_values: DataFrame, conventions: Conventions
 ) -> DataFrame:

@@ -17,14 +17,18 @@ def accepted_prices(asset_values: DataFrame) -> DataFrame:
 
 
 def rejected_prices(asset_values: DataFrame) -> DataFrame:
+    """The keys that give no price because their rows conflict, with the `low` and `high` typed."""
+    return _price_ranges(asset_values).where(F.col("low") != F.col("high"))
+
+
+def unusable_price_rows(asset_values: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows that give no price, with the `reason`.
 
-    That is `conflicting` for all rows of a key with different prices, and otherwise `incomplete`
-    for a row that lacks its date, name or price.
+    That is `conflicting` for all rows of a `rejected` key, and otherwise `incomplete` for a row
+    that lacks its date, name or price.
     """
-    conflicts = _price_ranges(asset_values).where(F.col("low") != F.col("high"))
     marked = lookup(
-        asset_values, conflicts.select(*PRICE_KEY, F.lit("conflicting").alias("reason")), PRICE_KEY
+        asset_values, rejected.select(*PRICE_KEY, F.lit("conflicting").alias("reason")), PRICE_KEY
     )
     incomplete = F.when(~all_present(*PRICE_KEY, "unit_price"), "incomplete")
     judged = marked.select(*asset_values.columns, F.coalesce("reason", incomplete).alias("reason"))

@@ -10,18 +10,23 @@ from tallyworth.functions.measures import compound_curve
 from tallyworth.functions.money import known_total, market_value
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import capital_trades
-from tallyworth.operators.positions import DAILY_COLUMNS, daily_flows, fill_positions, on_spine
+from tallyworth.operators.positions import (
+    DAILY_COLUMNS,
+    daily_flows,
+    fill_asset_positions,
+    on_spine,
+)
 from tallyworth.operators.prices import accepted_prices
 from tallyworth.operators.series import days_since_start
 from tallyworth.operators.settings import with_settings
-from tallyworth.schemas import ASSET, PORTFOLIO_DAY, PRICE_KEY
+from tallyworth.schemas import PORTFOLIO_DAY, PRICE_KEY
 
 CLASS_VALUES = tuple(f"{name}_value" for name in INVESTMENT_CLASSES)
 
 
 def mark_to_market(flows: DataFrame, prices: DataFrame) -> DataFrame:
     """Each position's quantity and `market_value` on every day with a price for its name."""
-    return fill_positions(flows, prices, ASSET).select(
+    return fill_asset_positions(flows, prices).select(
         *DAILY_COLUMNS, "unit_price", market_value("qty_cum", "unit_price").alias("market_value")
     )
 

@@ -131,7 +131,9 @@ def capital_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after a round trip through its CSV file."""
-    return reports.write_history(Inputs(spark, data_dir).history, new_folder(spark, "history"))
+    output_dir = new_folder(spark, "history")
+    written = reports.write_history(Inputs(spark, data_dir).history, output_dir)
+    return reports.read_csv(spark, f"{output_dir}/history", written.schema)
 
 
 def _report_days(data: Inputs) -> DataFrame:

@@ -102,7 +102,9 @@ def sort_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after a round trip through its CSV file."""
-    return reports.write_holdings(Inputs(spark, data_dir).holdings, new_folder(spark, "holdings"))
+    output_dir = new_folder(spark, "holdings")
+    written = reports.write_holdings(Inputs(spark, data_dir).holdings, output_dir)
+    return reports.read_csv(spark, f"{output_dir}/holdings", written.schema)
 
 
 def _with_sides(**sides: DataFrame) -> DataFrame:

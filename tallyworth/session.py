@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
 
 from __future__ import annotations
 
@@ -6,13 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they only affect speed and memory.
-RECOMMENDED_SETTINGS = {
+# Fixed when the session starts. Debugging records the Python call site of every column, which
+# doubles the time that a large plan takes to build.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied unless the deployment has chosen otherwise.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Join by hashing, without a sort, wherever one side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,8 +30,16 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Leave `master` out when running under `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name)
+    """The running session, or else a new one. Leave `master` out under `spark-submit`."""
+    running = SparkSession.getActiveSession()
+    if running:
+        return running
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -1,14 +1,19 @@
-"""The CSV files that dashboards read, and plain Parquet tables for everything else."""
+"""The CSV files that dashboards read, and plain Parquet tables for everything else.
+
+A report is computed in full before its folder is overwritten. The previous files therefore stay in
+place for as long as possible, and survive a run that fails on the way.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tallyworth.functions.dates import WORKBOOK_DATE_FORMAT
 from tallyworth.operators.holdings import sort_holdings
+from tallyworth.workspace import materialize
 
+_ISO_DATES = "yyyy-MM-dd"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -23,33 +28,43 @@ _UNUSED_TEXT = chr(0xFDD0)
 
 
 def write_holdings(holdings: DataFrame, output_dir: str, name: str = "holdings") -> DataFrame:
-    """Publish holdings, largest first per portfolio. A large portfolio runs on into the next file."""
-    return write_csv(sort_holdings(holdings), output_dir, name)
+    """Publish holdings, largest first per portfolio, and return them.
+
+    A large portfolio runs on into the next file, so read the files in the order of their names.
+    """
+    holdings = materialize(holdings)
+    write_csv(sort_holdings(holdings), output_dir, name)
+    return holdings
 
 
 def write_history(history: DataFrame, output_dir: str, name: str = "history") -> DataFrame:
-    """Publish a history, with each portfolio's days together and in date order."""
+    """Publish a history, with each portfolio's days together and in date order, and return it."""
     ordered = history.repartition("portfolio_id").sortWithinPartitions("portfolio_id", "date")
-    return write_csv(ordered, output_dir, name)
+    history = materialize(ordered)
+    write_csv(history, output_dir, name)
+    return history
 
 
 def write_price_list(prices: DataFrame, output_dir: str, name: str = "price_list") -> DataFrame:
-    """Publish a price list with dates like 31-Dec-2020, ready to paste into a workbook."""
+    """Publish a price list with dates like 31-Dec-2020, as workbooks show them, and return it."""
+    prices = materialize(prices)
     ordered = prices.orderBy("portfolio_id", "name", "unit_price")
-    return write_csv(ordered, output_dir, name, WORKBOOK_DATE_FORMAT)
+    write_csv(ordered, output_dir, name, WORKBOOK_DATE_FORMAT)
+    return prices
+
+
+def write_csv(rows: DataFrame, output_dir: str, name: str, date_format: str = _ISO_DATES) -> None:
+    """Overwrite the CSV folder `name` inside `output_dir`. Every file has a header."""
+    cells = rows.selectExpr(*map(_printable, rows.schema))
+    cells.write.csv(f"{output_dir}/{name}", "overwrite", dateFormat=date_format, **_CSV_DIALECT)
 
 
-def write_csv(
-    rows: DataFrame, output_dir: str, name: str, date_format: str = "yyyy-MM-dd"
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, date_format: str = _ISO_DATES
 ) -> DataFrame:
-    """Overwrite the CSV folder `name` inside `output_dir`, and return its contents."""
-    path = f"{output_dir}/{name}"
-    options = {**_CSV_DIALECT, "dateFormat": date_format}
-    cells = [_printable(field).alias(field.name) for field in rows.schema]
-    rows.select(*cells).write.csv(path, mode="overwrite", **options)
-    return rows.sparkSession.read.csv(
-        path, schema=rows.schema, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST", **options
-    )
+    """Read back exactly what `write_csv` wrote."""
+    reader = spark.read.options(multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
+    return reader.csv(folder, schema, dateFormat=date_format, **_CSV_DIALECT)
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -59,10 +74,13 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _printable(field: StructField) -> Column:
+def _printable(field: StructField) -> str:
     """Spark prints decimals below a millionth, zero included, like 0E-8. Spell those out."""
-    value = F.col(field.name)
+    name = f"`{field.name}`"
     if not isinstance(field.dataType, DecimalType):
-        return value
-    text = value.cast("string")
-    return F.when(text.contains("E"), F.format_number(value, field.dataType.scale)).otherwise(text)
+        return name
+    scale = field.dataType.scale
+    return f"""
+        CASE WHEN {name} = 0 THEN '{0:.{scale}f}'
+             WHEN abs({name}) < 0.000001 THEN format_number({name}, {scale})
+             ELSE string({name}) END AS {name}"""

@@ -12,9 +12,9 @@ class SmallFiles:
     """The files of one folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._new_path(folder)
-        self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder = folder
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._new_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern; none if the folder is missing."""
@@ -35,4 +35,4 @@ class SmallFiles:
             raise FileExistsError(f"Another writer has published {target.toString()}.")
 
     def _path(self, name: str):
-        return self._new_path(self._folder, name)
+        return self._new_path(self.folder, name)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworth.schemas import SHEET_SCHEMAS, TABLE_SCHEMAS
+
 # A SQL LIKE pattern for the names of exports, such as "Finances (3).xlsx".
 EXPORT_NAME_PATTERN = "Finances%.xlsx"
 
@@ -12,6 +14,33 @@ EXPORT_NAME_PATTERN = "Finances%.xlsx"
 EXPORT_ORDER = ("modified_at", "file_name", "export_id")
 
 
+def read_export_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Rows for `workbook_exports` from files like `root/<portfolio_id>/<export>/<sheet>.csv`.
+
+    Each workbook has been saved as a folder of its own name, with a UTF-8 file per sheet. Its time
+    is that of its newest sheet, and its id follows from its owner, name and time.
+    """
+    parts = F.split("path", "/")
+    files = spark.read.load(f"{root}/*/*/{{{','.join(SHEET_SCHEMAS)}}}.csv", "binaryFile").select(
+        F.element_at(parts, -3).try_cast("long").alias("portfolio_id"),
+        F.element_at(parts, -2).alias("file_name"),
+        F.element_at(parts, -1).alias("sheet_file"),
+        "modificationTime",
+        F.col("content").cast("string").alias("text"),
+    )
+    texts = [
+        F.max(F.when(F.col("sheet_file") == f"{sheet}.csv", F.col("text"))).alias(f"{sheet}_csv")
+        for sheet in SHEET_SCHEMAS
+    ]
+    return (
+        files.where(F.isnotnull("portfolio_id"))
+        .groupBy("portfolio_id", "file_name")
+        .agg(F.max("modificationTime").alias("modified_at"), *texts)
+        .withColumn("export_id", F.xxhash64("portfolio_id", "file_name", "modified_at"))
+        .select(*TABLE_SCHEMAS["workbook_exports"].names)
+    )
+
+
 def candidate_exports(files: DataFrame, name_pattern: str = EXPORT_NAME_PATTERN) -> DataFrame:
     """The files that are named like an export."""
     return files.where(F.col("file_name").like(name_pattern))

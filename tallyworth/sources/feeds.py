@@ -87,10 +87,18 @@ def _is_usable(quote: Column) -> Column:
 
 
 def _parsed_body(feed: str) -> Column:
-    # `from_json` ignores whatever follows a complete value. Inside an envelope, that is an error.
-    envelope = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
-    schema = f"body STRUCT<{BODY_SCHEMAS[feed]}>"
-    return F.from_json(envelope, schema, {"allowSingleQuotes": "false"})["body"]
+    """The body by its declared schema, or null unless it is exactly one complete JSON value.
+
+    `from_json` ignores whatever follows a complete value. So the body is put into an envelope,
+    whose last field is reached only if nothing does.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}')),
+        f"body STRUCT<{BODY_SCHEMAS[feed]}>, complete BOOLEAN",
+        {"allowSingleQuotes": "false"},
+    )
+    # Naming the envelope twice, as in a `when`, would parse it twice.
+    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)["body"]
 
 
 def _daily_bars(feed: str, series: str) -> Column:
