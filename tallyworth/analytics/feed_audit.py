@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,23 @@ def quote_revisions(quotes: DataFrame) -> DataFrame:
     )
 
 
+def stale_quotes(
+    quotes: DataFrame, universe: DataFrame, run_date: date, max_age_days: int = 7
+) -> DataFrame:
+    """Wanted codes that were never quoted, or not lately, and how many `portfolios` want each.
+
+    The price list dates every price with the run date, so it does not show which are old.
+    """
+    newest = quotes.groupBy(*LISTING).agg(F.max("close_date").alias("close_date"))
+    return (
+        universe.groupBy(*LISTING)
+        .agg(F.count("*").alias("portfolios"))
+        .join(newest, list(LISTING), "left")
+        .withColumn("days_old", F.datediff(F.lit(run_date), "close_date"))
+        .where(F.isnull("close_date") | (F.col("days_old") > max_age_days))
+    )
+
+
 def quote_gaps(closes: DataFrame) -> DataFrame:
     """Stretches of trading days without a close, after a code's first; `ongoing` if still open.
 

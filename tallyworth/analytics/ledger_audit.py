@@ -43,12 +43,13 @@ def broken_rules(
     entries = lookup(entries, valuation_date(asset_values, "valued_on"), ["portfolio_id"])
 
     kind, qty = F.col("transaction_type"), F.col("qty")
+    is_named_asset = F.isnotnull("name") & (F.col("unit_type") != DOLLARS)
     outgoing = (kind == SELL) | is_interest(conventions)
     rules = {
         "missing_field": ~all_present("date", "name", "account_class", "unit_type", "qty"),
         "unknown_class": ~F.col("account_class").isin(*INVESTMENT_CLASSES),
         "wrong_sign": (outgoing & (qty > 0)) | ((kind == PROCEEDS) & (qty < 0)),
-        "unlisted_asset": F.isnotnull("name") & (F.col("unit_type") != DOLLARS) & F.isnull("listed"),
+        "unlisted_asset": is_named_asset & F.isnull("listed"),
         "after_valuation": F.col("date") > F.col("valued_on"),
     }
     verdicts = F.array(*[F.when(broken, rule) for rule, broken in rules.items()])

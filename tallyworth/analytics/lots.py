@@ -22,7 +22,7 @@ from tallyworth.schemas import ASSET, POSITION
 
 
 def inventory(flows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each net trade with its `unit_price` and, after it, the totals `bought`, `sold` and `qty_held`.
+    """Each net trade with its `unit_price`, and the `bought`, `sold` and `qty_held` after it.
 
     A running sum that is never allowed below 0 equals the plain running sum, lifted by the deepest
     that it has been. So the holding needs no step-by-step pass.

@@ -91,9 +91,9 @@ def return_correlations(
         "left_semi",
     )
     series = growth.select("item", "period", "growth")
-    pairs = co_occurrences(members)
-    pairs = lookup(pairs, series.toDF("item_a", "period", "growth_a"), ["item_a"], "inner")
-    pairs = lookup(pairs, series.toDF("item_b", "period", "growth_b"), ["item_b", "period"], "inner")
+    series_a, series_b = (series.toDF(f"item_{side}", "period", f"growth_{side}") for side in "ab")
+    pairs = lookup(co_occurrences(members), series_a, ["item_a"], "inner")
+    pairs = lookup(pairs, series_b, ["item_b", "period"], "inner")
 
     labels = {f"{part}_{side}": F.col(f"item_{side}.{part}") for side in "ab" for part in LISTING}
     return (

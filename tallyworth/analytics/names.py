@@ -34,17 +34,18 @@ def misspelled_asset_names(
         .withColumn("typed", squashed("name"))
     )
     segments = range(max_distance + 1)
-    own_keys = [_segment_key("known", max_distance, index) for index in segments]
-    probe_keys = [
-        _segment_key("typed", max_distance, index, shift, surplus=shift + later_shift)
-        for index in segments
-        for shift in range(-index, index + 1)
-        for later_shift in range(index - max_distance, max_distance - index + 1)
-    ]
     index = listed.select(
         "portfolio_id", F.col("name").alias("suggested_name"), squashed("name").alias("known")
-    ).withColumn("segment", F.explode(F.array(*own_keys)))
-    probes = unknown.withColumn("segment", F.explode(F.array_distinct(F.array(*probe_keys))))
+    )
+    index = _with_segments(index, "known", max_distance, [[part, 0, 0] for part in segments])
+    # Some unchanged segment has no more edits on either side of it than there are segments.
+    places = [
+        [part, shift, shift + later_shift]
+        for part in segments
+        for shift in range(-part, part + 1)
+        for later_shift in range(part - max_distance, max_distance - part + 1)
+    ]
+    probes = _with_segments(unknown, "typed", max_distance, places)
 
     near = F.when(F.col("distance") >= 0, F.struct("distance", "suggested_name"))
     return (
@@ -82,9 +83,18 @@ def asset_identity_groups(asset_info: DataFrame) -> DataFrame:
     return lookup(codes, sizes, ["group_code"]).select("code", *sizes.columns)
 
 
-def _segment_key(text: str, max_distance: int, index: int, shift: int = 0, surplus: int = 0) -> Column:
-    """Identifies segment `index` of a name `surplus` shorter than `text`, found `shift` places on."""
-    length = F.length(text) - surplus
-    start, end = (F.floor(length * cut / (max_distance + 1)) for cut in (index, index + 1))
-    letters = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64(length, F.lit(index), letters)
+def _with_segments(
+    names: DataFrame, text: str, max_distance: int, places: list[list[int]]
+) -> DataFrame:
+    """One row per distinct `segment` key of each name.
+
+    A place `[part, shift, surplus]` takes that part of a name which is `surplus` letters shorter
+    than `text`, and looks for it `shift` letters further on.
+    """
+
+    def key(place: Column) -> Column:
+        part, shift, length = place[0], place[1], F.length(text) - place[2]
+        start, end = ((length * cut / (max_distance + 1)).cast("int") for cut in (part, part + 1))
+        return F.xxhash64(length, part, F.substring(text, start + shift + 1, end - start))
+
+    return names.withColumn("segment", F.explode(F.array_distinct(F.transform(F.lit(places), key))))

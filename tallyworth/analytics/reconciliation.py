@@ -13,7 +13,8 @@ from tallyworth.functions.money import as_amount, known_total, or_zero, running_
 from tallyworth.operators.history import recorded_assets, report_days
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.ledger import drop_incomplete, is_cash, is_interest
-from tallyworth.operators.prices import valuation_date
+from tallyworth.operators.loan import daily_interest
+from tallyworth.operators.prices import at_valuation_date, valuation_date
 from tallyworth.operators.savings import carry_savings, cumulative_injections
 from tallyworth.operators.series import stack, to_date
 from tallyworth.schemas import PORTFOLIO_DAY
@@ -81,6 +82,21 @@ def earmark_shortfalls(
     )
 
 
+def uncounted_interest(
+    ledger: DataFrame,
+    asset_values: DataFrame,
+    cash_accounts: DataFrame,
+    conventions: Conventions = STANDARD,
+) -> DataFrame:
+    """Loan interest that the history leaves out because it is not dated on a report date.
+
+    Gives each such day's `interest`; undated payments form a day of their own.
+    """
+    days = report_days(ledger, asset_values, cash_accounts, conventions)
+    missed = daily_interest(ledger, conventions).join(days, list(PORTFOLIO_DAY), "left_anti")
+    return missed.where(F.col("interest") != 0)
+
+
 def report_reconciliation(
     ledger: DataFrame,
     asset_values: DataFrame,
@@ -98,14 +114,15 @@ def report_reconciliation(
         .groupBy("portfolio_id")
         .agg(total("amount").alias("holdings_total"))
     )
-    days = report_days(ledger, asset_values, cash_accounts, conventions)
+    dates = valuation_date(asset_values)
+    # Gross assets on a day depend on no other day's prices.
+    days = report_days(ledger, at_valuation_date(asset_values, dates), cash_accounts, conventions)
     history = carry_savings(cumulative_injections(days)).select(
         *PORTFOLIO_DAY, recorded_assets().alias("history_total")
     )
     difference = as_amount(or_zero("holdings_total") - F.col("history_total"))
     return (
-        valuation_date(asset_values)
-        .join(snapshot, "portfolio_id", "left")
+        dates.join(snapshot, "portfolio_id", "left")
         .join(history, list(PORTFOLIO_DAY), "left")
         .select(
             *PORTFOLIO_DAY,

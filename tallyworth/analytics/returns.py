@@ -73,7 +73,7 @@ def money_weighted_return(
 
     `annual_growth` is a factor, so 1.07 means 7% a year. It is found by bisection, and is null
     unless the gap changes sign between `LOWEST_GROWTH` and `HIGHEST_GROWTH`. Flows are netted per
-    day first, so the search runs over an array bounded by the calendar and needs no further shuffle.
+    day first, so the search runs over an array bounded by the calendar, with no further shuffle.
     """
     newest_first = so_far(ASSET, F.desc("date"))
     prices = accepted_prices(asset_values)
@@ -210,7 +210,7 @@ def _solve_growth(flows: Column, end_value: Column) -> Column:
         return F.struct(middle.alias("middle"), step.alias("step"))
 
     low_side = side(F.lit(LOWEST_GROWTH))
-    # The step's sign makes the search move up wherever the gap is on the same side as at the bottom.
+    # The step's sign moves the search up wherever the gap is on the same side as at the bottom.
     start = F.struct(
         F.lit((LOWEST_GROWTH + HIGHEST_GROWTH) / 2).alias("middle"),
         (low_side * (HIGHEST_GROWTH - LOWEST_GROWTH) / 2).alias("step"),

@@ -80,11 +80,11 @@ def _through_subsets(packed: DataFrame) -> DataFrame:
     `shared_codes` is the subset's size. It may understate a match, but never a set's best one,
     since everything that two sets share is among the subsets too.
     """
-    mask = F.col("mask")
+    mask, all_codes = F.col("mask"), F.expr("shiftleft(1, size(codes)) - 1")
     chosen = [F.when(F.getbit(mask, F.lit(at)) == 1, F.get("codes", at)) for at in range(SMALL)]
     subsets = (
         packed.where(F.col("size") <= SMALL)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(codes)) - 1"))))
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), all_codes)))
         .withColumn("shared_codes", F.bit_count(mask).cast("long"))
         .where(F.col("shared_codes") * 2 >= F.col("size"))
         .select("portfolio_id", "size", "shared_codes", F.xxhash64(*chosen).alias("subset"))

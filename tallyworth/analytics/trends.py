@@ -15,7 +15,7 @@ _PORTFOLIO = ["portfolio_id"]
 
 
 def interpolated_net_worth(history: DataFrame) -> DataFrame:
-    """Net worth on the first of each month, on the straight line between the known days around it."""
+    """Net worth on the first of each month, on the line between the known days around it."""
     following = F.lead(F.struct("date", "net_worth")).over(in_order(_PORTFOLIO, "date"))
     months = dates.numbers_between(
         dates.month_number(F.date_sub("date", 1)) + 1,

@@ -8,6 +8,7 @@ rule that was seen often enough. Training is one aggregation, and anyone can rea
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,15 +69,16 @@ def entry_role(train_before: datetime) -> Column:
 
 def learn_rules(examples: DataFrame) -> DataFrame:
     """The rules for labelled `entry_features`, with their `examples` and `confidence`."""
-    patterns = [F.struct(F.lit(n).alias("depth"), _pattern(n).alias("pattern")) for n in DEPTHS]
+    patterns = [F.struct(F.lit(depth), _pattern(depth), _wording(depth)) for depth in DEPTHS]
+    rule = ("depth", "pattern", "wording")
     commonest = F.struct(-F.col("examples"), "transaction_type")
     return (
         examples.groupBy(*FEATURES, "transaction_type")
         .count()
-        .select(F.inline(F.array(*patterns)), "transaction_type", "count")
-        .groupBy("depth", "pattern", "transaction_type")
+        .select(F.inline(F.array(*patterns)).alias(*rule), "transaction_type", "count")
+        .groupBy(*rule, "transaction_type")
         .agg(F.sum("count").alias("examples"))
-        .groupBy("depth", "pattern")
+        .groupBy(*rule)
         .agg(
             F.min_by("transaction_type", commonest).alias("predicted_type"),
             F.sum("examples").alias("examples"),
@@ -88,16 +90,14 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 
 def suggest_types(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `predicted_type` to `entry_features`; null only if there are no rules at all."""
-    suggestions = [f"_type_{depth}" for depth in DEPTHS]
-    for depth, suggestion in zip(DEPTHS, suggestions):
+    suggestions = {depth: f"_type_{depth}" for depth in reversed(DEPTHS) if depth > 0}
+    for depth, suggestion in suggestions.items():
         level = rules.where(F.col("depth") == depth).select("pattern", "predicted_type")
-        entries = lookup(
-            entries.withColumn("pattern", _pattern(depth)),
-            level.toDF("pattern", suggestion),
-            ["pattern"],
-        )
-    best = F.coalesce(*reversed(suggestions))
-    return entries.withColumn("predicted_type", best).drop("pattern", *suggestions)
+        entries = entries.withColumn("pattern", _pattern(depth))
+        entries = lookup(entries, level.toDF("pattern", suggestion), ["pattern"])
+    for_any_entry = rules.where(F.col("depth") == 0).select("predicted_type").scalar()
+    best = F.coalesce(*suggestions.values(), for_any_entry)
+    return entries.withColumn("predicted_type", best).drop("pattern", *suggestions.values())
 
 
 def accuracy_by_type(scored: DataFrame) -> DataFrame:
@@ -110,5 +110,10 @@ def accuracy_by_type(scored: DataFrame) -> DataFrame:
 
 
 def _pattern(depth: int) -> Column:
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("(none)")) for name in FEATURES[:depth]]
-    return F.concat_ws(" | ", *values)
+    """A hash of the first features. They are chained, since one call would just skip a null."""
+    return reduce(F.xxhash64, FEATURES[:depth], F.lit(0).cast("long"))
+
+
+def _wording(depth: int) -> Column:
+    """The same features for people to read."""
+    return F.concat_ws(", ", *[F.format_string(f"{name}=%s", name) for name in FEATURES[:depth]])

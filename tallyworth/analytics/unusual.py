@@ -8,8 +8,6 @@ gets low scores.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,14 +78,14 @@ def _with_size_score(entries: DataFrame, prices: DataFrame) -> DataFrame:
         F.round(F.avg(_log_size(F.col("unit_price")))).cast("long").alias("log_price")
     )
     log_price = F.when(is_cash(), 0).otherwise(F.col("log_price"))
+    unpriced_name = F.when(log_price.isNull(), F.col("name"))
     sized = lookup(entries, typical, ASSET).withColumns(
         {
             "size": _log_size(F.abs("qty")) + or_zero(log_price),
-            "kind": _habit("transaction_type", is_cash(), F.when(log_price.isNull(), F.col("name"))),
+            "kind": _habit("transaction_type", is_cash(), unpriced_name),
         }
     )
-    size = F.col("size")
-    kind: Sequence[str] = ("portfolio_id", "kind")
+    size, kind = F.col("size"), ("portfolio_id", "kind")
     habits = sized.groupBy(*kind).agg(
         F.count(size).alias("n"),
         F.sum(size).alias("sum"),
@@ -98,7 +96,7 @@ def _with_size_score(entries: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _size_surprise() -> Column:
-    """How far down Student's t curve of the other entries the size lies, plus a rare sign's cost."""
+    """How far down the Student's t curve of the others a size lies, plus a rare sign's cost."""
     size, others = F.col("size"), F.col("n") - 1
     mean = F.try_divide(F.col("sum") - size, others)
     scatter = F.col("squares") - size * size - others * mean * mean
@@ -106,7 +104,8 @@ def _size_surprise() -> Column:
     variance = (scatter + _PRIOR_ENTRIES * _PRIOR_SPREAD**2) / freedom * F.try_divide("n", others)
     of_size = (freedom + 1) / 2 * F.log2(1 + (size - mean) ** 2 / variance / freedom)
 
-    same_sign = F.when(F.col("qty") > 0, F.col("positives")).otherwise(F.col("n") - F.col("positives"))
+    positives = F.col("positives")
+    same_sign = F.when(F.col("qty") > 0, positives).otherwise(F.col("n") - positives)
     of_sign = F.greatest(F.log2(F.try_divide("n", same_sign * 2)), F.lit(0.0))
     return or_zero(of_size + of_sign)
 

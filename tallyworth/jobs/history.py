@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.jobs import progress
-from tallyworth.operators.history import balance_history, history_changes
+from tallyworth.operators.history import balance_history, history_changes, history_schema
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.series import stack
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sources.tables import Tables
-from tallyworth.workspace import materialize
+from tallyworth.workspace import materialize_measured
 
 _PORTFOLIO = ["portfolio_id"]
 
 
 def history_table(
-    tables: Tables, output_dir: str, conventions: Conventions = STANDARD
+    spark: SparkSession, output_dir: str, conventions: Conventions = STANDARD
 ) -> KeyedTable:
-    """The stored history, with the columns of `balance_history`."""
-    schema = balance_history(*_sheets(tables), conventions=conventions).schema
-    return KeyedTable(tables.spark, f"{output_dir}/stored_history", schema, _PORTFOLIO)
+    """The stored history, which is replaced a portfolio at a time."""
+    path = f"{output_dir}/stored_history"
+    return KeyedTable(spark, path, history_schema(conventions), _PORTFOLIO)
 
 
 def refresh_history(
@@ -39,8 +39,8 @@ def refresh_history(
     rows reach the tables with a delay, keep `until` that far in the past. `portfolio_params` has no
     times, so a changed setting shows once its portfolio has a new row.
     """
-    table = history_table(tables, output_dir, conventions)
-    sheets = _sheets(tables)
+    table = history_table(tables.spark, output_dir, conventions)
+    sheets = [tables.ledger_entries, tables.asset_values, tables.cash_accounts, tables.liabilities]
     since = progress.applied_until(table)
     end = progress.as_micros(until) if until else progress.just_after(*sheets)
     old = table.read()
@@ -49,18 +49,14 @@ def refresh_history(
 
     touched = None
     if since is not None:
-        new_rows = [progress.typed_between(sheet, since, end).select(_PORTFOLIO) for sheet in sheets]
-        touched = materialize(stack(*new_rows).distinct())
+        new_rows = stack(*[progress.typed_between(sheet, since, end) for sheet in sheets])
+        touched = materialize_measured(new_rows.select(_PORTFOLIO).distinct())
     inputs = [_within(progress.typed_between(sheet, None, end), touched) for sheet in sheets]
     history = balance_history(*inputs, tables.portfolio_params, conventions)
     table.replace(history, cleared=touched, note={progress.APPLIED_UNTIL: end})
     return history_changes(_within(old, touched), _within(table.read(), touched))
 
 
-def _sheets(tables: Tables) -> list[DataFrame]:
-    return [tables.ledger_entries, tables.asset_values, tables.cash_accounts, tables.liabilities]
-
-
 def _within(rows: DataFrame, portfolios: DataFrame | None) -> DataFrame:
     """The rows of the given portfolios, or of all."""
     return rows if portfolios is None else lookup(rows, portfolios, _PORTFOLIO, "left_semi")

@@ -36,7 +36,7 @@ KEPT = "kept"
 def publish_quote_history(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Write the `quote_history` table of daily closes and `failed_responses`. Returns the closes."""
+    """Write the daily closes as `quote_history`, and `failed_responses`. Returns the closes."""
     responses = materialize(read_responses(tables.quote_payloads, conventions))
     closes, _ = run_together(
         tables.spark,

@@ -36,7 +36,7 @@ class LoadedWorkbooks:
 
 
 def collect_exports(tables: Tables, output_dir: str) -> DataFrame:
-    """Gather sheet files, stored as `<portfolio_id>/<export>/<sheet>.csv`, as `workbook_exports`."""
+    """Write `workbook_exports` from input files named `<portfolio_id>/<export>/<sheet>.csv`."""
     exports = read_export_folders(tables.spark, tables.folder)
     return write_table(exports, output_dir, "workbook_exports")
 

@@ -10,10 +10,12 @@ from tallyworth.operators.joins import lookup
 TILE_SIDE = 256
 
 
-def co_occurrences(members: DataFrame, min_groups: int = 1, tile_side: int = TILE_SIDE) -> DataFrame:
+def co_occurrences(
+    members: DataFrame, min_groups: int = 1, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """`(item_a, item_b, groups)` for the items that share at least `min_groups` groups.
 
-    `members` holds distinct `(group, item)` rows and is read several times. `item_a` is the smaller.
+    `members` holds distinct `(group, item)` rows and is read several times. `item_a < item_b`.
 
     A qualifying pair must occur outside the `min_groups - 1` largest groups, so those are never
     expanded: they only add to the counts of pairs found elsewhere. Every other group is cut into
@@ -61,6 +63,7 @@ def _count_in_tiles(members: DataFrame, sizes: DataFrame, tile_side: int) -> Dat
         tiles.withColumn("one", F.explode("down"))
         .withColumn("other", F.explode("across"))
         .where((F.col("row") != F.col("column")) | (F.col("one") < F.col("other")))
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .withColumns({"item_a": F.least("one", "other"), "item_b": F.greatest("one", "other")})
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("groups"))
     )

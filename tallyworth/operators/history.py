@@ -9,16 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions import measures
 from tallyworth.functions.money import as_amount, or_zero
 from tallyworth.operators import loan
-from tallyworth.operators.savings import SAVINGS_COLUMNS, add_savings_days, attach_savings_detail
+from tallyworth.operators.savings import add_savings_days, attach_savings_detail
 from tallyworth.operators.series import rebase_to_first, zero_fill
 from tallyworth.operators.settings import with_settings
 from tallyworth.operators.valuation import CLASS_VALUES, daily_values
-from tallyworth.schemas import PORTFOLIO_DAY
+from tallyworth.schemas import AMOUNT, PORTFOLIO_DAY, schema_of
+
+
+def history_schema(conventions: Conventions = STANDARD) -> StructType:
+    """The columns of `balance_history`."""
+    return schema_of(
+        portfolio_id=LongType(),
+        date=DateType(),
+        **dict.fromkeys(CLASS_VALUES, AMOUNT),
+        liabilities=AMOUNT,
+        net_worth=AMOUNT,
+        lvr=DoubleType(),
+        principal_repaid=AMOUNT,
+        interest_paid=LongType(),
+        leveraged_net=AMOUNT,
+        savings_total=AMOUNT,
+        savings_change=AMOUNT,
+        bank_cash=AMOUNT,
+        injected=AMOUNT,
+        owed_cash=AMOUNT,
+        savings_target=DoubleType(),
+        net_worth_change=AMOUNT,
+        capital_gain=AMOUNT,
+        leveraged_base100=DoubleType(),
+        **dict.fromkeys(loan.loan_target_columns(conventions), DoubleType()),
+    )
 
 
 def balance_history(
@@ -46,22 +72,10 @@ def balance_history(
         or_zero("owed_cash"),
         loan_payments=F.col("interest_paid") + F.col("principal_repaid"),
     )
-    return _with_changes(zero_fill(days, CLASS_VALUES), worth, saved).select(
-        *PORTFOLIO_DAY,
-        *CLASS_VALUES,
-        "liabilities",
-        "net_worth",
-        measures.loan_to_value(F.col("liabilities"), F.col("net_worth")).alias("lvr"),
-        "principal_repaid",
-        "interest_paid",
-        "leveraged_net",
-        "savings_total",
-        "savings_change",
-        *SAVINGS_COLUMNS,
-        "net_worth_change",
-        "capital_gain",
-        "leveraged_base100",
-        *loan.loan_target_columns(conventions),
+    return (
+        _with_changes(zero_fill(days, CLASS_VALUES), worth, saved)
+        .withColumn("lvr", measures.loan_to_value(F.col("liabilities"), F.col("net_worth")))
+        .select(*history_schema(conventions).names)
     )
 
 

@@ -100,9 +100,9 @@ def drop_closed(holdings: DataFrame) -> DataFrame:
 
 def earmarked_cash(holdings: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """Each portfolio's `earmark`: its `cash` in the earmarked classes, 0 if it has none."""
-    earmarked = (F.col("name") == CASH) & F.col("account_class").isin(*conventions.earmarked_classes)
+    earmarked = F.col("account_class").isin(*conventions.earmarked_classes)
     # A filter would be pushed down into a second scan of the ledger; this reuses the first.
-    earmark = total(F.when(earmarked, F.col("qty")))
+    earmark = total(F.when(earmarked & (F.col("name") == CASH), F.col("qty")))
     return holdings.groupBy("portfolio_id").agg(earmark.alias("earmark"))
 
 
@@ -124,9 +124,9 @@ def largest_first() -> list[Column]:
     return [F.desc_nulls_last("amount"), *map(F.asc_nulls_last, labels)]
 
 
-def sort_holdings(holdings: DataFrame) -> DataFrame:
+def sort_holdings(holdings: DataFrame, *tie_breakers: str) -> DataFrame:
     """Order holdings by portfolio, then `largest_first`."""
-    return holdings.orderBy("portfolio_id", *largest_first())
+    return holdings.orderBy("portfolio_id", *largest_first(), *tie_breakers)
 
 
 def _par() -> Column:

@@ -22,10 +22,14 @@ def attach_liabilities(days: DataFrame, liabilities: DataFrame) -> DataFrame:
 def attach_interest(
     days: DataFrame, ledger: DataFrame, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Add the `interest` paid on exactly that day, as a positive cost; null if none was."""
+    """Add the `interest` paid on exactly that day; null if none was."""
+    return days.join(daily_interest(ledger, conventions), list(PORTFOLIO_DAY), "left")
+
+
+def daily_interest(ledger: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
+    """The `interest` paid per portfolio and day, as a positive cost."""
     payments, _ = split_interest(ledger, conventions)
-    paid = payments.groupBy(*PORTFOLIO_DAY).agg((-total("qty")).alias("interest"))
-    return days.join(paid, list(PORTFOLIO_DAY), "left")
+    return payments.groupBy(*PORTFOLIO_DAY).agg((-total("qty")).alias("interest"))
 
 
 def cumulative_interest(days: DataFrame) -> DataFrame:

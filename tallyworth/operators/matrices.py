@@ -16,16 +16,17 @@ from tallyworth.functions.columns import in_order
 from tallyworth.functions.money import as_amount, known_total
 from tallyworth.operators.joins import lookup
 from tallyworth.schemas import PORTFOLIO_DAY, POSITION
+from tallyworth.workspace import materialize
 
 _LABEL = ("name", "account_class", "unit_type")
 
 
-def to_matrix(rows: DataFrame, key: Column, value: str, keys_from: DataFrame) -> DataFrame:
+def to_matrix(rows: DataFrame, key: Column, value: str) -> DataFrame:
     """`(portfolio_id, date, keys, cells)` from rows with one `value` per portfolio, day and key.
 
-    A portfolio's sorted `keys` are those that it has in `keys_from`. Cells without a row are null.
+    `keys` are all that the portfolio has, sorted. Cells without a row are null. Reads `rows` twice.
     """
-    headers = keys_from.groupBy("portfolio_id").agg(F.sort_array(F.collect_set(key)).alias("keys"))
+    headers = rows.groupBy("portfolio_id").agg(F.sort_array(F.collect_set(key)).alias("keys"))
     slots = headers.select("portfolio_id", F.posexplode_outer("keys").alias("slot", "key"))
     return (
         lookup(rows.withColumn("key", key), slots, ["portfolio_id", "key"], "inner")
@@ -38,7 +39,7 @@ def to_matrix(rows: DataFrame, key: Column, value: str, keys_from: DataFrame) ->
 
 def positions_wide(running: DataFrame) -> DataFrame:
     """Running quantities by movement date and position. Nothing is carried forward."""
-    return to_matrix(running, F.struct(*_LABEL), "qty_cum", keys_from=running)
+    return to_matrix(running, F.struct(*_LABEL), "qty_cum")
 
 
 def label_positions(matrix: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def mean_asset_values(valued: DataFrame) -> DataFrame:
 
 def asset_value_matrix(valued: DataFrame) -> DataFrame:
     """`mean_asset_values` by day, with the portfolio's `names` and their `mean_values`."""
-    matrix = to_matrix(mean_asset_values(valued), F.col("name"), "mean_value", keys_from=valued)
+    matrix = to_matrix(materialize(mean_asset_values(valued)), F.col("name"), "mean_value")
     return matrix.withColumnsRenamed({"keys": "names", "cells": "mean_values"})
 
 

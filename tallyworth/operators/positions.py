@@ -76,7 +76,7 @@ def fill_positions(flows: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def fill_asset_positions(flows: DataFrame, days: DataFrame) -> DataFrame:
-    """`fill_positions` for days that belong to one asset. Their other columns are passed through."""
+    """`fill_positions` for days that belong to one asset. Their other columns are kept."""
     # An asset has few rows per day, so one shuffle can serve both the running sum and the join.
     running = running_position(flows.repartition(*ASSET)).hint("merge")
     return _days_held(running.join(_by_year(days, ASSET), list(ASSET)))

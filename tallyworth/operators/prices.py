@@ -67,7 +67,7 @@ def price_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _price_ranges(asset_values: DataFrame) -> DataFrame:
-    """A key has one distinct price if its lowest and highest agree; that needs no distinct count."""
+    """A key has one price if its lowest and highest agree, which needs no distinct count."""
     return (
         asset_values.where(all_present(*PRICE_KEY, "unit_price"))
         .groupBy(*PRICE_KEY)

@@ -9,10 +9,11 @@ from tallyworth.conventions import CASH, STANDARD, Conventions
 from tallyworth.functions.measures import savings_target
 from tallyworth.functions.money import or_zero, running_total, total
 from tallyworth.operators.ledger import capital_trades, drop_incomplete
+from tallyworth.operators.positions import daily_flows, on_spine
 from tallyworth.operators.prices import accepted_prices
 from tallyworth.operators.series import align_series, days_since_start, to_date
 from tallyworth.operators.settings import with_settings
-from tallyworth.operators.valuation import owed_cash, value_trades, valued_positions
+from tallyworth.operators.valuation import mark_to_market, owed_cash, value_trades
 from tallyworth.schemas import PORTFOLIO_DAY
 
 SAVINGS_COLUMNS = ("bank_cash", "injected", "owed_cash", "savings_target")
@@ -26,8 +27,9 @@ def savings_series(
     conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """The savings columns on each day with a bank balance, a capital trade or valued cash."""
-    cash_prices = asset_values.where(F.col("name") == CASH)
-    owed = owed_cash(valued_positions(ledger, cash_prices, conventions))
+    flows, named_cash = daily_flows(ledger, conventions), F.col("name") == CASH
+    cash = mark_to_market(flows.where(named_cash), accepted_prices(asset_values).where(named_cash))
+    owed = on_spine(owed_cash(cash), flows, conventions)
     days = add_savings_days(owed, ledger, asset_values, cash_accounts, conventions)
     days = attach_savings_detail(with_settings(days, params, "monthly_target"))
     return days.select(*PORTFOLIO_DAY, *SAVINGS_COLUMNS)
@@ -62,9 +64,9 @@ def bank_totals(cash_accounts: DataFrame) -> DataFrame:
 
 
 def daily_injections(trades: DataFrame) -> DataFrame:
-    """The net `injection` of a day's valued trades; 0 if none of them has a price."""
-    dated = drop_incomplete(trades, PORTFOLIO_DAY)
-    return dated.groupBy(*PORTFOLIO_DAY).agg(total("injection").alias("injection"))
+    """The number of a day's valued `trades` and their net `injection`, 0 if none has a price."""
+    by_day = drop_incomplete(trades, PORTFOLIO_DAY).groupBy(*PORTFOLIO_DAY)
+    return by_day.agg(F.count("*").alias("trades"), total("injection").alias("injection"))
 
 
 def cumulative_injections(days: DataFrame) -> DataFrame:
@@ -87,4 +89,5 @@ def carry_savings(days: DataFrame) -> DataFrame:
 
 
 def _is_recorded() -> Column:
-    return F.isnotnull("bank_cash") | F.isnotnull("injection")
+    # Going by `trades` lets Spark skip pricing them when no savings figure is asked for.
+    return F.isnotnull("bank_cash") | F.isnotnull("trades")

@@ -75,6 +75,7 @@ class SlicedWindow:
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
         within = in_order([*self.keys, SLICE], *self.order)
         across = in_order([*self.keys, "_inner"], *self.order)
+        earlier_slices, all_slices = across.rowsBetween(start, -1), across.rowsBetween(start, end)
         ends_slice = F.isnull("_inner")
 
         local = {"_inner": F.lead(SLICE).over(within)}
@@ -82,8 +83,8 @@ class SlicedWindow:
         for name, value in values.items():
             local[name] = aggregate(value).over(within.rowsBetween(start, 0))
             of_slices = aggregate(F.when(ends_slice, F.col(name)))
-            handed_on.append(of_slices.over(across.rowsBetween(start, -1)).alias(f"{name}_past"))
-            handed_on.append(of_slices.over(across.rowsBetween(start, end)).alias(f"{name}_overall"))
+            handed_on.append(of_slices.over(earlier_slices).alias(f"{name}_past"))
+            handed_on.append(of_slices.over(all_slices).alias(f"{name}_overall"))
             final[name] = merge(F.col(name), F.col(f"_handed.{name}_past"))
             final[f"{name}_overall"] = F.col(f"_handed.{name}_overall")
 

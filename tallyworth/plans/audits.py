@@ -79,6 +79,14 @@ def earmark_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.earmark_shortfalls(data.ledger_entries, data.cash_accounts)
 
 
+def uncounted_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan interest that the history misses because it falls on no report date."""
+    data = Inputs(spark, data_dir)
+    return reconciliation.uncounted_interest(
+        data.ledger_entries, data.asset_values, data.cash_accounts
+    )
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the snapshot and the history agree on each portfolio's gross assets."""
     data = Inputs(spark, data_dir)

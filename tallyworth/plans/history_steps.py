@@ -45,7 +45,7 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those two with their gaps counted as 0."""
-    return series.zero_fill(align_series(spark, data_dir), ["bank_cash", "injection"])
+    return series.zero_fill(align_series(spark, data_dir), ["bank_cash", "trades", "injection"])
 
 
 def carry_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,12 @@ def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.quote_gaps(Inputs(spark, data_dir).stored_closes)
 
 
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wanted codes whose listed price is more than a week old, or missing."""
+    data = Inputs(spark, data_dir)
+    return feed_audit.stale_quotes(data.quotes, quotes.quote_universe(data.asset_info), RUN_DATE)
+
+
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's first, highest, lowest and last close, with growth on the month before."""
     return market.monthly_price_bars(Inputs(spark, data_dir).closes)

@@ -6,10 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Fixed when the session starts. Debugging records the Python call site of every column, which
-# doubles the time that a large plan takes to build.
+# Fixed when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without this, a stream that runs for months would keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The history alone generates more classes than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -63,11 +63,8 @@ class KeyedTable:
 
     def last_commit(self, up_to: int | None = None) -> Commit | None:
         """The newest commit, or the newest with a version of at most `up_to`."""
-        versions = [int(name.removesuffix(".json")) for name in self._commits.names("*.json")]
-        versions = [version for version in versions if up_to is None or version <= up_to]
-        if not versions:
-            return None
-        return Commit(**json.loads(self._commits.read(f"{max(versions)}.json")))
+        name = self._commits.last_name("*.json", None if up_to is None else _commit_file(up_to))
+        return Commit(**json.loads(self._commits.read(name))) if name else None
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or those as of version `up_to`. A new table is empty."""
@@ -88,7 +85,8 @@ class KeyedTable:
 
     def read_keys(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
         """The rows whose keys occur in `wanted`."""
-        return lookup(self.read(up_to), wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        keys = wanted.select(*self.keys).distinct()
+        return lookup(self.read(up_to), keys, self.keys, "left_semi")
 
     def replace(
         self,
@@ -149,7 +147,7 @@ class KeyedTable:
         )
         if len(commit.folders) > self.max_folders:
             commit = Commit(version, [self._write(self._rows(commit))], [], commit.note)
-        self._commits.publish(f"{version}.json", json.dumps(asdict(commit)))
+        self._commits.publish(_commit_file(version), json.dumps(asdict(commit)))
         return version
 
     def _write(self, rows: DataFrame) -> str:
@@ -174,3 +172,7 @@ class KeyedTable:
 
     def _folder_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:012}.json"

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tallyworth.functions.dates import WORKBOOK_DATE_FORMAT
 from tallyworth.operators.holdings import sort_holdings
-from tallyworth.workspace import materialize
+from tallyworth.workspace import materialize, materialize_numbered
 
 _ISO_DATES = "yyyy-MM-dd"
 _CSV_DIALECT = {
@@ -32,9 +32,9 @@ def write_holdings(holdings: DataFrame, output_dir: str, name: str = "holdings")
 
     A large portfolio runs on into the next file, so read the files in the order of their names.
     """
-    holdings = materialize(holdings)
-    write_csv(sort_holdings(holdings), output_dir, name)
-    return holdings
+    numbered = materialize_numbered(holdings, "row")
+    write_csv(sort_holdings(numbered, "row").drop("row"), output_dir, name)
+    return numbered.drop("row")
 
 
 def write_history(history: DataFrame, output_dir: str, name: str = "history") -> DataFrame:

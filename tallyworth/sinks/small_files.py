@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
+from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +21,13 @@ class SmallFiles:
 
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern; none if the folder is missing."""
-        found = self._system.globStatus(self._path(pattern)) or ()
-        return [status.getPath().getName() for status in found]
+        return [_name(status) for status in self._matching(pattern)]
+
+    def last_name(self, pattern: str, at_most: str | None = None) -> str | None:
+        """The greatest matching name, or the greatest that does not sort after `at_most`."""
+        found = self._matching(pattern)
+        end = len(found) if at_most is None else bisect_right(found, at_most, key=_name)
+        return _name(found[end - 1]) if end else None
 
     def read(self, name: str) -> str:
         """The text of a file."""
@@ -34,5 +42,13 @@ class SmallFiles:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"Another writer has published {target.toString()}.")
 
-    def _path(self, name: str):
+    def _matching(self, pattern: str) -> Sequence[JavaObject]:
+        """Hadoop returns the matches sorted by name."""
+        return self._system.globStatus(self._path(pattern)) or ()
+
+    def _path(self, name: str) -> JavaObject:
         return self._new_path(self.folder, name)
+
+
+def _name(status: JavaObject) -> str:
+    return status.getPath().getName()

@@ -58,9 +58,9 @@ def split_lines(texts: DataFrame) -> DataFrame:
 def read_sheets(exports: DataFrame, sheets: Iterable[str] = SHEETS) -> DataFrame:
     """One row per line of the exports' sheets, with a `status` and its cells.
 
-    The status is `bad_shape` (wrong cell count or broken quoting), `bad_date`, `bad_number` or `ok`.
-    Good lines carry `date`, the text cells and `value`, which is the sheet's one number. Bad lines
-    carry only their raw `line`. The other columns of `exports` are passed through.
+    The status is `bad_shape` (wrong cell count or broken quoting), `bad_date`, `bad_number` or
+    `ok`. Good lines carry `date`, the text cells and `value`, which is the sheet's one number. Bad
+    lines carry only their raw `line`. The other columns of `exports` are passed through.
     """
     lines = split_lines(sheet_texts(exports, sheets))
     passed = [name for name in lines.columns if name != "line"]

@@ -79,12 +79,12 @@ class Tables:
     @cached_property
     def quote_payloads(self) -> DataFrame:
         """Stored responses of the quote feeds."""
-        return self.read("quote_payloads")
+        return _spread(self.read("quote_payloads"))
 
     @cached_property
     def workbook_exports(self) -> DataFrame:
         """Files from the owners' download folders, with their sheets as CSV text."""
-        return self.read("workbook_exports")
+        return _spread(self.read("workbook_exports"))
 
 
 class StreamingTables(Tables):
@@ -103,3 +103,14 @@ class StreamingTables(Tables):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+
+
+def _spread(documents: DataFrame) -> DataFrame:
+    """Give every core some documents if the files are too small to do so.
+
+    JSON and CSV text compresses so well that a single file split can take long to parse.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.isStreaming or documents.rdd.getNumPartitions() * 2 > cores:
+        return documents
+    return documents.repartition(cores)

@@ -15,7 +15,7 @@ from tallyworth.sources import sheets
 from tallyworth.sources.exports import EXPORT_ORDER, latest_export, with_sheets
 from tallyworth.sources.tables import StreamingTables
 from tallyworth.streaming.base import StreamJob
-from tallyworth.workspace import materialize, run_together
+from tallyworth.workspace import materialize, materialize_measured, run_together
 
 _PORTFOLIO = ["portfolio_id"]
 
@@ -79,14 +79,14 @@ class ExportIngest(StreamJob):
     def _apply(self, files: DataFrame, batch_id: int) -> None:
         place = F.struct(*EXPORT_ORDER)
         loaded = self._exports.read(batch_id - 1).select("portfolio_id", place.alias("loaded"))
-        newer = materialize(
+        newer = materialize_measured(
             latest_export(files)
             .join(loaded, "portfolio_id", "left")
             .where(F.isnull("loaded") | (place > F.col("loaded")))
         )
         lines = materialize(sheets.read_sheets(with_sheets(newer, files)))
-        changes = [(self._bad_lines, sheets.bad_lines(lines))]
-        changes += [(table, sheets.sheet_table(lines, name)) for name, table in self._sheets.items()]
+        changes = [(table, sheets.sheet_table(lines, name)) for name, table in self._sheets.items()]
+        changes.append((self._bad_lines, sheets.bad_lines(lines)))
         run_together(
             self.spark,
             *[partial(table.replace, rows, newer, version=batch_id) for table, rows in changes],

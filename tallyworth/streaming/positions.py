@@ -18,7 +18,7 @@ from tallyworth.schemas import ASSET, POSITION, PRICE_KEY
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sources.tables import StreamingTables
 from tallyworth.streaming.base import StreamJob, upsert_changes
-from tallyworth.workspace import materialize, run_together
+from tallyworth.workspace import materialize_measured, run_together
 
 _POSITION_COLUMNS = "portfolio_id BIGINT, name STRING, account_class STRING, unit_type STRING"
 
@@ -86,11 +86,11 @@ class PortfolioValues(StreamJob):
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         trades = arrivals.where(F.isnull("unit_price"))
         prices = arrivals.where(F.isnotnull("unit_price"))
-        earlier = self._quantities.read_keys(trades, up_to=batch_id - 1)
+        quantities = net_positions(stack(self._quantities.read_keys(trades, batch_id - 1), trades))
         touched, *_ = run_together(
             self.spark,
-            lambda: materialize(arrivals.select("portfolio_id").distinct()),
-            lambda: self._quantities.replace(net_positions(stack(earlier, trades)), version=batch_id),
+            lambda: materialize_measured(arrivals.select("portfolio_id").distinct()),
+            lambda: self._quantities.replace(quantities, version=batch_id),
             lambda: self._prices.append(prices, version=batch_id),
         )
         held = lookup(drop_closed(self._quantities.read()), touched, ["portfolio_id"], "left_semi")

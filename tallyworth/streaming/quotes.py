@@ -68,8 +68,11 @@ class PriceAlerts(StreamJob):
     @cached_property
     def alerts(self) -> KeyedTable:
         """One row per tick that raises an alert."""
-        move = "close_date DATE, previous_price DECIMAL(17,8), price DECIMAL(17,8), direction STRING"
-        return self._table("alerts", f"{_RESPONSE_COLUMNS}, {move}", _TICK)
+        schema = (
+            f"{_RESPONSE_COLUMNS}, close_date DATE, previous_price DECIMAL(17,8), "
+            "price DECIMAL(17,8), direction STRING"
+        )
+        return self._table("alerts", schema, _TICK)
 
     @cached_property
     def _ticks(self) -> KeyedTable:

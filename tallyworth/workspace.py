@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,12 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, in which case a temporary folder is made.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyworth-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -41,6 +44,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose real size Spark knows when it plans.
+
+    For lists of keys: if one turns out small, the table that it is joined to is not shuffled.
+    """
+    folder = new_folder(rows.sparkSession, "keys")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, with a unique number on each row, which lets a sort split equal rows.
+
+    The numbers are stored, so they stay the same when a later task is retried.
+    """
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -25,8 +25,8 @@ DAYS = [
     for offset in (0, 1, 3)
 ]
 DELAYS = [0, 0, 0, 60, 61, 120, 86399, 7 * 86400, 7 * 86400 + 1, 8 * 86400, 200 * 86400, -86400]
-BROKEN_BODIES = [None, "", "{}", "[]", "<html></html>", '{"Note":"slow down"}', '{"data":[{"code":"A']
-BROKEN_CELLS = ["#N/A", '"1,250.00"', "2019-02-30", "31-Dez-2020", 'a"b', '"open', "1,2", " 1", "1e3"]
+BROKEN_BODIES = [None, "", "{}", "[]", "<html></html>", '{"Note":"slow down"}', '{"data":[{"co']
+BROKEN_CELLS = ["#N/A", '"1,250"', "2019-02-30", "31-Dez-2020", 'a"b', '"open', "1,2", " 1", "1e3"]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -103,11 +103,9 @@ class _Draw(random.Random):
 
         code = self.cell(["AUDUSD", "AUDUSD", "AUDEUR"] if feed == "fx" else CODES)
         if feed == "asx":
-            records = [
-                {"code": self.cell(CODES), "close_date": f"{at}T00:00:00+1100", "close_price": close()}
-                for at in days * 2
-            ]
-            body = {"data": records}
+            records = [(self.cell(CODES), f"{at}T00:00:00+1100", close()) for at in days * 2]
+            fields = ("code", "close_date", "close_price")
+            body = {"data": [dict(zip(fields, record)) for record in records]}
         elif feed == "crypto":
             coins = [(self.cell(CODES), self.choice(["AUD", "AUD", "USD"])) for _ in range(5)]
             body = {"data": [{"symbol": s, "quote": {c: {"price": close()}}} for s, c in coins]}

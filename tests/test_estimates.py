@@ -31,7 +31,8 @@ def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark):
         assert portfolios == len(values) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates):
             ranks = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
-            assert any(abs(rank - quantile * portfolios) <= 0.005 * portfolios + 1 for rank in ranks)
+            error = min(abs(rank - quantile * portfolios) for rank in ranks)
+            assert error <= 0.005 * portfolios + 1
 
 
 def trades(spark, count: int, **cells):

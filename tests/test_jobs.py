@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -40,7 +41,7 @@ def stored(spark, folder: Path, name: str, *columns: str) -> Counter:
 
 
 def by_portfolio(records: list[dict], column: str) -> list[list[str]]:
-    runs = [(owner, list(rows)) for owner, rows in groupby(records, lambda row: row["portfolio_id"])]
+    runs = [(owner, list(rows)) for owner, rows in groupby(records, itemgetter("portfolio_id"))]
     assert len(runs) == len(dict(runs)) > 1, "each portfolio's rows should be together"
     return [[row[column] for row in rows] for _, rows in runs]
 
@@ -92,7 +93,8 @@ def test_dashboard_refresh_sets_bad_input_aside_and_survives_a_stop(spark, tmp_p
             asset_values=["2020-01-01,Fund,3", "2020-01-01,Fund,30"],
         ),
     ]
-    tables = Tables(spark, write_tables(tmp_path / "in", workbook_exports=files, portfolio_params=[]))
+    folder = write_tables(tmp_path / "in", workbook_exports=files, portfolio_params=[])
+    tables = Tables(spark, folder)
     (tmp_path / "notes.txt").write_text("not the job's")
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -123,7 +125,7 @@ def test_a_load_replaces_the_one_before_and_can_be_read_as_input(spark, tmp_path
 def test_ledger_merge_replaces_whole_portfolios_or_nothing(spark, tmp_path, monkeypatch):
     folder = write_tables(
         tmp_path / "in",
-        ledger_entries=[entry("2020-01-01", "old", 1, portfolio_id=owner) for owner in (1, 1, 2, 3)],
+        ledger_entries=[entry(None, "old", 1, portfolio_id=owner) for owner in (1, 1, 2, 3)],
         workbook_exports=[
             export(ledger_entries=[",new,,,,", ",new,,,,", "unreadable"]),
             export(portfolio_id=2, ledger_entries=[]),
@@ -137,9 +139,10 @@ def test_ledger_merge_replaces_whole_portfolios_or_nothing(spark, tmp_path, monk
         workbooks.merge_ledger(Tables(spark, folder), str(tmp_path))
     assert bag(workbooks.ledger_table(spark, str(tmp_path)).read(), "name") == {("old",): 4}
 
+    expected = {(1, "new"): 2, (3, "old"): 1, (4, "first"): 1}
     for _ in range(2):
         merged = workbooks.merge_ledger(Tables(spark, folder), str(tmp_path))
-        assert bag(merged, "portfolio_id", "name") == {(1, "new"): 2, (3, "old"): 1, (4, "first"): 1}
+        assert bag(merged, "portfolio_id", "name") == expected
     assert stored(spark, tmp_path, "bad_ledger_lines", "line") == bag_of(("unreadable",))
     assert Tables(spark, folder).ledger_entries.count() == 4
 
@@ -192,7 +195,7 @@ def test_a_refreshed_history_equals_a_full_recomputation(spark, messy_dir, tmp_p
     tables = Tables(spark, messy_dir)
     for until in (datetime(2020, 1, 1), datetime(2020, 12, 1), None):
         history.refresh_history(tables, str(tmp_path), until)
-    table = history.history_table(tables, str(tmp_path))
+    table = history.history_table(spark, str(tmp_path))
     assert_matches_sql(table.read(), "balance_history", messy_dir)
     assert 0 < table.written_in(2).count() < table.read().count()
 

@@ -51,7 +51,8 @@ def test_misspellings_match_a_comparison_of_all_with_all(spark):
             expected[owner, name, entries, nearest, distance] = 1
 
     ledger = [entry(None, name, 1, portfolio_id=owner) for owner, name in typed.elements()]
-    ledger += [entry(None, None, 1), *[entry(None, "x", 1, unit_type=at) for at in ("dollars", None)]]
+    ledger += [entry(None, "ignored", 1, unit_type=unit_type) for unit_type in ("dollars", None)]
+    ledger.append(entry(None, None, 1))
     assets = [listing(name, None, portfolio_id=at) for at in listed for name in [*listed[at], None]]
     found = names.misspelled_asset_names(
         frame(spark, "ledger_entries", ledger), frame(spark, "asset_info", assets * 2)

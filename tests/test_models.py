@@ -51,7 +51,8 @@ def test_too_few_kinds_of_portfolio_give_fewer_segments(spark, tmp_path, portfol
 def test_type_rules_beat_the_commonest_type_on_later_entries(spark, larger_sample_dir, tmp_path):
     tables = Tables(spark, larger_sample_dir)
     scored = models.train_type_model(tables, str(tmp_path), TRAINING_CUTOFF)
-    rows = scored.join(tables.ledger_entries.selectExpr("entry_id", "unit_type", "sign(qty) AS sign"), "entry_id").collect()
+    kinds = tables.ledger_entries.selectExpr("entry_id", "unit_type", "sign(qty) AS sign")
+    rows = scored.join(kinds, "entry_id").collect()
     assert len(rows) == tables.ledger_entries.count()
 
     seen = defaultdict(Counter)
@@ -114,9 +115,8 @@ def test_planted_slips_score_highest_and_for_the_right_reason(spark):
         for owner in habits
         for name, unit_price in unit_prices.items()
     ]
-    scored = unusual_entries(
-        frame(spark, "ledger_entries", ledger), accepted_prices(frame(spark, "asset_values", prices))
-    )
+    accepted = accepted_prices(frame(spark, "asset_values", prices))
+    scored = unusual_entries(frame(spark, "ledger_entries", ledger), accepted)
     highest = scored.orderBy(scored.score.desc()).limit(len(slips))
     assert bag(highest, "entry_id", "main_reason") == Counter(
         (row["entry_id"], reason) for row, reason in slips
@@ -125,5 +125,6 @@ def test_planted_slips_score_highest_and_for_the_right_reason(spark):
 
 def test_every_messy_entry_gets_one_finite_score(spark, messy_dir):
     scores = audits.unusual_entries(spark, messy_dir).select("entry_id", "score").toPandas()
-    assert len(scores) == scores["entry_id"].nunique() == Tables(spark, messy_dir).ledger_entries.count()
+    entries = Tables(spark, messy_dir).ledger_entries.count()
+    assert len(scores) == scores["entry_id"].nunique() == entries
     assert np.isfinite(scores["score"]).all() and (scores["score"] >= 0).all()

@@ -48,8 +48,8 @@ def stop_at_commits(patch: pytest.MonkeyPatch, after: bool, table: str = "") ->
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_a_stop_give_the_batch_result(deliver, tmp_path, monkeypatch, name):
-    tables = messy_tables(seed=2)
-    first, second, third = ({table: rows[at::3] for table, rows in tables.items()} for at in range(3))
+    tables = messy_tables(seed=2).items()
+    first, second, third = ({table: rows[at::3] for table, rows in tables} for at in range(3))
     deliver(STREAMS[name], **first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         stop_at_commits(patch, after=True)
@@ -69,11 +69,9 @@ def test_a_late_response_withdraws_an_alert(deliver):
 
 
 def test_a_conflict_withdraws_a_price_and_a_closed_class_disappears(deliver):
-    job = deliver(
-        PortfolioValues,
-        ledger_entries=[entry("2020-01-01", "Fund", 2), entry("2020-01-01", "Fund", 1, "leveraged")],
-        asset_values=[price("2020-01-01", "Fund", 10), price("2020-02-01", "Fund", 20)],
-    )
+    bought = [entry("2020-01-01", "Fund", 2), entry("2020-01-01", "Fund", 1, "leveraged")]
+    prices = [price("2020-01-01", "Fund", 10), price("2020-02-01", "Fund", 20)]
+    job = deliver(PortfolioValues, ledger_entries=bought, asset_values=prices)
     assert bag(job.result(), "market_value") == bag_of((40,), (20,))
     job = deliver(
         PortfolioValues,
