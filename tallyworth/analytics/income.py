@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworth.conventions import DIVIDEND, STANDARD, Conventions
 from tallyworth.functions import dates
 from tallyworth.functions.columns import in_order
-from tallyworth.functions.money import market_value, or_zero, ratio, total
+from tallyworth.functions.money import or_zero, ratio, times, total
 from tallyworth.operators.ledger import drop_incomplete, is_cash, split_interest
 from tallyworth.operators.series import zero_fill
 from tallyworth.schemas import PORTFOLIO_DAY
@@ -58,7 +58,7 @@ def loan_effective_rate(
         .groupBy("portfolio_id", "year")
         .agg(
             F.sum("days").alias("loan_days"),
-            total(market_value("balance", "days")).alias("dollar_days"),
+            total(times("balance", "days")).alias("dollar_days"),
         )
     )
     payments, _ = split_interest(ledger, conventions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworth.functions import dates
 from tallyworth.functions.columns import all_present, in_order, so_far
 from tallyworth.functions.measures import capital_gain
-from tallyworth.functions.money import as_amount, market_value, ratio, total
+from tallyworth.functions.money import as_amount, ratio, times, total
 from tallyworth.operators.runs import summarise_runs
 
 _PORTFOLIO = ["portfolio_id"]
@@ -135,10 +135,10 @@ def net_worth_forecast(monthly: DataFrame, min_months: int = 6) -> DataFrame:
         F.max("month_end").alias("last_month_end"),
         (F.min(month) + F.max(month)).alias("twice_mean_month"),
         total("net_worth").alias("worth"),
-        total(market_value("net_worth", month * 2)).alias("twice_weighted"),
+        total(times("net_worth", month * 2)).alias("twice_weighted"),
     )
     n = F.col("months")
-    spread = F.col("twice_weighted") - market_value("worth", "twice_mean_month")
+    spread = F.col("twice_weighted") - times("worth", "twice_mean_month")
     slope = ratio(spread, n * (n * n - 1) / 6)
     fitted = ratio("worth", n) + slope * (n - 1) / 2
     return sums.where(n >= min_months).select(

@@ -78,12 +78,10 @@ def _with_size_score(entries: DataFrame, prices: DataFrame) -> DataFrame:
         F.round(F.avg(_log_size(F.col("unit_price")))).cast("long").alias("log_price")
     )
     log_price = F.when(is_cash(), 0).otherwise(F.col("log_price"))
-    unpriced_name = F.when(log_price.isNull(), F.col("name"))
+    unpriced = log_price.isNull()
+    comparable = _habit("transaction_type", is_cash(), unpriced, F.when(unpriced, F.col("name")))
     sized = lookup(entries, typical, ASSET).withColumns(
-        {
-            "size": _log_size(F.abs("qty")) + or_zero(log_price),
-            "kind": _habit("transaction_type", is_cash(), unpriced_name),
-        }
+        {"size": _log_size(F.abs("qty")) + or_zero(log_price), "kind": comparable}
     )
     size, kind = F.col("size"), ("portfolio_id", "kind")
     habits = sized.groupBy(*kind).agg(

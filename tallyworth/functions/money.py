@@ -39,10 +39,19 @@ def running_total(value: ColumnOrName, window: WindowSpec) -> Column:
 
 
 def market_value(qty: ColumnOrName, unit_price: ColumnOrName) -> Column:
-    """Quantity times a price, or a difference of two prices; null if either is null."""
+    """Quantity times a price, or a difference of two prices; null if either is null.
+
+    A product of 10^20 or more is null too, so that one absurd entry cannot stop a whole run.
+    """
     # With these two widths Spark rounds the product straight to 8 decimals. Narrower factors would
     # be rounded twice, and wider ones would lose a place.
-    return as_amount(column(qty).cast("decimal(27,8)") * column(unit_price).cast("decimal(18,8)"))
+    product = column(qty).cast("decimal(27,8)") * column(unit_price).cast("decimal(18,8)")
+    return product.try_cast(AMOUNT.simpleString())
+
+
+def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """An amount times an integer. A plain product would be cut to 7 decimals."""
+    return as_amount(column(amount).cast("decimal(27,8)") * column(count))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

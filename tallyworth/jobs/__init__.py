@@ -1,5 +1,6 @@
 """Batch jobs that write reports and tables.
 
 Each job writes under its own names inside the output folder it is given, and touches nothing else
-there. Running a job again, after success or after a stop, leaves the same rows.
+there. It returns its main result. Running it again, after success or after a stop, leaves the same
+rows.
 """

@@ -40,7 +40,7 @@ def refresh_history(
     times, so a changed setting shows once its portfolio has a new row.
     """
     table = history_table(tables.spark, output_dir, conventions)
-    sheets = [tables.ledger_entries, tables.asset_values, tables.cash_accounts, tables.liabilities]
+    sheets = tables.dated_sheets
     since = progress.applied_until(table)
     end = progress.as_micros(until) if until else progress.just_after(*sheets)
     old = table.read()

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.operators.history import balance_history, unleveraged_history
 from tallyworth.operators.holdings import current_holdings
-from tallyworth.operators.prices import rejected_prices, unusable_price_rows
+from tallyworth.operators.prices import (
+    at_valuation_date,
+    rejected_prices,
+    unusable_price_rows,
+    valuation_date,
+)
 from tallyworth.sinks.reports import write_history, write_holdings, write_table
 from tallyworth.sources.tables import Tables
 from tallyworth.workspace import run_together
@@ -18,26 +21,28 @@ from tallyworth.workspace import run_together
 def publish_holdings(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Write the `holdings` CSV and the table of `rejected_prices`. Returns the holdings."""
-    holdings = current_holdings(
-        tables.ledger_entries, tables.asset_values, tables.cash_accounts, conventions
+    """Write the `holdings` CSV, and the conflicts on its day as `rejected_latest_prices`."""
+    ledger, prices, bank = tables.ledger_entries, tables.asset_values, tables.cash_accounts
+    rejected = rejected_prices(at_valuation_date(prices, valuation_date(prices)))
+    holdings, _ = run_together(
+        tables.spark,
+        lambda: write_holdings(current_holdings(ledger, prices, bank, conventions), output_dir),
+        lambda: write_table(rejected, output_dir, "rejected_latest_prices"),
     )
-    return _with_rejected_prices(lambda: write_holdings(holdings, output_dir), tables, output_dir)
+    return holdings
 
 
 def publish_history(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Write the `history` CSV and the table of `rejected_prices`. Returns the history."""
-    history = balance_history(
-        tables.ledger_entries,
-        tables.asset_values,
-        tables.cash_accounts,
-        tables.liabilities,
-        tables.portfolio_params,
-        conventions,
+    """Write the `history` CSV, and all price conflicts as `rejected_prices`."""
+    inputs = (*tables.dated_sheets, tables.portfolio_params)
+    history, _ = run_together(
+        tables.spark,
+        lambda: write_history(balance_history(*inputs, conventions), output_dir),
+        lambda: report_rejected_prices(tables.asset_values, output_dir),
     )
-    return _with_rejected_prices(lambda: write_history(history, output_dir), tables, output_dir)
+    return history
 
 
 def publish_unleveraged_holdings(
@@ -81,12 +86,3 @@ def quarantine_prices(
         rejected = report_rejected_prices(asset_values, output_dir)
     unusable = unusable_price_rows(asset_values, rejected)
     return write_table(unusable, output_dir, "quarantined_prices")
-
-
-def _with_rejected_prices(
-    publish: Callable[[], DataFrame], tables: Tables, output_dir: str
-) -> DataFrame:
-    report, _ = run_together(
-        tables.spark, publish, lambda: report_rejected_prices(tables.asset_values, output_dir)
-    )
-    return report

@@ -29,22 +29,22 @@ def current_holdings(
     balance is reduced so that the cash is not counted twice. Without `cash_accounts`, only the
     ledger's holdings are given.
     """
-    parts = [ledger_holdings(ledger, asset_values, conventions)]
-    earmarks = earmarked_cash(parts[0], conventions)
+    dates = valuation_date(asset_values)
+    priced = ledger_holdings(ledger, at_valuation_date(asset_values, dates), conventions)
+    parts = [stamp_snapshot_date(priced, dates)]
     if cash_accounts is not None:
-        parts.append(bank_holdings(at_valuation_date(cash_accounts, valuation_date(asset_values))))
-    holdings = net_earmarked_cash(drop_closed(union_holdings(*parts)), earmarks, conventions)
+        parts.append(bank_holdings(at_valuation_date(cash_accounts, dates)))
+    holdings = drop_closed(union_holdings(*parts))
+    holdings = net_earmarked_cash(holdings, earmarked_cash(priced, conventions), conventions)
     return holdings.withColumn("amount", market_value("qty", "unit_price"))
 
 
 def ledger_holdings(
-    ledger: DataFrame, asset_values: DataFrame, conventions: Conventions = STANDARD
+    ledger: DataFrame, latest_values: DataFrame, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Priced assets and ledger cash on the valuation date, from one pass over the ledger."""
-    dates = valuation_date(asset_values)
-    prices = accepted_prices(at_valuation_date(asset_values, dates))
+    """Ledger cash, and the assets that `latest_values` prices, from one pass over the ledger."""
     positions = net_positions(pool_cash(ledger, conventions))
-    return stamp_snapshot_date(price_positions(positions, prices), dates)
+    return price_positions(positions, accepted_prices(latest_values))
 
 
 def pool_cash(ledger: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:

@@ -67,8 +67,9 @@ def quote_history(quotes: DataFrame) -> DataFrame:
 def latest_quote(quotes: DataFrame) -> DataFrame:
     """The newest quote per feed and code; two, if that response lists the code twice."""
     newest_first = in_order(LISTING, *map(F.desc, ("close_date", "fetched_at", "payload_id")))
-    # Spark applies a rank filter before the shuffle too, so a hot code is never gathered.
-    ranked = quotes.distinct().withColumn("rank", F.rank().over(newest_first))
+    # A winner is also the newest quote at its place in a body. Those are an aggregate, and a code
+    # has no more of them than one body has quotes, however many responses there are.
+    ranked = newest_close(quotes, *LISTING, "place").withColumn("rank", F.rank().over(newest_first))
     return ranked.where(F.col("rank") == 1).select(*CLOSE_COLUMNS)
 
 

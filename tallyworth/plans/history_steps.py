@@ -19,7 +19,7 @@ def capital_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those entries in full, with their day's price and the capital that they put in."""
+    """Capital trades in full, with their day's price and the capital that they put in."""
     return Inputs(spark, data_dir).trades
 
 
@@ -44,7 +44,7 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those two with their gaps counted as 0."""
+    """Bank totals and injections side by side, with their gaps counted as 0."""
     return series.zero_fill(align_series(spark, data_dir), ["bank_cash", "trades", "injection"])
 
 
@@ -104,12 +104,12 @@ def leveraged_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leveraged_base100(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That net value on a scale where the sum borrowed is 100."""
+    """The net value of the assets bought on loan, on a scale where the sum borrowed is 100."""
     return _figures(spark, data_dir, "leveraged_net", "leveraged_base100")
 
 
 def loan_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth targets on the same scale."""
+    """The 7% and 10% growth targets for the assets bought on loan."""
     return _figures(spark, data_dir, "leveraged_base100", *loan.loan_target_columns())
 
 
@@ -125,7 +125,7 @@ def rebase_to_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capital_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of that change which saving does not explain."""
+    """The part of the change in net worth that saving does not explain."""
     return _figures(spark, data_dir, "net_worth_change", "savings_change", "capital_gain")
 
 

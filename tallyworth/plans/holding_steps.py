@@ -54,7 +54,7 @@ def price_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those priced positions with their value."""
+    """The value of each asset position that has a price on the valuation date."""
     value = money.market_value("qty", "unit_price")
     return price_positions(spark, data_dir).withColumn("market_value", value)
 
@@ -83,7 +83,7 @@ def bank_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_earmarked_cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those bank holdings without the ledger cash inside them."""
+    """The bank balances of the valuation date, without the ledger cash inside them."""
     earmarks = earmarked_cash(spark, data_dir)
     return holdings.net_earmarked_cash(bank_holdings(spark, data_dir), earmarks)
 
@@ -91,7 +91,8 @@ def net_earmarked_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets, ledger cash and bank balances together, before closed rows and earmarks go."""
     data = Inputs(spark, data_dir)
-    from_ledger = holdings.ledger_holdings(data.ledger_entries, data.asset_values)
+    priced = holdings.ledger_holdings(data.ledger_entries, at_valuation_date(spark, data_dir))
+    from_ledger = holdings.stamp_snapshot_date(priced, data.valuation_dates)
     return holdings.union_holdings(from_ledger, bank_holdings(spark, data_dir))
 
 

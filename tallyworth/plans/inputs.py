@@ -58,15 +58,10 @@ class Inputs(Tables):
         """The holdings snapshot without bank accounts."""
         return holdings.current_holdings(self.ledger_entries, self.asset_values)
 
-    @cached_property
-    def sheets(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        """The four dated sheets, in the order in which the reports take them."""
-        return self.ledger_entries, self.asset_values, self.cash_accounts, self.liabilities
-
     @cached_property
     def history(self) -> DataFrame:
         """The full history."""
-        return history.balance_history(*self.sheets, self.portfolio_params)
+        return history.balance_history(*self.dated_sheets, self.portfolio_params)
 
     @cached_property
     def month_end_assets(self) -> DataFrame:
@@ -76,7 +71,7 @@ class Inputs(Tables):
     @cached_property
     def monthly_net_worth(self) -> DataFrame:
         """Net worth at each month end."""
-        return month_end.month_end_net_worth(*self.sheets)
+        return month_end.month_end_net_worth(*self.dated_sheets)
 
     @cached_property
     def quotes(self) -> DataFrame:

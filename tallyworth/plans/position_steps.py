@@ -39,7 +39,7 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That calendar, with the movement dates that lie outside it."""
+    """Each portfolio's calendar, with the movement dates that lie outside it."""
     return positions.date_spine(calendar(spark, data_dir), Inputs(spark, data_dir).flows)
 
 
@@ -82,7 +82,7 @@ def days_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The owner's principal compounded at 10% a year over those days."""
+    """The owner's principal compounded at 10% a year since the first valued day."""
     params = Inputs(spark, data_dir).portfolio_params
     days = with_settings(days_since_start(spark, data_dir), params, "curve_principal")
     curve = measures.compound_curve(F.col("curve_principal"), 0.1, F.col("days"))

@@ -33,7 +33,7 @@ def positions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positions_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That matrix turned back into rows, each with the period for which it holds."""
+    """The position matrix turned back into rows, each with the period for which it holds."""
     running = positions.running_position(Inputs(spark, data_dir).flows)
     return matrices.positions_long(matrices.positions_wide(running))
 

@@ -52,7 +52,7 @@ def union_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those quotes in the home currency, at the latest exchange rate."""
+    """The newest asset quotes in the home currency, at the latest exchange rate."""
     return quotes.convert_currency(latest_quote(spark, data_dir))
 
 
@@ -63,7 +63,7 @@ def owned_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those quotes under the owners' own names for the assets."""
+    """Each portfolio's converted quotes, under its own names for the assets."""
     return quotes.name_quotes(owned_quotes(spark, data_dir), Inputs(spark, data_dir).asset_info)
 
 

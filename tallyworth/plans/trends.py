@@ -31,7 +31,7 @@ def savings_target_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lvr_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a loan exceeded 70% of gross assets."""
-    return trends.lvr_breach_spells(balance_history(*Inputs(spark, data_dir).sheets))
+    return trends.lvr_breach_spells(balance_history(*Inputs(spark, data_dir).dated_sheets))
 
 
 def loan_effective_rate(spark: SparkSession, data_dir: str) -> DataFrame:

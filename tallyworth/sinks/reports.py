@@ -1,7 +1,8 @@
 """The CSV files that dashboards read, and plain Parquet tables for everything else.
 
 A report is computed in full before its folder is overwritten. The previous files therefore stay in
-place for as long as possible, and survive a run that fails on the way.
+place for as long as possible, and survive a run that fails on the way. Only a folder that an
+earlier run created is ever overwritten.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tallyworth.functions.dates import WORKBOOK_DATE_FORMAT
 from tallyworth.operators.holdings import sort_holdings
+from tallyworth.sinks.small_files import SmallFiles
 from tallyworth.workspace import materialize, materialize_numbered
 
 _ISO_DATES = "yyyy-MM-dd"
@@ -56,7 +58,8 @@ def write_price_list(prices: DataFrame, output_dir: str, name: str = "price_list
 def write_csv(rows: DataFrame, output_dir: str, name: str, date_format: str = _ISO_DATES) -> None:
     """Overwrite the CSV folder `name` inside `output_dir`. Every file has a header."""
     cells = rows.selectExpr(*map(_printable, rows.schema))
-    cells.write.csv(f"{output_dir}/{name}", "overwrite", dateFormat=date_format, **_CSV_DIALECT)
+    folder = _own_folder(rows.sparkSession, output_dir, name)
+    cells.write.csv(folder, mode="overwrite", dateFormat=date_format, **_CSV_DIALECT)
 
 
 def read_csv(
@@ -69,9 +72,19 @@ def read_csv(
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Overwrite the table `name`.parquet inside `output_dir`, and return its contents."""
-    path = f"{output_dir}/{name}.parquet"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _own_folder(rows.sparkSession, output_dir, f"{name}.parquet")
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _own_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path of an output. A hidden marker beside it shows later runs that it is theirs."""
+    files, marker = SmallFiles(spark, output_dir), f"_{name}.tallyworth"
+    if not files.exists(marker):
+        if files.exists(name):
+            raise FileExistsError(f"{output_dir}/{name} was not written by this library.")
+        files.publish(marker, "")
+    return f"{output_dir}/{name}"
 
 
 def _printable(field: StructField) -> str:

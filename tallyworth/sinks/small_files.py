@@ -29,6 +29,10 @@ class SmallFiles:
         end = len(found) if at_most is None else bisect_right(found, at_most, key=_name)
         return _name(found[end - 1]) if end else None
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of that name."""
+        return self._system.exists(self._path(name))
+
     def read(self, name: str) -> str:
         """The text of a file."""
         with closing(self._system.open(self._path(name))) as stream:

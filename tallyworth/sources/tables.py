@@ -36,7 +36,9 @@ class Tables:
 
         Reading alone would not notice a missing column: it would come back as nulls.
         """
-        stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
+        # Times stored without a zone are read as UTC, which is what they are meant to be.
+        found = self.spark.read.parquet(self.path(table)).dtypes
+        stored = {name: data_type.removesuffix("_ntz") for name, data_type in found}
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} "
             f"but is {stored.get(field.name, 'missing')}"
@@ -66,6 +68,11 @@ class Tables:
         """Loan balances by day."""
         return self.read("liabilities")
 
+    @property
+    def dated_sheets(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """The four tables above, in the order in which the reports take them."""
+        return self.ledger_entries, self.asset_values, self.cash_accounts, self.liabilities
+
     @cached_property
     def asset_info(self) -> DataFrame:
         """The assets that each portfolio lists, with their codes."""

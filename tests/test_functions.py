@@ -39,6 +39,11 @@ def test_market_value_is_rounded_once_with_halves_away_from_zero(
     assert values(rows, money.market_value("qty", "price")) == expected
 
 
+def test_an_absurd_product_is_null(spark):
+    rows = columns(spark, qty=[Decimal("999999999999")], price=[Decimal("999999999")])
+    assert values(rows, money.market_value("qty", "price")) == [None]
+
+
 def test_ratio_is_null_for_a_zero_denominator(spark):
     rows = columns(spark, a=[1, 1, 0, None], b=[4, 0, 0, 1])
     assert values(rows, money.ratio("a", "b")) == [0.25, None, None, None]

@@ -53,7 +53,7 @@ def test_holdings_are_written_largest_first_across_files(spark, configure, messy
     assert len(records) == holdings.count() and list(records[0]) == holdings.columns
     for amounts in by_portfolio(records, "amount"):
         assert amounts == sorted(amounts, key=lambda text: Decimal(text or "-inf"), reverse=True)
-    assert stored(spark, tmp_path, "rejected_prices")
+    assert stored(spark, tmp_path, "rejected_latest_prices")
 
 
 def test_history_is_written_in_date_order(spark, messy_dir, tmp_path):
@@ -61,6 +61,7 @@ def test_history_is_written_in_date_order(spark, messy_dir, tmp_path):
     records = csv_records(tmp_path / "history")
     assert len(records) == written.count() and list(records[0]) == written.columns
     assert all(dates == sorted(dates) for dates in by_portfolio(records, "date"))
+    assert stored(spark, tmp_path, "rejected_prices")
 
 
 def test_the_reports_without_a_loan_need_no_liabilities_table(spark, tmp_path):

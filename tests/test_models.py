@@ -106,6 +106,7 @@ def test_planted_slips_score_highest_and_for_the_right_reason(spark):
         (trade(2, scale=0.01), "size"),
         (trade(2, scale=-1), "size"),
         (trade(1, name="Fnud"), "asset"),
+        ({**trade(2, name="Fund"), "name": None}, "asset"),
         (trade(1, delay=30), "timing"),
         (trade(2, delay=-365), "timing"),
     ]

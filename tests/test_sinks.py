@@ -29,6 +29,18 @@ def test_awkward_text_and_tiny_numbers_survive_a_csv_round_trip(spark, tmp_path)
     assert [record["unit_price"] for record in records] == plain
 
 
+def test_only_the_librarys_own_output_is_overwritten(spark, tmp_path):
+    for value in (1, 2):
+        written = reports.write_table(columns(spark, value=[value]), str(tmp_path), "ours")
+    assert bag(written) == bag_of((2,))
+
+    (tmp_path / "history").mkdir()
+    (tmp_path / "history" / "diary.txt").touch()
+    with pytest.raises(FileExistsError):
+        reports.write_csv(written, str(tmp_path), "history")
+    assert (tmp_path / "history" / "diary.txt").exists()
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), "key BIGINT, value STRING", ["key"], max_folders=3)
