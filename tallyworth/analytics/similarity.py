@@ -90,7 +90,11 @@ def _through_subsets(packed: DataFrame) -> DataFrame:
         .select("portfolio_id", "size", "shared_codes", F.xxhash64(*chosen).alias("subset"))
     )
     owner = F.struct(F.col("size").alias("peer_size"), F.col("portfolio_id").alias("peer_id"))
-    smallest = subsets.groupBy("subset", "shared_codes").agg(F.min(owner).alias("owner"))
+    smallest = (
+        subsets.groupBy("subset", "shared_codes")
+        .agg(F.min(owner).alias("owner"), F.count("*").alias("sets"))
+        .where(F.col("sets") > 1)
+    )
     return (
         lookup(subsets, smallest, ["subset", "shared_codes"], "inner")
         .select("portfolio_id", "size", "owner.*", "shared_codes")

@@ -26,7 +26,7 @@ from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sinks.reports import write_holdings, write_price_list, write_table
 from tallyworth.sources.feeds import failed_responses, quotes_of, read_responses
 from tallyworth.sources.tables import Tables
-from tallyworth.workspace import materialize, run_together
+from tallyworth.workspace import materialize, materialize_measured, run_together
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +118,7 @@ def _import_typed_prices(table: KeyedTable, asset_values: DataFrame) -> None:
     touched = None
     if since is not None:
         new_rows = progress.typed_between(asset_values, since, until)
-        touched = drop_incomplete(new_rows.select(*PRICE_KEY)).distinct()
+        touched = materialize_measured(drop_incomplete(new_rows.select(*PRICE_KEY)).distinct())
         asset_values = lookup(asset_values, touched, PRICE_KEY, "left_semi")
     prices = accepted_prices(asset_values).withColumn("action", F.lit(KEPT))
     table.replace(prices, cleared=touched, note={progress.APPLIED_UNTIL: until})

@@ -75,8 +75,11 @@ class KeyedTable:
         return self._rows(self.last_commit(up_to))
 
     def written_in(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        return self.read_versioned(version).where(F.col("_version") == version).drop("_version")
+        """The rows that one version wrote. Only their folder is read, so Spark sees their size."""
+        commit = self.last_commit(version)
+        rows = self._scan(commit.folders[-1:] if commit else [])
+        written = rows.where((F.col("_version") == version) & F.isnull("_removed"))
+        return written.select(*self.schema.names)
 
     def has_version(self, version: int) -> bool:
         """Whether the table has reached `version`."""

@@ -37,7 +37,7 @@ class TradePricing(StreamJob):
     def priced_trades(self) -> KeyedTable:
         """One row per trade and price. Rows are only ever added."""
         schema = f"{_TRADE_COLUMNS}, unit_price DECIMAL(17,8), injection DECIMAL(28,8)"
-        return self._table("priced_trades", schema, ["entry_id", "unit_price"])
+        return self._table("priced_trades", schema, PRICE_KEY)
 
     @cached_property
     def _trades(self) -> KeyedTable:
@@ -67,11 +67,12 @@ class TradePricing(StreamJob):
             lambda: self._trades.append(arrivals.where(~is_price), batch_id),
             lambda: self._offers.append(_offers(arrivals.where(is_price)), batch_id),
         )
+        new_offers, output = self._offers.written_in(batch_id), self.priced_trades
         of_new_trades = _priced(self._trades.written_in(batch_id), self._offers.read())
-        of_old_trades = _priced(self._trades.read(batch_id - 1), self._offers.written_in(batch_id))
-        output = self.priced_trades
-        unreported = of_old_trades.join(output.read(), output.keys, "left_anti")
-        output.append(of_new_trades.unionByName(unreported), batch_id)
+        of_old_trades = _priced(self._trades.read(batch_id - 1), new_offers).join(
+            output.read_keys(new_offers), ["entry_id", "unit_price"], "left_anti"
+        )
+        output.append(of_new_trades.unionByName(of_old_trades), batch_id)
 
 
 def _offers(prices: DataFrame) -> DataFrame:
