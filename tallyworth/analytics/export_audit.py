@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.operators.sliced_window import SLICE, SlicedWindow
 from tallyworth.schemas import ASSET
 from tallyworth.sources import sheets
@@ -13,12 +14,13 @@ from tallyworth.sources.exports import EXPORT_ORDER, candidate_exports
 _DETAILS = ("code", "exchange", "category")
 
 
-def export_changes(files: DataFrame) -> DataFrame:
+def export_changes(files: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The raw lines whose number differs between an export and the one before it.
 
     A corrected line shows as one removal and one addition. The order of lines does not matter.
     """
-    compared = _side_by_side(candidate_exports(files)).where(F.isnotnull("previous_export_id"))
+    exports = candidate_exports(files, conventions)
+    compared = _side_by_side(exports).where(F.isnotnull("previous_export_id"))
     return (
         sheets.split_lines(sheets.sheet_texts(compared))
         .groupBy("portfolio_id", "export_id", "previous_export_id", "sheet", "line")
@@ -27,13 +29,13 @@ def export_changes(files: DataFrame) -> DataFrame:
     )
 
 
-def asset_info_versions(files: DataFrame) -> DataFrame:
+def asset_info_versions(files: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The periods in which each asset kept its code, exchange and category across exports.
 
     A version is valid from the time of its first export until that of the export which changes or
     drops the asset. Exports without the sheet are skipped; within a sheet the last line wins.
     """
-    exports = candidate_exports(files).where(F.isnotnull("asset_info_csv"))
+    exports = candidate_exports(files, conventions).where(F.isnotnull("asset_info_csv"))
     compared = _side_by_side(exports.select("portfolio_id", *EXPORT_ORDER, "asset_info_csv"))
 
     def details(side: bool):

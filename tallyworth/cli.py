@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from tallyworth.conventions import Conventions
 from tallyworth.jobs import dashboard, history, models, prices, reports, reviews, workbooks
 from tallyworth.plans import catalog
 from tallyworth.session import build_session
@@ -67,6 +68,14 @@ JOB_OPTIONS = {
     "seed": (int, "seed of the clustering"),
 }
 
+# The conventions that can be set on the command line.
+CONVENTION_OPTIONS = {
+    "export_names": (str, "SQL LIKE pattern for the file names of exports"),
+    "calendar_start": (date.fromisoformat, "first day of the reporting calendar"),
+    "interest_type": (str, "transaction type of loan interest"),
+    "host_account": (str, "the bank account that holds the ledger cash"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -85,15 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     for job in JOBS:
         command = _add_command(names, job.__name__, job, run=_run_job)
         for name, parameter in inspect.signature(job).parameters.items():
-            if name in JOB_OPTIONS:
-                parse, meaning = JOB_OPTIONS[name]
-                command.add_argument(
-                    "--" + name.replace("_", "-"),
-                    type=parse,
-                    help=meaning,
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                )
+            if name == "conventions":
+                _add_options(command, CONVENTION_OPTIONS)
+            elif name in JOB_OPTIONS:
+                required = parameter.default is parameter.empty
+                _add_options(command, {name: JOB_OPTIONS[name]}, required)
 
     streams = commands.add_parser("stream", help="Run a streaming job.")
     names = streams.add_subparsers(required=True, metavar="name")
@@ -101,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(names, name, job, run=_run_stream)
         command.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
         command.add_argument("--files-per-batch", type=int, help="most files to take at a time")
+        _add_options(command, CONVENTION_OPTIONS)
 
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.add_argument("name", choices=catalog.all_queries(), metavar="name")
@@ -123,18 +129,31 @@ def _add_folders(command: argparse.ArgumentParser, output_required: bool) -> Non
     command.add_argument("--output", required=output_required, help="folder to write into")
 
 
+def _add_options(command: argparse.ArgumentParser, offered: dict, required: bool = False) -> None:
+    for name, (parse, meaning) in offered.items():
+        flag = "--" + name.replace("_", "-")
+        command.add_argument(flag, type=parse, help=meaning, required=required)
+
+
+def _given(options: argparse.Namespace, offered: dict) -> dict:
+    values = {name: getattr(options, name, None) for name in offered}
+    return {name: value for name, value in values.items() if value is not None}
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    given = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
-    options.job(Tables(build_session(), options.input), options.output, **given)
+    arguments = _given(options, JOB_OPTIONS)
+    if conventions := _given(options, CONVENTION_OPTIONS):
+        arguments["conventions"] = Conventions(**conventions)
+    options.job(Tables(build_session(), options.input), options.output, **arguments)
 
 
 def _run_stream(options: argparse.Namespace) -> None:
     spark = build_session()
-    job = options.job(spark, options.output)
+    job = options.job(spark, options.output, Conventions(**_given(options, CONVENTION_OPTIONS)))
     inputs = StreamingTables(spark, options.input, options.files_per_batch)
     if options.every:
         job.start(inputs, options.every)

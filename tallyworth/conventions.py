@@ -50,6 +50,7 @@ class Conventions:
     """Settings shared by all portfolios of a run.
 
     Attributes:
+        export_names: SQL LIKE pattern for the file names of exports, such as "Finances (3).xlsx".
         calendar_start: First day of the reporting calendar. Earlier days are reported only if the
             portfolio has a movement on them.
         interest_type: Transaction type of loan interest, which is a cost and never a position.
@@ -63,6 +64,7 @@ class Conventions:
         foreign_currency: Currency of the `us` feed.
     """
 
+    export_names: str = "Finances%.xlsx"
     calendar_start: date = date(2018, 8, 3)
     interest_type: str | None = LOAN_INTEREST
     trade_types: tuple[str, ...] = (BUY, SELL, PROCEEDS)

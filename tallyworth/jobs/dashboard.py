@@ -27,7 +27,7 @@ def refresh_dashboard(
     replaced as a whole, so after a stop it is enough to run the job again. `refresh_summary` is
     written last, from the published files, and returned: one row per portfolio.
     """
-    loaded = load_workbooks(tables, output_dir)
+    loaded = load_workbooks(tables, output_dir, conventions)
     ledger, prices, bank, loans = (
         loaded.sheets[sheet]
         for sheet in ("ledger_entries", "asset_values", "cash_accounts", "liabilities")

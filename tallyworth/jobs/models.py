@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.analytics import segments, type_model
 from tallyworth.analytics.activity import monthly_trader_sketches
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.sinks.reports import write_table
 from tallyworth.sources.tables import Tables
@@ -18,9 +19,13 @@ from tallyworth.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def segment_portfolios(tables: Tables, output_dir: str, seed: int = 0) -> DataFrame:
+def segment_portfolios(
+    tables: Tables, output_dir: str, seed: int = 0, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Cluster portfolios into five segments and store `segment_centres`. Returns the segments."""
-    holdings = current_holdings(tables.ledger_entries, tables.asset_values, tables.cash_accounts)
+    holdings = current_holdings(
+        tables.ledger_entries, tables.asset_values, tables.cash_accounts, conventions
+    )
     shares = materialize(segments.class_shares(holdings))
     centres = segments.fit_centres(shares, seed=seed)
     numbered = tables.spark.range(1, numPartitions=1).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.analytics.ledger_audit import broken_rules
 from tallyworth.analytics.price_audit import price_conflicts
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.sinks.reports import write_table
 from tallyworth.sources.tables import Tables
@@ -16,14 +17,18 @@ from tallyworth.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def review_ledger(tables: Tables, output_dir: str) -> DataFrame:
+def review_ledger(
+    tables: Tables, output_dir: str, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Write the entries that break a rule as `flagged_entries`, and their `rule_counts`.
 
     Fails if the stored ledger does not have its declared schema. Returns the flagged entries, once
     for each rule broken.
     """
     tables.check_schema("ledger_entries")
-    broken = broken_rules(tables.ledger_entries, tables.asset_info, tables.asset_values)
+    broken = broken_rules(
+        tables.ledger_entries, tables.asset_info, tables.asset_values, conventions
+    )
     flagged = write_table(broken, output_dir, "flagged_entries")
     counts = flagged.groupBy("rule").agg(F.count("*").alias("entries"))
     for rule, entries in sorted(write_table(counts, output_dir, "rule_counts").collect()):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworth.analytics.export_audit import asset_info_versions
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.operators.series import stack
 from tallyworth.schemas import QUANTITY, SHEET_SCHEMAS
 from tallyworth.sinks.keyed_table import KeyedTable
@@ -41,15 +42,17 @@ def collect_exports(tables: Tables, output_dir: str) -> DataFrame:
     return write_table(exports, output_dir, "workbook_exports")
 
 
-def load_workbooks(tables: Tables, output_dir: str) -> LoadedWorkbooks:
+def load_workbooks(
+    tables: Tables, output_dir: str, conventions: Conventions = STANDARD
+) -> LoadedWorkbooks:
     """Load each portfolio's newest export into five typed tables, setting bad lines aside.
 
     The tables go to the subfolder `workbooks`, where they replace the previous load. That folder
     can serve as the input of any job that reads the sheet tables.
     """
-    folder = f"{output_dir}/workbooks"
-    exports = write_table(latest_export(tables.workbook_exports), folder, "loaded_exports")
-    lines = materialize(sheets.read_sheets(with_sheets(exports, tables.workbook_exports)))
+    files, folder = tables.workbook_exports, f"{output_dir}/workbooks"
+    exports = write_table(latest_export(files, conventions), folder, "loaded_exports")
+    lines = materialize(sheets.read_sheets(with_sheets(exports, files)))
     bad_lines, *typed = run_together(
         tables.spark,
         partial(write_table, sheets.bad_lines(lines), folder, "bad_lines"),
@@ -67,7 +70,7 @@ def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/merged_ledger", schema, ["portfolio_id"])
 
 
-def merge_ledger(tables: Tables, output_dir: str) -> DataFrame:
+def merge_ledger(tables: Tables, output_dir: str, conventions: Conventions = STANDARD) -> DataFrame:
     """Let each portfolio's newest export replace its entries in the merged ledger.
 
     The first run starts that table from `ledger_entries`. An export without a ledger sheet changes
@@ -82,8 +85,11 @@ def merge_ledger(tables: Tables, output_dir: str) -> DataFrame:
         ledger.append(tables.ledger_entries.withColumns(no_origin), version=0)
 
     def read_exports() -> tuple[DataFrame, DataFrame]:
-        chosen = with_sheets(latest_export(files), files).where(F.isnotnull("ledger_entries_csv"))
-        chosen = materialize(chosen.select("portfolio_id", "export_id", "ledger_entries_csv"))
+        chosen = materialize(
+            with_sheets(latest_export(files, conventions), files)
+            .select("portfolio_id", "export_id", "ledger_entries_csv")
+            .where(F.isnotnull("ledger_entries_csv"))
+        )
         return chosen, materialize(sheets.read_sheets(chosen, ["ledger_entries"]))
 
     _, (exports, lines) = run_together(tables.spark, start_table, read_exports)
@@ -95,9 +101,11 @@ def merge_ledger(tables: Tables, output_dir: str) -> DataFrame:
     return ledger.read().drop("line_no")
 
 
-def publish_asset_versions(tables: Tables, output_dir: str) -> DataFrame:
+def publish_asset_versions(
+    tables: Tables, output_dir: str, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Write the `asset_info_versions` table from all exports, and return it."""
-    versions = asset_info_versions(tables.workbook_exports)
+    versions = asset_info_versions(tables.workbook_exports, conventions)
     return write_table(versions, output_dir, "asset_info_versions")
 
 

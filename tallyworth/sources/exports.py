@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.schemas import SHEET_SCHEMAS, TABLE_SCHEMAS
 
-# A SQL LIKE pattern for the names of exports, such as "Finances (3).xlsx".
-EXPORT_NAME_PATTERN = "Finances%.xlsx"
-
 # Oldest export first. Neither ids nor the numbers in file names follow file times.
 EXPORT_ORDER = ("modified_at", "file_name", "export_id")
 
@@ -41,15 +39,15 @@ def read_export_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def candidate_exports(files: DataFrame, name_pattern: str = EXPORT_NAME_PATTERN) -> DataFrame:
+def candidate_exports(files: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The files that are named like an export."""
-    return files.where(F.col("file_name").like(name_pattern))
+    return files.where(F.col("file_name").like(conventions.export_names))
 
 
-def latest_export(files: DataFrame, name_pattern: str = EXPORT_NAME_PATTERN) -> DataFrame:
+def latest_export(files: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """Each portfolio's newest export, and how many candidates it has. No sheet is read."""
     return (
-        candidate_exports(files, name_pattern)
+        candidate_exports(files, conventions)
         .groupBy("portfolio_id")
         .agg(F.max(F.struct(*EXPORT_ORDER)).alias("last"), F.count("*").alias("candidates"))
         .select(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworth.schemas import TABLE_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or gives it another type."""
@@ -79,9 +83,15 @@ class Tables:
         return self.read("asset_info")
 
     @cached_property
-    def portfolio_params(self) -> DataFrame:
-        """Each owner's settings."""
-        return self.read("portfolio_params")
+    def portfolio_params(self) -> DataFrame | None:
+        """Each owner's settings. Without this table, the defaults apply to all."""
+        try:
+            return self.read("portfolio_params")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        log.warning("%s has no portfolio_params; using the default settings.", self.folder)
+        return None
 
     @cached_property
     def quote_payloads(self) -> DataFrame:

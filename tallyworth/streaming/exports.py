@@ -80,7 +80,7 @@ class ExportIngest(StreamJob):
         place = F.struct(*EXPORT_ORDER)
         loaded = self._exports.read(batch_id - 1).select("portfolio_id", place.alias("loaded"))
         newer = materialize_measured(
-            latest_export(files)
+            latest_export(files, self.conventions)
             .join(loaded, "portfolio_id", "left")
             .where(F.isnull("loaded") | (place > F.col("loaded")))
         )

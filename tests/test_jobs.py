@@ -123,6 +123,22 @@ def test_a_load_replaces_the_one_before_and_can_be_read_as_input(spark, tmp_path
     assert bag(Tables(spark, tmp_path / "workbooks").liabilities, "amount") == bag_of((2,))
 
 
+def test_asset_versions_follow_the_exports_however_often_they_are_applied(spark, tmp_path):
+    files = [
+        export("2020-01-01", export_id=1, asset_info=["Fund,OLD,,"]),
+        export("2020-01-02", export_id=2),
+        export("2020-01-03", export_id=3, asset_info=["Fund,TYPO,,", "Fund,OLD,,"]),
+        export("2020-01-04", export_id=4, asset_info=["Fund,NEW,,"]),
+        export("2020-01-05", export_id=5, asset_info=[]),
+        export("2020-01-06", export_id=6, asset_info=["Fund,NEW,,"]),
+    ]
+    tables = Tables(spark, write_tables(tmp_path / "in", workbook_exports=files))
+    for _ in range(2):
+        versions = workbooks.publish_asset_versions(tables, str(tmp_path))
+        summary = versions.selectExpr("version", "code", "export_id", "day(valid_to)")
+        assert bag(summary) == bag_of((1, "OLD", 1, 4), (2, "NEW", 4, 5), (3, "NEW", 6, None))
+
+
 def test_ledger_merge_replaces_whole_portfolios_or_nothing(spark, tmp_path, monkeypatch):
     folder = write_tables(
         tmp_path / "in",

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyworth import Tables
 from tallyworth.sources import exports, feeds, sheets
@@ -43,6 +47,20 @@ def test_each_line_is_judged_by_shape_then_date_then_number(spark):
     assert [line.line for line in lines] == raw
 
 
+CELLS = st.text(st.sampled_from(',"\r \\') | st.characters(codec="utf-8", exclude_characters="\n"))
+
+
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@given(records=st.lists(st.tuples(CELLS, CELLS, CELLS, CELLS), min_size=10, max_size=30))
+def test_whatever_a_csv_writer_wrote_is_read_back_unchanged(spark, records):
+    text = io.StringIO()
+    csv.writer(text).writerows([("Name", "Code", "Exchange", "Category"), *records])
+    files = frame(spark, "workbook_exports", [export(asset_info_csv=text.getvalue())])
+    table = sheets.sheet_table(sheets.read_sheets(files), "asset_info")
+    expected = [tuple(cell or None for cell in record) for record in records]
+    assert bag(table, "name", "code", "exchange", "category") == bag_of(*expected)
+
+
 def test_line_numbers_count_the_header_and_empty_lines(spark):
     files = frame(spark, "workbook_exports", [export(liabilities_csv="header\r\n,1\n\r\n\n,2\r\n")])
     table = sheets.sheet_table(sheets.read_sheets(files), "liabilities")
