@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.jobs import progress
@@ -13,7 +14,9 @@ from tallyworth.operators.joins import lookup
 from tallyworth.operators.series import stack
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sources.tables import Tables
-from tallyworth.workspace import materialize_measured
+from tallyworth.workspace import materialize
+
+MAX_BROADCAST_PORTFOLIOS = 2_000_000
 
 _PORTFOLIO = ["portfolio_id"]
 
@@ -47,16 +50,23 @@ def refresh_history(
     if since is not None and end <= since:
         return history_changes(old, old).limit(0)
 
+    inputs = [progress.typed_between(sheet, None, end) for sheet in sheets]
     touched = None
     if since is not None:
         new_rows = stack(*[progress.typed_between(sheet, since, end) for sheet in sheets])
-        touched = materialize_measured(new_rows.select(_PORTFOLIO).distinct())
-    inputs = [_within(progress.typed_between(sheet, None, end), touched) for sheet in sheets]
+        touched = materialize(new_rows.select(_PORTFOLIO).distinct())
+        old, *inputs = _rows_of(touched, [old, *inputs])
     history = balance_history(*inputs, tables.portfolio_params, conventions)
-    table.replace(history, cleared=touched, note={progress.APPLIED_UNTIL: end})
-    return history_changes(_within(old, touched), _within(table.read(), touched))
+    version = table.replace(history, cleared=touched, note={progress.APPLIED_UNTIL: end})
+    return history_changes(old, table.written_in(version))
+
 
+def _rows_of(portfolios: DataFrame, tables: list[DataFrame]) -> list[DataFrame]:
+    """Each table's rows of the given portfolios.
 
-def _within(rows: DataFrame, portfolios: DataFrame | None) -> DataFrame:
-    """The rows of the given portfolios, or of all."""
-    return rows if portfolios is None else lookup(rows, portfolios, _PORTFOLIO, "left_semi")
+    The history reads its inputs several times. A short list of portfolios is applied during each
+    scan; a long one needs a shuffle, whose result is stored so that it happens only once.
+    """
+    if portfolios.count() <= MAX_BROADCAST_PORTFOLIOS:
+        return [rows.join(F.broadcast(portfolios), _PORTFOLIO, "left_semi") for rows in tables]
+    return [materialize(lookup(rows, portfolios, _PORTFOLIO, "left_semi")) for rows in tables]

@@ -208,7 +208,11 @@ def test_repricing_resumes_after_a_stop_between_its_steps(spark, messy_dir, tmp_
     assert_matches_sql(prices.reprice_holdings(*arguments), "repriced_holdings", messy_dir)
 
 
-def test_a_refreshed_history_equals_a_full_recomputation(spark, messy_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, history.MAX_BROADCAST_PORTFOLIOS])
+def test_a_refreshed_history_equals_a_full_recomputation(
+    spark, messy_dir, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(history, "MAX_BROADCAST_PORTFOLIOS", broadcast_limit)
     tables = Tables(spark, messy_dir)
     for until in (datetime(2020, 1, 1), datetime(2020, 12, 1), None):
         history.refresh_history(tables, str(tmp_path), until)

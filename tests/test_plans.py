@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.analytics import ledger_audit, lots
+from tallyworth.operators.positions import DAILY_ORDER
+from tallyworth.plans import positions
 from tallyworth.plans.inputs import Inputs
 from tallyworth.sources.exports import latest_export
 from tests.rows import bag
@@ -79,6 +82,13 @@ def test_lots_are_matched_without_a_join_and_with_one_shuffle_after_netting(data
     assert (plan.count("Join"), plan.count("Exchange")) == (0, 3)
 
 
+def test_daily_rows_are_in_order_across_partitions(spark, configure, messy_dir):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows = positions.daily_positions(spark, messy_dir).collect()
+    assert rows == sorted(rows, key=itemgetter(*DAILY_ORDER))
+
+
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark, configure, messy_dir):
     """Sliced windows use partition numbers, which must not change when only some tasks rerun."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
