@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.functions.dates import utc_day
-from tallyworth.functions.money import or_zero
+from tallyworth.functions.money import or_zero, ratio
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import is_cash
 from tallyworth.schemas import ASSET
@@ -22,9 +22,11 @@ ASPECTS = ("size", "asset", "timing")
 # Sizes are logarithms, held as whole hundredths of a decade so that their sums are exact.
 _PER_DECADE = 100
 
-# Every habit starts as if this many entries had shown this much spread in size.
+# Every owner starts with a few imagined entries, which vary this much in size and otherwise follow
+# all owners' habits. The least prior keeps scores from growing with the number of owners.
 _PRIOR_ENTRIES = 4
 _PRIOR_SPREAD = 0.4 * _PER_DECADE
+_LEAST_PRIOR = 0.005
 
 
 def unusual_entries(ledger: DataFrame, prices: DataFrame) -> DataFrame:
@@ -109,11 +111,19 @@ def _size_surprise() -> Column:
 
 
 def _rarities(entries: DataFrame, aspect: str) -> DataFrame:
-    """For each habit of an owner: how many times rarer it is than that of their typical entry."""
+    """For each habit of an owner: how many times rarer it is than that of their typical entry.
+
+    What is common among all owners gets the benefit of the doubt. So a first purchase of a popular
+    fund scores lower than a name that nobody else has typed, and a day's delay lower than a year's.
+    """
     uses = entries.groupBy("portfolio_id", aspect).agg(F.count("*").alias("uses"))
-    squared = F.col("uses").cast("decimal(19,0)") * F.col("uses")
-    typical = uses.groupBy("portfolio_id").agg((F.sum(squared) / F.sum("uses")).alias("typical"))
-    surprise = F.greatest(F.log2(F.col("typical") / F.col("uses")), F.lit(0.0))
-    return lookup(uses, typical, ["portfolio_id"]).select(
-        "portfolio_id", aspect, surprise.alias(f"{aspect}_score")
+    others = F.col("uses") - 1
+    typical = uses.groupBy("portfolio_id").agg(
+        ratio(F.sum(others.cast("decimal(18,0)") * F.col("uses")), F.sum("uses")).alias("typical")
     )
+    everyone = uses.groupBy(aspect).agg(F.sum("uses").alias("all_uses"))
+    share = ratio("all_uses", entries.agg(F.count("*")).scalar())
+    prior = F.greatest(share * _PRIOR_ENTRIES, F.lit(_LEAST_PRIOR))
+    surprise = F.greatest(F.log2((F.col("typical") + prior) / (others + prior)), F.lit(0.0))
+    compared = lookup(lookup(uses, typical, ["portfolio_id"]), everyone, [aspect])
+    return compared.select("portfolio_id", aspect, surprise.alias(f"{aspect}_score"))

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworth import Tables
 from tallyworth.analytics import segments
@@ -124,6 +125,27 @@ def test_planted_slips_score_highest_and_for_the_right_reason(spark):
     )
 
 
+def test_most_slips_planted_in_the_samples_reach_the_top_twentieth(spark, larger_sample_dir):
+    """The slips are made up for the test: a moved decimal point, a wrong year, a mistyped name."""
+    tables = Tables(spark, larger_sample_dir)
+    slip = F.pmod(F.xxhash64("entry_id"), 500)
+    spoilt = {
+        "qty": F.col("qty") * 100,
+        "date": F.add_months("date", -12),
+        "name": F.reverse("name"),
+    }
+    ledger = tables.ledger_entries.withColumns(
+        {
+            name: F.when(slip == kind, value).otherwise(F.col(name))
+            for kind, (name, value) in enumerate(spoilt.items())
+        }
+    )
+    scored = unusual_entries(ledger, accepted_prices(tables.asset_values))
+    rows = scored.select(slip.alias("slip"), "score").toPandas()
+    caught = (rows["score"] > rows["score"].quantile(0.95)).groupby(rows["slip"]).mean()
+    assert caught[[0, 1, 2]].min() >= 0.8, caught[:3]
+
+
 def test_every_messy_entry_gets_one_finite_score(spark, messy_dir):
     scores = audits.unusual_entries(spark, messy_dir).select("entry_id", "score").toPandas()
     entries = Tables(spark, messy_dir).ledger_entries.count()
