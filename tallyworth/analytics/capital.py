@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.functions.money import as_amount, total
+from tallyworth.conventions import STANDARD, Conventions
+from tallyworth.functions.money import as_amount, or_zero, total
+from tallyworth.operators.bundles import valued_trade_bundles
 from tallyworth.operators.ledger import drop_incomplete
 
 # From the coarsest level to the finest, each with the column that it adds.
 _LEVELS = {"all": "year", "portfolio": "portfolio_id", "class": "account_class", "asset": "name"}
 
 
-def invested_amounts(trades: DataFrame) -> DataFrame:
-    """Valued trades totalled per year and asset, with subtotals per class, portfolio and year."""
+def invested_amounts(
+    ledger: DataFrame, prices: DataFrame, conventions: Conventions = STANDARD
+) -> DataFrame:
+    """Capital trades totalled per year and asset, with subtotals per class, portfolio and year."""
     keys = list(_LEVELS.values())
+    trades = valued_trade_bundles(ledger, prices, "account_class", conventions=conventions)
     injection = F.col("injection")
     # Totalling per asset first means that only those totals, not the trades, are copied per level.
     assets = (
-        drop_incomplete(trades, ["date", "name", "account_class"])
+        drop_incomplete(trades, ["name", "account_class"])
         .withColumn("year", F.year("date"))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("trades"),
-            F.count_if(injection.isNull()).alias("unpriced_trades"),
+            F.sum("entries").alias("trades"),
+            or_zero(F.sum(F.when(injection.isNull(), F.col("entries")))).alias("unpriced_trades"),
             total(F.when(injection > 0, injection)).alias("put_in"),
             total(F.when(injection < 0, -injection)).alias("taken_out"),
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworth.conventions import PROCEEDS, SELL, STANDARD, Conventions
 from tallyworth.functions.columns import so_far
 from tallyworth.functions.money import as_amount, known_total, or_zero, running_total, total
+from tallyworth.operators.bundles import valued_trade_bundles
 from tallyworth.operators.history import recorded_assets, report_days
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.ledger import drop_incomplete, is_cash, is_interest
@@ -23,20 +24,23 @@ _CLASS = ("portfolio_id", "account_class")
 
 
 def sale_proceeds_check(
-    trades: DataFrame, settlement_days: int = 3, tolerance: Decimal = Decimal("0.02")
+    ledger: DataFrame,
+    prices: DataFrame,
+    settlement_days: int = 3,
+    tolerance: Decimal = Decimal("0.02"),
 ) -> DataFrame:
     """Compare each day's sales in a class with the cash proceeds entered for them.
 
-    Takes valued trades. Proceeds belong to the latest sale day at most `settlement_days` before
-    them. The `status` is `no_proceeds`, `unpriced`, `matched` or `differs`.
+    Proceeds belong to the latest sale day at most `settlement_days` before them. The `status` is
+    `no_proceeds`, `unpriced`, `matched` or `differs`.
     """
     is_sale, is_proceeds = (F.col("transaction_type") == kind for kind in (SELL, PROCEEDS))
+    entries = drop_incomplete(ledger, ["account_class", "qty"]).where(is_sale | is_proceeds)
     days = (
-        drop_incomplete(trades, ["date", "account_class", "qty"])
-        .where(is_sale | is_proceeds)
+        valued_trade_bundles(entries, prices, "account_class", "transaction_type")
         .groupBy(*_CLASS, "date")
         .agg(
-            F.count_if(is_sale).alias("sells"),
+            F.sum(F.when(is_sale, F.col("entries"))).alias("sells"),
             F.count_if(is_sale & F.isnull("injection")).alias("unpriced"),
             total(F.when(is_sale, -F.col("injection"))).alias("sold"),
             known_total(F.when(is_proceeds, F.col("qty"))).alias("proceeds"),

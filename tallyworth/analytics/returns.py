@@ -11,7 +11,8 @@ from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions.columns import in_order, so_far
 from tallyworth.functions.dates import DAYS_PER_YEAR
 from tallyworth.functions.measures import compound_curve
-from tallyworth.functions.money import known_total, market_value, running_total, total
+from tallyworth.functions.money import known_total, running_total, total
+from tallyworth.operators.bundles import bundle_entries, bundle_value
 from tallyworth.operators.joins import asof_join, asof_lookup, lookup
 from tallyworth.operators.ledger import drop_incomplete, is_cash, movements
 from tallyworth.operators.prices import accepted_prices, valuation_date
@@ -78,7 +79,7 @@ def money_weighted_return(
     newest_first = so_far(ASSET, F.desc("date"))
     prices = accepted_prices(asset_values)
     prices = prices.withColumn("last_price", F.first("unit_price").over(newest_first))
-    trades = movements(ledger, conventions).where(~is_cash()).select(*ASSET, "date", "qty")
+    trades = bundle_entries(movements(ledger, conventions).where(~is_cash()))
     flow = F.struct(
         (F.datediff("end_date", "date") / DAYS_PER_YEAR).alias("years"),
         F.col("flow").cast("double").alias("amount"),
@@ -88,8 +89,8 @@ def money_weighted_return(
         .where(F.isnotnull("unit_price"))
         .groupBy(*PORTFOLIO_DAY)
         .agg(
-            total(market_value("qty", "unit_price")).alias("flow"),
-            total(market_value("qty", "last_price")).alias("worth"),
+            total(bundle_value("unit_price")).alias("flow"),
+            total(bundle_value("last_price")).alias("worth"),
         )
         .join(valuation_date(asset_values, "end_date"), "portfolio_id")
         .where(F.col("date") < F.col("end_date"))
@@ -107,7 +108,7 @@ def money_weighted_return(
 def deposit_growth_targets(
     trades: DataFrame, asset_values: DataFrame, percents: Sequence[int] = (5, 10)
 ) -> DataFrame:
-    """What the valued trades so far would be worth on each price date at compound interest.
+    """What valued trades, or their bundles, would be worth on each price date with interest.
 
     Every deposit is discounted to the first one's day, and the running sum is compounded forward
     again, so deposits are never paired with dates.

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyworth.conventions import CASH, STANDARD, Conventions
 from tallyworth.functions.measures import savings_target
 from tallyworth.functions.money import or_zero, running_total, total
-from tallyworth.operators.ledger import capital_trades, drop_incomplete
+from tallyworth.operators.bundles import valued_trade_bundles
+from tallyworth.operators.ledger import drop_incomplete
 from tallyworth.operators.positions import daily_flows, on_spine
 from tallyworth.operators.prices import accepted_prices
 from tallyworth.operators.series import align_series, days_since_start, to_date
 from tallyworth.operators.settings import with_settings
-from tallyworth.operators.valuation import mark_to_market, owed_cash, value_trades
+from tallyworth.operators.valuation import mark_to_market, owed_cash
 from tallyworth.schemas import PORTFOLIO_DAY
 
 SAVINGS_COLUMNS = ("bank_cash", "injected", "owed_cash", "savings_target")
@@ -43,7 +44,7 @@ def add_savings_days(
     conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """Extend a daily series by all bank and trade days, with their `bank_cash` and `injection`."""
-    trades = value_trades(capital_trades(ledger, conventions), accepted_prices(asset_values))
+    trades = valued_trade_bundles(ledger, accepted_prices(asset_values), conventions=conventions)
     return align_series(values, bank_totals(cash_accounts), daily_injections(trades))
 
 
@@ -64,9 +65,9 @@ def bank_totals(cash_accounts: DataFrame) -> DataFrame:
 
 
 def daily_injections(trades: DataFrame) -> DataFrame:
-    """The number of a day's valued `trades` and their net `injection`, 0 if none has a price."""
+    """The net `injection` of valued trades or bundles per day `traded`; 0 if none has a price."""
     by_day = drop_incomplete(trades, PORTFOLIO_DAY).groupBy(*PORTFOLIO_DAY)
-    return by_day.agg(F.count("*").alias("trades"), total("injection").alias("injection"))
+    return by_day.agg(F.lit(True).alias("traded"), total("injection").alias("injection"))
 
 
 def cumulative_injections(days: DataFrame) -> DataFrame:
@@ -89,5 +90,5 @@ def carry_savings(days: DataFrame) -> DataFrame:
 
 
 def _is_recorded() -> Column:
-    # Going by `trades` lets Spark skip pricing them when no savings figure is asked for.
-    return F.isnotnull("bank_cash") | F.isnotnull("trades")
+    # Going by `traded` lets Spark skip pricing trades when no savings figure is asked for.
+    return F.isnotnull("bank_cash") | F.isnotnull("traded")

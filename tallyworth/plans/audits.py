@@ -70,7 +70,8 @@ def price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_proceeds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's sales were followed by matching cash proceeds."""
-    return reconciliation.sale_proceeds_check(Inputs(spark, data_dir).trades)
+    data = Inputs(spark, data_dir)
+    return reconciliation.sale_proceeds_check(data.ledger_entries, data.prices)
 
 
 def earmark_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:

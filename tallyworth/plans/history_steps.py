@@ -25,7 +25,7 @@ def value_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_injections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital put in on each trade day."""
-    return savings.daily_injections(Inputs(spark, data_dir).trades)
+    return savings.daily_injections(Inputs(spark, data_dir).trade_bundles)
 
 
 def cumulative_injections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bank totals and injections side by side, with their gaps counted as 0."""
-    return series.zero_fill(align_series(spark, data_dir), ["bank_cash", "trades", "injection"])
+    return series.zero_fill(align_series(spark, data_dir), ["bank_cash", "injection"])
 
 
 def carry_savings(spark: SparkSession, data_dir: str) -> DataFrame:

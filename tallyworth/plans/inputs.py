@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tallyworth.analytics import month_end
-from tallyworth.operators import history, holdings, positions, prices, quotes, valuation
+from tallyworth.operators import bundles, history, holdings, positions, prices, quotes, valuation
 from tallyworth.operators.ledger import capital_trades
 from tallyworth.sources.feeds import read_quotes
 from tallyworth.sources.tables import Tables
@@ -48,6 +48,11 @@ class Inputs(Tables):
         """Capital trades, with all of their cells, at their day's price."""
         return valuation.value_trades(capital_trades(self.ledger_entries), self.prices)
 
+    @cached_property
+    def trade_bundles(self) -> DataFrame:
+        """Dated capital trades, merged before they are priced, for results that only sum them."""
+        return bundles.valued_trade_bundles(self.ledger_entries, self.prices)
+
     @cached_property
     def holdings(self) -> DataFrame:
         """The holdings snapshot."""

@@ -1,4 +1,4 @@
-SELECT d.portfolio_id, d.date, coalesce(b.bank_cash, 0) AS bank_cash, d.trades, d.injection,
+SELECT d.portfolio_id, d.date, coalesce(b.bank_cash, 0) AS bank_cash, d.traded, d.injection,
        coalesce(i.injected, 0) AS injected
 FROM ${align_series} d
 ASOF LEFT JOIN ${bank_totals} b ON b.portfolio_id = d.portfolio_id AND b.date <= d.date

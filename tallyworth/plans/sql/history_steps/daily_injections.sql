@@ -1,4 +1,4 @@
-SELECT portfolio_id, date, count(*) AS trades,
+SELECT portfolio_id, date, true AS traded,
        coalesce(sum(injection), 0)::DECIMAL(28,8) AS injection
 FROM ${value_trades}
 WHERE date IS NOT NULL

@@ -1,3 +1,3 @@
-SELECT portfolio_id, date, coalesce(bank_cash, 0) AS bank_cash, coalesce(trades, 0) AS trades,
+SELECT portfolio_id, date, coalesce(bank_cash, 0) AS bank_cash, traded,
        coalesce(injection, 0) AS injection
 FROM ${align_series}

@@ -11,11 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworth.operators import components
+from tallyworth.operators.bundles import valued_trade_bundles
 from tallyworth.operators.co_occurrence import co_occurrences
 from tallyworth.operators.joins import asof_join, asof_lookup, lookup
+from tallyworth.operators.prices import accepted_prices
 from tallyworth.operators.runs import summarise_runs
 from tallyworth.operators.sliced_window import SLICE, SlicedWindow
-from tests.rows import bag, bag_of, columns
+from tallyworth.operators.valuation import valued_trades
+from tests.rows import bag, bag_of, columns, entry, frame, price
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "16",
@@ -84,6 +87,21 @@ def test_sliced_window_equals_a_plain_window_and_splits_the_hot_key(spark, confi
     assert max(bag(sliced.slice(rows), "key", SLICE).values()) < size / 10
 
 
+def test_bundles_are_worth_the_sum_of_their_separately_rounded_entries(spark):
+    quantities = ["0.5", "7.5", "-0.5", "-2.5", "0", "3", "-3", "0.33333333", "99999.33333333"]
+    unit_prices = {"A": "0.00000001", "B": "0.48312245", "C": "-999999999.99999999"}
+    ledger = [entry("2020-01-01", name, qty) for name in unit_prices for qty in quantities] * 101
+    ledger = frame(spark, "ledger_entries", ledger)
+    typed = frame(spark, "asset_values", [price("2020-01-01", *at) for at in unit_prices.items()])
+
+    def totals(valued):
+        return bag(valued.groupBy("name", F.signum("qty")).agg(F.sum("injection")))
+
+    bundles = valued_trade_bundles(ledger, accepted_prices(typed))
+    assert totals(bundles) == totals(valued_trades(ledger, typed))
+    assert bundles.count() == 3 * 6
+
+
 def test_runs(spark):
     series = columns(spark, key=[1] * 5 + [2], date=[1, 2, 4, 5, 9, 1], value=[3, 1, -1, 2, 2, -5])
     runs = summarise_runs(series, ["key"], F.col("value") > 0, F.sum("value"))
