@@ -71,7 +71,14 @@ def asset_value_matrix(valued: DataFrame) -> DataFrame:
     return matrix.withColumnsRenamed({"keys": "names", "cells": "mean_values"})
 
 
-def value_by_asset_wide(valued: DataFrame, names: Sequence[str]) -> DataFrame:
+def value_by_asset_wide(valued: DataFrame) -> DataFrame:
+    """Like `asset_value_matrix`, but each day lists only the assets that are valued on it."""
+    cells = F.sort_array(F.collect_list(F.struct("name", "mean_value")))
+    by_day = mean_asset_values(valued).groupBy(*PORTFOLIO_DAY)
+    return by_day.agg(cells["name"].alias("names"), cells["mean_value"].alias("mean_values"))
+
+
+def pivot_asset_values(valued: DataFrame, names: Sequence[str]) -> DataFrame:
     """`mean_asset_values` with a real column for each of the given names."""
     by_day = mean_asset_values(valued).groupBy(*PORTFOLIO_DAY)
     return by_day.pivot("name", list(names)).agg(F.max("mean_value"))

@@ -65,9 +65,9 @@ def value_by_class_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.value_by_class_wide(Inputs(spark, data_dir).valued)
 
 
-def mean_asset_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean market value per day and asset, which fills the cells of the asset matrix."""
-    return matrices.mean_asset_values(Inputs(spark, data_dir).valued)
+def value_by_asset_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day, with the mean market value of each asset that is valued on it."""
+    return matrices.value_by_asset_wide(Inputs(spark, data_dir).valued)
 
 
 def owed_cash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,12 +96,12 @@ class Tables:
     @cached_property
     def quote_payloads(self) -> DataFrame:
         """Stored responses of the quote feeds."""
-        return _spread(self.read("quote_payloads"))
+        return spread_documents(self.read("quote_payloads"))
 
     @cached_property
     def workbook_exports(self) -> DataFrame:
         """Files from the owners' download folders, with their sheets as CSV text."""
-        return _spread(self.read("workbook_exports"))
+        return spread_documents(self.read("workbook_exports"))
 
 
 class StreamingTables(Tables):
@@ -122,10 +122,11 @@ class StreamingTables(Tables):
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
 
-def _spread(documents: DataFrame) -> DataFrame:
+def spread_documents(documents: DataFrame) -> DataFrame:
     """Give every core some documents if the files are too small to do so.
 
-    JSON and CSV text compresses so well that a single file split can take long to parse.
+    JSON and CSV text compresses so well that a single file split can take long to parse. This is
+    for plain scans and streaming batches: counting partitions would run any shuffle beneath them.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if documents.isStreaming or documents.rdd.getNumPartitions() * 2 > cores:

@@ -13,7 +13,7 @@ from tallyworth.operators.series import stack
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sources import sheets
 from tallyworth.sources.exports import EXPORT_ORDER, latest_export, with_sheets
-from tallyworth.sources.tables import StreamingTables
+from tallyworth.sources.tables import StreamingTables, spread_documents
 from tallyworth.streaming.base import StreamJob
 from tallyworth.workspace import materialize, materialize_measured, run_together
 
@@ -84,7 +84,7 @@ class ExportIngest(StreamJob):
             .join(loaded, "portfolio_id", "left")
             .where(F.isnull("loaded") | (place > F.col("loaded")))
         )
-        lines = materialize(sheets.read_sheets(with_sheets(newer, files)))
+        lines = materialize(sheets.read_sheets(with_sheets(newer, spread_documents(files))))
         changes = [(table, sheets.sheet_table(lines, name)) for name, table in self._sheets.items()]
         changes.append((self._bad_lines, sheets.bad_lines(lines)))
         run_together(

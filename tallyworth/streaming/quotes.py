@@ -16,7 +16,7 @@ from tallyworth.operators.sliced_window import SlicedWindow
 from tallyworth.schemas import LISTING, TABLE_SCHEMAS
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sources.feeds import failed_responses, quotes_of, read_quotes, read_responses
-from tallyworth.sources.tables import StreamingTables
+from tallyworth.sources.tables import StreamingTables, spread_documents
 from tallyworth.streaming.base import StreamJob
 from tallyworth.workspace import materialize, run_together
 
@@ -48,7 +48,7 @@ class LatestQuotes(StreamJob):
         return {"latest_quotes": inputs.quote_payloads.writeStream.foreachBatch(self._apply)}
 
     def _apply(self, payloads: DataFrame, batch_id: int) -> None:
-        responses = materialize(read_responses(payloads, self.conventions))
+        responses = materialize(read_responses(spread_documents(payloads), self.conventions))
         quotes = quotes_of(responses)
         known = stack(self.latest.read_keys(quotes, up_to=batch_id - 1), quotes)
         run_together(
@@ -86,7 +86,8 @@ class PriceAlerts(StreamJob):
 
     def _apply(self, payloads: DataFrame, batch_id: int) -> None:
         """Judge each code's ticks again from its earliest new one on, and leave the rest alone."""
-        self._ticks.append(newest_close(read_quotes(payloads, self.conventions), *_TICK), batch_id)
+        quotes = read_quotes(spread_documents(payloads), self.conventions)
+        self._ticks.append(newest_close(quotes, *_TICK), batch_id)
         new_ticks = self._ticks.written_in(batch_id)
         starts = new_ticks.groupBy(*LISTING).agg(F.min("fetched_at").alias("start"))
         affected = F.col("fetched_at") >= F.col("start")
