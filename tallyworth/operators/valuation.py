@@ -35,8 +35,11 @@ def valued_positions(
     ledger: DataFrame, asset_values: DataFrame, conventions: Conventions = STANDARD
 ) -> DataFrame:
     """`mark_to_market` on the days of the spine. Ledger cash needs a price like any asset."""
-    flows = daily_flows(ledger, conventions)
-    return mark_to_market(flows, on_spine(accepted_prices(asset_values), flows, conventions))
+    flows, prices = daily_flows(ledger, conventions), accepted_prices(asset_values)
+    # Only the few prices from before the calendar need the join, and its shuffle.
+    early = F.col("date") < conventions.calendar_start
+    reported = prices.where(~early).unionByName(on_spine(prices.where(early), flows, conventions))
+    return mark_to_market(flows, reported)
 
 
 def value_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
