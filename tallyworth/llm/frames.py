@@ -1,4 +1,4 @@
-"""DataFrame steps that the operators share. All are built-in expressions, and all allow for skew."""
+"""DataFrame steps that the operators share. All use built-in expressions and allow for skew."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworth.functions.columns import ColumnOrName
-from tallyworth.workspace import materialize_numbered
+from tallyworth.workspace import materialize, materialize_numbered
 
 # The most rows of a few numbers each that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 200_000
 
+# A key with no more rows than this cannot unbalance a shuffle.
+HOT_ROWS = 200
+
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -30,33 +33,52 @@ def uniform_draw(*values: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions, for a step whose work outweighs its bytes.
+
+    Left to itself, adaptive execution would merge such a step's partitions.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add `name`: a struct of the `table` row whose column `key` equals `key`, or else null.
 
     `table` is materialized and has one row per key. Its column `n_rows` says how many rows have
-    that key. If it is counted to be small it is broadcast, and `rows` stay where they are. Beyond
-    that only its busiest keys are broadcast, and their rows are spread over the shuffle that serves
-    the others, so that no task receives a hot key. Wrap a key in a struct to make nulls match.
+    that key. If it is counted to be small it is broadcast, and `rows` stay where they are. Wrap a
+    key in a struct to make nulls match.
     """
-    key_name, busy, salt = (unused_name(rows, f"{name}_{part}") for part in ("key", "busy", "salt"))
-    keyed = rows.withColumn(key_name, key)
+    if table.count() > BROADCAST_ROWS:
+        return attach_large(rows, key, table, name)
+    on = unused_name(rows, f"{name}_key")
+    return rows.withColumn(on, key).join(F.broadcast(_packed(table, on, name)), on, "left").drop(on)
 
-    def packed(entries: DataFrame, alias: str) -> DataFrame:
-        return entries.select(F.col("key").alias(key_name), F.struct("*").alias(alias))
 
-    if table.count() <= BROADCAST_ROWS:
-        return keyed.join(F.broadcast(packed(table, name)), key_name, "left").drop(key_name)
+def attach_large(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """`attach` for a table of any size.
 
-    busiest = table.where(F.col("n_rows") > 1).orderBy(F.desc("n_rows")).limit(BROADCAST_ROWS)
+    Only its busiest keys are broadcast. Their rows are salted in the shuffle that serves the other
+    keys, so no task receives a hot key.
+    """
+    on, busy, salt = (unused_name(rows, f"{name}_{part}") for part in ("key", "busy", "salt"))
+    by_load = table.where(F.col("n_rows") > HOT_ROWS).orderBy(F.desc("n_rows"), "key")
+    # This is 0, but the optimiser would take a literal 0 out of the join's keys.
+    unsalted = (F.col(name)["n_rows"] < 0).cast("int")
     return (
-        keyed.join(F.broadcast(packed(busiest, busy)), key_name, "left")
-        .withColumn(salt, F.when(F.isnull(busy), -1).otherwise(F.spark_partition_id()))
-        .join(packed(table, name).withColumn(salt, F.lit(-1)), [key_name, salt], "left")
+        rows.withColumn(on, key)
+        .join(F.broadcast(_packed(by_load.limit(BROADCAST_ROWS), on, busy)), on, "left")
+        .withColumn(salt, F.when(F.isnull(busy), 0).otherwise(F.spark_partition_id() + 1))
+        .join(_packed(table, on, name).withColumn(salt, unsalted), [on, salt], "left")
         .withColumn(name, F.coalesce(busy, name))
-        .drop(key_name, busy, salt)
+        .drop(on, busy, salt)
     )
 
 
+def _packed(table: DataFrame, on: str, name: str) -> DataFrame:
+    values = [each for each in table.columns if each != "key"]
+    return table.select(F.col("key").alias(on), F.struct(*values).alias(name))
+
+
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:
@@ -70,11 +92,12 @@ def number_rows(
     ranged = materialize_numbered(rows, tie).repartitionByRange(*ordering)
     placed = materialize_numbered(ranged.sortWithinPartitions(*ordering).drop(tie), place)
 
-    run_key = F.struct(F.struct(*within).alias("group"), F.shiftright(place, _ROW_BITS).alias("part"))
+    partition = F.shiftright(place, _ROW_BITS)
+    run_key = F.struct(F.struct(*within).alias("group"), partition.alias("partition"))
     runs = placed.groupBy(run_key.alias("key")).agg(
         F.count("*").alias("n_rows"), F.min(place).alias("first")
     )
     so_far = F.sum("n_rows").over(Window.partitionBy("key.group").orderBy("first"))
-    shifts = runs.withColumn("shift", so_far - F.col("n_rows") - F.col("first")).checkpoint()
+    shifts = materialize(runs.withColumn("shift", so_far - F.col("n_rows") - F.col("first")))
     numbered = attach(placed, run_key, shifts, run)
     return numbered.withColumn(name, F.col(place) + F.col(run)["shift"]).drop(place, run)
