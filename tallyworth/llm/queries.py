@@ -6,20 +6,30 @@ The folder holds `<table>.parquet` for `documents`, `pages`, `embeddings`, `labe
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworth.llm.decontamination import find_benchmark_items
 from tallyworth.llm.html_extraction import extract_main_text
 from tallyworth.llm.language import fit_language_model, identify_language
 from tallyworth.llm.licenses import BASE_NOTICES, scan_licenses
+from tallyworth.llm.mixing import Mixture, mix_sources, word_count
+from tallyworth.llm.near_duplicates import Resemblance, near_duplicate_groups
+from tallyworth.llm.neighbours import nearest_neighbours
+from tallyworth.llm.quality import PASS_MARK, fit_quality_classifier, score_quality
 from tallyworth.llm.sharding import assign_shards, shard_of
 from tallyworth.llm.token_output import read_tokens, write_tokens
-from tallyworth.workspace import new_folder
+from tallyworth.workspace import materialize, new_folder
 
 SHARD_COUNT = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+MIXTURE = Mixture(weights=(5, 2, 1))
+
+# Documents have no URL. Their source stands for the host, and its language sections for the paths.
+SITE_LEVELS = {"host": "source", "path": "lang"}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,12 +37,57 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """A DuckDB statement that computes a result by brute force, for the tests to compare with."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, as plain text."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows nearest by cosine to each embedding whose id is a multiple of 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good, from its text and its site, and whether to keep it."""
+    documents = read_table(spark, folder, "documents")
+    classifier = fit_quality_classifier(documents, read_table(spark, folder, "labels"))
+    scored = score_quality(documents, classifier, **SITE_LEVELS)
+    keep = (F.col("score") >= PASS_MARK).alias("keep")
+    return scored.select("doc_id", keep, "score", "text_score", "site_prior")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, judged by pairs of consecutive words."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), Resemblance(shingle_words=2))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and how much of the fullest."""
+    tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_benchmark_items(*tables).select(
+        "doc_id",
+        (F.size("overlaps") > 0).alias("contaminated"),
+        F.zeroifnull(F.array_max("overlaps.containment")).alias("containment"),
+        F.array_distinct("overlaps.item_id").alias("item_ids"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix with repeating source weights of 5, 2 and 1 takes from each document."""
+    documents = read_table(spark, folder, "documents")
+    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    mixed = mix_sources(sized, MIXTURE, size="size")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if there were one more.
 
