@@ -68,6 +68,7 @@ class _Element:
     in_link: bool = False
     in_article: bool = False
     has_blocks: bool = False
+    first_line: int = 0
 
 
 def page_lines(page: str, gap: int) -> list[Line]:
@@ -117,7 +118,8 @@ class _Stripper:
         element = _child(parent, tag, attributes)
         if is_block and not parent.has_blocks and not element.stripped:
             parent.has_blocks = True
-            self._mark_edge(parent)
+            self._mark_edge(parent, parent.first_line)
+        element.first_line = len(self.lines)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -128,7 +130,7 @@ class _Stripper:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             if element.has_blocks:
-                self._mark_edge(element)
+                self._mark_edge(element, len(self.lines))
             if element.tag == tag:
                 break
 
@@ -140,11 +142,11 @@ class _Stripper:
             self.lines.append(Line(text, 0 if is_menu else own, in_article))
         self._pieces, self._linked = [], 0
 
-    def _mark_edge(self, element: _Element) -> None:
+    def _mark_edge(self, element: _Element, at: int) -> None:
         """Leave a gap at the edge of an area. The sections of one article belong together."""
         divides = element.tag == "article" or (element.tag in _AREAS and not element.in_article)
-        if divides and not element.stripped and self.lines and self.lines[-1].text:
-            self.lines += self._gap
+        if divides and not element.stripped and at and self.lines[at - 1].text:
+            self.lines[at:at] = self._gap
 
 
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
