@@ -2,46 +2,35 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from tallyworth.functions.dates import month_number
 from tallyworth.operators.joins import lookup
 from tallyworth.schemas import schema_of
+from tallyworth.sinks.commit_log import Commit, CommitLog, Layer
 from tallyworth.sinks.small_files import SmallFiles
+from tallyworth.workspace import shuffle_partitions
 
-_BOOKKEEPING = schema_of(_version=LongType(), _removed=BooleanType())
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table.
-
-    Attributes:
-        version: Grows with every change.
-        folders: The Parquet folders that make up the table.
-        replacing: Those folders whose keys hide the rows of earlier versions.
-        note: Whatever the writer recorded with the change, such as how far it had read.
-    """
-
-    version: int
-    folders: list[str]
-    replacing: list[str]
-    note: dict
+# A row that `_replaces` hides the older rows of its key. One that is `_removed` does nothing else.
+_BOOKKEEPING = schema_of(_version=LongType(), _replaces=BooleanType(), _removed=BooleanType())
 
 
 class KeyedTable:
     """A table whose rows are replaced by key, all or nothing.
 
-    A change is written to a new Parquet folder, so its cost follows the size of the change and not
-    that of the table. It takes effect when a small commit file names the folder; a write that stops
-    before then is never seen. After `max_folders` changes the table is rewritten as one folder.
-    Nothing is ever deleted, so earlier versions stay readable.
+    A change is written as a new layer, so its cost follows the size of the change and not that of
+    the table. It takes effect when a small commit file names the layer; a write that stops before
+    then is never seen. Once `merge_after` recent layers are of similar size they are merged, so a
+    row is rewritten only about once for each doubling of the table. Nothing is ever deleted, so
+    earlier versions stay readable.
+
+    Layers are partitioned by a hash of `bucket_by`, which defaults to all keys, or else by the
+    month of the key `by_month`. Looking keys up reads only their partitions.
 
     A key may have any number of rows and must not be null. There must be one writer at a time.
     """
@@ -52,19 +41,27 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_folders: int = 32,
+        bucket_by: Sequence[str] = (),
+        by_month: str | None = None,
+        merge_after: int = 8,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.max_folders = max_folders
-        self._commits = SmallFiles(spark, f"{path}/commits")
+        self._bucket_by = list(bucket_by or keys)
+        self._by_month = by_month
+        self._merge_after = merge_after
+        self._log = CommitLog(spark, f"{path}/commits")
 
     def last_commit(self, up_to: int | None = None) -> Commit | None:
         """The newest commit, or the newest with a version of at most `up_to`."""
-        name = self._commits.last_name("*.json", None if up_to is None else _commit_file(up_to))
-        return Commit(**json.loads(self._commits.read(name))) if name else None
+        return self._log.last(up_to)
+
+    def has_version(self, version: int) -> bool:
+        """Whether the table has reached `version`."""
+        commit = self.last_commit()
+        return commit is not None and commit.version >= version
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or those as of version `up_to`. A new table is empty."""
@@ -72,24 +69,29 @@ class KeyedTable:
 
     def read_versioned(self, up_to: int | None = None) -> DataFrame:
         """Like `read`, with the `_version` that wrote each row."""
-        return self._rows(self.last_commit(up_to))
-
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one version wrote. Only their folder is read, so Spark sees their size."""
-        commit = self.last_commit(version)
-        rows = self._scan(commit.folders[-1:] if commit else [])
-        written = rows.where((F.col("_version") == version) & F.isnull("_removed"))
-        return written.select(*self.schema.names)
-
-    def has_version(self, version: int) -> bool:
-        """Whether the table has reached `version`."""
-        commit = self.last_commit()
-        return commit is not None and commit.version >= version
+        commit = self.last_commit(up_to)
+        return self._visible(self._unhidden(commit.layers if commit else []))
+
+    def read_near(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
+        """The partitions in which rows like those of `wanted` would lie. No other is opened."""
+        commit = self.last_commit(up_to)
+        if commit is None:
+            return self._visible(self._scan([])).drop("_version")
+        # At most one row for each bucket or calendar month.
+        touched = wanted.select(self._partition(commit.buckets)).distinct().collect()
+        rows = self._unhidden(commit.layers, {number for (number,) in touched})
+        return self._visible(rows).drop("_version")
 
     def read_keys(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
         """The rows whose keys occur in `wanted`."""
         keys = wanted.select(*self.keys).distinct()
-        return lookup(self.read(up_to), keys, self.keys, "left_semi")
+        return lookup(self.read_near(wanted, up_to), keys, self.keys, "left_semi")
+
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one version wrote. Only their layer is read, so Spark sees their size."""
+        commit = self.last_commit(version)
+        rows = self._visible(self._scan(commit.layers[-1:] if commit else []))
+        return rows.where(F.col("_version") == version).drop("_version")
 
     def replace(
         self,
@@ -120,8 +122,8 @@ class KeyedTable:
         """Data folders that the current version does not need, for a retention job to remove."""
         commit = self.last_commit()
         stored = SmallFiles(self.spark, f"{self.path}/data").names("*")
-        unused = sorted(set(stored) - set(commit.folders if commit else ()))
-        return [self._folder_path(folder) for folder in unused]
+        used = {layer.folder for layer in commit.layers} if commit else set()
+        return [self._folder_path(folder) for folder in sorted(set(stored) - used)]
 
     def _commit(
         self,
@@ -131,51 +133,72 @@ class KeyedTable:
         note: Mapping | None,
         replaces: bool,
     ) -> int:
-        previous = self.last_commit() or Commit(-1, [], [], {})
+        previous = self.last_commit() or Commit(-1, shuffle_partitions(rows), [], {})
         version = previous.version + 1 if version is None else version
         if version <= previous.version:
             return version
 
-        hides_rows = replaces and bool(previous.folders)
+        hides_rows = replaces and bool(previous.layers)
         change = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if hides_rows and cleared is not None:
             markers = cleared.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(markers, allowMissingColumns=True)
-        folder = self._write(change.withColumn("_version", F.lit(version).cast("long")))
-        commit = Commit(
-            version,
-            [*previous.folders, folder],
-            [*previous.replacing, folder] if hides_rows else previous.replacing,
-            {**previous.note, **(note or {})},
-        )
-        if len(commit.folders) > self.max_folders:
-            commit = Commit(version, [self._write(self._rows(commit))], [], commit.note)
-        self._commits.publish(_commit_file(version), json.dumps(asdict(commit)))
+        stamps = {"_version": F.lit(version).cast("long"), "_replaces": F.lit(hides_rows)}
+        layer = self._write(change.withColumns(stamps), previous.buckets, hides_rows)
+        layers = self._merge_recent([*previous.layers, layer], previous.buckets)
+        commit = Commit(version, previous.buckets, layers, {**previous.note, **(note or {})})
+        self._log.publish(commit, previous)
         return version
 
-    def _write(self, rows: DataFrame) -> str:
+    def _merge_recent(self, layers: list[Layer], buckets: int) -> list[Layer]:
+        """Merge from the oldest layer that those after it outweigh, if that is enough layers."""
+        for start in range(len(layers) - self._merge_after + 1):
+            kept, merged = layers[:start], layers[start:]
+            if merged[0].size <= sum(layer.size for layer in merged[1:]):
+                hides_rows = bool(kept) and any(layer.replaces for layer in merged)
+                rows = self._unhidden(merged).where(F.isnull("_removed") | F.lit(hides_rows))
+                return [*kept, self._write(rows, buckets, hides_rows)]
+        return layers
+
+    def _partition(self, buckets: int) -> Column:
+        if self._by_month:
+            return month_number(self._by_month)
+        as_stored = [F.col(name).cast(self.schema[name].dataType) for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*as_stored), buckets)
+
+    def _write(self, rows: DataFrame, buckets: int, replaces: bool) -> Layer:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._folder_path(folder))
-        return folder
-
-    def _rows(self, commit: Commit | None) -> DataFrame:
-        rows = self._scan(commit.folders if commit else []).where(F.isnull("_removed"))
-        if commit and commit.replacing:
-            replaced = self._scan(commit.replacing).groupBy(*self.keys)
-            rows = lookup(rows, replaced.agg(F.max("_version").alias("_newest")), self.keys)
-            rows = rows.where(F.isnull("_newest") | (F.col("_version") >= F.col("_newest")))
-        return rows.select(*self.schema.names, "_version")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        dealt = rows.withColumn("_part", self._partition(buckets)).hint("rebalance", "_part")
+        dealt.write.partitionBy("_part").parquet(self._folder_path(folder))
+        written = SmallFiles(self.spark, self._folder_path(folder))
+        partitions = [int(name.removeprefix("_part=")) for name in written.names("_part=*")]
+        return Layer(folder, partitions, written.size(), replaces)
+
+    def _unhidden(self, layers: list[Layer], only: Collection[int] | None = None) -> DataFrame:
+        """The rows and removal markers that no later row of these layers replaces."""
+        rows, replacing = self._scan(layers, only), [layer for layer in layers if layer.replaces]
+        if not replacing:
+            return rows
+        replaced = self._scan(replacing, only).where("_replaces").groupBy(*self.keys)
+        dated = lookup(rows, replaced.agg(F.max("_version").alias("_newest")), self.keys)
+        current = dated.where(F.isnull("_newest") | (F.col("_version") >= F.col("_newest")))
+        return current.drop("_newest")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull("_removed")).select(*self.schema.names, "_version")
+
+    def _scan(self, layers: list[Layer], only: Collection[int] | None = None) -> DataFrame:
         stored = StructType([*self.schema, *_BOOKKEEPING])
-        if not folders:
+        paths = [
+            f"{self._folder_path(layer.folder)}/_part={number}"
+            for layer in layers
+            for number in layer.partitions
+            if only is None or number in only
+        ]
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(stored).parquet(*map(self._folder_path, folders))
+        return self.spark.read.schema(stored).parquet(*paths)
 
     def _folder_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
-
-
-def _commit_file(version: int) -> str:
-    return f"{version:012}.json"

@@ -38,6 +38,15 @@ class SmallFiles:
         with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def size(self) -> int:
+        """The bytes in the folder and all its subfolders."""
+        return self._system.getContentSummary(self._new_path(self.folder)).getLength()
+
+    def rewrite(self, name: str, text: str) -> None:
+        """Write a file in place. A reader may see only part of it meanwhile."""
+        with closing(self._system.create(self._path(name), True)) as stream:
+            stream.write(text.encode())
+
     def publish(self, name: str, text: str) -> None:
         """Create a file so that readers see either all of it or nothing."""
         draft, target = self._path(f"{uuid.uuid4().hex}.draft"), self._path(name)

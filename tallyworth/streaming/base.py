@@ -3,7 +3,8 @@
 Owners back-date entries by months, so no job uses a watermark: each folds a batch into its tables
 in a way that does not depend on arrival order. Tables are changed under the batch's id as their
 version, and a version is written only once. Together with the query's checkpoint, that lets a job
-be stopped anywhere and started again without losing or doubling input.
+be stopped anywhere and started again without losing or doubling input. A batch reads only those
+partitions of the stored tables that its own rows fall into.
 """
 
 from __future__ import annotations
@@ -59,8 +60,10 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
-    def _table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+    def _table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], **layout
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, **layout)
 
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:

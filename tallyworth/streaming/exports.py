@@ -78,7 +78,8 @@ class ExportIngest(StreamJob):
 
     def _apply(self, files: DataFrame, batch_id: int) -> None:
         place = F.struct(*EXPORT_ORDER)
-        loaded = self._exports.read(batch_id - 1).select("portfolio_id", place.alias("loaded"))
+        stored = self._exports.read_near(files, batch_id - 1)
+        loaded = stored.select("portfolio_id", place.alias("loaded"))
         newer = materialize_measured(
             latest_export(files, self.conventions)
             .join(loaded, "portfolio_id", "left")

@@ -67,7 +67,8 @@ class PortfolioValues(StreamJob):
 
     @cached_property
     def _quantities(self) -> KeyedTable:
-        return self._table("quantities", f"{_POSITION_COLUMNS}, qty DECIMAL(28,8)", POSITION)
+        schema = f"{_POSITION_COLUMNS}, qty DECIMAL(28,8)"
+        return self._table("quantities", schema, POSITION, bucket_by=["portfolio_id"])
 
     @cached_property
     def _prices(self) -> KeyedTable:
@@ -93,7 +94,8 @@ class PortfolioValues(StreamJob):
             lambda: self._quantities.replace(quantities, version=batch_id),
             lambda: self._prices.append(prices, version=batch_id),
         )
-        held = lookup(drop_closed(self._quantities.read()), touched, ["portfolio_id"], "left_semi")
+        held = drop_closed(self._quantities.read_near(touched))
+        held = lookup(held, touched, ["portfolio_id"], "left_semi")
         values = (
             lookup(held, last_prices(accepted_prices(self._prices.read_keys(touched))), ASSET)
             .groupBy("portfolio_id", "account_class")

@@ -72,7 +72,7 @@ class PriceAlerts(StreamJob):
             f"{_RESPONSE_COLUMNS}, close_date DATE, previous_price DECIMAL(17,8), "
             "price DECIMAL(17,8), direction STRING"
         )
-        return self._table("alerts", schema, _TICK)
+        return self._table("alerts", schema, _TICK, bucket_by=LISTING)
 
     @cached_property
     def _ticks(self) -> KeyedTable:
@@ -92,7 +92,8 @@ class PriceAlerts(StreamJob):
         starts = new_ticks.groupBy(*LISTING).agg(F.min("fetched_at").alias("start"))
         affected = F.col("fetched_at") >= F.col("start")
 
-        ticks = lookup(self._ticks.read(), starts, LISTING, "inner")
+        ticks = lookup(self._ticks.read_near(new_ticks), starts, LISTING, "inner")
+        alerts = lookup(self.alerts.read_near(new_ticks), starts, LISTING, "inner")
         tick_before = (
             ticks.where(~affected)
             .groupBy(*LISTING)
@@ -101,7 +102,7 @@ class PriceAlerts(StreamJob):
         )
         self.alerts.replace(
             price_alerts(stack(ticks.where(affected).distinct(), tick_before)),
-            cleared=lookup(self.alerts.read(), starts, LISTING, "inner").where(affected),
+            cleared=alerts.where(affected),
             version=batch_id,
         )
 

@@ -37,16 +37,16 @@ class TradePricing(StreamJob):
     def priced_trades(self) -> KeyedTable:
         """One row per trade and price. Rows are only ever added."""
         schema = f"{_TRADE_COLUMNS}, unit_price DECIMAL(17,8), injection DECIMAL(28,8)"
-        return self._table("priced_trades", schema, PRICE_KEY)
+        return self._table("priced_trades", schema, PRICE_KEY, by_month="date")
 
     @cached_property
     def _trades(self) -> KeyedTable:
-        return self._table("trades", f"{_TRADE_COLUMNS}, typed BIGINT", PRICE_KEY)
+        return self._table("trades", f"{_TRADE_COLUMNS}, typed BIGINT", PRICE_KEY, by_month="date")
 
     @cached_property
     def _offers(self) -> KeyedTable:
         schema = f"{_DAY_COLUMNS}, unit_price DECIMAL(17,8), opens BIGINT, closes BIGINT"
-        return self._table("offers", schema, PRICE_KEY)
+        return self._table("offers", schema, PRICE_KEY, by_month="date")
 
     def result(self) -> DataFrame:
         return self.priced_trades.read()
@@ -68,8 +68,9 @@ class TradePricing(StreamJob):
             lambda: self._offers.append(_offers(arrivals.where(is_price)), batch_id),
         )
         new_offers, output = self._offers.written_in(batch_id), self.priced_trades
-        of_new_trades = _priced(self._trades.written_in(batch_id), self._offers.read())
-        of_old_trades = _priced(self._trades.read(batch_id - 1), new_offers).join(
+        new_trades = self._trades.written_in(batch_id)
+        of_new_trades = _priced(new_trades, self._offers.read_near(new_trades))
+        of_old_trades = _priced(self._trades.read_near(new_offers, batch_id - 1), new_offers).join(
             output.read_keys(new_offers), ["entry_id", "unit_price"], "left_anti"
         )
         output.append(of_new_trades.unionByName(of_old_trades), batch_id)

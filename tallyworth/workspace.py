@@ -44,13 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame) -> DataFrame:
+def materialize_measured(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose real size Spark knows when it plans.
 
-    For lists of keys: if one turns out small, the table that it is joined to is not shuffled.
+    If a list of keys turns out small, the table that it is joined to is not shuffled. And unlike a
+    checkpoint, a table lets each reader skip the columns and partitions that it does not need.
     """
-    folder = new_folder(rows.sparkSession, "keys")
-    rows.write.parquet(folder)
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*partitioned_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,6 +63,14 @@ def materialize_numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions, for a step whose work outweighs its bytes.
+
+    Left to itself, adaptive execution would merge such a step's partitions.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -12,6 +12,7 @@ from tallyworth import workspace
 from tallyworth.sinks import reports
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sinks.small_files import SmallFiles
+from tests.activity import Activity
 from tests.rows import bag, bag_of, columns, csv_records, frame, price
 
 
@@ -43,7 +44,7 @@ def test_only_the_librarys_own_output_is_overwritten(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), "key BIGINT, value STRING", ["key"], max_folders=3)
+    return KeyedTable(spark, str(tmp_path), "key BIGINT, value STRING", ["key"], merge_after=4)
 
 
 def test_a_key_is_replaced_as_a_whole_and_old_versions_stay_readable(spark, table):
@@ -77,11 +78,49 @@ def test_a_write_that_stops_before_its_commit_is_never_seen(spark, table, monkey
 def test_many_changes_are_folded_into_one_folder(spark, table):
     for version in range(4):
         table.replace(columns(spark, key=[0, version + 1], value=[str(version)] * 2))
-    assert len(table.last_commit().folders) == 1
+    assert len(table.last_commit().layers) == 1
     assert bag(table.read()) == bag_of((0, "3"), (1, "0"), (2, "1"), (3, "2"), (4, "3"))
     assert bag(table.written_in(3)) == bag_of((0, "3"), (4, "3"))
 
 
+def test_small_changes_neither_read_nor_copy_the_bulk_of_a_table(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, value STRING", ["key"])
+    table.append(spark.range(100_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    (bulk,) = table.last_commit().layers
+    configure({"spark.sql.shuffle.partitions": "2"})
+    for key in range(100):
+        table.append(columns(spark, key=[key], value=["more"]))
+
+    layers = table.last_commit().layers
+    assert layers[0] == bulk and len(layers) < 16
+    assert spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True).count() < 101_000
+    activity = Activity(spark)
+    assert table.read_keys(columns(spark, key=[7])).count() == 2
+    assert 0 < activity.rows_read() < 100_000 / 12
+
+
+def test_merged_layers_go_on_hiding_only_what_they_replaced(spark, table):
+    table.append(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    table.replace(columns(spark, key=[1], value=["a"]), cleared=columns(spark, key=[2]))
+    table.append(columns(spark, key=[1, 3], value=["b", "c"]))
+    table.replace(columns(spark, key=[0], value=["d"]))
+    table.replace(columns(spark, key=[0], value=["e"]))
+    assert len(table.last_commit().layers) == 2
+    rows = table.read().where("key < 4").selectExpr("key", "if(length(value) = 1, value, 'old')")
+    assert bag(rows) == bag_of((0, "e"), (1, "a"), (1, "b"), (3, "c"), (3, "old"))
+
+
+def test_commits_are_listed_only_if_their_pointer_is_damaged(spark, table, tmp_path, monkeypatch):
+    for _ in range(2):
+        table.append(columns(spark, key=[1], value=["a"]))
+    with monkeypatch.context() as patch:
+        patch.setattr(SmallFiles, "last_name", Mock(side_effect=AssertionError))
+        assert (table.last_commit().version, table.last_commit(up_to=0).version) == (1, 0)
+    (tmp_path / "commits" / "newest").write_text("[0")
+    assert table.last_commit().version == 1
+
+
 def test_a_published_file_is_not_replaced(spark, tmp_path):
     files = SmallFiles(spark, str(tmp_path / "new"))
     files.publish("0.json", "first é")

@@ -15,6 +15,7 @@ from tallyworth.streaming.exports import ExportIngest
 from tallyworth.streaming.positions import PortfolioValues
 from tallyworth.streaming.quotes import LatestQuotes, PriceAlerts
 from tallyworth.streaming.trades import TradePricing
+from tests.activity import Activity
 from tests.comparison import assert_matches_sql
 from tests.messy_tables import messy_tables
 from tests.rows import asx_payload, bag, bag_of, entry, export, payload, price, write_tables
@@ -94,6 +95,16 @@ def test_a_trade_matches_prices_typed_up_to_a_week_away(deliver):
     assert bag(job.result(), "unit_price") == bag_of((1,), (2,))
 
 
+def test_a_small_batch_reads_only_the_month_that_it_touches(spark, deliver):
+    days = [(f"2020-{1 + at % 12:02}-01", f"Fund {at}") for at in range(6000)]
+    trades, prices = ([row(*key, 1) for key in days] for row in (entry, price))
+    deliver(TradePricing, ledger_entries=trades, asset_values=prices)
+    activity = Activity(spark)
+    job = deliver(TradePricing, asset_values=[price(*days[0], 2)])
+    assert 0 < activity.rows_read() < 3 * 6000 / 10
+    assert job.result().count() == 6001
+
+
 def test_late_entries_go_to_a_side_table(deliver):
     entries = [
         entry("2020-01-01", "cash", qty, unit_type="dollars", entered_at=entered_at)
