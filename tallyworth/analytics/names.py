@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.conventions import DOLLARS
+from tallyworth.functions.columns import in_order
+from tallyworth.functions.dates import numbers_between
 from tallyworth.functions.text import squashed, tidied
 from tallyworth.operators.components import component_roots
-from tallyworth.operators.joins import lookup
+from tallyworth.operators.joins import lookup, tiled_join
 from tallyworth.operators.ledger import drop_incomplete
 from tallyworth.schemas import ASSET
+from tallyworth.workspace import materialize
+
+_LONGEST_CHUNK = 3
 
 
 def misspelled_asset_names(
@@ -18,10 +23,8 @@ def misspelled_asset_names(
 ) -> DataFrame:
     """Ledger names that the portfolio does not list, with the closest listed name if one is near.
 
-    Case and blanks are ignored. Names are not compared all with all. A listed name is cut into one
-    segment more than `max_distance`, so any near name repeats one of them unchanged and in about
-    the same place; only names that share such a segment are measured. That loses no match (Li et
-    al., "Pass-Join", 2011).
+    Case and blanks are ignored. Names are not compared all with all: equal ones meet in an
+    equi-join, and each greater distance is tried only for the names that are still without a match.
     """
     listed = drop_incomplete(asset_info.select(*ASSET)).distinct()
     unknown = (
@@ -31,30 +34,74 @@ def misspelled_asset_names(
         .agg(F.count("*").alias("entries"))
         .join(listed.withColumn("listed", F.lit(True)), list(ASSET), "left")
         .where(F.isnull("listed"))
-        .withColumn("typed", squashed("name"))
+        .select(*ASSET, "entries", squashed("name").alias("typed"))
+    )
+    unknown = materialize(unknown)
+    owners = unknown.select("portfolio_id").distinct()
+    known = materialize(
+        lookup(listed, owners, ["portfolio_id"], "left_semi")
+        .groupBy("portfolio_id", squashed("name").alias("known"))
+        .agg(F.min("name").alias("suggested_name"))
+    )
+
+    spelling = ["portfolio_id", "typed"]
+    matches = known.withColumnRenamed("known", "typed").withColumn("distance", F.lit(0))
+    for distance in range(1, max_distance + 1):
+        unmatched = unknown.select(spelling).join(matches, spelling, "left_anti").distinct()
+        near = (
+            close_spellings(materialize(unmatched), known, distance)
+            .where(F.levenshtein("typed", "known", distance) >= 0)
+            .groupBy(spelling)
+            .agg(F.min("suggested_name").alias("suggested_name"), F.lit(distance).alias("distance"))
+        )
+        matches = matches.unionByName(materialize(near))
+    return unknown.join(matches, spelling, "left").select(
+        *ASSET, "entries", "suggested_name", "distance"
+    )
+
+
+def close_spellings(typed: DataFrame, known: DataFrame, distance: int) -> DataFrame:
+    """Pairs of a portfolio's `typed` and `known` names, among them all within `distance` edits.
+
+    A typed name is cut into chunks. An edit spoils at most one, so of any `distance + 1` chunks a
+    near name repeats one, in about the same place (Qin et al., "Efficient Exact Edit Similarity
+    Query Processing", 2011). The rarest chunks are used, so wording that many names share pairs
+    none.
+    """
+    place, size = F.col("place"), F.col("size")
+
+    def chunk_size(length: Column) -> Column:
+        fitting = F.floor(F.greatest(length, F.lit(0)) / (distance + 1)).cast("int")
+        return F.least(fitting, F.lit(_LONGEST_CHUNK))
+
+    def key(text: str, at: Column) -> Column:
+        return F.xxhash64("portfolio_id", at, F.substring(text, place + 1, size)).alias("gram")
+
+    length = F.length("known")
+    sizes = F.sequence(chunk_size(length - distance), chunk_size(length + distance))
+    last_place = F.when(size > 0, length - size).otherwise(0)
+    grams = (
+        known.withColumn("size", F.explode(sizes))
+        .withColumn("place", F.explode(numbers_between(F.lit(0), last_place)))
+        .select(*known.columns, key("known", place))
     )
-    segments = range(max_distance + 1)
-    index = listed.select(
-        "portfolio_id", F.col("name").alias("suggested_name"), squashed("name").alias("known")
+    starts = F.when(size > 0, F.sequence(F.lit(0), F.length("typed") - size, size))
+    probes = (
+        typed.withColumn("size", chunk_size(F.length("typed")))
+        .withColumn("place", F.explode(F.coalesce(starts, F.lit([0]))))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-distance), F.lit(distance))))
+        .select(*typed.columns, place, key("typed", place + F.col("shift")))
     )
-    index = _with_segments(index, "known", max_distance, [[part, 0, 0] for part in segments])
-    # Some unchanged segment has no more edits on either side of it than there are segments.
-    places = [
-        [part, shift, shift + later_shift]
-        for part in segments
-        for shift in range(-part, part + 1)
-        for later_shift in range(part - max_distance, max_distance - part + 1)
-    ]
-    probes = _with_segments(unknown, "typed", max_distance, places)
-
-    near = F.when(F.col("distance") >= 0, F.struct("distance", "suggested_name"))
-    return (
-        lookup(probes, index, ["portfolio_id", "segment"])
-        .withColumn("distance", F.levenshtein("typed", "known", max_distance))
-        .groupBy(*ASSET, "entries")
-        .agg(F.min(near).alias("best"))
-        .select(*ASSET, "entries", "best.suggested_name", "best.distance")
+    rarest_first = in_order(typed.columns, "uses", "place")
+    rarest = (
+        lookup(probes, grams.groupBy("gram").count(), ["gram"])
+        .groupBy(*typed.columns, "place")
+        .agg(F.sum("count").alias("uses"), F.collect_list("gram").alias("grams"))
+        .withColumn("turn", F.row_number().over(rarest_first))
+        .where(F.col("turn") <= distance + 1)
+        .select(*typed.columns, F.explode("grams").alias("gram"))
     )
+    return tiled_join(materialize(rarest), grams, ["portfolio_id", "gram"])
 
 
 def asset_identity_groups(asset_info: DataFrame) -> DataFrame:
@@ -81,20 +128,3 @@ def asset_identity_groups(asset_info: DataFrame) -> DataFrame:
     )
     codes = grouped.select("code", "group_code").distinct()
     return lookup(codes, sizes, ["group_code"]).select("code", *sizes.columns)
-
-
-def _with_segments(
-    names: DataFrame, text: str, max_distance: int, places: list[list[int]]
-) -> DataFrame:
-    """One row per distinct `segment` key of each name.
-
-    A place `[part, shift, surplus]` takes that part of a name which is `surplus` letters shorter
-    than `text`, and looks for it `shift` letters further on.
-    """
-
-    def key(place: Column) -> Column:
-        part, shift, length = place[0], place[1], F.length(text) - place[2]
-        start, end = ((length * cut / (max_distance + 1)).cast("int") for cut in (part, part + 1))
-        return F.xxhash64(length, part, F.substring(text, start + shift + 1, end - start))
-
-    return names.withColumn("segment", F.explode(F.array_distinct(F.transform(F.lit(places), key))))

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworth.functions.dates import numbers_between
 from tallyworth.operators.assets import listed_codes
-from tallyworth.operators.joins import lookup
+from tallyworth.operators.joins import lookup, tiled_join
 from tallyworth.operators.series import stack
 from tallyworth.operators.sliced_window import SlicedWindow
 from tallyworth.workspace import materialize
@@ -25,11 +26,12 @@ from tallyworth.workspace import materialize
 MIN_CODES = 3
 
 # Sets up to SMALL list their subsets. Sets up to MEDIUM use signatures of SIGNATURE_CODES codes,
-# which must not exceed half of SMALL. Still larger ones use single codes and are never collected.
+# which must not exceed half of SMALL. Still larger ones use triples and are never collected whole.
 SMALL = 10
 MEDIUM = 32
 SIGNATURE_CODES = 4
 
+_PIECE_CODES = 1024
 _PAIR = ("portfolio_id", "size", "peer_id", "peer_size")
 
 
@@ -49,10 +51,11 @@ def similar_portfolios(asset_info: DataFrame) -> DataFrame:
     twins = sets.where(F.col("peer_id") != F.col("portfolio_id")).withColumns(
         {"peer_size": F.col("size"), "shared_codes": F.col("size")}
     )
-    candidates = stack(
-        _sharing_a_signature(_combined_signatures(packed), larger_than=SMALL),
-        _sharing_a_signature(_single_signatures(members), larger_than=MEDIUM),
+    signatures = stack(
+        _combined_signatures(packed).withColumn("above", F.lit(SMALL)),
+        _grouped_signatures(members).withColumn("above", F.lit(MEDIUM)),
     )
+    candidates = _sharing_a_signature(materialize(signatures))
     found = stack(_through_subsets(packed), _count_shared(candidates.distinct(), members))
     return _best_peers(stack(twins, _both_ways(found)))
 
@@ -121,33 +124,73 @@ def _combined_signatures(packed: DataFrame) -> DataFrame:
     )
 
 
-def _single_signatures(members: DataFrame) -> DataFrame:
-    """Like `_combined_signatures` with one code each, for sets of any size."""
+def _grouped_signatures(members: DataFrame) -> DataFrame:
+    """Like `_combined_signatures` with three codes each, for sets of any size.
+
+    Codes are hashed into groups. Of the `2 * groups + 1` rarest codes that two sets share, three
+    fall into one group, so only triples within a group are listed. The larger set's scale fixes the
+    number of groups, which keeps a group to about ten codes.
+    """
     commonest_first = SlicedWindow(["portfolio_id"], [F.desc("holders"), F.desc("code")])
     sliced = commonest_first.slice(members.where(F.col("size") * 2 > MEDIUM))
-    return (
-        commonest_first.running_sums(sliced, reach=F.lit(1))
-        .where(F.col("reach") * 2 >= F.col("size"))
-        .select("portfolio_id", "size", F.xxhash64("code").alias("signature"), "reach")
+    groups, size, scale = (F.col("scale") / 8).cast("long"), F.col("size"), F.col("scale")
+    triples = (
+        _at_both_scales(commonest_first.running_sums(sliced, commoner=F.lit(1)))
+        .withColumn("reach", F.col("commoner") + 2 * groups)
+        .where((scale >= MEDIUM) & (F.col("reach") * 3 >= size + F.greatest(size, scale)))
+        .groupBy("portfolio_id", size, scale, F.pmod(F.xxhash64("code"), groups))
+        .agg(F.sort_array(F.collect_list(F.struct("reach", "code"))).alias("codes"))
     )
+    places, earliest = ["place_0", "place_1", "place_2"], F.lit(0)
+    for place in places:
+        later_places = numbers_between(earliest, F.size("codes") - 1)
+        triples = triples.withColumn(place, F.explode(later_places))
+        earliest = F.col(place) + 1
+    chosen = [F.get("codes", F.col(place)) for place in places]
+    signature = F.xxhash64(scale, *[code["code"] for code in chosen]).alias("signature")
+    return triples.select("portfolio_id", size, signature, chosen[0]["reach"].alias("reach"))
+
+
+def _scale(size: str) -> Column:
+    """The greatest power of two that does not exceed a size."""
+    return F.expr(f"shiftleft(1L, length(bin({size})) - 1)")
 
 
-def _sharing_a_signature(signatures: DataFrame, larger_than: int) -> DataFrame:
-    """Pairs of a set above the given size and a smaller one that could still be similar enough."""
-    larger = signatures.where(F.col("size") > larger_than)
-    smaller = signatures.where(F.col("reach") * 3 >= F.col("size") * 2).toDF(
-        "peer_id", "peer_size", "signature", "peer_reach"
+def _at_both_scales(members: DataFrame) -> DataFrame:
+    """Each row for its set's own `scale` and the next, as a peer is at most twice as large."""
+    return members.withColumn("scale", F.explode(F.array(_scale("size"), 2 * _scale("size"))))
+
+
+def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
+    """Pairs of a set `above` its signatures' least size and a smaller one that may be similar."""
+    larger = signatures.where(F.col("size") > F.col("above")).drop("above")
+    smaller = signatures.where(F.col("reach") * 3 >= F.col("size") * 2).drop("above")
+    pairs = tiled_join(
+        larger, smaller.toDF("peer_id", "peer_size", "signature", "peer_reach"), ["signature"]
     )
     is_smaller = F.array("peer_size", "peer_id") < F.array("size", "portfolio_id")
-    pairs = lookup(larger, smaller, ["signature"], "inner")
     return pairs.where(is_smaller & _is_enough(F.least("reach", "peer_reach"))).select(*_PAIR)
 
 
 def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    codes = members.select("portfolio_id", "code")
-    peer_codes = lookup(pairs, codes.toDF("peer_id", "code"), ["peer_id"], "inner")
-    shared = lookup(peer_codes, codes, codes.columns, "left_semi")
-    return shared.groupBy(*_PAIR).agg(F.count("*").alias("shared_codes"))
+    """Intersect each pair's codes as arrays. Very large sets are compared piece by piece."""
+    pieces, key = F.ceil(F.col("scale") / _PIECE_CODES), ["pieces", "piece"]
+    packed = (
+        _at_both_scales(members)
+        .where((F.col("scale") <= F.col("size")) | (pieces > 1))
+        .withColumns({"pieces": pieces, "piece": F.pmod(F.xxhash64("code"), pieces)})
+        .groupBy("portfolio_id", *key)
+        .agg(F.collect_list("code").alias("codes"))
+    )
+    compared = (
+        pairs.withColumn("scale", _scale("size"))
+        .withColumn("pieces", pieces)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    )
+    compared = lookup(compared, packed.toDF("peer_id", *key, "theirs"), ["peer_id", *key], "inner")
+    compared = lookup(compared, packed, ["portfolio_id", *key], "inner")
+    shared = F.size(F.array_intersect("codes", "theirs"))
+    return compared.groupBy(*_PAIR).agg(F.sum(shared).alias("shared_codes"))
 
 
 def _both_ways(matches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyworth.functions.dates import utc_day
 from tallyworth.functions.money import or_zero, ratio
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import is_cash
-from tallyworth.schemas import ASSET
+from tallyworth.workspace import materialize
 
 ASPECTS = ("size", "asset", "timing")
 
@@ -35,17 +35,26 @@ def unusual_entries(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     * `size_score`: its dollar value and sign, against the owner's other entries of that type.
     * `asset_score`: how rarely the owner uses that name, class and unit.
     * `timing_score`: how rarely the owner types an entry that long before or after its date.
+
+    Entries that are alike in all that is judged share a short profile. Only the distinct profiles
+    are scored, and the ledger is joined to them once, on a key that is far finer than the owner.
     """
     delay = F.datediff(utc_day("entered_at"), "date")
-    entries = ledger.withColumns(
-        {
-            "asset": _habit("name", "account_class", "unit_type"),
-            "timing": _habit(F.signum(delay) * F.ceil(F.log(4.0, F.abs(delay) + 1))),
-        }
-    )
-    scored = _with_size_score(entries, prices)
+    traits = {
+        "asset": _habit("name", "account_class", "unit_type"),
+        "timing": _habit(F.signum(delay) * F.ceil(F.log(4.0, F.abs(delay) + 1))),
+        "named": _habit("name"),
+        "type": _habit("transaction_type"),
+        "is_cash": is_cash(),
+        "log_qty": _log_size(F.abs("qty")),
+        "positive": F.coalesce(F.col("qty") > 0, F.lit(False)),
+    }
+    entries = ledger.withColumns(traits).withColumn("profile", _habit(*traits))
+    profiles = materialize(entries.groupBy("portfolio_id", "profile", *traits).count())
+    scored = _with_size_score(profiles, prices)
     for aspect in ("asset", "timing"):
-        scored = lookup(scored, _rarities(entries, aspect), ["portfolio_id", aspect])
+        scored = lookup(scored, _rarities(profiles, aspect), ["portfolio_id", aspect])
+    scored = lookup(entries.drop(*traits), scored, ["portfolio_id", "profile"])
 
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     reasons = [
@@ -74,23 +83,23 @@ def _log_size(value: Column) -> Column:
     return F.round(F.log10(value) * _PER_DECADE).cast("long")
 
 
-def _with_size_score(entries: DataFrame, prices: DataFrame) -> DataFrame:
+def _with_size_score(profiles: DataFrame, prices: DataFrame) -> DataFrame:
     """Assets are compared in dollars, at their mean log price; unpriced ones only to themselves."""
-    typical = prices.groupBy(*ASSET).agg(
+    typical = prices.groupBy("portfolio_id", _habit("name").alias("named")).agg(
         F.round(F.avg(_log_size(F.col("unit_price")))).cast("long").alias("log_price")
     )
-    log_price = F.when(is_cash(), 0).otherwise(F.col("log_price"))
+    log_price = F.when(F.col("is_cash"), 0).otherwise(F.col("log_price"))
     unpriced = log_price.isNull()
-    comparable = _habit("transaction_type", is_cash(), unpriced, F.when(unpriced, F.col("name")))
-    sized = lookup(entries, typical, ASSET).withColumns(
-        {"size": _log_size(F.abs("qty")) + or_zero(log_price), "kind": comparable}
+    comparable = _habit("type", "is_cash", unpriced, F.when(unpriced, F.col("named")))
+    sized = lookup(profiles, typical, ["portfolio_id", "named"]).withColumns(
+        {"size": F.col("log_qty") + or_zero(log_price), "kind": comparable}
     )
-    size, kind = F.col("size"), ("portfolio_id", "kind")
+    size, count, kind = F.col("size"), F.col("count"), ("portfolio_id", "kind")
     habits = sized.groupBy(*kind).agg(
-        F.count(size).alias("n"),
-        F.sum(size).alias("sum"),
-        F.sum(size * size).alias("squares"),
-        F.count_if(F.col("qty") > 0).alias("positives"),
+        F.sum(F.when(size.isNotNull(), count)).alias("n"),
+        F.sum(count * size).alias("sum"),
+        F.sum(count * size * size).alias("squares"),
+        F.sum(F.when(F.col("positive"), count).otherwise(0)).alias("positives"),
     )
     return lookup(sized, habits, kind).withColumn("size_score", _size_surprise())
 
@@ -105,24 +114,24 @@ def _size_surprise() -> Column:
     of_size = (freedom + 1) / 2 * F.log2(1 + (size - mean) ** 2 / variance / freedom)
 
     positives = F.col("positives")
-    same_sign = F.when(F.col("qty") > 0, positives).otherwise(F.col("n") - positives)
+    same_sign = F.when(F.col("positive"), positives).otherwise(F.col("n") - positives)
     of_sign = F.greatest(F.log2(F.try_divide("n", same_sign * 2)), F.lit(0.0))
     return or_zero(of_size + of_sign)
 
 
-def _rarities(entries: DataFrame, aspect: str) -> DataFrame:
+def _rarities(profiles: DataFrame, aspect: str) -> DataFrame:
     """For each habit of an owner: how many times rarer it is than that of their typical entry.
 
     What is common among all owners gets the benefit of the doubt. So a first purchase of a popular
     fund scores lower than a name that nobody else has typed, and a day's delay lower than a year's.
     """
-    uses = entries.groupBy("portfolio_id", aspect).agg(F.count("*").alias("uses"))
+    uses = profiles.groupBy("portfolio_id", aspect).agg(F.sum("count").alias("uses"))
     others = F.col("uses") - 1
     typical = uses.groupBy("portfolio_id").agg(
         ratio(F.sum(others.cast("decimal(18,0)") * F.col("uses")), F.sum("uses")).alias("typical")
     )
     everyone = uses.groupBy(aspect).agg(F.sum("uses").alias("all_uses"))
-    share = ratio("all_uses", entries.agg(F.count("*")).scalar())
+    share = ratio("all_uses", profiles.agg(F.sum("count")).scalar())
     prior = F.greatest(share * _PRIOR_ENTRIES, F.lit(_LEAST_PRIOR))
     surprise = F.greatest(F.log2((F.col("typical") + prior) / (others + prior)), F.lit(0.0))
     compared = lookup(lookup(uses, typical, ["portfolio_id"]), everyone, [aspect])

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.operators.joins import lookup
-
-TILE_SIDE = 256
+from tallyworth.operators.joins import TILE_SIDE, lookup
+from tallyworth.workspace import shuffle_partitions
 
 
 def co_occurrences(
@@ -53,6 +52,7 @@ def _count_in_tiles(members: DataFrame, sizes: DataFrame, tile_side: int) -> Dat
         banded.withColumns(
             {"row": F.least("band", "other_band"), "column": F.greatest("band", "other_band")}
         )
+        .repartition(shuffle_partitions(members), "group", "row", "column")
         .groupBy("group", "row", "column")
         .agg(
             F.collect_list(F.when(F.col("band") == F.col("row"), F.col("item"))).alias("down"),

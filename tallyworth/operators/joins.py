@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.functions.columns import so_far
+from tallyworth.workspace import shuffle_partitions
+
+TILE_SIDE = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,6 +27,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], side: int = TILE_SIDE
+) -> DataFrame:
+    """An inner equi-join whose work is spread evenly, however many rows a key has on both sides.
+
+    Adaptive execution goes by the bytes that enter a join, and so merges what makes many rows. Here
+    a key's pairs are cut into tiles of about `side` by `side` rows, which are dealt out to a fixed
+    number of tasks. Each input is read twice, and its rows should be distinct.
+    """
+    marked = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    grids = marked.groupBy(*keys).agg(
+        F.ceil(F.count_if("_left") / side).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_left")) / side).alias("_columns"),
+    )
+    grids = grids.where(F.least("_rows", "_columns") > 0)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("_rows", "_columns")
+            .repartition(shuffle_partitions(rows), *tile)
+        )
+
+    tile = [*keys, "_row", "_column"]
+    pairs = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), tile)
+    return pairs.drop("_row", "_column")
+
+
 def asof_join(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], on: str = "date"
 ) -> DataFrame:

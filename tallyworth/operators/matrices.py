@@ -16,23 +16,35 @@ from tallyworth.functions.columns import in_order
 from tallyworth.functions.money import as_amount, known_total
 from tallyworth.operators.joins import lookup
 from tallyworth.schemas import PORTFOLIO_DAY, POSITION
-from tallyworth.workspace import materialize
+from tallyworth.workspace import materialize, shuffle_partitions
+
+MAX_ASSET_COLUMNS = 500
 
 _LABEL = ("name", "account_class", "unit_type")
+_KEYS_PER_BAND = 32
+_MOST_BANDS = 128
 
 
 def to_matrix(rows: DataFrame, key: Column, value: str) -> DataFrame:
     """`(portfolio_id, date, keys, cells)` from rows with one `value` per portfolio, day and key.
 
     `keys` are all that the portfolio has, sorted. Cells without a row are null. Reads `rows` twice.
+    The wider a portfolio, the more bands its days are dealt into before they are filled out.
     """
     headers = rows.groupBy("portfolio_id").agg(F.sort_array(F.collect_set(key)).alias("keys"))
-    slots = headers.select("portfolio_id", F.posexplode_outer("keys").alias("slot", "key"))
-    return (
+    bands = F.least(F.ceil(F.size("keys") / _KEYS_PER_BAND), F.lit(_MOST_BANDS))
+    headers = headers.withColumn("bands", bands)
+    slots = headers.select("portfolio_id", "bands", F.posexplode_outer("keys").alias("slot", "key"))
+    days = (
         lookup(rows.withColumn("key", key), slots, ["portfolio_id", "key"], "inner")
-        .groupBy(*PORTFOLIO_DAY)
+        .groupBy(*PORTFOLIO_DAY, F.pmod(F.xxhash64("date"), F.col("bands")).alias("band"))
         .agg(collect_cells("slot", value).alias("filled"))
-        .join(headers, "portfolio_id")
+    )
+    copies = headers.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+    band, tasks = ["portfolio_id", "band"], shuffle_partitions(rows)
+    return (
+        days.repartition(tasks, *band)
+        .join(copies.repartition(tasks, *band).hint("merge"), band)
         .select(*PORTFOLIO_DAY, "keys", dense_array("filled", F.size("keys")).alias("cells"))
     )
 
@@ -50,10 +62,11 @@ def label_positions(matrix: DataFrame) -> DataFrame:
 
 def positions_long(matrix: DataFrame) -> DataFrame:
     """Undo `positions_wide`: one row per filled cell, valid until `next_date`."""
+    slots = F.sequence(F.lit(0), F.size("cells") - 1)
+    filled = F.filter(slots, lambda slot: F.get("cells", slot).isNotNull())
     return (
-        matrix.select(*PORTFOLIO_DAY, "keys", F.posexplode_outer("cells").alias("slot", "qty_cum"))
-        .where(F.isnotnull("qty_cum"))
-        .withColumn("key", F.get("keys", F.col("slot")))
+        matrix.withColumn("slot", F.explode_outer(filled))
+        .withColumns({"key": F.get("keys", "slot"), "qty_cum": F.get("cells", "slot")})
         .select("portfolio_id", "key.*", "date", "qty_cum")
         .withColumn("next_date", F.lead("date").over(in_order(POSITION, "date")))
     )
@@ -78,7 +91,36 @@ def value_by_asset_wide(valued: DataFrame) -> DataFrame:
     return by_day.agg(cells["name"].alias("names"), cells["mean_value"].alias("mean_values"))
 
 
-def pivot_asset_values(valued: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`mean_asset_values` with a real column for each of the given names."""
-    by_day = mean_asset_values(valued).groupBy(*PORTFOLIO_DAY)
-    return by_day.pivot("name", list(names)).agg(F.max("mean_value"))
+def pivot_asset_values(
+    valued: DataFrame, names: Sequence[str] | None = None, max_columns: int = MAX_ASSET_COLUMNS
+) -> DataFrame:
+    """`mean_asset_values` by day, with a real column for each of the given names.
+
+    By default these are the `max_columns` names that are valued most often. A table cannot have a
+    column for every name that anybody has typed, so all further ones are in the map `other_assets`.
+    Underscores are appended to a name that Spark could not tell from an earlier column's.
+    """
+    means = mean_asset_values(valued)
+    if names is None:
+        means = materialize(means)
+        commonest = means.groupBy("name").count().orderBy(F.desc("count"), "name")
+        names = sorted(row.name for row in commonest.take(max_columns))
+    slot = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("name")) - 1
+    named = F.filter(collect_cells("slot", "mean_value"), lambda cell: cell["slot"] >= 0)
+    other = F.when(F.col("slot") < 0, F.struct("name", "mean_value"))
+    by_day = (
+        means.withColumn("slot", slot)
+        .groupBy(*PORTFOLIO_DAY)
+        .agg(
+            named.alias("filled"),
+            F.map_from_entries(F.sort_array(F.collect_list(other))).alias("other_assets"),
+        )
+        .withColumn("cells", dense_array("filled", F.lit(len(names))))
+    )
+    taken, columns = {"", "other_assets", *PORTFOLIO_DAY}, []
+    for place, name in enumerate(names):
+        while name.casefold() in taken:
+            name += "_"
+        taken.add(name.casefold())
+        columns.append(F.get("cells", place).alias(name))
+    return by_day.select(*PORTFOLIO_DAY, *columns, "other_assets")

@@ -15,7 +15,7 @@ from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions.columns import in_order, so_far
 from tallyworth.functions.dates import numbers_between
 from tallyworth.functions.money import running_total, total
-from tallyworth.operators.joins import lookup
+from tallyworth.operators.joins import lookup, tiled_join
 from tallyworth.operators.ledger import movements
 from tallyworth.operators.prices import valuation_date
 from tallyworth.schemas import ASSET, PORTFOLIO_DAY, POSITION
@@ -72,7 +72,8 @@ def fill_positions(flows: DataFrame, days: DataFrame) -> DataFrame:
     A closed position stays, at 0. Nothing is computed for days that were not asked for.
     """
     years = _by_year(days, ["portfolio_id"])
-    return _days_held(lookup(running_position(flows), years, ["portfolio_id"], "inner"))
+    # The join copies a year of days to each flow, so a busy portfolio is spread out for it.
+    return _days_held(tiled_join(running_position(flows), years, ["portfolio_id"]))
 
 
 def fill_asset_positions(flows: DataFrame, days: DataFrame) -> DataFrame:
@@ -147,9 +148,9 @@ def _quantity_spans(
 ) -> DataFrame:
     """Spans of consecutive spine days, `first_day` through `last_day`, with one `qty_cum`."""
     start = F.lit(conventions.calendar_start)
-    ends = valuation_date(asset_values, "end")
+    running, ends = running_position(flows), valuation_date(asset_values, "end")
 
-    on_calendar = lookup(running_position(flows), ends, ["portfolio_id"], "inner").select(
+    on_calendar = lookup(running, ends, ["portfolio_id"], "inner").select(
         *POSITION,
         "qty_cum",
         F.greatest("date", start).alias("first_day"),
@@ -162,7 +163,8 @@ def _quantity_spans(
         .where(F.isnull("end") | ~F.col("date").between(start, F.col("end")))
         .drop("end")
     )
-    off_calendar = fill_positions(flows, stray_days).select(
+    stray_years = _by_year(stray_days, ["portfolio_id"])
+    off_calendar = _days_held(lookup(running, stray_years, ["portfolio_id"], "inner")).select(
         *POSITION, "qty_cum", F.col("date").alias("first_day"), F.col("date").alias("last_day")
     )
     return on_calendar.where(F.col("first_day") <= F.col("last_day")).unionByName(off_calendar)

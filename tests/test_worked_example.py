@@ -228,7 +228,8 @@ def test_curves_start_at_the_first_valued_day(spark):
 
 def test_an_asset_in_two_classes_shows_its_mean_value(spark):
     valued = valuation.valued_positions(*sheets(spark)[:2])
-    wide = by_column(matrices.pivot_asset_values(valued, ["AusFund", "Coin", "Other"]))
+    chosen = matrices.pivot_asset_values(valued, ["AusFund", "Coin", "Other"])
+    wide = by_column(chosen.drop("other_assets"))
     assert wide["AusFund"] == [8000, 9350, 9460, 5850]
     assert wide["Coin"] == [1000, 0, None, 0]
     assert wide["Other"] == [None] * 4
