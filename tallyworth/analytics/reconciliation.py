@@ -11,11 +11,12 @@ from tallyworth.conventions import PROCEEDS, SELL, STANDARD, Conventions
 from tallyworth.functions.columns import so_far
 from tallyworth.functions.money import as_amount, known_total, or_zero, running_total, total
 from tallyworth.operators.bundles import valued_trade_bundles
-from tallyworth.operators.history import recorded_assets, report_days
+from tallyworth.operators.history import recorded_assets
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.ledger import drop_incomplete, is_cash, is_interest
 from tallyworth.operators.loan import daily_interest
 from tallyworth.operators.prices import at_valuation_date, valuation_date
+from tallyworth.operators.report_days import report_days
 from tallyworth.operators.savings import carry_savings, cumulative_injections
 from tallyworth.operators.series import stack, to_date
 from tallyworth.schemas import PORTFOLIO_DAY
@@ -121,7 +122,7 @@ def report_reconciliation(
     dates = valuation_date(asset_values)
     # Gross assets on a day depend on no other day's prices.
     days = report_days(ledger, at_valuation_date(asset_values, dates), cash_accounts, conventions)
-    history = carry_savings(cumulative_injections(days)).select(
+    history = carry_savings(cumulative_injections(days), "traded").select(
         *PORTFOLIO_DAY, recorded_assets().alias("history_total")
     )
     difference = as_amount(or_zero("holdings_total") - F.col("history_total"))

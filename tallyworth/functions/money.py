@@ -1,7 +1,8 @@
 """Exact arithmetic on quantities, prices and amounts.
 
 Spark gives up decimal places when a result would need more than 38 digits. Every sum and product
-is therefore brought back to `decimal(28,8)` before it is used again.
+is therefore brought back to `decimal(28,8)` before it is used again. A figure of 10^20 or more does
+not fit and becomes null, so that one absurd entry cannot stop a whole run; the jobs report it.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from tallyworth.schemas import AMOUNT
 
 
 def as_amount(value: ColumnOrName) -> Column:
-    """`value` with 8 decimals, halves rounded away from zero."""
-    return column(value).cast(AMOUNT.simpleString())
+    """`value` with 8 decimals, halves rounded away from zero; null if it is too large."""
+    return column(value).try_cast(AMOUNT.simpleString())
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -30,28 +31,25 @@ def known_total(value: ColumnOrName) -> Column:
 
 def total(value: ColumnOrName) -> Column:
     """The sum of a group, 0 if it has no value."""
-    return or_zero(known_total(value))
+    return as_amount(or_zero(F.sum(value)))
 
 
 def running_total(value: ColumnOrName, window: WindowSpec) -> Column:
     """The sum over a window, 0 before the first value."""
-    return or_zero(as_amount(F.sum(value).over(window)))
+    return as_amount(or_zero(F.sum(value).over(window)))
 
 
 def market_value(qty: ColumnOrName, unit_price: ColumnOrName) -> Column:
-    """Quantity times a price, or a difference of two prices; null if either is null.
-
-    A product of 10^20 or more is null too, so that one absurd entry cannot stop a whole run.
-    """
+    """Quantity times a price, or a difference of two prices; null if either is null."""
     # With these two widths Spark rounds the product straight to 8 decimals. Narrower factors would
     # be rounded twice, and wider ones would lose a place.
-    product = column(qty).cast("decimal(27,8)") * column(unit_price).cast("decimal(18,8)")
-    return product.try_cast(AMOUNT.simpleString())
+    product = column(qty).try_cast("decimal(27,8)") * column(unit_price).cast("decimal(18,8)")
+    return as_amount(product)
 
 
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount times an integer. A plain product would be cut to 7 decimals."""
-    return as_amount(column(amount).cast("decimal(27,8)") * column(count))
+    return as_amount(column(amount).try_cast("decimal(27,8)") * column(count))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

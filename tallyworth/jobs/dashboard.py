@@ -9,11 +9,12 @@ from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions.money import total
 from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.jobs.workbooks import LoadedWorkbooks, load_workbooks
-from tallyworth.operators.history import balance_history
+from tallyworth.operators.history import history_of_days
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.prices import valuation_date
+from tallyworth.operators.report_days import report_days
 from tallyworth.operators.series import align_series, zero_fill
-from tallyworth.sinks.reports import write_history, write_holdings, write_table
+from tallyworth.sinks.reports import withdraw_table, write_history, write_holdings, write_table
 from tallyworth.sources.tables import Tables
 from tallyworth.workspace import run_together
 
@@ -25,19 +26,19 @@ def refresh_dashboard(
 
     Unreadable lines and conflicting prices are set aside and hold up nobody else. Each folder is
     replaced as a whole, so after a stop it is enough to run the job again. `refresh_summary` is
-    written last, from the published files, and returned: one row per portfolio.
+    emptied first and written last, so it has rows only while all files are of one finished run. It
+    is returned: one row per portfolio.
     """
+    withdraw_table(tables.spark, output_dir, "refresh_summary")
     loaded = load_workbooks(tables, output_dir, conventions)
     ledger, prices, bank, loans = (
         loaded.sheets[sheet]
         for sheet in ("ledger_entries", "asset_values", "cash_accounts", "liabilities")
     )
-    params = tables.portfolio_params
+    days, params = report_days(ledger, prices, bank, conventions, loans), tables.portfolio_params
     history, holdings, _ = run_together(
         tables.spark,
-        lambda: write_history(
-            balance_history(ledger, prices, bank, loans, params, conventions), output_dir
-        ),
+        lambda: write_history(history_of_days(days, params, conventions), output_dir),
         lambda: write_holdings(current_holdings(ledger, prices, bank, conventions), output_dir),
         lambda: quarantine_prices(prices, output_dir),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyworth.conventions import STANDARD, Conventions
-from tallyworth.operators.history import balance_history, unleveraged_history
+from tallyworth.operators.history import history_of_days, unleveraged_history_of_days
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.prices import (
     at_valuation_date,
@@ -13,6 +13,7 @@ from tallyworth.operators.prices import (
     unusable_price_rows,
     valuation_date,
 )
+from tallyworth.operators.report_days import report_days
 from tallyworth.sinks.reports import write_history, write_holdings, write_table
 from tallyworth.sources.tables import Tables
 from tallyworth.workspace import run_together
@@ -36,10 +37,11 @@ def publish_history(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
 ) -> DataFrame:
     """Write the `history` CSV, and all price conflicts as `rejected_prices`."""
-    inputs = (*tables.dated_sheets, tables.portfolio_params)
+    *sheets, loans = tables.dated_sheets
+    days, params = report_days(*sheets, conventions, loans), tables.portfolio_params
     history, _ = run_together(
         tables.spark,
-        lambda: write_history(balance_history(*inputs, conventions), output_dir),
+        lambda: write_history(history_of_days(days, params, conventions), output_dir),
         lambda: report_rejected_prices(tables.asset_values, output_dir),
     )
     return history
@@ -59,13 +61,10 @@ def publish_unleveraged_history(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
 ) -> DataFrame:
     """Write the `unleveraged_history` CSV, which needs no `liabilities` table."""
-    history = unleveraged_history(
-        tables.ledger_entries,
-        tables.asset_values,
-        tables.cash_accounts,
-        tables.portfolio_params,
-        conventions,
+    days = report_days(
+        tables.ledger_entries, tables.asset_values, tables.cash_accounts, conventions.without_loan()
     )
+    history = unleveraged_history_of_days(days, tables.portfolio_params)
     return write_history(history, output_dir, "unleveraged_history")
 
 

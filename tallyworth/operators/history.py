@@ -1,8 +1,8 @@
 """The history of net worth, savings, capital gain and loan measures.
 
 There is a row for every *report date*: a day with a bank balance, a capital trade or a valued
-position. Each input is first reduced to one row per portfolio and day, and only then are they
-combined, so a busy portfolio weighs no more than a quiet one in the joins and windows.
+position. The inputs are first reduced to one row per portfolio and day, so a busy portfolio weighs
+no more than a quiet one in the windows.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions import measures
 from tallyworth.functions.money import as_amount, or_zero
 from tallyworth.operators import loan
-from tallyworth.operators.savings import add_savings_days, attach_savings_detail
+from tallyworth.operators.report_days import report_days
+from tallyworth.operators.savings import attach_savings_detail
 from tallyworth.operators.series import rebase_to_first, zero_fill
 from tallyworth.operators.settings import with_settings
-from tallyworth.operators.valuation import CLASS_VALUES, daily_values
+from tallyworth.operators.valuation import CLASS_VALUES
 from tallyworth.schemas import AMOUNT, PORTFOLIO_DAY, schema_of
 
 
@@ -61,11 +62,20 @@ def balance_history(
     prices but no bank balance. The loan is the exception: without it, net worth is null. For a
     series that carries everything forward, see `analytics.month_end`.
     """
-    days = report_days(ledger, asset_values, cash_accounts, conventions)
-    days = loan.attach_interest(loan.attach_liabilities(days, liabilities), ledger, conventions)
+    days = report_days(ledger, asset_values, cash_accounts, conventions, liabilities)
+    return history_of_days(days, params, conventions).drop("overflow")
+
+
+def history_of_days(
+    days: DataFrame, params: DataFrame | None = None, conventions: Conventions = STANDARD
+) -> DataFrame:
+    """`balance_history` from `report_days`, whose column `overflow` is kept."""
+    days = _as_amounts(zero_fill(days, CLASS_VALUES))
     days = loan.with_loan_measures(attach_savings_detail(with_settings(days, params)), conventions)
 
-    worth = measures.net_worth(recorded_assets(), F.col("liabilities"))
+    values = map(F.col, CLASS_VALUES)
+    assets = measures.gross_assets(or_zero("bank_cash"), or_zero("owed_cash"), values)
+    worth = measures.net_worth(assets, F.col("liabilities"))
     saved = measures.savings_total(
         or_zero("bank_cash"),
         or_zero("injected"),
@@ -73,9 +83,9 @@ def balance_history(
         loan_payments=F.col("interest_paid") + F.col("principal_repaid"),
     )
     return (
-        _with_changes(zero_fill(days, CLASS_VALUES), worth, saved)
+        _with_changes(days, worth, saved)
         .withColumn("lvr", measures.loan_to_value(F.col("liabilities"), F.col("net_worth")))
-        .select(*history_schema(conventions).names)
+        .select(*history_schema(conventions).names, "overflow")
     )
 
 
@@ -88,7 +98,13 @@ def unleveraged_history(
 ) -> DataFrame:
     """The history for owners without a loan. A missing value makes a total null, not smaller."""
     days = report_days(ledger, asset_values, cash_accounts, conventions.without_loan())
-    days = attach_savings_detail(with_settings(days, params, "monthly_target", "opening_savings"))
+    return unleveraged_history_of_days(days, params).drop("overflow")
+
+
+def unleveraged_history_of_days(days: DataFrame, params: DataFrame | None = None) -> DataFrame:
+    """`unleveraged_history` from `report_days`, whose column `overflow` is kept."""
+    days = with_settings(_as_amounts(days), params, "monthly_target", "opening_savings")
+    days = attach_savings_detail(days)
 
     classes = ("index_value", "speculative_value")
     worth = measures.gross_assets(F.col("bank_cash"), F.col("owed_cash"), map(F.col, classes))
@@ -105,6 +121,7 @@ def unleveraged_history(
         "savings_target",
         "net_worth_change",
         "capital_gain",
+        "overflow",
     )
 
 
@@ -121,22 +138,10 @@ def loan_series(history: DataFrame, conventions: Conventions = STANDARD) -> Data
     )
 
 
-def report_days(
-    ledger: DataFrame,
-    asset_values: DataFrame,
-    cash_accounts: DataFrame,
-    conventions: Conventions = STANDARD,
-) -> DataFrame:
-    """Each report date with what was recorded on it: class values, bank cash and injections."""
-    values = daily_values(ledger, asset_values, conventions)
-    return add_savings_days(values, ledger, asset_values, cash_accounts, conventions)
-
-
 def recorded_assets() -> Column:
     """Gross assets on a report date, with whatever was not recorded counting as 0."""
-    return measures.gross_assets(
-        or_zero("bank_cash"), or_zero("owed_cash"), map(or_zero, CLASS_VALUES)
-    )
+    values = [as_amount(or_zero(name)) for name in CLASS_VALUES]
+    return measures.gross_assets(or_zero("bank_cash"), or_zero("owed_cash"), values)
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -157,6 +162,11 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _as_amounts(days: DataFrame) -> DataFrame:
+    """A class value that is too large becomes null, and so does every figure built on it."""
+    return days.withColumns({name: as_amount(name) for name in CLASS_VALUES})
+
+
 def _with_changes(days: DataFrame, net_worth: Column, savings_total: Column) -> DataFrame:
     """Add the two totals, their changes since the start, and the gap between those."""
     return (

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.conventions import CASH, STANDARD, Conventions
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions.measures import savings_target
 from tallyworth.functions.money import or_zero, running_total, total
-from tallyworth.operators.bundles import valued_trade_bundles
 from tallyworth.operators.ledger import drop_incomplete
-from tallyworth.operators.positions import daily_flows, on_spine
-from tallyworth.operators.prices import accepted_prices
-from tallyworth.operators.series import align_series, days_since_start, to_date
+from tallyworth.operators.report_days import report_days
+from tallyworth.operators.series import days_since_start, to_date
 from tallyworth.operators.settings import with_settings
-from tallyworth.operators.valuation import mark_to_market, owed_cash
 from tallyworth.schemas import PORTFOLIO_DAY
 
 SAVINGS_COLUMNS = ("bank_cash", "injected", "owed_cash", "savings_target")
@@ -28,34 +25,20 @@ def savings_series(
     conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """The savings columns on each day with a bank balance, a capital trade or valued cash."""
-    flows, named_cash = daily_flows(ledger, conventions), F.col("name") == CASH
-    cash = mark_to_market(flows.where(named_cash), accepted_prices(asset_values).where(named_cash))
-    owed = on_spine(owed_cash(cash), flows, conventions)
-    days = add_savings_days(owed, ledger, asset_values, cash_accounts, conventions)
+    days = report_days(ledger, asset_values, cash_accounts, conventions, only_cash=True)
     days = attach_savings_detail(with_settings(days, params, "monthly_target"))
     return days.select(*PORTFOLIO_DAY, *SAVINGS_COLUMNS)
 
 
-def add_savings_days(
-    values: DataFrame,
-    ledger: DataFrame,
-    asset_values: DataFrame,
-    cash_accounts: DataFrame,
-    conventions: Conventions = STANDARD,
-) -> DataFrame:
-    """Extend a daily series by all bank and trade days, with their `bank_cash` and `injection`."""
-    trades = valued_trade_bundles(ledger, accepted_prices(asset_values), conventions=conventions)
-    return align_series(values, bank_totals(cash_accounts), daily_injections(trades))
-
-
 def attach_savings_detail(days: DataFrame) -> DataFrame:
-    """Complete the `SAVINGS_COLUMNS` of `add_savings_days`, leaving their gaps null.
+    """Complete the `SAVINGS_COLUMNS` of `report_days`, leaving their gaps null.
 
     The target counts from the first day with any of them, and needs `monthly_target`.
     """
-    days_saving = days_since_start(among=_is_recorded() | F.isnotnull("owed_cash"))
+    # Going by `traded` lets Spark skip pricing trades when no savings figure is asked for.
+    days_saving = days_since_start(among=_is_recorded("traded") | F.isnotnull("owed_cash"))
     days = days.withColumn("savings_target", savings_target(F.col("monthly_target"), days_saving))
-    return carry_savings(cumulative_injections(days))
+    return carry_savings(cumulative_injections(days), "traded")
 
 
 def bank_totals(cash_accounts: DataFrame) -> DataFrame:
@@ -65,9 +48,9 @@ def bank_totals(cash_accounts: DataFrame) -> DataFrame:
 
 
 def daily_injections(trades: DataFrame) -> DataFrame:
-    """The net `injection` of valued trades or bundles per day `traded`; 0 if none has a price."""
+    """The net `injection` of valued trades or bundles per day; 0 if none has a price."""
     by_day = drop_incomplete(trades, PORTFOLIO_DAY).groupBy(*PORTFOLIO_DAY)
-    return by_day.agg(F.lit(True).alias("traded"), total("injection").alias("injection"))
+    return by_day.agg(total("injection").alias("injection"))
 
 
 def cumulative_injections(days: DataFrame) -> DataFrame:
@@ -75,20 +58,16 @@ def cumulative_injections(days: DataFrame) -> DataFrame:
     return days.withColumn("injected", running_total("injection", to_date()))
 
 
-def carry_savings(days: DataFrame) -> DataFrame:
-    """Carry `bank_cash` forward to trade days, starting from 0.
+def carry_savings(days: DataFrame, trade_marker: str = "injection") -> DataFrame:
+    """Carry `bank_cash` forward, starting from 0, to the days on which `trade_marker` is not null.
 
     On days with neither a bank balance nor a trade, `bank_cash` and `injected` are left unknown.
     """
     last_balance = or_zero(F.last("bank_cash", ignorenulls=True).over(to_date()))
-    return days.withColumns(
-        {
-            "bank_cash": F.when(_is_recorded(), last_balance),
-            "injected": F.when(_is_recorded(), F.col("injected")),
-        }
-    )
+    recorded = _is_recorded(trade_marker)
+    figures = {"bank_cash": last_balance, "injected": F.col("injected")}
+    return days.withColumns({name: F.when(recorded, value) for name, value in figures.items()})
 
 
-def _is_recorded() -> Column:
-    # Going by `traded` lets Spark skip pricing trades when no savings figure is asked for.
-    return F.isnotnull("bank_cash") | F.isnotnull("traded")
+def _is_recorded(trade_marker: str) -> Column:
+    return F.isnotnull("bank_cash") | F.isnotnull(trade_marker)

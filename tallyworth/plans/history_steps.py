@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworth.operators import history, ledger, loan, savings, series
+from tallyworth.operators import ledger, loan, savings, series
+from tallyworth.operators.report_days import report_days
 from tallyworth.operators.settings import with_settings
 from tallyworth.operators.valuation import CLASS_VALUES
 from tallyworth.plans.inputs import Inputs
@@ -137,7 +138,7 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_days(data: Inputs) -> DataFrame:
-    return history.report_days(data.ledger_entries, data.asset_values, data.cash_accounts)
+    return report_days(data.ledger_entries, data.asset_values, data.cash_accounts)
 
 
 def _figures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """The CSV files that dashboards read, and plain Parquet tables for everything else.
 
-A report is computed in full before its folder is overwritten. The previous files therefore stay in
-place for as long as possible, and survive a run that fails on the way. Only a folder that an
-earlier run created is ever overwritten.
+A CSV report is computed in full before its folder is overwritten, so the previous files survive a
+run that fails before then. A run that stops while writing leaves the folder without its `_SUCCESS`
+file until the job is run again. Only a folder that an earlier run created is ever overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
+from tallyworth.functions.columns import all_present
 from tallyworth.functions.dates import WORKBOOK_DATE_FORMAT
 from tallyworth.operators.holdings import sort_holdings
 from tallyworth.sinks.small_files import SmallFiles
-from tallyworth.workspace import materialize, materialize_numbered
+from tallyworth.workspace import materialize, materialize_numbered, run_together
 
 _ISO_DATES = "yyyy-MM-dd"
 _CSV_DIALECT = {
@@ -33,25 +35,38 @@ def write_holdings(holdings: DataFrame, output_dir: str, name: str = "holdings")
     """Publish holdings, largest first per portfolio, and return them.
 
     A large portfolio runs on into the next file, so read the files in the order of their names.
+    Holdings whose amount is too large to hold are also written to `<name>_overflows`.
     """
     numbered = materialize_numbered(holdings, "row")
-    write_csv(sort_holdings(numbered, "row").drop("row"), output_dir, name)
-    return numbered.drop("row")
+    holdings = numbered.drop("row")
+    overflows = holdings.where(all_present("qty", "unit_price") & F.isnull("amount"))
+    run_together(
+        holdings.sparkSession,
+        lambda: write_csv(sort_holdings(numbered, "row").drop("row"), output_dir, name),
+        lambda: write_table(overflows, output_dir, f"{name}_overflows"),
+    )
+    return holdings
 
 
 def write_history(history: DataFrame, output_dir: str, name: str = "history") -> DataFrame:
-    """Publish a history, with each portfolio's days together and in date order, and return it."""
+    """Publish a history, with each portfolio's days together and in date order, and return it.
+
+    A column `overflow` is not published. Days with a reason in it go to `<name>_overflows` as well.
+    """
     ordered = history.repartition("portfolio_id").sortWithinPartitions("portfolio_id", "date")
-    history = materialize(ordered)
-    write_csv(history, output_dir, name)
-    return history
+    days = materialize(ordered)
+    writes = [lambda: write_csv(days.drop("overflow"), output_dir, name)]
+    if "overflow" in days.columns:
+        overflows = days.where(F.isnotnull("overflow"))
+        writes.append(lambda: write_table(overflows, output_dir, f"{name}_overflows"))
+    run_together(history.sparkSession, *writes)
+    return days.drop("overflow")
 
 
 def write_price_list(prices: DataFrame, output_dir: str, name: str = "price_list") -> DataFrame:
     """Publish a price list with dates like 31-Dec-2020, as workbooks show them, and return it."""
     prices = materialize(prices)
-    ordered = prices.orderBy("portfolio_id", "name", "unit_price")
-    write_csv(ordered, output_dir, name, WORKBOOK_DATE_FORMAT)
+    write_csv(prices, output_dir, name, WORKBOOK_DATE_FORMAT)
     return prices
 
 
@@ -77,6 +92,13 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def withdraw_table(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Leave a table that `write_table` finished without rows, until it is written again."""
+    folder = f"{output_dir}/{name}.parquet"
+    if SmallFiles(spark, folder).exists("_SUCCESS"):
+        write_table(spark.createDataFrame([], spark.read.parquet(folder).schema), output_dir, name)
+
+
 def _own_folder(spark: SparkSession, output_dir: str, name: str) -> str:
     """The path of an output. A hidden marker beside it shows later runs that it is theirs."""
     files, marker = SmallFiles(spark, output_dir), f"_{name}.tallyworth"
