@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.functions.columns import in_order
 from tallyworth.functions.dates import utc_day
 from tallyworth.functions.money import ratio
+from tallyworth.operators.quotes import exchange_rates
 from tallyworth.operators.sliced_window import SlicedWindow
 from tallyworth.schemas import LISTING
-from tallyworth.sources.feeds import CRYPTO
+from tallyworth.sources.feeds import CRYPTO, US
+from tallyworth.workspace import materialize
 
 
 def feed_health(responses: DataFrame) -> DataFrame:
@@ -54,13 +57,24 @@ def quote_revisions(quotes: DataFrame) -> DataFrame:
 
 
 def stale_quotes(
-    quotes: DataFrame, universe: DataFrame, run_date: date, max_age_days: int = 7
+    quotes: DataFrame,
+    universe: DataFrame,
+    run_date: date,
+    max_age_days: int = 7,
+    conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """Wanted codes that were never quoted, or not lately, and how many `portfolios` want each.
 
-    The price list dates every price with the run date, so it does not show which are old.
+    The price list dates every price with the run date, so it does not show which are old. A foreign
+    price is as old as the older of its close and the exchange rate, and missing without either.
     """
-    newest = quotes.groupBy(*LISTING).agg(F.max("close_date").alias("close_date"))
+    closed = materialize(quotes.groupBy(*LISTING).agg(F.max("close_date").alias("close_date")))
+    rate_date = exchange_rates(closed, conventions).select("close_date").scalar()
+    priced_on = F.when(F.col("feed") != US, F.col("close_date")).when(
+        F.isnotnull("rate_date"), F.least("close_date", "rate_date")
+    )
+    rated = closed.withColumn("rate_date", rate_date)
+    newest = rated.select(*LISTING, priced_on.alias("close_date"))
     return (
         universe.groupBy(*LISTING)
         .agg(F.count("*").alias("portfolios"))

@@ -28,7 +28,14 @@ def current_prices(
 
     All rows are dated `run_date`, however old the quote is.
     """
-    at_home = convert_currency(latest_quote(quotes), conventions)
+    return price_lists(latest_quote(quotes), asset_info, run_date, conventions)
+
+
+def price_lists(
+    latest: DataFrame, asset_info: DataFrame, run_date: date, conventions: Conventions = STANDARD
+) -> DataFrame:
+    """`current_prices` from the result of `latest_quote`, which is read twice."""
+    at_home = convert_currency(latest, conventions)
     named = name_quotes(owned_quotes(at_home, quote_universe(asset_info)), asset_info)
     return stamp_run_date(add_cash_price(named, asset_info), run_date)
 
@@ -65,8 +72,12 @@ def quote_history(quotes: DataFrame) -> DataFrame:
 
 
 def latest_quote(quotes: DataFrame) -> DataFrame:
-    """The newest quote per feed and code; two, if that response lists the code twice."""
-    newest_first = in_order(LISTING, *map(F.desc, ("close_date", "fetched_at", "payload_id")))
+    """The newest quote per feed and code; two, if that response lists the code twice.
+
+    There is only ever one exchange rate: of several, the last in its body.
+    """
+    recency = "close_date", "fetched_at", "payload_id", F.when(F.col("feed") == FX, F.col("place"))
+    newest_first = in_order(LISTING, *map(F.desc, recency))
     # A winner is also the newest quote at its place in a body. Those are an aggregate, and a code
     # has no more of them than one body has quotes, however many responses there are.
     ranked = newest_close(quotes, *LISTING, "place").withColumn("rank", F.rank().over(newest_first))
@@ -86,17 +97,14 @@ def asset_quotes(quotes: DataFrame) -> DataFrame:
 def convert_currency(latest: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The latest asset quotes with a home-currency `unit_price`, at the single latest rate.
 
-    Without any rate there are no foreign prices.
+    Without any rate there are no foreign prices. One that is too large for a price is null.
     """
-    rate = exchange_rates(latest, conventions).agg(F.min("close_price")).scalar()
-    foreign = F.col("feed") == US
-    price = F.when(foreign, _converted("rate").try_cast(PRICE)).otherwise(F.col("close_price"))
-    return (
-        asset_quotes(latest)
-        .withColumn("rate", rate)
-        .where(~foreign | F.isnotnull("rate"))
-        .select(*LISTING, "close_date", price.alias("unit_price"))
-    )
+    return _at_latest_rate(latest, conventions).select(*LISTING, "close_date", "unit_price")
+
+
+def oversized_quotes(latest: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
+    """The quotes that `convert_currency` leaves without a price, with their close and `rate`."""
+    return _at_latest_rate(latest, conventions).where(F.isnull("unit_price")).drop("unit_price")
 
 
 def owned_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
@@ -156,6 +164,18 @@ def home_currency_closes(closes: DataFrame, conventions: Conventions = STANDARD)
     )
 
 
+def _at_latest_rate(latest: DataFrame, conventions: Conventions) -> DataFrame:
+    rate = exchange_rates(latest, conventions).select("close_price").scalar()
+    foreign = F.col("feed") == US
+    price = F.when(foreign, _converted("rate").try_cast(PRICE)).otherwise(F.col("close_price"))
+    return (
+        asset_quotes(latest)
+        .withColumn("rate", rate)
+        .where(~foreign | F.isnotnull("rate"))
+        .withColumn("unit_price", price)
+    )
+
+
 def _converted(rate: str) -> Column:
     return as_amount(F.col("close_price") / F.col(rate))
 

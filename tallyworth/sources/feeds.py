@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +22,27 @@ CRYPTO = "crypto"
 FX_SERIES = "Time Series FX (Daily)"
 US_SERIES = "Time Series (Daily)"
 CLOSE = "4. close"
+_BAR = f"STRUCT<`{CLOSE}` STRING>"
+# The layout of a body, with {} for a record, and that of a record.
 BODY_SCHEMAS = {
-    FX: f"`{FX_SERIES}` MAP<STRING, STRUCT<`{CLOSE}` STRING>>",
-    US: f"`{US_SERIES}` MAP<STRING, STRUCT<`{CLOSE}` STRING>>",
-    ASX: "data ARRAY<STRUCT<code STRING, close_date STRING, close_price STRING>>",
-    CRYPTO: "data ARRAY<STRUCT<symbol STRING, quote MAP<STRING, STRUCT<price STRING>>>>",
+    FX: (f"`{FX_SERIES}` MAP<STRING, {{}}>", _BAR),
+    US: (f"`{US_SERIES}` MAP<STRING, {{}}>", _BAR),
+    ASX: ("data ARRAY<{}>", "STRUCT<code STRING, close_date STRING, close_price STRING>"),
+    CRYPTO: ("data ARRAY<{}>", "STRUCT<symbol STRING, quote MAP<STRING, STRUCT<price STRING>>>"),
 }
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*\+?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d{1,3})?\s*\z"
+# A field's unquoted number with more digits than survive Spark's detour through a double.
+_LONG_NUMBER = r'"\s*:\s*)(?=[\d.]{16})((?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)(?=\s*[,}])'
 
 
 def read_responses(payloads: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """Add `quotes` to each stored response: its usable quotes, in the order of the body.
 
     Refusals, error pages, cut-off bodies and unknown feeds give an empty array, never an error.
-    `body` is kept only for those, since nothing else needs it again.
+    `body` is kept only for those, since nothing else needs it again. In a body that is complete
+    JSON, a bar or record of the wrong shape costs only itself.
     """
     listed = choose(
         "feed",
@@ -50,6 +58,18 @@ def read_responses(payloads: DataFrame, conventions: Conventions = STANDARD) ->
     ).withColumn("body", F.when(F.size("quotes") == 0, F.col("body")))
 
 
+def newest_bars(responses: DataFrame) -> DataFrame:
+    """Keep only the last day of each series of bars, which is all that a price list needs."""
+
+    def on_day(day: Column) -> Column:
+        return F.filter("quotes", lambda quote: quote["close_date"] == day)
+
+    # Going through a one-element array finds the last day once, and not again for every bar.
+    newest = F.flatten(F.transform(F.array(F.array_max("quotes.close_date")), on_day))
+    is_series = F.col("feed").isin(FX, US)
+    return responses.withColumn("quotes", F.when(is_series, newest).otherwise(F.col("quotes")))
+
+
 def quotes_of(responses: DataFrame) -> DataFrame:
     """One row per quote of `read_responses`. `place` gives its order within the response."""
     # A plain explode would make Spark add an emptiness filter that parses each body again.
@@ -86,25 +106,48 @@ def _is_usable(quote: Column) -> Column:
     return quote["code"].isNotNull() & quote["close_date"].isNotNull() & (quote["close_price"] > 0)
 
 
-def _parsed_body(feed: str) -> Column:
-    """The body by its declared schema, or null unless it is exactly one complete JSON value.
+def _parsed_body(schema: str, price_field: str) -> Column:
+    """The body, or null unless it is exactly one complete JSON value that fits the schema.
 
-    `from_json` ignores whatever follows a complete value. So the body is put into an envelope,
-    whose last field is reached only if nothing does.
+    `from_json` ignores whatever follows a complete value. So the body becomes the first entry of a
+    map, whose second and last key must be the body's hash, which the body itself cannot contain.
     """
+    seal = F.xxhash64("body").cast("string")
+    exact = F.regexp_replace("body", f'("{re.escape(price_field)}{_LONG_NUMBER}', '$1"$2"')
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}')),
-        f"body STRUCT<{BODY_SCHEMAS[feed]}>, complete BOOLEAN",
-        {"allowSingleQuotes": "false"},
+        F.concat(F.lit('{"parts":{"body":'), exact, F.lit(',"'), seal, F.lit('":null}}')),
+        f"parts MAP<STRING, STRUCT<{schema}>>, misfit STRING",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"},
     )
+
+    def is_whole(parsed: Column) -> Column:
+        sealed = F.map_keys(parsed["parts"]) == F.array(F.lit("body"), seal)
+        return sealed & parsed["misfit"].isNull()
+
     # Naming the envelope twice, as in a `when`, would parse it twice.
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)["body"]
+    return F.get(F.filter(F.array(envelope), is_whole), 0)["parts"]["body"]
+
+
+def _records(feed: str, field: str, price_field: str) -> Column:
+    """The map or array of records in a body. A record of the wrong shape is null or incomplete.
+
+    One such record spoils a parse of the whole body, which is then read again record by record.
+    """
+    layout, record = BODY_SCHEMAS[feed]
+    at_once, texts = (
+        _parsed_body(layout.format(kind), price_field)[field] for kind in (record, "STRING")
+    )
+    if feed in (FX, US):
+        singly = F.transform_values(texts, lambda _, text: F.from_json(text, record))
+    else:
+        singly = F.transform(texts, lambda text: F.from_json(text, record))
+    return F.coalesce(at_once, singly)
 
 
 def _daily_bars(feed: str, series: str) -> Column:
     """Bars are keyed by date and belong to the code that was requested."""
     return F.transform(
-        F.map_entries(_parsed_body(feed)[series]),
+        F.map_entries(_records(feed, series, CLOSE)),
         lambda bar: conform_quote(F.col("code"), parse_iso_date(bar["key"]), bar["value"][CLOSE]),
     )
 
@@ -112,7 +155,7 @@ def _daily_bars(feed: str, series: str) -> Column:
 def _asx_records() -> Column:
     """The date is the exchange's local day; read as an instant it would be the day before."""
     return F.transform(
-        _parsed_body(ASX)["data"],
+        _records(ASX, "data", "close_price"),
         lambda record: conform_quote(
             record["code"],
             parse_iso_date(record["close_date"].substr(1, 10)),
@@ -124,7 +167,7 @@ def _asx_records() -> Column:
 def _crypto_records(currency: str) -> Column:
     """Listings are undated, so they take the day on which they were fetched."""
     return F.transform(
-        _parsed_body(CRYPTO)["data"],
+        _records(CRYPTO, "data", "price"),
         lambda coin: conform_quote(
             coin["symbol"], utc_day("fetched_at"), crypto_price(coin["quote"], currency)
         ),

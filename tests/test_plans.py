@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.analytics import ledger_audit, lots
 from tallyworth.operators.positions import DAILY_ORDER
-from tallyworth.plans import positions
+from tallyworth.plans import history_steps, positions
 from tallyworth.plans.inputs import Inputs
 from tallyworth.sources.exports import latest_export
 from tests.rows import bag
@@ -51,6 +51,18 @@ def test_the_history_resolves_prices_once_for_positions_and_trades(data):
     assert len(scans(final_plan(data.history), "asset_values")) == 1
 
 
+def test_the_history_takes_three_ledger_scans_and_few_shuffles(data):
+    plan = final_plan(data.history)
+    assert len(scans(plan, "ledger_entries")) <= 3
+    assert len(re.findall(r"- Exchange ", plan)) <= 10
+
+
+def test_steps_show_no_working_columns(spark, sample_dir):
+    steps = ("daily_injections", "cumulative_injections", "align_series", "carry_savings")
+    for step in steps:
+        assert "traded" not in getattr(history_steps, step)(spark, sample_dir).columns
+
+
 @pytest.mark.parametrize(
     ("report", "tables"),
     [
@@ -69,7 +81,9 @@ def test_asking_for_one_portfolio_filters_the_scans(data, report, tables):
 
 def test_a_body_is_parsed_once_by_the_schema_of_its_feed(data):
     plan = final_plan(data.closes)
-    assert (plan.count("from_json("), len(scans(plan, "quote_payloads"))) == (4, 1)
+    # Each feed's parse has a fallback of two more, which only a misshapen body reaches.
+    assert (plan.count("coalesce(filter(array(from_json("), plan.count("from_json(")) == (4, 12)
+    assert len(scans(plan, "quote_payloads")) == 1
 
 
 def test_choosing_exports_reads_no_sheet(data):

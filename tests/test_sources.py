@@ -110,6 +110,7 @@ GOOD_RECORD = '{"code":"AAA","close_date":"2020-12-31T00:00:00+1100","close_pric
 def test_a_bad_record_costs_only_itself(spark):
     spoilt = [GOOD_RECORD.replace("1.234567895", at) for at in ("null", "0", "1e9", '"n/a"', "[1]")]
     spoilt += [GOOD_RECORD.replace("12-31", "02-30"), GOOD_RECORD.replace('"AAA"', "null"), "null"]
+    spoilt += ['"x"', "7", "[]", f"[{GOOD_RECORD}]"]
     body = '{"data":[' + ",".join([*spoilt, GOOD_RECORD]) + "]}"
     quotes = feeds.read_quotes(frame(spark, "quote_payloads", [payload("asx", "other", body)]))
     assert bag(quotes, "code", "close_date", "close_price") == bag_of(
@@ -117,10 +118,39 @@ def test_a_bad_record_costs_only_itself(spark):
     )
 
 
+def test_a_bad_bar_or_coin_costs_only_itself(spark):
+    bars = {"2020-01-02": "n/a", "2020-01-03": {"4. close": "3"}, "2020-01-06": [1], "x": 5}
+    coins = ["x", {"symbol": "A", "quote": "n/a"}, {"symbol": "B", "quote": {"AUD": {"price": 4}}}]
+    stored = [
+        payload("us", "AAA", {feeds.US_SERIES: bars}), payload("crypto", None, {"data": coins})
+    ]
+    quotes = feeds.read_quotes(frame(spark, "quote_payloads", stored))
+    assert bag(quotes, "code", "close_price") == bag_of(("AAA", 3), ("B", 4))
+
+
+def test_unquoted_numbers_keep_all_their_digits(spark):
+    prices = {
+        "987654321.12345678": "987654321.12345678",
+        "999999999.99999999": "999999999.99999999",
+        "0.12345678499999999999": "0.12345678",
+        "9.8765432112345678e8": "987654321.12345678",
+    }
+    bodies = {
+        "us": '{"Time Series (Daily)":{"2020-01-02":{"4. close" : # }}}',
+        "asx": '{"data":[{"close_price":#,"code":"A","close_date":"2020-01-02"}]}',
+        "crypto": '{"data":[0,{"symbol":"A","quote":{"AUD":{"price":#}}}]}',
+    }
+    stored = [payload(feed, "A", bodies[feed].replace("#", at)) for feed in bodies for at in prices]
+    quotes = feeds.read_quotes(frame(spark, "quote_payloads", stored))
+    assert bag(quotes, "close_price") == bag_of(*[(Decimal(at),) for at in prices.values()] * 3)
+
+
 def test_a_body_that_is_not_complete_json_of_the_right_shape_fails_as_a_whole(spark):
     whole = '{"data":[' + GOOD_RECORD + "]}"
     bodies = [whole[:cut] for cut in range(len(whole))]
     bodies += [None, whole + "x", whole + "}", whole * 2, f"[{whole}]", whole.replace('"', "'")]
+    bodies += [whole + tail for tail in (',"x":1', ',"x":null', ',"body":{}', ',"0":null}}')]
+    bodies += [whole.replace("}]", f',"open":{number}}}]') for number in ("NaN", "-Infinity", "01")]
     stored = [payload("asx", "AAA", body) for body in bodies] + [payload("ASX", "AAA", whole)]
     responses = feeds.read_responses(frame(spark, "quote_payloads", stored * 2))
     assert feeds.quotes_of(responses).count() == 0
