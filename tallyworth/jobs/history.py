@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
-from tallyworth.jobs import progress
+from tallyworth.jobs.progress import InputChanges
 from tallyworth.operators.history import balance_history, history_changes, history_schema
-from tallyworth.operators.joins import lookup
-from tallyworth.operators.series import stack
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sources.tables import Tables
-from tallyworth.workspace import materialize
-
-MAX_BROADCAST_PORTFOLIOS = 2_000_000
-
-_PORTFOLIO = ["portfolio_id"]
 
 
 def history_table(
@@ -26,7 +19,7 @@ def history_table(
 ) -> KeyedTable:
     """The stored history, which is replaced a portfolio at a time."""
     path = f"{output_dir}/stored_history"
-    return KeyedTable(spark, path, history_schema(conventions), _PORTFOLIO)
+    return KeyedTable(spark, path, history_schema(conventions), ["portfolio_id"])
 
 
 def refresh_history(
@@ -35,38 +28,20 @@ def refresh_history(
     until: datetime | None = None,
     conventions: Conventions = STANDARD,
 ) -> DataFrame:
-    """Apply the rows typed since the last refresh, and return the figures that this changed.
+    """Bring the stored history up to date, and return the figures that this changed.
 
-    A back-dated row can alter every later day, so a portfolio with any new row is recomputed as a
-    whole; the others are not touched. Rows typed at or after `until` wait for a later refresh. If
-    rows reach the tables with a delay, keep `until` that far in the past. `portfolio_params` has no
-    times, so a changed setting shows once its portfolio has a new row.
+    A back-dated row can alter every later day, so a portfolio whose rows or settings differ in any
+    way from those of the last refresh is recomputed as a whole; the others are not touched. It does
+    not matter how late a row is delivered. Rows typed at or after `until` are left out.
     """
     table = history_table(tables.spark, output_dir, conventions)
-    sheets = tables.dated_sheets
-    since = progress.applied_until(table)
-    end = progress.as_micros(until) if until else progress.just_after(*sheets)
-    old = table.read()
-    if since is not None and end <= since:
+    sheets, params = tables.dated_sheets, tables.portfolio_params
+    if until:
+        end = until if until.tzinfo else until.replace(tzinfo=timezone.utc)
+        sheets = [sheet.where(F.col("entered_at") < end) for sheet in sheets]
+    inputs = sheets if params is None else [*sheets, params]
+    changes, old = InputChanges(table, *inputs, rules=repr(conventions)), table.read()
+    if not changes.count:
         return history_changes(old, old).limit(0)
-
-    inputs = [progress.typed_between(sheet, None, end) for sheet in sheets]
-    touched = None
-    if since is not None:
-        new_rows = stack(*[progress.typed_between(sheet, since, end) for sheet in sheets])
-        touched = materialize(new_rows.select(_PORTFOLIO).distinct())
-        old, *inputs = _rows_of(touched, [old, *inputs])
-    history = balance_history(*inputs, tables.portfolio_params, conventions)
-    version = table.replace(history, cleared=touched, note={progress.APPLIED_UNTIL: end})
-    return history_changes(old, table.written_in(version))
-
-
-def _rows_of(portfolios: DataFrame, tables: list[DataFrame]) -> list[DataFrame]:
-    """Each table's rows of the given portfolios.
-
-    The history reads its inputs several times. A short list of portfolios is applied during each
-    scan; a long one needs a shuffle, whose result is stored so that it happens only once.
-    """
-    if portfolios.count() <= MAX_BROADCAST_PORTFOLIOS:
-        return [rows.join(F.broadcast(portfolios), _PORTFOLIO, "left_semi") for rows in tables]
-    return [materialize(lookup(rows, portfolios, _PORTFOLIO, "left_semi")) for rows in tables]
+    version = changes.apply(balance_history(*map(changes.rows_of, sheets), params, conventions))
+    return history_changes(changes.rows_of(old), table.written_in(version))

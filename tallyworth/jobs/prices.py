@@ -9,29 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
-from tallyworth.jobs import progress
 from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.joins import lookup
-from tallyworth.operators.ledger import drop_incomplete
-from tallyworth.operators.prices import (
-    accepted_prices,
-    price_changes,
-    rejected_prices,
-    unusable_price_rows,
-)
-from tallyworth.operators.quotes import current_prices, quote_history
+from tallyworth.operators.prices import accepted_prices, rejected_prices, unusable_price_rows
+from tallyworth.operators.quotes import latest_quote, oversized_quotes, price_lists, quote_history
 from tallyworth.schemas import PRICE_KEY
 from tallyworth.sinks.keyed_table import KeyedTable
 from tallyworth.sinks.reports import write_holdings, write_price_list, write_table
-from tallyworth.sources.feeds import failed_responses, quotes_of, read_responses
+from tallyworth.sources.feeds import failed_responses, newest_bars, quotes_of, read_responses
 from tallyworth.sources.tables import Tables
 from tallyworth.workspace import materialize, materialize_measured, run_together
 
 log = logging.getLogger(__name__)
 
-KEPT = "kept"
-
 
 def publish_quote_history(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
@@ -49,48 +40,65 @@ def publish_quote_history(
 def publish_price_list(
     tables: Tables, output_dir: str, run_date: date, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Write the `price_list` CSV for `run_date` and `failed_responses`. Returns the list."""
-    responses = materialize(read_responses(tables.quote_payloads, conventions))
-    prices = current_prices(quotes_of(responses), tables.asset_info, run_date, conventions)
+    """Write the `price_list` CSV for `run_date` and `failed_responses`. Returns the list.
+
+    Quotes whose converted price is too large for the list go to `oversized_quotes`.
+    """
+    responses = materialize(newest_bars(read_responses(tables.quote_payloads, conventions)))
+    latest, _ = run_together(
+        tables.spark,
+        lambda: materialize(latest_quote(quotes_of(responses))),
+        lambda: _set_failures_aside(responses, output_dir),
+    )
+    prices = price_lists(latest, tables.asset_info, run_date, conventions)
     price_list, _ = run_together(
         tables.spark,
         lambda: write_price_list(prices, output_dir),
-        lambda: _set_failures_aside(responses, output_dir),
+        lambda: write_table(oversized_quotes(latest, conventions), output_dir, "oversized_quotes"),
     )
     return price_list
 
 
 def price_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The merged prices, one per portfolio, date and name, with the `action` that wrote each."""
-    schema = "portfolio_id BIGINT, date DATE, name STRING, unit_price DECIMAL(17,8), action STRING"
-    return KeyedTable(spark, f"{output_dir}/merged_prices", schema, PRICE_KEY)
+    """For each portfolio, date and name the price that was `typed` and the one that was `listed`.
+
+    Either may be null. Both are kept so that it does not matter which of them comes first.
+    """
+    sides = "typed DECIMAL(17,8), listed DECIMAL(17,8)"
+    schema = f"portfolio_id BIGINT, date DATE, name STRING, {sides}"
+    return KeyedTable(spark, f"{output_dir}/merged_prices", schema, PRICE_KEY, by_month="date")
 
 
 def upsert_price_list(
     tables: Tables, output_dir: str, run_date: date, conventions: Conventions = STANDARD
 ) -> DataFrame:
-    """Merge the price list of `run_date`, and any newly typed prices, into the price table.
+    """Merge the price list of `run_date`, and the typed prices as they now are, into the table.
 
-    Conflicting and incomplete rows go to `quarantined_prices` if typed and to `quarantined_quotes`
-    if listed. Returns the whole table, with what the list did to each price as `action`:
-    `inserted`, `updated` or `kept`.
+    A listed price replaces a typed one. Conflicting and incomplete rows go to `quarantined_prices`
+    if typed and to `quarantined_quotes` if listed. Returns the whole table, with what the list did
+    to each price as `action`: `inserted`, `updated` or `kept`.
     """
     table = price_table(tables.spark, output_dir)
     price_list, *_ = run_together(
         tables.spark,
         lambda: publish_price_list(tables, output_dir, run_date, conventions),
-        lambda: _import_typed_prices(table, tables.asset_values),
+        lambda: table.replace(_changes(table.read(), tables.asset_values, "typed")),
         lambda: quarantine_prices(tables.asset_values, output_dir),
     )
-    stored = table.read().where(F.col("date") == run_date).drop("action")
+    stored = table.read_near(price_list).where(F.col("date") == run_date)
+    price = F.coalesce("listed", "typed")
+    changes = materialize_measured(_changes(stored.withColumn("old", price), price_list, "listed"))
     unusable = unusable_price_rows(price_list, rejected_prices(price_list))
-    version, _ = run_together(
+    run_together(
         tables.spark,
-        lambda: table.replace(price_changes(stored, accepted_prices(price_list))),
+        lambda: table.replace(changes),
         lambda: write_table(unusable, output_dir, "quarantined_quotes"),
     )
-    action = F.when(F.col("_version") == version, F.col("action")).otherwise(KEPT)
-    return table.read_versioned().select(*PRICE_KEY, "unit_price", action.alias("action"))
+    action = F.when(F.isnull("old"), "inserted").when(F.col("old") != price, "updated")
+    actions = changes.select(*PRICE_KEY, action.alias("action"))
+    return lookup(table.read().where(price.isNotNull()), actions, PRICE_KEY).select(
+        *PRICE_KEY, price.alias("unit_price"), F.coalesce("action", F.lit("kept")).alias("action")
+    )
 
 
 def reprice_holdings(
@@ -110,15 +118,12 @@ def _set_failures_aside(responses: DataFrame, output_dir: str) -> None:
     log.info("%d responses yielded no quote.", failed.count())
 
 
-def _import_typed_prices(table: KeyedTable, asset_values: DataFrame) -> None:
-    """Bring in the keys typed since the last import. A new conflict withdraws the stored price."""
-    since, until = progress.applied_until(table), progress.just_after(asset_values)
-    if since is not None and until <= since:
-        return
-    touched = None
-    if since is not None:
-        new_rows = progress.typed_between(asset_values, since, until)
-        touched = materialize_measured(drop_incomplete(new_rows.select(*PRICE_KEY)).distinct())
-        asset_values = lookup(asset_values, touched, PRICE_KEY, "left_semi")
-    prices = accepted_prices(asset_values).withColumn("action", F.lit(KEPT))
-    table.replace(prices, cleared=touched, note={progress.APPLIED_UNTIL: until})
+def _changes(stored: DataFrame, price_rows: DataFrame, side: str) -> DataFrame:
+    """The rows that make one side of `stored` equal the accepted `price_rows`.
+
+    Comparing every key finds a price however late it was delivered, and one that a new conflict has
+    withdrawn.
+    """
+    accepted = accepted_prices(price_rows).withColumnRenamed("unit_price", side)
+    both = stored.withColumnRenamed(side, "stored").join(accepted, list(PRICE_KEY), "full")
+    return both.where(~F.col(side).eqNullSafe(F.col("stored")))

@@ -1,45 +1,74 @@
-"""How far an incremental job has read, by the time at which rows were typed.
+"""Which portfolios have other input than when a stored table was last brought up to date.
 
-Times are microseconds since 1970, so that they fit into a table's commit note. The note is written
-together with the rows, so the two cannot disagree after a stop.
+Rows reach the input tables late and out of order, and settings carry no time at all, so no time
+stamp can tell what is new. A portfolio's input is summed up in a fingerprint instead. The table's
+commit names the fingerprints that it was made from, so the two cannot disagree after a stop.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworth.operators.joins import lookup
 from tallyworth.operators.series import stack
 from tallyworth.sinks.keyed_table import KeyedTable
+from tallyworth.workspace import materialize
 
-APPLIED_UNTIL = "applied_until"
+MAX_BROADCAST_PORTFOLIOS = 2_000_000
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_PORTFOLIO = ["portfolio_id"]
 
 
-def applied_until(table: KeyedTable) -> int | None:
-    """The time before which all rows have been applied to the table; None for a new table."""
-    commit = table.last_commit()
-    return commit.note.get(APPLIED_UNTIL) if commit else None
+class InputChanges:
+    """The `count` portfolios with a row added, altered or removed in any of a table's inputs.
 
+    `rules` describes whatever else the table depends on. If it changes, all portfolios have.
+    """
 
-def as_micros(moment: datetime) -> int:
-    """A moment in this module's unit. One without a time zone is taken to be in UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return (aware - _EPOCH) // timedelta(microseconds=1)
+    def __init__(self, table: KeyedTable, *inputs: DataFrame, rules: str = "") -> None:
+        self._table, commit = table, table.last_commit()
+        self._current = materialize(fingerprints(inputs, rules))
+        self.is_first_run = commit is None
+        self._portfolios = self._current.select(_PORTFOLIO)
+        if commit:
+            reader = table.spark.read.schema(self._current.schema)
+            applied = reader.parquet(f"{table.path}/{commit.note['fingerprints']}")
+            both = self._current.join(applied.toDF(*_PORTFOLIO, "applied"), _PORTFOLIO, "full")
+            changed = both.where(~F.col("fingerprint").eqNullSafe(F.col("applied")))
+            self._portfolios = materialize(changed.select(_PORTFOLIO))
+        self.count = self._portfolios.count()
 
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of the changed portfolios, in a form that can be read several times.
 
-def just_after(*sheets: DataFrame) -> int:
-    """The first moment after every row of the sheets was typed."""
-    typed = stack(*[sheet.select("entered_at") for sheet in sheets])
-    latest = typed.agg(F.unix_micros(F.max("entered_at"))).first()[0]
-    return 0 if latest is None else latest + 1
+        A short list of portfolios is applied during each scan. A long one needs a shuffle, whose
+        result is stored so that it happens only once.
+        """
+        if self.is_first_run:
+            return rows
+        if self.count <= MAX_BROADCAST_PORTFOLIOS:
+            return rows.join(F.broadcast(self._portfolios), _PORTFOLIO, "left_semi")
+        return materialize(lookup(rows, self._portfolios, _PORTFOLIO, "left_semi"))
 
+    def apply(self, rows: DataFrame) -> int:
+        """Let `rows` replace all that the table has of these portfolios. Returns the version."""
+        name = f"fingerprints/{uuid.uuid4().hex}"
+        self._current.write.parquet(f"{self._table.path}/{name}")
+        return self._table.replace(rows, cleared=self._portfolios, note={"fingerprints": name})
 
-def typed_between(sheet: DataFrame, since: int | None, until: int) -> DataFrame:
-    """The rows typed at or after `since`, if that is given, and before `until`."""
-    entered_at = F.col("entered_at")
-    rows = sheet.where(entered_at < F.timestamp_micros(F.lit(until)))
-    return rows if since is None else rows.where(entered_at >= F.timestamp_micros(F.lit(since)))
+
+def fingerprints(inputs: tuple[DataFrame, ...], rules: str) -> DataFrame:
+    """Per portfolio, the number of its rows and the sum of their hashes, in whatever order."""
+
+    def hashed(number: int, rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so it is also told which cells they are in.
+        cells = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+        digest = F.xxhash64(F.xxhash64(F.lit(rules), F.lit(number)), *cells)
+        return rows.select(*_PORTFOLIO, digest.cast("decimal(20,0)").alias("hash"))
+
+    fingerprint = F.struct(F.count("*").alias("rows"), F.sum("hash").alias("hashes"))
+    everything = stack(*[hashed(number, rows) for number, rows in enumerate(inputs)])
+    return everything.groupBy(*_PORTFOLIO).agg(fingerprint.alias("fingerprint"))

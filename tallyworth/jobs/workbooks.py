@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyworth.analytics.export_audit import asset_info_versions
 from tallyworth.conventions import STANDARD, Conventions
+from tallyworth.jobs.progress import InputChanges
+from tallyworth.operators.joins import lookup
 from tallyworth.operators.series import stack
 from tallyworth.schemas import QUANTITY, SHEET_SCHEMAS
 from tallyworth.sinks.keyed_table import KeyedTable
@@ -17,7 +19,7 @@ from tallyworth.sinks.reports import write_table
 from tallyworth.sources import sheets
 from tallyworth.sources.exports import latest_export, read_export_folders, with_sheets
 from tallyworth.sources.tables import Tables
-from tallyworth.workspace import materialize, run_together
+from tallyworth.workspace import materialize, materialize_measured, run_together
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def load_workbooks(
     """
     files, folder = tables.workbook_exports, f"{output_dir}/workbooks"
     exports = write_table(latest_export(files, conventions), folder, "loaded_exports")
-    lines = materialize(sheets.read_sheets(with_sheets(exports, files)))
+    lines = materialize_measured(sheets.read_sheets(with_sheets(exports, files)), "sheet", "status")
     bad_lines, *typed = run_together(
         tables.spark,
         partial(write_table, sheets.bad_lines(lines), folder, "bad_lines"),
@@ -73,31 +75,27 @@ def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def merge_ledger(tables: Tables, output_dir: str, conventions: Conventions = STANDARD) -> DataFrame:
     """Let each portfolio's newest export replace its entries in the merged ledger.
 
-    The first run starts that table from `ledger_entries`. An export without a ledger sheet changes
-    nothing, while one with an empty sheet empties the portfolio. All portfolios are replaced in one
-    commit, so a stop leaves none half done. Returns the merged ledger.
+    An export without a ledger sheet replaces nothing, while one with an empty sheet empties the
+    portfolio. All other portfolios have their `ledger_entries`. Only portfolios whose export or
+    entries differ from those of the last run are rewritten, all in one commit, so a stop leaves
+    none half done. Returns the merged ledger.
     """
     ledger = ledger_table(tables.spark, output_dir)
-    files = tables.workbook_exports
-
-    def start_table() -> None:
-        no_origin = {"export_id": F.lit(None), "line_no": F.lit(None)}
-        ledger.append(tables.ledger_entries.withColumns(no_origin), version=0)
-
-    def read_exports() -> tuple[DataFrame, DataFrame]:
-        chosen = materialize(
-            with_sheets(latest_export(files, conventions), files)
-            .select("portfolio_id", "export_id", "ledger_entries_csv")
-            .where(F.isnotnull("ledger_entries_csv"))
-        )
-        return chosen, materialize(sheets.read_sheets(chosen, ["ledger_entries"]))
-
-    _, (exports, lines) = run_together(tables.spark, start_table, read_exports)
-    run_together(
+    files, entries = tables.workbook_exports, tables.ledger_entries
+    exports = materialize_measured(
+        with_sheets(latest_export(files, conventions), files)
+        .select("portfolio_id", "export_id", "ledger_entries_csv")
+        .where(F.isnotnull("ledger_entries_csv"))
+    )
+    changes, lines = run_together(
         tables.spark,
-        lambda: ledger.replace(sheets.sheet_table(lines, "ledger_entries"), cleared=exports),
-        lambda: write_table(sheets.bad_lines(lines), output_dir, "bad_ledger_lines"),
+        lambda: InputChanges(ledger, entries, exports),
+        lambda: materialize(sheets.read_sheets(exports, ["ledger_entries"])),
     )
+    write_table(sheets.bad_lines(lines), output_dir, "bad_ledger_lines")
+    if changes.count:
+        kept = lookup(changes.rows_of(entries), exports, ["portfolio_id"], "left_anti")
+        changes.apply(stack(kept, changes.rows_of(sheets.sheet_table(lines, "ledger_entries"))))
     return ledger.read().drop("line_no")
 
 

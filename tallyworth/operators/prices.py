@@ -58,14 +58,6 @@ def with_known_price(position_days: DataFrame, prices: DataFrame) -> DataFrame:
     return asof_join(position_days, prices, ASSET)
 
 
-def price_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming prices that would be `inserted` into the stored ones or leave one `updated`."""
-    compared = incoming.join(stored.withColumnRenamed("unit_price", "old"), list(PRICE_KEY), "left")
-    action = F.when(F.isnull("old"), "inserted").otherwise("updated")
-    changed = compared.where(~F.col("unit_price").eqNullSafe(F.col("old")))
-    return changed.select(*PRICE_KEY, "unit_price", action.alias("action"))
-
-
 def _price_ranges(asset_values: DataFrame) -> DataFrame:
     """A key has one price if its lowest and highest agree, which needs no distinct count."""
     return (
