@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -18,8 +19,7 @@ SHARES = tuple(f"{name}_share" for name in CLASSES)
 
 Centre = Sequence[float]
 
-_GRID_STEPS = 200
-_GRID_PARTITIONS = 8
+_POINTS_PER_TASK = 250_000
 
 
 def class_shares(holdings: DataFrame) -> DataFrame:
@@ -36,22 +36,22 @@ def class_shares(holdings: DataFrame) -> DataFrame:
 def fit_centres(shares: DataFrame, segments: int = 5, seed: int = 0) -> list[Centre]:
     """The k-means centres of the shares, in ascending order; fewer if there are few portfolios.
 
-    Portfolios are first merged into the cells of a fine grid, each with its mean and weight. That
-    bounds the work of every iteration. The cells are then laid out in a fixed way, so the centres
-    depend on the data and the seed, and not on how the input was partitioned.
+    Portfolios with equal shares become one weighted point. The points are laid out by their number
+    alone, so the centres depend on the data and the seed, and not on how the input was partitioned.
     """
-    cell = F.array(*[F.round(F.col(share) * _GRID_STEPS).cast("int") for share in SHARES])
-    mean = [F.avg(F.col(share).cast("decimal(13,12)")).cast("double") for share in SHARES]
-    cells = materialize(
-        shares.groupBy(cell.alias("cell"))
-        .agg(array_to_vector(F.array(*mean)).alias("features"), F.count("*").alias("weight"))
-        .repartition(_GRID_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
+    distinct = materialize(shares.groupBy(*SHARES).agg(F.count("*").alias("weight")))
+    count = distinct.count()
+    if count <= segments:
+        return sorted(list(point) for point in distinct.select(*SHARES).collect())
+    points = materialize(
+        distinct.repartition(math.ceil(count / _POINTS_PER_TASK), *SHARES)
+        .sortWithinPartitions(*SHARES)
+        .select(array_to_vector(F.array(*SHARES)).alias("features"), "weight")
     )
-    centres = [row.features.toArray() for row in cells.take(segments + 1)]
-    if len(centres) > segments:
-        means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3)
-        centres = means.fit(cells).clusterCenters()
+    # Centres have settled when they move little compared with the spread of the shares.
+    spread = distinct.agg(F.sqrt(sum(map(F.var_pop, SHARES)))).first()[0]
+    means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=spread / 500)
+    centres = means.fit(points).clusterCenters()
     return sorted(centre.tolist() for centre in centres)
 
 

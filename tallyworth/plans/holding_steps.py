@@ -83,9 +83,9 @@ def bank_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_earmarked_cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank balances of the valuation date, without the ledger cash inside them."""
-    earmarks = earmarked_cash(spark, data_dir)
-    return holdings.net_earmarked_cash(bank_holdings(spark, data_dir), earmarks)
+    """The open bank balances of the valuation date, without the ledger cash inside them."""
+    balances = holdings.drop_closed(bank_holdings(spark, data_dir))
+    return holdings.net_earmarked_cash(balances, earmarked_cash(spark, data_dir))
 
 
 def union_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

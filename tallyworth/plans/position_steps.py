@@ -44,9 +44,8 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quantity of every position on each day on which its portfolio has a movement."""
-    flows = Inputs(spark, data_dir).flows
-    return positions.fill_positions(flows, flows.select(*PORTFOLIO_DAY).distinct())
+    """The quantity of every position on each day of its portfolio's spine, once it has opened."""
+    return positions.fill_positions(Inputs(spark, data_dir).flows, date_spine(spark, data_dir))
 
 
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:

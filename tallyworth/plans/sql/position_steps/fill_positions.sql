@@ -1,4 +1,4 @@
 SELECT f.portfolio_id, name, account_class, unit_type, d.date, sum(qty)::DECIMAL(28,8) AS qty_cum
-FROM (SELECT DISTINCT portfolio_id, date FROM ${movements}) d
+FROM ${date_spine} d
 JOIN ${daily_flows} f ON f.portfolio_id = d.portfolio_id AND f.date <= d.date
 GROUP BY ALL

@@ -37,6 +37,18 @@ def test_segments_are_tight_repeatable_and_stored(spark, larger_sample_dir, tmp_
     assert bag(segments.assign_segments(unlabelled, centres)) == bag(segmented)
 
 
+def test_portfolios_with_close_shares_are_still_told_apart(spark):
+    shares = spark.range(200).selectExpr(
+        "0.5D + id / 1e6 AS index_share",
+        "0.5D - id / 1e6 AS speculative_share",
+        "0D AS leveraged_share",
+        "0D AS savings_share",
+    )
+    rows = segments.assign_segments(shares, segments.fit_centres(shares)).toPandas()
+    from_own_mean = rows["index_share"] - rows.groupby("segment")["index_share"].transform("mean")
+    assert rows["segment"].nunique() == 5 and from_own_mean.var() < rows["index_share"].var() / 10
+
+
 @pytest.mark.parametrize("portfolios", [0, 3])
 def test_too_few_kinds_of_portfolio_give_fewer_segments(spark, tmp_path, portfolios):
     folder = write_tables(
