@@ -1,4 +1,4 @@
-"""What changed from one export of a workbook to the next."""
+"""Whether exports have the expected columns, and what changed from one to the next."""
 
 from __future__ import annotations
 
@@ -6,14 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
+from tallyworth.functions.columns import choose
 from tallyworth.operators.sliced_window import SLICE, SlicedWindow
 from tallyworth.schemas import ASSET
 from tallyworth.sources import sheets
-from tallyworth.sources.exports import EXPORT_ORDER, candidate_exports
+from tallyworth.sources.exports import EXPORT_ORDER, candidate_exports, latest_export
 
 _DETAILS = ("code", "exchange", "category")
 
 
+def sheet_header_audit(files: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
+    """The `status` of every sheet's header, with the names that it lacks or has too many.
+
+    Sheets are loaded by position, so two swapped text columns would otherwise go unnoticed. The
+    status is `no_sheet`, `unreadable`, `missing_columns`, `extra_columns`, `reordered` or `ok`.
+    """
+    cells = F.col("cells")
+    expected = choose("sheet", {sheet: F.lit(names) for sheet, names in sheets.HEADERS.items()})
+
+    def is_extra(cell: Column, place: Column) -> Column:
+        return ~F.array_contains(expected, cell) | (F.array_position(cells, cell) <= place)
+
+    status = (
+        F.when(F.col("absent"), "no_sheet")
+        .when(cells.isNull(), "unreadable")
+        .when(F.size("missing_names") > 0, "missing_columns")
+        .when(F.size("extra_names") > 0, "extra_columns")
+        .when(cells != expected, "reordered")
+        .otherwise(sheets.OK)
+    )
+    names = {
+        "missing_names": F.array_except(expected, cells), "extra_names": F.filter(cells, is_extra)
+    }
+    newest = latest_export(files, conventions).select("export_id", F.lit(True).alias("newest"))
+    return (
+        sheets.sheet_texts(candidate_exports(files, conventions))
+        .withColumns({"absent": F.isnull("text"), "cells": sheets.header_cells(F.col("text"))})
+        .withColumns(names)
+        .join(newest, "export_id", "left")
+        .withColumns({"newest": F.isnotnull("newest"), "status": status})
+        .select("portfolio_id", "export_id", "sheet", "newest", "status", *names)
+    )
+
+
 def export_changes(files: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The raw lines whose number differs between an export and the one before it.
 

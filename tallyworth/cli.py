@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from tallyworth.conventions import Conventions
-from tallyworth.jobs import dashboard, history, models, prices, reports, reviews, workbooks
+from tallyworth.jobs import dashboard, history, models, prices, reports, reviews, values, workbooks
 from tallyworth.plans import catalog
 from tallyworth.session import build_session
 from tallyworth.sinks.reports import write_table
@@ -37,6 +37,10 @@ JOBS = (
     workbooks.publish_asset_versions,
     reviews.review_ledger,
     reviews.review_prices,
+    reviews.repair_ledger,
+    values.publish_valued_positions,
+    values.publish_daily_values,
+    values.publish_monthly_statements,
     models.segment_portfolios,
     models.train_type_model,
     models.store_trader_sketches,
@@ -60,9 +64,14 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def labels(text: str) -> tuple[str, ...]:
+    """Comma-separated labels, taken exactly as they are written."""
+    return tuple(text.split(",")) if text else ()
+
+
 # A job offers those of these options that it has a parameter for.
 JOB_OPTIONS = {
-    "run_date": (date.fromisoformat, "the day that the price list is dated, like 2020-12-31"),
+    "run_date": (date.fromisoformat, "the day that the run is for, like 2020-12-31"),
     "until": (moment, "leave rows typed from this time on to a later refresh"),
     "train_before": (moment, "learn from entries typed before this time, and test on the rest"),
     "seed": (int, "seed of the clustering"),
@@ -74,6 +83,10 @@ CONVENTION_OPTIONS = {
     "calendar_start": (date.fromisoformat, "first day of the reporting calendar"),
     "interest_type": (str, "transaction type of loan interest"),
     "host_account": (str, "the bank account that holds the ledger cash"),
+    "trade_types": (labels, "comma-separated transaction types that move the owner's capital"),
+    "earmarked_classes": (labels, "comma-separated classes whose cash sits in the host account"),
+    "home_currency": (str, "currency of all reports, like AUD"),
+    "foreign_currency": (str, "currency of the us feed, like USD"),
 }
 
 

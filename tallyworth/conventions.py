@@ -8,6 +8,7 @@ from datetime import date
 # Ledger cash has this unit type and, usually, this name.
 DOLLARS = "dollars"
 CASH = "cash"
+UNIT_TYPES = (DOLLARS, "units", "coins")
 
 # Account classes. The first three are typed into the ledger; bank balances are given the fourth.
 INDEX = "index"

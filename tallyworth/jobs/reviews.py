@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.analytics.ledger_audit import broken_rules
+from tallyworth.analytics.ledger_audit import broken_rules, duplicate_entries
 from tallyworth.analytics.price_audit import price_conflicts
+from tallyworth.analytics.repair import repair_entries
 from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.sinks.reports import write_table
 from tallyworth.sources.tables import Tables
+from tallyworth.workspace import materialize_measured, run_together
 
 log = logging.getLogger(__name__)
 
@@ -41,3 +44,28 @@ def review_prices(tables: Tables, output_dir: str) -> DataFrame:
     repeats = write_table(price_conflicts(tables.asset_values), output_dir, "price_conflicts")
     quarantine_prices(tables.asset_values, output_dir, repeats.where("rejected"))
     return repeats
+
+
+def repair_ledger(tables: Tables, output_dir: str) -> DataFrame:
+    """Write `repaired_ledger`, with texts put right and without the entries that were typed twice.
+
+    Every changed cell goes to `repair_log` and every entry left out to `dropped_entries`. Returns
+    all entries, with the entry that each is a `duplicate_of` and the `action` taken on it.
+    """
+    repaired = materialize_measured(repair_entries(tables.ledger_entries, tables.asset_values))
+    repeats = duplicate_entries(repaired).select(
+        "entry_id", F.col("first_entry_id").alias("duplicate_of")
+    )
+    entries = repaired.join(materialize_measured(repeats), "entry_id", "left")
+    is_repeat, columns = F.isnotnull("duplicate_of"), tables.ledger_entries.columns
+    outputs = {
+        "repaired_ledger": entries.where(~is_repeat).select(columns),
+        "repair_log": repaired.select("entry_id", "portfolio_id", F.inline("changes")),
+        "dropped_entries": entries.where(is_repeat).drop("changes"),
+    }
+    run_together(
+        tables.spark,
+        *[partial(write_table, rows, output_dir, name) for name, rows in outputs.items()],
+    )
+    action = F.when(is_repeat, "dropped").when(F.size("changes") > 0, "repaired").otherwise("kept")
+    return entries.withColumn("action", action).drop("entered_at", "changes")

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworth.analytics import ledger_audit, names, price_audit, reconciliation, unusual
+from tallyworth.analytics import (
+    completeness,
+    ledger_audit,
+    names,
+    price_audit,
+    reconciliation,
+    unusual,
+)
 from tallyworth.jobs import reviews
 from tallyworth.plans.inputs import Inputs
 from tallyworth.workspace import new_folder
@@ -94,3 +101,13 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.report_reconciliation(
         data.ledger_entries, data.asset_values, data.cash_accounts
     )
+
+
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a ledger with mistyped labels put right and repeats set aside, entry by entry."""
+    return reviews.repair_ledger(Inputs(spark, data_dir), new_folder(spark, "repair"))
+
+
+def history_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices, bank balances and loan balance that each point of the history lacks."""
+    return completeness.history_completeness(*Inputs(spark, data_dir).dated_sheets)

@@ -42,3 +42,8 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_info_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of each asset's code, exchange and category, with validity periods."""
     return workbooks.publish_asset_versions(Inputs(spark, data_dir), new_folder(spark, "versions"))
+
+
+def sheet_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sheet of each export has the expected columns, in the expected order."""
+    return export_audit.sheet_header_audit(Inputs(spark, data_dir).workbook_exports)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworth.analytics import ledger_audit, month_end
+from tallyworth.jobs import values
 from tallyworth.operators import matrices, positions, valuation
-from tallyworth.plans.inputs import Inputs
+from tallyworth.plans.inputs import RUN_DATE, Inputs
+from tallyworth.workspace import new_folder
 
 
 def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +18,8 @@ def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valued_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position marked to market on each day with a price for it."""
-    return Inputs(spark, data_dir).valued
+    """Publish every position marked to market on each day with a price for it."""
+    return values.publish_valued_positions(Inputs(spark, data_dir), new_folder(spark, "values"))
 
 
 def valued_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +54,19 @@ def month_end_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open position at each month end, at its last known price."""
     data = Inputs(spark, data_dir)
     return month_end.month_end_positions(data.ledger_entries, data.asset_values)
+
+
+def pivot_asset_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean market values by day, with a real column named after each of the commonest assets."""
+    return matrices.pivot_asset_values(Inputs(spark, data_dir).valued)
+
+
+def daily_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each portfolio's value on every day, from the latest typed price or market close."""
+    output_dir = new_folder(spark, "values")
+    return values.publish_daily_values(Inputs(spark, data_dir), output_dir, RUN_DATE)
+
+
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each asset's way from its opening to its closing value, month by month."""
+    return values.publish_monthly_statements(Inputs(spark, data_dir), new_folder(spark, "values"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworth.analytics import feed_audit, market
+from tallyworth.analytics import consensus, feed_audit, market
 from tallyworth.jobs import prices
 from tallyworth.operators import quotes
 from tallyworth.plans.inputs import RUN_DATE, Inputs
@@ -77,3 +77,9 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely assets that share a portfolio move together."""
     data = Inputs(spark, data_dir)
     return market.return_correlations(data.home_closes, quotes.quote_universe(data.asset_info))
+
+
+def consensus_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median of what owners typed each month for the codes that no feed quotes."""
+    data = Inputs(spark, data_dir)
+    return consensus.consensus_prices(data.prices, data.asset_info, data.quotes)

@@ -30,6 +30,15 @@ TEXT_CELLS = (
 )
 OK = "ok"
 
+# The header of each sheet, as workbooks write it. Cells are read by their place in it.
+HEADERS = {
+    "asset_info": ["Name", "Code", "Exchange", "Category"],
+    "ledger_entries": ["Date", "Name", "AccountClass", "UnitType", "TransactionType", "Qty"],
+    "asset_values": ["Date", "Name", "UnitPrice($AU)"],
+    "cash_accounts": ["Date", "Name", "Amount($AU)"],
+    "liabilities": ["Date", "Amount($AU)"],
+}
+
 # One cell: quoted with inner quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive so that matching needs no backtracking, however long the cell is.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -55,6 +64,12 @@ def split_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def header_cells(text: Column) -> Column:
+    """The cells of a sheet's first line; null if that line is empty or its quoting is broken."""
+    line = F.split(text, r"\r?\n", 2)[0]
+    return F.when(line != "", _split_cells(line))
+
+
 def read_sheets(exports: DataFrame, sheets: Iterable[str] = SHEETS) -> DataFrame:
     """One row per line of the exports' sheets, with a `status` and its cells.
 

@@ -44,6 +44,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             *draw.rows(70, draw.listing),
             listing(NAMES[7], "BBB", "NYSE"),
             listing(NAMES[7], "CCC", "NYSE", portfolio_id=2),
+            *[listing(NAMES[8], "HOUSE", "unlisted", portfolio_id=owner) for owner in range(1, 5)],
         ],
         "portfolio_params": [
             {"portfolio_id": 1, "loan_principal": 0, "monthly_target": "1.5", "opening_savings": 0},
