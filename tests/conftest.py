@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyworth import build_session
+from tests.examples import Example
 from tests.messy_tables import messy_tables
 from tests.rows import write_tables
 
@@ -20,6 +22,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "3000",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }
@@ -46,6 +49,12 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture
+def example(spark: SparkSession, tmp_path: Path) -> Callable[..., Example]:
+    """Makes input tables from a few rows."""
+    return partial(Example, spark, tmp_path / "example")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""

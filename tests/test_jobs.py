@@ -13,7 +13,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyworth import Tables, cli
-from tallyworth.jobs import dashboard, history, prices, reports, reviews, workbooks
+from tallyworth.jobs import dashboard, history, prices, progress, reports, reviews, workbooks
 from tallyworth.sinks.keyed_table import KeyedTable
 from tests.comparison import assert_matches_sql
 from tests.rows import (
@@ -114,6 +114,11 @@ def test_dashboard_refresh_sets_bad_input_aside_and_survives_a_stop(spark, tmp_p
     assert stored(spark, tmp_path, "quarantined_prices", "line_no") == bag_of((2,), (3,))
     assert (tmp_path / "notes.txt").exists()
 
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(dashboard, "write_history", Mock(side_effect=Stopped))
+        dashboard.refresh_dashboard(tables, str(tmp_path))
+    assert not stored(spark, tmp_path, "refresh_summary")
+
 
 def test_a_load_replaces_the_one_before_and_can_be_read_as_input(spark, tmp_path):
     for modified_at, amount in (("2020-01-01", 1), ("2020-01-02", 2)):
@@ -140,9 +145,11 @@ def test_asset_versions_follow_the_exports_however_often_they_are_applied(spark,
 
 
 def test_ledger_merge_replaces_whole_portfolios_or_nothing(spark, tmp_path, monkeypatch):
-    folder = write_tables(
+    entries = [entry(None, "old", 1, portfolio_id=owner) for owner in (1, 1, 2, 3)]
+    folder = write_tables(tmp_path / "in", ledger_entries=entries, workbook_exports=[])
+    workbooks.merge_ledger(Tables(spark, folder), str(tmp_path))
+    write_tables(
         tmp_path / "in",
-        ledger_entries=[entry(None, "old", 1, portfolio_id=owner) for owner in (1, 1, 2, 3)],
         workbook_exports=[
             export(ledger_entries=[",new,,,,", ",new,,,,", "unreadable"]),
             export(portfolio_id=2, ledger_entries=[]),
@@ -163,6 +170,13 @@ def test_ledger_merge_replaces_whole_portfolios_or_nothing(spark, tmp_path, monk
     assert stored(spark, tmp_path, "bad_ledger_lines", "line") == bag_of(("unreadable",))
     assert Tables(spark, folder).ledger_entries.count() == 4
 
+    late = [entry(None, "late", 1, portfolio_id=owner) for owner in (3, 5)]
+    write_tables(tmp_path / "in", ledger_entries=late)
+    merged = workbooks.merge_ledger(Tables(spark, folder), str(tmp_path))
+    assert bag(merged, "portfolio_id", "name") == expected | {(3, "late"): 1, (5, "late"): 1}
+    rewritten = workbooks.ledger_table(spark, str(tmp_path)).written_in(2)
+    assert bag(rewritten, "portfolio_id") == {(3,): 2, (5,): 1}
+
 
 def test_price_table_gathers_lists_and_typed_prices_over_several_runs(spark, tmp_path):
     first, second = day("2020-12-30"), day("2020-12-31")
@@ -199,6 +213,24 @@ def test_price_table_gathers_lists_and_typed_prices_over_several_runs(spark, tmp
     )
 
 
+def test_a_price_delivered_late_is_merged_as_in_a_fresh_run(spark, example, tmp_path):
+    def upsert(output: str) -> Counter:
+        merged = prices.upsert_price_list(Tables(spark, folder), str(tmp_path / output), run_date)
+        return bag(merged.drop("action"))
+
+    run_date, long_ago = day("2020-12-31"), {"entered_at": "2019-01-01"}
+    folder = example(
+        asset_info=[listing("Fund", "AAA")],
+        asset_values=[price("2020-01-01", "Fund", 1, portfolio_id=owner) for owner in (1, 2)],
+        quote_payloads=[asx_payload("AAA", run_date, 2)],
+    ).folder
+    upsert("kept")
+    late = [price(run_date, "Fund", 9, **long_ago), price("2019-01-01", "House", 5, **long_ago)]
+    write_tables(Path(folder), asset_values=late)
+    assert upsert("kept") == (fresh := upsert("fresh")) and len(fresh) == 5
+    assert prices.price_table(spark, str(tmp_path / "kept")).written_in(2).count() == 2
+
+
 def test_repricing_resumes_after_a_stop_between_its_steps(spark, messy_dir, tmp_path, monkeypatch):
     arguments = (Tables(spark, messy_dir), str(tmp_path), day("2020-12-31"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -208,11 +240,11 @@ def test_repricing_resumes_after_a_stop_between_its_steps(spark, messy_dir, tmp_
     assert_matches_sql(prices.reprice_holdings(*arguments), "repriced_holdings", messy_dir)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, history.MAX_BROADCAST_PORTFOLIOS])
+@pytest.mark.parametrize("broadcast_limit", [0, progress.MAX_BROADCAST_PORTFOLIOS])
 def test_a_refreshed_history_equals_a_full_recomputation(
     spark, messy_dir, tmp_path, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(history, "MAX_BROADCAST_PORTFOLIOS", broadcast_limit)
+    monkeypatch.setattr(progress, "MAX_BROADCAST_PORTFOLIOS", broadcast_limit)
     tables = Tables(spark, messy_dir)
     for until in (datetime(2020, 1, 1), datetime(2020, 12, 1), None):
         history.refresh_history(tables, str(tmp_path), until)
@@ -224,6 +256,26 @@ def test_a_refreshed_history_equals_a_full_recomputation(
     assert table.last_commit().version == 2
 
 
+def test_late_deliveries_and_changed_settings_reach_the_stored_history(spark, example, tmp_path):
+    owners = (1, 2, 3)
+    folder = example(
+        ledger_entries=[entry("2020-01-01", "Fund", 1, portfolio_id=owner) for owner in owners],
+        asset_values=[price("2020-01-01", "Fund", 10, portfolio_id=owner) for owner in owners],
+        liabilities=[balance("2020-01-01", 0, portfolio_id=owner) for owner in owners],
+    ).folder
+    history.refresh_history(Tables(spark, folder), str(tmp_path))
+    write_tables(
+        Path(folder),
+        ledger_entries=[entry("2020-01-01", "Fund", 5, entered_at="2019-12-31")],
+        portfolio_params=[{"portfolio_id": 2, "opening_savings": 1}],
+    )
+    changes = history.refresh_history(Tables(spark, folder), str(tmp_path))
+    assert bag(changes, "portfolio_id", "old_net_worth", "new_net_worth") == bag_of((1, 10, 60))
+    table = history.history_table(spark, str(tmp_path))
+    assert_matches_sql(table.read(), "balance_history", folder)
+    assert bag(table.written_in(1), "portfolio_id") == bag_of((1,), (2,))
+
+
 def test_a_late_conflict_can_empty_a_portfolios_history(spark, tmp_path):
     def refresh(**arrivals) -> Counter:
         tables = Tables(spark, write_tables(tmp_path / "in", **arrivals))
@@ -262,3 +314,29 @@ def test_reviews_store_the_rows_to_look_at(spark, tmp_path):
     assert stored(spark, tmp_path, "flagged_entries", "name") == {("Fund",): 2, ("Fnud",): 4}
     reviews.review_prices(Tables(spark, folder), str(tmp_path))
     assert stored(spark, tmp_path, "quarantined_prices", "reason") == {("conflicting",): 4}
+
+
+def test_a_repair_is_traceable_and_leaves_nothing_to_repair(spark, example, tmp_path):
+    ledger = [
+        entry("2020-01-01", "Fund", 1, entry_id=1),
+        entry("2020-01-01", " fund", 1, "Index", entry_id=2),
+        entry("2020-01-01", "FUND", 2, "indx", None, "Buy\N{NO-BREAK SPACE}", entry_id=3),
+    ]
+    typed = [price(None, name, None) for name in ("fund", "fund", "Fund", "Fund", "FUND")]
+    tables = Tables(spark, example(ledger_entries=ledger, asset_values=typed).folder)
+    repaired = reviews.repair_ledger(tables, str(tmp_path))
+    assert bag(repaired, "entry_id", "name", "account_class", "duplicate_of", "action") == bag_of(
+        (1, "Fund", "index", None, "kept"),
+        (2, "Fund", "index", 1, "dropped"),
+        (3, "Fund", "indx", None, "repaired"),
+    )
+    assert stored(spark, tmp_path, "repair_log", "entry_id", "cell", "new_value") == bag_of(
+        (2, "name", "Fund"),
+        (2, "account_class", "index"),
+        (3, "name", "Fund"),
+        (3, "transaction_type", "buy"),
+    )
+    assert stored(spark, tmp_path, "dropped_entries", "entry_id", "duplicate_of") == bag_of((2, 1))
+
+    tables.ledger_entries = spark.read.parquet(str(tmp_path / "repaired_ledger.parquet"))
+    assert bag(reviews.repair_ledger(tables, str(tmp_path / "again")), "action") == {("kept",): 2}
