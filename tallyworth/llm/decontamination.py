@@ -43,9 +43,9 @@ class Containment:
     """A document contains an item if it has `threshold` of the item's distinct word shingles.
 
     Case and ASCII punctuation are ignored. An item shorter than a shingle must occur whole, and one
-    without words matches nothing. `max_miss` bounds the chance that an item at the very threshold is
-    no candidate. Items are indexed in blocks of about `block_bytes` of text, with one pass over the
-    documents for each block.
+    without words matches nothing. `max_miss` bounds the chance that an item at the very threshold
+    is no candidate. Items are indexed in blocks of about `block_bytes` of text, with one pass over
+    the documents for each block.
     """
 
     shingle_words: int = 5
@@ -71,7 +71,9 @@ class SizePartition:
         self._multipliers = permutations(count, rule.seed)
 
         values, starts = sets.values.astype(np.uint32), sets.bounds[:-1]
-        minima = np.stack([np.minimum.reduceat(values * each, starts) for each in self._multipliers])
+        minima = np.stack(
+            [np.minimum.reduceat(values * each, starts) for each in self._multipliers]
+        )
         self._items = minima.argsort(axis=1).astype(np.int32)
         self._minima = np.take_along_axis(minima, self._items, axis=1)
         # Rules out most values with one look, which is far quicker than a binary search.
@@ -142,9 +144,9 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Add `name`: `(item_id, containment)` of each item of `benchmark` that the text contains.
 
-    `benchmark` has `item_id` and `text`. The list is sorted, names a repeated item once, and is empty
-    for a null text or an empty benchmark. Documents are read whole, one by one and without a shuffle,
-    so repeated rows stay repeated. An existing column of that name is replaced.
+    `benchmark` has `item_id` and `text`. The list is sorted, names a repeated item once, and is
+    empty for a null text or an empty benchmark. Documents are read whole, one by one and without a
+    shuffle, so repeated rows stay repeated. An existing column of that name is replaced.
     """
     found, so_far = documents, F.array()
     for number, block in enumerate(_item_blocks(benchmark, rule.block_bytes)):
@@ -157,7 +159,9 @@ def find_benchmark_items(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), text: str = "text"
+    documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment(
+        
+    ), text: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_benchmark_items` finds nothing."""
     name = unused_name(documents, "_overlaps")
@@ -167,7 +171,8 @@ def drop_contaminated(
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """All distinct items, in as many blocks as their size calls for, and at least one."""
-    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
+    item_id, text = F.col("item_id").cast("long"), readable("text").alias("text")
+    items = benchmark.select(item_id, text).distinct()
     # The MinHashes of even the shortest item take about as much room as this much text.
     total = items.agg(F.sum(F.octet_length("text") + 200)).first()[0] or 1
     blocks = math.ceil(total / block_bytes)

@@ -33,14 +33,6 @@ def uniform_draw(*values: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of partitions, for a step whose work outweighs its bytes.
-
-    Left to itself, adaptive execution would merge such a step's partitions.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add `name`: a struct of the `table` row whose column `key` equals `key`, or else null.
 

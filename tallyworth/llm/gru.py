@@ -144,5 +144,7 @@ def _back_through_time(
     at_inputs[:_CANDIDATE] = at_fed[:_CANDIDATE]
 
     cells = (windows.astype(np.intp)[..., None] * size + np.arange(size)).ravel()
-    by_byte = [np.bincount(cells, gate.ravel(), 256 * size).reshape(256, size) for gate in at_inputs]
+    by_byte = [
+        np.bincount(cells, gate.ravel(), 256 * size).reshape(256, size) for gate in at_inputs
+    ]
     return np.stack(by_byte), states[:-1].reshape(-1, size).T @ at_fed.reshape(3, -1, size)

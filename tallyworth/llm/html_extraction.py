@@ -64,8 +64,8 @@ def extract_main_text(
 ) -> DataFrame:
     """Add `text`, the article of each page with one block per line, and its length `n_chars`.
 
-    Character references are decoded and white space within a block becomes one space. A page that is
-    null or has no main text gives an empty text. Each row is read whole and on its own, in time
+    Character references are decoded and white space within a block becomes one space. A page that
+    is null or has no main text gives an empty text. Each row is read whole and on its own, in time
     linear in its length and without a shuffle, so repeated rows stay repeated. Existing columns of
     the two names are replaced.
     """

@@ -1,4 +1,4 @@
-"""Stripping a page's markup, so that what is left is a list of lines with gaps between its parts."""
+"""Stripping a page's markup, which leaves a list of lines with gaps between the page's parts."""
 
 from __future__ import annotations
 
@@ -112,13 +112,13 @@ class _Stripper:
             self.close("p")
         if tag == "a" or (tag in ("li", "td", "th", "dd", "dt") and self._open[-1].tag == tag):
             self.close(tag)
-        if tag in _VOID or (attributes.endswith("/") and tag != "a"):
-            return
         parent = self._open[-1]
         element = _child(parent, tag, attributes)
         if is_block and not parent.has_blocks and not element.stripped:
             parent.has_blocks = True
             self._mark_edge(parent, parent.first_line)
+        if tag in _VOID or (attributes.endswith("/") and tag != "a"):
+            return
         element.first_line = len(self.lines)
         self._open.append(element)
         self._open_tags[tag] += 1

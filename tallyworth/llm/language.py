@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.llm import gru
-from tallyworth.llm.batches import Ragged, bounds_of, from_binary, map_texts, ranges, readable
+from tallyworth.llm.batches import Ragged, from_binary, map_texts, ranges, readable
 from tallyworth.llm.frames import uniform_draw, unused_name
 
 UNDETERMINED = "und"
@@ -29,8 +29,8 @@ _WINDOWS_AT_ONCE = 512
 class Training:
     """The size of the network and of its training.
 
-    It learns from at most `sample_documents` documents, shared evenly among the languages. From each
-    it takes `excerpt_chars` characters at a place chosen by a hash of the text.
+    It learns from at most `sample_documents` documents, shared evenly among the languages. From
+    each it takes `excerpt_chars` characters at a place chosen by a hash of the text.
     """
 
     state_size: int = 16
@@ -73,7 +73,8 @@ def fit_language_model(
     The sample depends on the texts alone, not on their order or partitions, and a repeated text
     counts once. Without such rows the model knows no language.
     """
-    sample = _sample(labelled.select(readable(text).alias("text"), F.col(language).alias("lang")), training)
+    rows = labelled.select(readable(text).alias("text"), F.col(language).alias("lang"))
+    sample = _sample(rows, training)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(training.seed)
     weights = gru.initial_weights(len(languages), training.state_size, random)
@@ -89,7 +90,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
 
     A text that is null or has no letter is `und` with a score of 0, as is every text if the model
     knows no language. A tie goes to the language that sorts first. Rows are labelled one by one,
-    without a shuffle, so repeated rows stay repeated. Existing columns of the two names are replaced.
+    without a shuffle, so repeated rows stay repeated. Existing columns of the two names are
+    replaced.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -95,7 +95,9 @@ class NoticeSearch:
             if not 0 < pieces <= len(phrase):
                 raise ValueError(f"{given.phrase!r} cannot take {given.max_edits} edits.")
             self._patterns[notice] = [
-                regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}") for edits in range(pieces)
+                regex.compile(
+                    f"(?:{regex.escape(phrase)}){{e<={edits}}}"
+                ) for edits in range(pieces)
             ]
             for start, stop in pairwise(len(phrase) * cut // pieces for cut in range(pieces + 1)):
                 seeds[phrase[start:stop]].append((notice, stop - 1))
@@ -162,9 +164,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `n_words`, and `notices`: every place where the text has one of the notices.
 
-    Words are runs of ASCII letters, digits and all other characters beyond ASCII. The case of A to Z
-    and whatever stands between words are ignored. Each place has the number of its first `word`, its
-    `start` and `end` in characters of the original text (all from 0), the notice's `label` and
+    Words are runs of ASCII letters, digits and all other characters beyond ASCII. The case of A to
+    Z and whatever stands between words are ignored. Each place has the number of its first `word`,
+    its `start` and `end` in characters of the original text (all from 0), the notice's `label` and
     `phrase`, the `edits` needed, and a `score` that is 1 for an exact match. Where inexact readings
     of a notice overlap, the one with the fewest edits counts, and then the earliest.
 

@@ -44,7 +44,7 @@ class Mixture:
     def __post_init__(self) -> None:
         values = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not values or not all(0 <= value < math.inf for value in [*values, self.budget]):
-            raise ValueError("There must be weights, and neither they nor the budget may be negative.")
+            raise ValueError("There must be weights, and no weight or budget may be negative.")
         if self.max_copies < 1 or self.tolerance < 1e-10:
             raise ValueError("There must be room for one copy, and for rounding errors.")
 
@@ -67,9 +67,9 @@ def mix_sources(
     `size` defaults to the words of `text`. `copies` is the rate rounded up or down, by a draw from
     the key, so that each source ends within half a document of its target and reruns agree.
 
-    Null is a source like any other. A row whose size is null or 0 has one copy, or none if its source
-    has no target. Rows equal in source, key and size are rounded together, as one document. Existing
-    columns of the five names are replaced, and an empty table stays empty.
+    Null is a source like any other. A row whose size is null or 0 has one copy, or none if its
+    source has no target. Rows equal in source, key and size are rounded together, as one document.
+    Existing columns of the five names are replaced, and an empty table stays empty.
     """
     name = unused_name(documents, "_mix")
     mixed = _with_mix(documents, mixture, size, source, key, name)
@@ -87,7 +87,8 @@ def resample(
     """Each row, unchanged, as many times as `mix_sources` gives it copies."""
     name = unused_name(documents, "_mix")
     mixed = _with_mix(documents, mixture, size, source, key, name)
-    return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))).drop(name)
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))
+    return mixed.withColumn(name, each_copy).drop(name)
 
 
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -141,11 +142,13 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, mixture: Mixture) -> D
     within = (proposal > low) & (proposal < high)
     step = F.when(within, proposal).otherwise(F.signum(tilt) * F.sqrt(low * high))
     solved = F.col("solved") | (F.abs(gap) <= mixture.tolerance * target)
-    update = {"tilt": F.when(solved, tilt).otherwise(step), "low": low, "high": high, "solved": solved}
+    next_tilt = F.when(solved, tilt).otherwise(step)
+    update = {"tilt": next_tilt, "low": low, "high": high, "solved": solved}
 
     while not (unsolved := state.where(~F.col("solved"))).isEmpty():
-        sums = histogram.join(unsolved.select("key", "tilt"), "key").groupBy("key").agg(taken, slope)
-        state = materialize(state.join(sums, "key", "left").withColumns(update).drop("taken", "slope"))
+        tilted = histogram.join(unsolved.select("key", "tilt"), "key")
+        measured = state.join(tilted.groupBy("key").agg(taken, slope), "key", "left")
+        state = materialize(measured.withColumns(update).drop("taken", "slope"))
     return state
 
 
@@ -164,7 +167,12 @@ def _log_odds_slope() -> Column:
 
 
 def _with_mix(
-    documents: DataFrame, mixture: Mixture, size: ColumnOrName | None, source: str, key: str, name: str
+    documents: DataFrame,
+    mixture: Mixture,
+    size: ColumnOrName | None,
+    source: str,
+    key: str,
+    name: str,
 ) -> DataFrame:
     """Add the struct `name`. The plan is made from narrow rows, so texts need not move."""
     tokens = word_count("text") if size is None else column(size).cast("long")

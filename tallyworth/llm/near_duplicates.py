@@ -1,7 +1,7 @@
 """Near-duplicate documents, by b-bit MinHash (Li and König, 2010) and a multi-index Hamming join.
 
 1. One scan reduces each text to a fingerprint and a signature of its set of word shingles.
-2. Documents with equal sets are collapsed, so exact copies cost one signature however many they are.
+2. Documents with equal sets are collapsed, so any number of exact copies cost one signature.
 3. The Hamming join gathers all signatures within its radius of each other into neighbourhoods.
 4. Only texts that have neighbours are read again, and links are confirmed on their full sets.
 """
@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.llm.batches import Ragged, from_binary, map_texts
-from tallyworth.llm.frames import attach, shuffle_partitions, unused_name
+from tallyworth.llm.frames import attach, unused_name
 from tallyworth.llm.hamming_join import LONGEST_CHUNK, MultiIndex, hamming_components
 from tallyworth.llm.shingles import as_sets, permutations, scramble, shingle_hashes, word_hashes
 from tallyworth.llm.tiles import BLOCK_NODES, connect_groups
-from tallyworth.workspace import materialize, materialize_numbered
+from tallyworth.workspace import materialize, materialize_numbered, shuffle_partitions
 
 # The most shingles in a block of sets that are compared in one task.
 BLOCK_SHINGLES = 200_000
@@ -40,8 +40,8 @@ class Resemblance:
     """Two texts are linked if the Jaccard index of their shingle sets is `similarity` or more.
 
     Words are separated by ASCII white space, and A to Z are read as lower case. The join misses no
-    pair of signatures within its radius, but signatures are random: `max_miss` bounds the chance that
-    those of a pair with exactly the least similarity lie further apart.
+    pair of signatures within its radius, but signatures are random: `max_miss` bounds the chance
+    that those of a pair with exactly the least similarity lie further apart.
     """
 
     shingle_words: int = 5
@@ -182,11 +182,8 @@ def _confirm(
     centres = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
     candidates = neighbourhoods.unionByName(centres).join(nodes, "node")
     load = F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES)
-    members = materialize(
-        candidates.select(
-            F.col("row").alias("key"), "n_rows", "node", F.col("root").alias("group"), load.alias("load")
-        )
-    )
+    renamed = candidates.withColumnsRenamed({"row": "key", "root": "group"})
+    members = materialize(renamed.select("key", "n_rows", "node", "group", load.alias("load")))
     wanted = attach(texts, F.col("row"), members, "member").where(F.isnotnull("member"))
     # Repeats of a row would otherwise bring its text once each.
     once = wanted.select("member.node", "text").distinct()

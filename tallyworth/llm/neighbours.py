@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworth.llm.frames import shuffle_partitions, uniform_draw
+from tallyworth.llm.frames import uniform_draw
 from tallyworth.llm.multiprobe import HashFamily, HashTables
-from tallyworth.workspace import materialize
+from tallyworth.workspace import materialize, shuffle_partitions
 
 _MOST_HASHES = 20
 _TRIAL_QUERIES = 300
@@ -70,7 +70,9 @@ def nearest_neighbours(
     asked = materialize(_usable(queries, key, vector).where(F.size("vector") == dimension))
 
     draw = uniform_draw(F.lit(search.seed), "id")
-    sample = indexed.where(draw * total < search.sample_rows).orderBy(draw).limit(search.sample_rows)
+    sample = indexed.where(
+        draw * total < search.sample_rows
+    ).orderBy(draw).limit(search.sample_rows)
     family = fit_family(_unit(_matrix(sample.toArrow(), dimension)), search)
 
     per_side = max(search.task_values // dimension // 2, 50 * search.k)
@@ -133,11 +135,15 @@ def _rank_shard(
     family: HashFamily, shard: pa.Table, block: pa.Table, backed_up: np.ndarray, dimension: int, k: int
 ) -> pa.Table:
     """The `k` best candidates in one shard for each query of one block."""
-    ids, vectors, queries = shard["id"].to_numpy(), _matrix(shard, dimension), _matrix(block, dimension)
+    ids, vectors, queries = shard["id"].to_numpy(), _matrix(
+        shard, dimension
+    ), _matrix(block, dimension)
     norms = np.linalg.norm(vectors, axis=1)
     candidates = HashTables(family, _unit(vectors)).candidates(_unit(queries)) if len(ids) else ()
     asking, answers, scores = [], [], []
-    for query_id, query, found, backs_up in zip(block["id"].to_pylist(), queries, candidates, backed_up):
+    for query_id, query, found, backs_up in zip(
+        block["id"].to_pylist(), queries, candidates, backed_up
+    ):
         others = ids != query_id
         chosen = np.flatnonzero(found & others)
         if backs_up and len(chosen) < k:

@@ -74,8 +74,9 @@ def fit_quality_classifier(
 class SitePriors:
     """The corpus's share of good documents, the strength of each level's prior, and the sites.
 
-    `sites` has, for each `key` of host and path, its `n_rows`, the `n` documents among them that have
-    words, the sum `good` of their chances of being good, and `host_n` and `host_good` likewise.
+    `sites` has, for each `key` of host and path, its `n_rows`, the `n` documents among them that
+    have words, the sum `good` of their chances of being good, and `host_n` and `host_good`
+    likewise.
     """
 
     mean: float
@@ -96,7 +97,7 @@ def fit_site_priors(chances: DataFrame) -> SitePriors:
     paths = materialize(paths)
     hosts = paths.groupBy(F.struct("host").alias("key")).agg(
         F.count("*").alias("n_rows"),
-        *(F.sum(name).alias(name) for name in ("n", "good", "squares")),
+        *_sums("n", "good", "squares"),
         F.count_if(n > 0).alias("paths"),
         F.sum(F.try_divide(good**2, n)).alias("by_path"),
         F.try_divide(F.sum(n**2), F.sum(n)).alias("path_size"),
@@ -104,7 +105,7 @@ def fit_site_priors(chances: DataFrame) -> SitePriors:
     hosts = materialize(hosts)
     overall = hosts.where(n > 0).agg(
         F.count("*").alias("hosts"),
-        *(F.sum(name).alias(name) for name in ("n", "good", "squares", "paths", "by_path", "path_size")),
+        *_sums("n", "good", "squares", "paths", "by_path", "path_size"),
         F.sum(good**2 / n).alias("by_host"),
         (F.sum(n**2) / F.sum(n)).alias("host_size"),
     )
@@ -127,8 +128,8 @@ def score_quality(
     text alone, by the other documents of its host and path alone, and by both.
 
     A null or blank text scores 0 and does not count for or against its site. A null host or path is
-    a site like any other, and every repeat of a row counts. The texts are read twice and not stored.
-    Existing columns of the three names are replaced, and an empty table stays empty.
+    a site like any other, and every repeat of a row counts. The texts are read twice and not
+    stored. Existing columns of the three names are replaced, and an empty table stays empty.
     """
     name = unused_name(documents, "_quality")
     scored = _with_scores(documents, classifier, host, path, text, name)
@@ -162,8 +163,8 @@ def _with_scores(
         return pa.array(classifier.evidence(text_features(texts)))
 
     levels = column(host).alias("host"), column(path).alias("path")
-    read = documents.withColumn(name, F.when(_has_words(text), map_texts(text, weigh, pa.float64())))
-    evidence = F.col(name)
+    weighed = F.when(_has_words(text), map_texts(text, weigh, pa.float64()))
+    read, evidence = documents.withColumn(name, weighed), F.col(name)
     chance = _logistic(evidence + classifier.prior_log_odds)
     priors = fit_site_priors(read.select(*levels, chance.alias("chance")))
 
@@ -175,14 +176,16 @@ def _with_scores(
         good = F.col(joined)[f"{level}good"] - F.zeroifnull(chance)
         return (good + strength * mean) / (others + strength)
 
-    of_path = posterior("", posterior("host_", priors.mean, priors.host_strength), priors.path_strength)
+    of_host = posterior("host_", priors.mean, priors.host_strength)
+    of_path = posterior("", of_host, priors.path_strength)
     prior = F.greatest(F.least(of_path, F.lit(_SUREST)), F.lit(1 - _SUREST))
     scores = F.struct(
         F.zeroifnull(chance).alias("text_score"),
         prior.alias("site_prior"),
         F.zeroifnull(_logistic(evidence + F.log(prior / (1 - prior)))).alias("score"),
     )
-    return attach(read, F.struct(*levels), priors.sites, joined).withColumn(name, scores).drop(joined)
+    with_sites = attach(read, F.struct(*levels), priors.sites, joined)
+    return with_sites.withColumn(name, scores).drop(joined)
 
 
 def _hyperparameters(sums: Row) -> tuple[float, float, float]:
@@ -190,7 +193,9 @@ def _hyperparameters(sums: Row) -> tuple[float, float, float]:
     if not sums.hosts:
         return 0.5, _STRONGEST, _STRONGEST
 
-    def strength(groups: int, explained: float, parents: int, inherited: float, size: float) -> float:
+    def strength(
+        groups: int, explained: float, parents: int, inherited: float, size: float
+    ) -> float:
         """The variance within a group over that between groups of one parent."""
         if not parents < groups < sums.n:
             return _STRONGEST
@@ -205,6 +210,10 @@ def _hyperparameters(sums: Row) -> tuple[float, float, float]:
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     bounds = np.arange(len(texts) + 1, dtype=np.int32) * FEATURE_COUNT
     return pa.ListArray.from_arrays(bounds, text_features(texts).ravel())

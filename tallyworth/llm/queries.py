@@ -65,7 +65,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, judged by pairs of consecutive words."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), Resemblance(shingle_words=2))
+    documents = read_table(spark, folder, "documents")
+    return near_duplicate_groups(documents, Resemblance(shingle_words=2))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +110,9 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return pack_and_verify(read_table(spark, folder, "documents"), new_folder(spark, "tokens"))
 
 
-def pack_and_verify(documents: DataFrame, output: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_and_verify(
+    documents: DataFrame, output: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write token files to `output`, and return `(doc_id, start, n_tokens, ids_crc32)` from them.
 
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.

@@ -40,9 +40,9 @@ def shard_of(key: ColumnOrName, shards: Shards, seed: int = 0) -> Column:
 def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add `shard`, and `slot`, which numbers a shard's rows from 0 in order of their keys.
 
-    Rows that repeat a key share a shard and take consecutive slots in no fixed order; null keys come
-    first. No shard is gathered in one task. Existing columns of the two names are replaced, and an
-    empty table stays empty.
+    Rows that repeat a key share a shard and take consecutive slots in no fixed order; null keys
+    come first. No shard is gathered in one task. Existing columns of the two names are replaced,
+    and an empty table stays empty.
     """
     assigned = rows.withColumn("shard", shard_of(key, shards, seed))
     return number_rows(assigned, "slot", order=[key], within=["shard"])

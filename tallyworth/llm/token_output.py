@@ -104,8 +104,8 @@ def write_tokens(
 def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """`(doc_id, start, n_tokens, ids)` for every stored document.
 
-    `start` counts the ids of all documents before it. `ids` is an array or, with `as_bytes`, the ids
-    as little-endian unsigned 32-bit integers.
+    `start` counts the ids of all documents before it. `ids` is an array or, with `as_bytes`, the
+    ids as little-endian unsigned 32-bit integers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +114,8 @@ def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
             with system.open_input_file(f"{path}/{entry['name']}") as file:
                 yield from _read_file(TokenFile(file), entry["start"], as_bytes)
 
-    files = [(entry["name"], entry["start"]) for entry in TokenFolder(folder).manifest["files"]]
-    names, starts = zip(*files) if files else ((), ())
-    listing = pa.table({"name": pa.array(names, pa.string()), "start": pa.array(starts, pa.int64())})
+    files = TokenFolder(folder).manifest["files"]
+    listing = pa.Table.from_pylist(files, pa.schema({"name": pa.string(), "start": pa.int64()}))
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
     return spark.createDataFrame(listing).repartition(max(len(files), 1)).mapInArrow(read, schema)
 

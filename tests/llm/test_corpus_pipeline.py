@@ -54,7 +54,9 @@ def test_each_filter_removes_its_planted_cases_and_keeps_most_documents(tables,
     planted = [{key for key in ids if key >= JUNK} for ids in kept]
     assert planted == [{COPY, NEAR_COPY, LEAK}, {LEAK}, set()]
     assert len(kept[0]) > 0.8 * len(tables["documents"])
-    assert all(after < before and len(after) > 0.8 * len(before) for before, after in pairwise(kept))
+    assert all(
+        after < before and len(after) > 0.8 * len(before) for before, after in pairwise(kept)
+    )
 
 
 def test_stages_hand_on_unchanged_documents(tables, written):

@@ -42,8 +42,12 @@ def test_whole_edited_partial_and_scattered_items_of_every_size(threshold):
             body.insert(chance.randint(0, len(body)), piece)
         texts.append(" ".join(body))
 
-    index = ContainmentIndex(pa.array(range(120)), pa.array(items), Containment(threshold=threshold))
-    found = [[tuple(hit.values()) for hit in row] for row in index.search(pa.array(texts)).to_pylist()]
+    index = ContainmentIndex(
+        pa.array(range(120)), pa.array(items), Containment(threshold=threshold)
+    )
+    found = [
+        [tuple(hit.values()) for hit in row] for row in index.search(pa.array(texts)).to_pylist()
+    ]
     assert found == contained(texts, items, threshold)
     assert 30 < sum(map(bool, found)) < 120
 

@@ -21,7 +21,9 @@ main_text = LineBlocks().main_text
 
 BLOCKS = ["A title", prose(90, 1), "Short.", prose(70, 2), "The end"]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
-MENU = "<ul>" + "".join(f'<li><a href="/{at}">{prose(3, at)}</a></li>' for at in range(40)) + "</ul>"
+MENU = "<ul>" + "".join(
+    f'<li><a href="/{at}">{prose(3, at)}</a></li>' for at in range(40)
+) + "</ul>"
 CHATTER, ESSAY = f"<p>{prose(25, 3)}</p>", f"<p>{prose(900, 4)}</p>"
 
 LAYOUTS = {
@@ -59,7 +61,9 @@ def test_markup_goes_and_references_and_white_space_are_resolved():
     assert main_text(page) == "Fish & chips! 1 < 2\n<i> &amp;"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' x\n", "<p>", "</div>", "<div>", "<a href", "<!--", "<td"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' x\n", "<p>", "</div>", "<div>", "<a href", "<!--", "<td"]))
+)
 def test_any_soup_of_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -20,7 +20,9 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         previous, costs = costs, [row]
         for at, another in enumerate(other):
-            costs.append(min(previous[at] + (letter != another), previous[at + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(previous[at] + (letter != another), previous[at + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 
@@ -33,7 +35,8 @@ def test_seeds_lose_no_match_within_the_allowed_edits(notice):
         for _ in range(chance.randint(0, notice.max_edits + 1)):
             at = chance.randrange(len(letters))
             letters[at : at + chance.randint(0, 1)] = chance.choice(["", "x", "é", " "])
-        parts = f"{chance.choice(['', 'a', 'the'])} {''.join(letters)} {chance.choice(['', 'v'])}".split()
+        before, after = chance.choice(["", "a", "the"]), chance.choice(["", "v"])
+        parts = f"{before} {''.join(letters)} {after}".split()
         runs = (" ".join(parts[a:b]) for a, b in combinations(range(len(parts) + 1), 2))
         fewest = min(edit_distance(run, notice.phrase) for run in runs)
         found = [edits for *_, edits, _ in search.scan(" ".join(parts))[1]]
@@ -60,9 +63,12 @@ def test_exact_mentions_may_overlap_and_must_be_whole_words():
 def test_findings_of_odd_rows(spark, tmp_path):
     long = f"cc by {prose(200_000, 1)} Apache License"
     texts = [None, "", "CC-BY-SA", "CC-BY-SA", "MIT Licence", "permit license", long]
-    docs = documents(spark, texts, [None, 1, 2, 2, 3, 4, 5], notices=texts, _found=texts, base=texts)
+    docs = documents(
+        spark, texts, [None, 1, 2, 2, 3, 4, 5], notices=texts, _found=texts, base=texts
+    )
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert bag(queries.license_findings(spark, str(tmp_path)), *BASE_COLUMNS, "labels", "score") == bag_of(
+    found = queries.license_findings(spark, str(tmp_path))
+    assert bag(found, *BASE_COLUMNS, "labels", "score") == bag_of(
         (None, 0, 0, None, None, "", "", 0),
         (1, 0, 0, None, None, "", "", 0),
         *[(2, 3, 1, 0, 0, "cc-by", "cc-by,cc-by-sa", 1)] * 2,

@@ -94,7 +94,11 @@ def test_odd_rows(spark):
     docs = docs.withColumns(dict.fromkeys(("size", "key", "_mix", "_plan"), F.lit("mine")))
     mixture = Mixture({None: 1, "blank": 1})
     assert bag(mix_sources(docs, mixture), "doc_id", "size", "target", "copies") == bag_of(
-        (None, 2, 18, 3), (1, 2, 18, 3), (1, 2, 18, 3), (2, 0, 18, 1), (3, 0, 0, 0), (4, 100_000, 0, 0)
+        (None, 2, 18, 3),
+        *[(1, 2, 18, 3)] * 2,
+        (2, 0, 18, 1),
+        (3, 0, 0, 0),
+        (4, 100_000, 0, 0),
     )
     assert resample(docs.limit(0), Mixture((1,))).count() == 0
 

@@ -62,7 +62,9 @@ def test_prior_strengths_are_recovered_from_the_data(spark):
     of_paths = random.beta(of_hosts * 30, (1 - of_hosts) * 30, size=(300, 10))
     good = random.random((300, 10, 20)) < of_paths[..., None]
     host, path, _ = np.indices(good.shape).reshape(3, -1)
-    priors = quality.fit_site_priors(columns(spark, host=host, path=path, chance=good.ravel() * 1.0))
+    priors = quality.fit_site_priors(
+        columns(spark, host=host, path=path, chance=good.ravel() * 1.0)
+    )
     assert priors.mean == pytest.approx(0.7, abs=0.03)
     assert 7 < priors.host_strength < 13 and 22 < priors.path_strength < 42
 

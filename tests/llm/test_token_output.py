@@ -49,12 +49,16 @@ def test_packing_round_trips_at_every_width(bits, data):
 
 
 def test_widths_are_minimal_and_enforced():
-    assert [bits_for(largest) for largest in (0, 1, 2, 31_999, 65_535, 65_536)] == [1, 1, 2, 15, 16, 17]
+    assert [
+        bits_for(largest) for largest in (0, 1, 2, 31_999, 65_535, 65_536)
+    ] == [1, 1, 2, 15, 16, 17]
     with pytest.raises(ValueError):
         pack(np.array([8]), 3)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
 def test_the_encoder_agrees_with_the_tokenizer(name, by_word, texts):
