@@ -1,14 +1,18 @@
 """Approximate nearest neighbours by cosine, from a sharded multi-probe index.
 
-Rows are dealt into shards by a hash of their id, so a vector with many copies makes no task larger.
-Each shard has hash tables of its own and meets the queries a block at a time. There a query's
-candidates from all tables are merged and ranked exactly, and only its best few leave the task.
+Rows are indexed where they lie, a bounded shard at a time, so no vector is shuffled and one with
+many copies makes no task larger. Queries come to the shards in bounded blocks. In each shard a
+query's candidates from all tables are merged and ranked exactly; only its best few leave the task.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tallyworth.llm.frames import uniform_draw
 from tallyworth.llm.multiprobe import HashFamily, HashTables
-from tallyworth.workspace import materialize, shuffle_partitions
+from tallyworth.workspace import materialize, new_folder
 
 _MOST_HASHES = 20
 _TRIAL_QUERIES = 300
-# A slot is this many times as wide as the distance at which most neighbours lie.
-_SLOT_WIDTH = 3.0
+# A slot is this many times as wide as the distance within which most neighbours lie.
+_SLOT_WIDTH = 2.25
+
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -31,19 +37,22 @@ class Search:
 
     The slot width and the hashes per table are fitted on at most `sample_rows` rows, as the most
     selective that find `recall` of the true neighbours there. Neighbours among all rows are no
-    further away than among a sample. A task holds about `task_values` vector components.
+    further away than among a sample. A shard holds about `shard_values` vector components and
+    bucket names, and a block of queries, for which the rows are read once, about `block_values`.
     """
 
     k: int = 5
-    tables: int = 32
-    probes: int = 64
+    tables: int = 64
+    probes: int = 128
     recall: float = 0.98
-    sample_rows: int = 10_000
-    task_values: int = 1 << 20
+    sample_rows: int = 20_000
+    shard_values: int = 1 << 22
+    block_values: int = 1 << 22
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.k, self.tables, self.probes, self.sample_rows, self.task_values) < 1:
+        sizes = self.sample_rows, self.shard_values, self.block_values
+        if min(self.k, self.tables, self.probes, *sizes) < 1:
             raise ValueError(f"The counts of {self} must be positive.")
 
 
@@ -57,45 +66,32 @@ def nearest_neighbours(
     """`(query_id, rank, vec_id, score)`: each query's `k` nearest rows found, best first.
 
     `score` is the exact cosine in double precision, and ties go to the smaller id. A query never
-    finds its own id, and always has `k` answers unless there are fewer other rows.
+    finds its own id. If its buckets hold fewer than `k` rows, it is compared with all rows instead.
 
     A row takes no part if its id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length is not the commonest among `rows`. A repeated id counts
-    once, with its smallest vector. Other columns are ignored, and empty tables give no answers.
+    non-finite component, or if its length is not the commonest among `rows`. A repeated id is found
+    once, with its best score, and asks once, with its smallest vector. Other columns are ignored,
+    and empty tables give no answers.
     """
-    indexed = materialize(_usable(rows, key, vector))
-    lengths = indexed.groupBy(F.size("vector").alias("length")).count()
+    indexed, length = _usable(rows, key, vector), F.size("vector")
+    lengths = indexed.groupBy(length.alias("length")).count()
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    indexed = indexed.where(F.size("vector") == dimension)
-    asked = materialize(_usable(queries, key, vector).where(F.size("vector") == dimension))
+    indexed = indexed.where(length == dimension)
+    asked = _usable(queries, key, vector).where(length == dimension)
+    asked = materialize(asked.groupBy("id").agg(F.min("vector").alias("vector")))
 
     draw = uniform_draw(F.lit(search.seed), "id")
-    sample = indexed.where(
-        draw * total < search.sample_rows
-    ).orderBy(draw).limit(search.sample_rows)
-    family = fit_family(_unit(_matrix(sample.toArrow(), dimension)), search)
-
-    per_side = max(search.task_values // dimension // 2, 50 * search.k)
-    shards, blocks = (max(math.ceil(count / per_side), 1) for count in (total, asked.count()))
-
-    def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int):
-        placed = table.withColumn(own, F.pmod(F.xxhash64("id"), parts).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-    def answer(names: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        # One shard of each query makes up for buckets that hold too few rows.
-        backed_up = block["id"].to_numpy() % shards == names[0].as_py()
-        return _rank_shard(family, shard, block, backed_up, dimension, search.k)
-
-    tasks = shuffle_partitions(rows)
-    paired = dealt(indexed, "shard", shards, "block", blocks).cogroup(
-        dealt(asked, "block", blocks, "shard", shards)
-    )
-    found = paired.applyInArrow(answer, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= search.k)
+    drawn = indexed.where(draw * total < search.sample_rows).distinct()
+    sample = drawn.orderBy(draw, "vector").limit(search.sample_rows).toArrow()
+    family = fit_family(_unit(_matrix(sample, dimension)), search)
+
+    answers = _answer(indexed, asked, family, dimension, search)
+    served = answers.where(F.col("rank") == search.k).select("query_id")
+    short = materialize(asked.join(served.toDF("id"), "id", "left_anti"))
+    if short.isEmpty():
+        return answers
+    exact = _answer(indexed, short, None, dimension, search)
+    return answers.join(served, "query_id", "left_semi").unionByName(exact)
 
 
 def fit_family(units: np.ndarray, search: Search) -> HashFamily:
@@ -113,56 +109,92 @@ def fit_family(units: np.ndarray, search: Search) -> HashFamily:
         cosines[number] = -np.inf
         nearest[number] = units[np.argpartition(-cosines, search.k)[: search.k]]
     reach = np.quantile(np.linalg.norm(nearest - trials[:, None], axis=2), search.recall)
+    width = _SLOT_WIDTH * max(reach, 0.01)
 
-    best = family(1, width := _SLOT_WIDTH * max(reach, 0.01))
-    for hashes in range(2, _MOST_HASHES + 1):
+    def misses_too_many(hashes: int) -> bool:
         tried = family(hashes, width)
         filed = tried.buckets(nearest.reshape(-1, units.shape[1]))
         hits = filed.reshape(len(trials), search.k, -1, 1) == tried.probes(trials)[:, None]
-        if hits.any(axis=(2, 3)).mean() < search.recall:
-            break
-        best = tried
-    return best
+        return hits.any(axis=(2, 3)).mean() < search.recall
+
+    return family(1 + bisect_left(range(2, _MOST_HASHES + 1), True, key=misses_too_many), width)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     valid = rows.where(F.isnotnull(key) & finite & F.exists(vector, lambda part: part != 0))
-    return valid.groupBy(F.col(key).cast("long").alias("id")).agg(F.min(vector).alias("vector"))
-
-
-def _rank_shard(
-    family: HashFamily, shard: pa.Table, block: pa.Table, backed_up: np.ndarray, dimension: int, k: int
-) -> pa.Table:
-    """The `k` best candidates in one shard for each query of one block."""
-    ids, vectors, queries = shard["id"].to_numpy(), _matrix(
-        shard, dimension
-    ), _matrix(block, dimension)
-    norms = np.linalg.norm(vectors, axis=1)
-    candidates = HashTables(family, _unit(vectors)).candidates(_unit(queries)) if len(ids) else ()
-    asking, answers, scores = [], [], []
-    for query_id, query, found, backs_up in zip(
-        block["id"].to_pylist(), queries, candidates, backed_up
-    ):
-        others = ids != query_id
-        chosen = np.flatnonzero(found & others)
-        if backs_up and len(chosen) < k:
-            chosen = np.flatnonzero(others)
-        # Unlike a matrix product, einsum sums every row alike, so equal vectors tie exactly.
-        products = np.einsum("ij,j->i", vectors.take(chosen, axis=0), query)
-        cosines = products / (norms[chosen] * np.linalg.norm(query))
-        best = _best(cosines, ids[chosen], k)
-        asking += [query_id] * len(best)
-        answers += ids[chosen[best]].tolist()
-        scores += cosines[best].tolist()
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.table([asking, answers, scores], schema=schema)
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    contenders = np.flatnonzero(scores >= least)
-    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
+    return valid.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+
+
+def _answer(
+    indexed: DataFrame, asked: DataFrame, family: HashFamily | None, dimension: int, search: Search
+) -> DataFrame:
+    """The ranked answers to all queries. Without a `family`, every row is a candidate."""
+    folder = new_folder(indexed.sparkSession, "neighbours")
+    blocks = max(math.ceil(asked.count() * (dimension + 2 * search.k) / search.block_values), 1)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    for number in range(blocks):
+        block = asked.where(F.pmod(F.xxhash64("id"), blocks) == number).toArrow()
+        found = indexed.mapInArrow(partial(_search_rows, block, family, dimension, search), _FOUND)
+        by_query = found.repartition("query_id")
+        distinct = by_query.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        ranked = distinct.select("query_id", rank.alias("rank"), "vec_id", "score")
+        ranked.where(F.col("rank") <= search.k).write.parquet(folder, mode="append")
+    return indexed.sparkSession.read.parquet(folder)
+
+
+def _search_rows(
+    block: pa.Table,
+    family: HashFamily | None,
+    dimension: int,
+    search: Search,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The best candidates in one partition for each query of one block."""
+    query_ids, queries = block["id"].to_numpy(), _matrix(block, dimension)
+    best = np.zeros((len(queries), search.k), [("id", np.int64), ("score", np.float64)])
+    counts = np.zeros(len(queries), int)
+    for shard in _shards(batches, search.shard_values // (dimension + search.tables)):
+        ids, vectors = shard["id"].to_numpy(), _matrix(shard, dimension)
+        norms = np.linalg.norm(vectors, axis=1)
+        masks = repeat(True)
+        if family:
+            masks = HashTables(family, _unit(vectors)).candidates(_unit(queries))
+        for at, (query, mask) in enumerate(zip(queries, masks)):
+            chosen, earlier = np.flatnonzero(mask & (ids != query_ids[at])), best[at, : counts[at]]
+            # Unlike a matrix product, einsum sums every row alike, so equal vectors tie exactly.
+            products = np.einsum("ij,j->i", vectors.take(chosen, axis=0), query)
+            scores = np.append(products / (norms[chosen] * np.linalg.norm(query)), earlier["score"])
+            winners = _best(np.append(ids[chosen], earlier["id"]), scores, search.k)
+            best[at, : len(winners)], counts[at] = winners, len(winners)
+    filled = best[np.arange(search.k) < counts[:, None]]
+    columns = [np.repeat(query_ids, counts), filled["id"].copy(), filled["score"].copy()]
+    yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _shards(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    gathered: list[pa.RecordBatch] = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) > rows:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if sum(map(len, gathered)):
+        yield pa.Table.from_batches(gathered)
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> list[tuple[int, float]]:
+    """The `k` distinct ids with the highest scores, and those scores."""
+    if len(scores) > k:
+        leading = scores >= np.partition(scores, -k)[-k]
+        if len(np.unique(ids[leading])) >= k:
+            ids, scores = ids[leading], scores[leading]
+    winners: dict[int, float] = {}
+    for at in np.lexsort((ids, -scores)):
+        winners.setdefault(ids[at], scores[at])
+        if len(winners) == k:
+            break
+    return list(winners.items())
 
 
 def _matrix(table: pa.Table, dimension: int) -> np.ndarray:

@@ -60,11 +60,12 @@ def test_the_index_reads_a_small_part_of_clustered_data():
     assert np.mean([found.mean() for found in tables.candidates(units[::50])]) < 0.03
 
 
-def test_recall_over_many_shards_and_blocks_with_a_small_sample(spark):
+def test_recall_over_many_shards_and_blocks_with_a_small_sample(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     vectors = clustered(3000, 1.5) * np.arange(1, 3001)[:, None]
     rows = columns(spark, vec_id=list(range(3000)), embedding=list(vectors))
-    search = Search(sample_rows=500, task_values=1)
-    result = nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), search)
+    search = Search(sample_rows=500, shard_values=1, block_values=10_000)
+    result = nearest_neighbours(rows.coalesce(2), rows.where("vec_id % 5 = 0"), search)
     assert recall(result, vectors, range(0, 3000, 5)) >= 0.95
 
 
@@ -75,6 +76,12 @@ def test_recall_on_the_sample_embeddings(spark, larger_sample_dir):
     assert recall(result, vectors, range(0, len(vectors), 50)) >= 0.9
 
 
+def test_a_query_far_from_all_rows_still_gets_its_neighbours(spark):
+    vectors = np.vstack([np.ones(32), clustered(2000, 0.001)])
+    rows = columns(spark, vec_id=list(range(2001)), embedding=list(vectors))
+    assert recall(nearest_neighbours(rows, rows.where("vec_id < 3")), vectors, range(3)) == 1
+
+
 def test_odd_rows_and_ties(spark):
     usable = {0: [1.0, 0.0], 7: [3e200, 4e200], 5: [0.0, 2.0], 4: [0.0, 1.0], 2: [-1.0, 0.0]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0], [1.0, 0.0, 0.0]]
