@@ -41,12 +41,12 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     key in a struct to make nulls match.
     """
     if table.count() > BROADCAST_ROWS:
-        return attach_large(rows, key, table, name)
+        return _attach_large(rows, key, table, name)
     on = unused_name(rows, f"{name}_key")
     return rows.withColumn(on, key).join(F.broadcast(_packed(table, on, name)), on, "left").drop(on)
 
 
-def attach_large(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+def _attach_large(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """`attach` for a table of any size.
 
     Only its busiest keys are broadcast. Their rows are salted in the shuffle that serves the other

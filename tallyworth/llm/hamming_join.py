@@ -14,11 +14,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworth.llm.batches import from_binary
-from tallyworth.llm.frames import attach_large
+from tallyworth.llm.frames import BROADCAST_ROWS
 from tallyworth.llm.tiles import BLOCK_NODES, complete_groups
 from tallyworth.operators.components import component_roots
 from tallyworth.workspace import materialize
@@ -26,6 +26,12 @@ from tallyworth.workspace import materialize
 # A bucket's number holds a chunk in its low six bytes, and in the rest which index it belongs to.
 LONGEST_CHUNK = 6
 
+# One signature in this many is looked at in advance, to learn which buckets are crowded.
+SCOUT_EVERY = 64
+
+# Buckets with more members than this are searched as one if their pivots are connected.
+SMALL_BUCKET = 32
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -70,22 +76,16 @@ def hamming_components(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     """`(node, root)` of the components formed by all pairs within `index.radius` of each other.
 
     `signatures` is materialized and has a non-negative `node` and a binary `signature`. A bucket's
-    members are first compared with its smallest node alone, which is linear work. Only members that
+    members are first compared with one of them, its pivot, which is linear work. Only members that
     this leaves in different components are then compared with each other. No bucket is capped.
     """
-    entries = bucket_entries(signatures, index)
-    buckets = entries.groupBy(F.col("bucket").alias("key")).agg(
-        F.count("*").alias("n_rows"), F.min("node").alias("pivot")
-    )
-    shared = materialize(buckets.where(F.col("n_rows") > 1))
-    members = attach_large(entries, F.col("bucket"), shared, "shared").where(F.isnotnull("shared"))
-    members = materialize(members.select("bucket", "node", "shared.*"))
+    members = materialize(_shared_buckets(signatures, index))
     roots = component_roots(_near_pivots(members, signatures, index.radius), "node", "pivot")
 
     # Many copies fill many large buckets with much the same nodes, so those are searched as one.
     pivots = roots.withColumnRenamed("node", "pivot")
     unsettled = members.where(F.col("n_rows") > 2).join(pivots, "pivot", "left")
-    merged = F.when(F.col("n_rows") > BLOCK_NODES, -1 - F.coalesce("root", "pivot"))
+    merged = F.when(F.col("n_rows") > SMALL_BUCKET, -1 - F.coalesce("root", "pivot"))
     groups = unsettled.select(F.coalesce(merged, "bucket").alias("group"), "node").distinct()
     loaded = materialize(groups).withColumn("load", F.lit(1 / BLOCK_NODES))
 
@@ -97,6 +97,30 @@ def hamming_components(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     return complete_groups(loaded, roots, payloads, compare)
 
 
+def _shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
+    """The entries of all buckets with several members, with the bucket's `pivot` and `n_rows`.
+
+    A crowded bucket is never gathered. The scouts give it a pivot and a rough size, and its entries
+    are salted. Which buckets those are changes how the work is spread, and never the result.
+    """
+    scouts = signatures.where(F.pmod(F.xxhash64("node"), SCOUT_EVERY) == 0)
+    seen = bucket_entries(scouts, index).groupBy("bucket").agg(
+        F.count("*").alias("scouts"), F.min("node").alias("first_scout")
+    )
+    crowded = seen.where(F.col("scouts") > 2).orderBy(F.desc("scouts"), "bucket")
+    entries = bucket_entries(signatures, index).join(
+        F.broadcast(crowded.limit(BROADCAST_ROWS)), "bucket", "left"
+    )
+    bucket = Window.partitionBy("bucket", F.when(F.isnotnull("scouts"), F.col("node")))
+    sized = entries.select(
+        "bucket",
+        "node",
+        F.coalesce("first_scout", F.min("node").over(bucket)).alias("pivot"),
+        F.coalesce(F.col("scouts") * SCOUT_EVERY, F.count("*").over(bucket)).alias("n_rows"),
+    )
+    return sized.where(F.col("n_rows") > 1)
+
+
 def _near_pivots(members: DataFrame, signatures: DataFrame, radius: int) -> DataFrame:
     def is_near(own: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array((_symbols(own) != _symbols(other)).sum(axis=1) <= radius)

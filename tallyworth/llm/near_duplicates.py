@@ -186,7 +186,6 @@ def _confirm(
     members = materialize(renamed.select("key", "n_rows", "node", "group", load.alias("load")))
     wanted = attach(texts, F.col("row"), members, "member").where(F.isnotnull("member"))
     # Repeats of a row would otherwise bring its text once each.
-    once = wanted.select("member.node", "text").distinct()
+    once = wanted.select("member.group", "member.node", "member.load", "text").distinct()
     sets = map_texts("text", lambda batch: rule.sets(batch).to_binary(), pa.binary())
-    payloads = materialize(once.select("node", sets.alias("payload")))
-    return connect_groups(members.select("group", "node", "load"), payloads, rule.compare)
+    return connect_groups(materialize(once.withColumn("payload", sets).drop("text")), rule.compare)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.llm.frames import attach_large
+from tallyworth.llm.frames import attach
 from tallyworth.operators.components import component_roots
 from tallyworth.workspace import materialize, shuffle_partitions
 
@@ -27,27 +27,30 @@ BLOCK_NODES = 256
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def connect_groups(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
+def connect_groups(members: DataFrame, compare: Comparison) -> DataFrame:
     """`(node, root)` of the components formed by all links between members of one group.
 
-    A large group is first cut into blocks in two different ways. That is linear work, and joins up
-    most of a group of copies, so that `complete_groups` has little left to do.
+    Here a node is in one group only, and `members` is materialized with the `payload`. A large
+    group is first cut into blocks in two different ways. That is linear work, and joins up most of
+    a group of copies, so that `complete_groups` has little left to do.
     """
     totals = members.groupBy(F.col("group").alias("key")).agg(
         F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("blocks")
     )
-    totals = materialize(totals)
-    sized = attach_large(members, F.col("group"), totals, "whole")
-    blocks = F.col("whole.blocks")
+    large = materialize(totals.where(F.col("blocks") > 1))
+    sized = attach(members, F.col("group"), large, "large")
+    blocks = F.coalesce("large.blocks", F.lit(1))
     tiles = F.transform(
         F.sequence(F.lit(0), (blocks > 1).cast("int")),
         lambda cut: _tile(cut, F.pmod(F.xxhash64("node", cut), blocks)),
     )
-    placed = sized.select("group", "node", F.col("node").alias("label"), tiles.alias("tiles"))
-    roots = component_roots(_forests(placed, payloads, compare), "node", "root")
-    if totals.where(F.col("blocks") > 1).isEmpty():
+    placed = sized.withColumns({"label": F.col("node"), "tiles": tiles})
+    roots = component_roots(_forests(placed, compare), "node", "root")
+    if large.isEmpty():
         return roots
-    return complete_groups(sized.where(blocks > 1).drop("whole"), roots, payloads, compare)
+    unfinished = sized.where(blocks > 1)
+    payloads = unfinished.select("node", "payload")
+    return complete_groups(unfinished.select("group", "node", "load"), roots, payloads, compare)
 
 
 def complete_groups(
@@ -82,9 +85,9 @@ def complete_groups(
         F.array_remove(F.sequence(F.lit(0), reach - 1), block),
         lambda other: _tile(F.least(block, other), F.greatest(block, other)),
     )
-    planned = attach_large(labelled, F.col("group"), divided, "plan").where(F.isnotnull("plan"))
-    placed = planned.select("group", "node", "label", tiles.alias("tiles"))
-    return _merge(roots, component_roots(_forests(placed, payloads, compare), "node", "root"))
+    planned = attach(labelled, F.col("group"), divided, "plan").where(F.isnotnull("plan"))
+    placed = planned.withColumn("tiles", tiles).join(payloads, "node")
+    return _merge(roots, component_roots(_forests(placed, compare), "node", "root"))
 
 
 def spanning_forest(
@@ -108,7 +111,7 @@ def _tile(first: Column, second: Column) -> Column:
     return F.struct(first.cast("long").alias("first"), second.alias("second"))
 
 
-def _forests(placed: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
+def _forests(placed: DataFrame, compare: Comparison) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, contents = batch["members"].flatten().flatten()
@@ -119,7 +122,7 @@ def _forests(placed: DataFrame, payloads: DataFrame, compare: Comparison) -> Dat
             yield pa.record_batch(list(np.concatenate(links).T), ["node", "root"])
 
     keys = "group", "first", "second"
-    loaded = placed.join(payloads, "node").select("group", "label", "payload", F.inline("tiles"))
+    loaded = placed.select("group", "label", "payload", F.inline("tiles"))
     tiles = loaded.repartition(shuffle_partitions(placed), *keys).groupBy(*keys)
     gathered = tiles.agg(F.collect_list(F.struct("label", "payload")).alias("members"))
     return gathered.select("members").mapInArrow(search, "node long, root long")

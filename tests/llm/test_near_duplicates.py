@@ -28,7 +28,8 @@ def smallest_reachable(count: int, linked: Callable[[int, int], bool]) -> list[i
 
 @pytest.mark.parametrize("index", [MultiIndex(3, 4, 1), MultiIndex(2, 6, 2)])
 def test_the_hamming_join_misses_no_pair_within_its_radius(spark, monkeypatch, index):
-    monkeypatch.setattr(hamming_join, "BLOCK_NODES", 8)
+    for size in ("BLOCK_NODES", "SMALL_BUCKET", "SCOUT_EVERY"):
+        monkeypatch.setattr(hamming_join, size, 5)
     random = np.random.default_rng(0)
     rows = list(random.integers(256, size=(10, index.symbols), dtype=np.uint8))
     while len(rows) < 300:
