@@ -24,7 +24,7 @@ class LineBlocks:
     """`window` lines make a block. A surge is a block with `surge` of the fullest block's text.
 
     The level is relative so that an article of one sentence is still found. On a page that marks an
-    article, only blocks that end inside an article can surge.
+    article, or else a main part, only blocks that end inside it can surge.
     """
 
     window: int = 3
@@ -49,8 +49,8 @@ class LineBlocks:
     def stretches(self, lines: Sequence[Line]) -> Iterator[tuple[int, int]]:
         """Ranges of lines from the foot of a surge, where a title stands, up to the dive."""
         blocks = self.distribution(lines)
-        marked = {at for at, line in enumerate(lines) if line.in_article and line.length}
-        eligible = marked or range(len(blocks))
+        strongest = max((line.claim for line in lines if line.length), default=None)
+        eligible = {at for at, line in enumerate(lines) if line.length and line.claim == strongest}
         level = self.surge * max((blocks[at] for at in eligible), default=0)
         for has_text, run in groupby(range(len(blocks)), key=lambda at: blocks[at] > 0):
             hill = list(run)

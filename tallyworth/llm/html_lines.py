@@ -6,6 +6,8 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
+from itertools import filterfalse, takewhile
 from typing import NamedTuple
 
 # Comments, elements whose content is not markup, tags, and declarations. Whatever is left open
@@ -39,34 +41,52 @@ _ASIDE_WORDS = frozenset(
     "comment comments complementary disqus discussion recommended related replies reply teaser"
     " trending".split()
 )
-_FURNITURE_WORDS = _ASIDE_WORDS | frozenset(
+_FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline consent"
     " contentinfo cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar"
     " navigation newsletter notice pager pagination popup promo search share sharing side sidebar"
     " signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Class names such as `has-sidebar` or `tag-social` describe an element; they do not name it.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Class names such as `has-sidebar` or `comments-open` describe an element; they do not name it.
+_DESCRIPTION = re.compile(
+    r"^(?:has|with|no|tag|category|layout)[-_]|[-_](?:open|closed|enabled|disabled|free|layout)$"
+)
+_HEADER_WORDS = frozenset({"banner", "header", "masthead"})
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Claim(IntEnum):
+    """How strongly the markup says that some text is what the page is about."""
+
+    NONE, MAIN, ARTICLE = range(3)
+
+
+_CLAIMS = {"main": Claim.MAIN, "article": Claim.ARTICLE}
+
+
+class _Doubt(IntEnum):
+    """Why an element is stripped. The weaker the reason, the less it takes to overrule it."""
+
+    NONE, NAMED, TAGGED, ASIDE = range(4)
+
+
 class Line(NamedTuple):
-    """One block of text. `length` leaves out links; `in_article` is what the markup claims."""
+    """One block of text. Its `length` leaves out links."""
 
     text: str = ""
     length: int = 0
-    in_article: bool = False
+    claim: Claim = Claim.NONE
 
 
 @dataclass
 class _Element:
     """An open element, with what it and its ancestors say about the text inside."""
 
-    tag: str = ""
-    stripped: bool = False
-    aside: bool = False
+    tag: str = "html"
+    stripped: _Doubt = _Doubt.NONE
+    claim: Claim = Claim.NONE
     in_link: bool = False
-    in_article: bool = False
+    divides: bool = False
     has_blocks: bool = False
     first_line: int = 0
 
@@ -113,6 +133,8 @@ class _Stripper:
         if tag == "a" or (tag in ("li", "td", "th", "dd", "dt") and self._open[-1].tag == tag):
             self.close(tag)
         parent = self._open[-1]
+        if tag == "h1" and parent.stripped == _Doubt.NAMED:
+            self._restore_wrappers()
         element = _child(parent, tag, attributes)
         if is_block and not parent.has_blocks and not element.stripped:
             parent.has_blocks = True
@@ -137,49 +159,48 @@ class _Stripper:
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             own = len(text) - self._linked
-            in_article = self._open[-1].in_article
-            is_menu = own < self._linked and not in_article
-            self.lines.append(Line(text, 0 if is_menu else own, in_article))
+            claim = self._open[-1].claim
+            is_menu = own < self._linked and claim < Claim.ARTICLE
+            self.lines.append(Line(text, 0 if is_menu else own, claim))
         self._pieces, self._linked = [], 0
 
     def _mark_edge(self, element: _Element, at: int) -> None:
-        """Leave a gap at the edge of an area. The sections of one article belong together."""
-        divides = element.tag == "article" or (element.tag in _AREAS and not element.in_article)
-        if divides and not element.stripped and at and self.lines[at - 1].text:
+        """Leave a gap at the edge of an area that has several blocks."""
+        if element.divides and not element.stripped and at and self.lines[at - 1].text:
             self.lines[at:at] = self._gap
 
+    def _restore_wrappers(self) -> None:
+        """What holds the page's title is no furniture, whatever its name suggests."""
+        for element in takewhile(lambda each: each.stripped, reversed(self._open)):
+            element.stripped = _Doubt.NONE
+
 
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    names, hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
-    is_block = tag in _LINES or tag in _AREAS
-    is_main = tag in ("article", "main")
-    named = names if is_block and tag != "body" else frozenset()
-    # An article within an article is, by the HTML standard, a comment on it.
-    aside = (
-        parent.aside
-        or hidden
-        or tag in ("aside", "template")
-        or (tag == "article" and parent.in_article)
-        or not _ASIDE_WORDS.isdisjoint(named)
-    )
-    furniture = (
-        parent.stripped
-        or tag in _FURNITURE
-        or ((tag == "header" or "header" in named) and not parent.in_article)
-        or not _FURNITURE_WORDS.isdisjoint(named)
-    )
+    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+    own_claim = _CLAIMS.get(tag) or _CLAIMS.get(values.get("role"), Claim.NONE)
+    doubt = max(parent.stripped, _doubt(parent, tag, values))
+    # The sections of an article belong together, wherever the article is.
+    is_area = parent.tag in ("html", "body") if tag == "section" else tag in _AREAS
     return _Element(
         tag,
-        stripped=aside or (furniture and not is_main),
-        aside=aside,
-        in_link=(parent.in_link and not is_main) or (tag == "a" and "href" in attributes),
-        in_article=parent.in_article or tag == "article",
+        stripped=_Doubt.NONE if own_claim and doubt < _Doubt.ASIDE else doubt,
+        claim=max(parent.claim, own_claim),
+        in_link=(parent.in_link and not own_claim) or (tag == "a" and "href" in values),
+        divides=is_area and parent.claim < Claim.ARTICLE,
     )
 
 
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return frozenset(re.findall("[a-z0-9]+", _DESCRIPTION.sub("", naming))), hidden
+def _doubt(parent: _Element, tag: str, values: dict[str, str]) -> _Doubt:
+    words: set[str] = set()
+    if values and (tag in _LINES or tag in _AREAS) and tag != "body":
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        words.update(re.findall("[a-z0-9]+", " ".join(filterfalse(_DESCRIPTION.search, names))))
+    in_article = parent.claim == Claim.ARTICLE
+    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
+    # An article within an article is, by the HTML standard, a comment on it.
+    is_comment = tag == "article" and in_article
+    if hidden or is_comment or tag in ("aside", "template") or words & _ASIDE_WORDS:
+        return _Doubt.ASIDE
+    if tag in _FURNITURE or ((tag == "header" or words & _HEADER_WORDS) and not parent.claim):
+        return _Doubt.TAGGED
+    return _Doubt.NAMED if words & _FURNITURE_WORDS else _Doubt.NONE

@@ -39,6 +39,9 @@ LAYOUTS = {
     "unclosed": f"<nav>{MENU}<article>{STORY.replace('</p>', '')}",
     "reply": f"<article>{STORY}<article>{ESSAY}</article><div hidden>{ESSAY}</div></article>",
     "divs": f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
+    "wrapper": f'<div class="sidebar-left"><div class="comments-open">{STORY}</div>'
+    f'<div class="sidebar">{ESSAY}</div></div>',
+    "sections": f"<div>{ESSAY}</div><main>{STORY.replace('<p>', '</section><section><p>')}</main>",
     "breaks": f"<div>Hello</div><div>{'<br><br>'.join(BLOCKS)}</div><div>Goodbye</div>",
 }
 
