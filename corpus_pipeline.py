@@ -6,10 +6,12 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder wi
 
 from __future__ import annotations
 
+import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworth import build_session
 from tallyworth.llm.decontamination import drop_contaminated
 from tallyworth.llm.mixing import resample
 from tallyworth.llm.near_duplicates import drop_near_duplicates
@@ -63,4 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        log.info("Stage %s wrote %s/%s", name, folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and log where it writes."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    corpus = parser.parse_args().corpus
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("corpus-pipeline"), corpus)
+
+
+if __name__ == "__main__":
+    main()
