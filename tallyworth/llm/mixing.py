@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from tallyworth.workspace import materialize
 # order of their code points, with null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_TRUSTED_STEPS = 8
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -45,7 +48,7 @@ class Mixture:
         values = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not values or not all(0 <= value < math.inf for value in [*values, self.budget]):
             raise ValueError("There must be weights, and no weight or budget may be negative.")
-        if self.max_copies < 1 or self.tolerance < 1e-10:
+        if self.max_copies < 1 or self.tolerance < 1e-8:
             raise ValueError("There must be room for one copy, and for rounding errors.")
 
 
@@ -118,7 +121,8 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, mixture: Mixture) -> D
     """Add `tilt` to `targets`. `histogram` has the `tokens` of each source `key` and `size`.
 
     An iteration is one aggregation, which gives every source's gradient and curvature. A step that
-    leaves the known bounds on the tilt is replaced by their geometric mean.
+    leaves the known bounds on the tilt is replaced by their geometric mean. So is every second step
+    of a source that is slow to settle, which makes convergence certain.
     """
     tilt, target, size = F.col("tilt"), F.col("target"), F.col("size")
     log_ratio = F.log(F.try_divide(target, "source_size"))
@@ -132,38 +136,44 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, mixture: Mixture) -> D
     }
     state = materialize(targets.withColumns(start))
 
-    rate = _rate(tilt, size, mixture)
-    taken = F.sum(F.col("tokens") * rate).alias("taken")
-    slope = F.sum(F.when(rate < mixture.max_copies, F.col("tokens") * rate * size)).alias("slope")
-    gap = F.col("taken") - target
-    low = F.when(gap < 0, tilt).otherwise(F.col("low"))
-    high = F.when(gap > 0, tilt).otherwise(F.col("high"))
-    proposal = tilt * F.exp(F.try_divide(-_log_odds_gap(), tilt * _log_odds_slope()))
-    within = (proposal > low) & (proposal < high)
-    step = F.when(within, proposal).otherwise(F.signum(tilt) * F.sqrt(low * high))
-    solved = F.col("solved") | (F.abs(gap) <= mixture.tolerance * target)
-    next_tilt = F.when(solved, tilt).otherwise(step)
-    update = {"tilt": next_tilt, "low": low, "high": high, "solved": solved}
-
-    while not (unsolved := state.where(~F.col("solved"))).isEmpty():
-        tilted = histogram.join(unsolved.select("key", "tilt"), "key")
-        measured = state.join(tilted.groupBy("key").agg(taken, slope), "key", "left")
-        state = materialize(measured.withColumns(update).drop("taken", "slope"))
-    return state
-
-
-def _log_odds_gap() -> Column:
-    """The dual's gradient, measured as log-odds of the tokens taken against those still free.
-
-    Against the logarithm of the tilt that is nearly a straight line, so few steps are needed.
+    rate, tokens = _rate(tilt, size, mixture), F.col("tokens")
+    taken = _exact_sum(tokens * rate).alias("taken")
+    slope = _exact_sum(F.when(rate < mixture.max_copies, tokens * rate * size)).alias("slope")
+    for iteration in count():
+        unsolved = state.where(~F.col("solved")).select("key", "tilt")
+        if unsolved.isEmpty():
+            return state
+        sums = histogram.join(unsolved, "key").groupBy("key").agg(taken, slope)
+        update = _newton_step(mixture, must_halve=iteration > _TRUSTED_STEPS and iteration % 2 == 1)
+        state = materialize(
+            state.join(sums, "key", "left").withColumns(update).select(state.columns)
+        )
+
+
+def _newton_step(mixture: Mixture, must_halve: bool) -> dict[str, Column]:
+    """A source's next tilt and bounds, from the tokens `taken` at its tilt and their `slope`.
+
+    The dual's gradient is `taken - target`. It is solved as the log-odds of the tokens taken
+    against those still free, which is nearly a straight line in the logarithm of the tilt.
     """
-    taken, target, ceiling = F.col("taken"), F.col("target"), F.col("ceiling")
-    return F.log(F.try_divide(taken * (ceiling - target), target * (ceiling - taken)))
+    tilt, taken, target, ceiling = map(F.col, ("tilt", "taken", "target", "ceiling"))
+    gap = F.log(F.try_divide(taken * (ceiling - target), target * (ceiling - taken)))
+    slope = F.try_divide(tilt * F.col("slope") * ceiling, taken * (ceiling - taken))
+    proposal = tilt * F.exp(F.try_divide(-gap, slope))
+
+    low = F.when(taken < target, tilt).otherwise(F.col("low"))
+    high = F.when(taken > target, tilt).otherwise(F.col("high"))
+    trusted = (proposal > low) & (proposal < high) & F.lit(not must_halve)
+    allowed = mixture.tolerance * F.greatest(target, F.lit(1))
+    solved = F.col("solved") | (F.abs(taken - target) <= allowed)
+    halved = F.signum(tilt) * F.sqrt(low * high)
+    next_tilt = F.when(solved, tilt).when(trusted, proposal).otherwise(halved)
+    return {"tilt": next_tilt, "low": low, "high": high, "solved": solved}
 
 
-def _log_odds_slope() -> Column:
-    taken, ceiling = F.col("taken"), F.col("ceiling")
-    return F.try_divide(F.col("slope") * ceiling, taken * (ceiling - taken))
+def _exact_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of its rows, so that reruns agree to the last bit."""
+    return F.sum(value.cast("decimal(38,12)")).cast("double")
 
 
 def _with_mix(
@@ -204,12 +214,13 @@ def _plan(rows: DataFrame, mixture: Mixture) -> DataFrame:
     histogram = materialize(
         rows.groupBy("key", "size").agg(F.count("*").alias("n_rows"), F.sum(size).alias("tokens"))
     )
+    mean_log_size = F.try_divide(_exact_sum(F.col("tokens") * F.log(size)), F.sum("tokens"))
     sources = histogram.groupBy("key").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("tokens").alias("source_size"),
         F.min(F.nullifzero(size)).alias("shortest"),
         F.max(F.nullifzero(size)).alias("longest"),
-        F.exp(F.try_divide(F.sum(F.col("tokens") * F.log(size)), F.sum("tokens"))).alias("typical"),
+        F.exp(mean_log_size).alias("typical"),
     )
     tilts = solve_tilts(histogram, source_targets(materialize(sources), mixture), mixture)
     tilts = tilts.select("key", "n_rows", "source_size", "target", "tilt")

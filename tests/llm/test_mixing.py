@@ -80,6 +80,19 @@ def test_the_mix_is_native_and_does_not_depend_on_the_layout(corpus, mixed):
     assert bag(repeated, "doc_id") == expected
 
 
+def test_tilts_converge_for_extreme_sizes_and_targets_and_agree_exactly(spark):
+    ratios = [1e-7, 0.01, 0.999, 1.001, 2.5, 2.99999]
+    sizes = [*[1] * 50, 7, 10**3, 10**7]
+    rows = [(f"s{at}", size) for at in range(len(ratios)) for size in sizes]
+    sources, tokens = zip(*rows)
+    corpus = columns(spark, doc_id=list(range(len(rows))), source=sources, tokens=tokens)
+    mixture = Mixture(ratios, budget=sum(ratios) / len(ratios), tolerance=1e-7)
+    mixed = mix_sources(corpus, mixture, size="tokens")
+    totals = mixed.groupBy("source").agg(F.sum(F.col("rate") * F.col("size") / sum(sizes)))
+    assert [ratio for _, ratio in sorted(totals.collect())] == pytest.approx(ratios, rel=2e-7)
+    assert bag(mix_sources(corpus.repartition(5), mixture, size="tokens")) == bag(mixed)
+
+
 def test_odd_rows(spark):
     rows = [
         (None, "a\xa0b\x0bc", None),
