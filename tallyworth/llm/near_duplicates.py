@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworth.functions.columns import in_order
 from tallyworth.llm.batches import Ragged, from_binary, map_texts
 from tallyworth.llm.frames import attach, unused_name
 from tallyworth.llm.hamming_join import LONGEST_CHUNK, MultiIndex, hamming_components
 from tallyworth.llm.shingles import as_sets, permutations, scramble, shingle_hashes, word_hashes
 from tallyworth.llm.tiles import BLOCK_NODES, connect_groups
+from tallyworth.operators.joins import lookup
 from tallyworth.workspace import materialize, materialize_numbered, shuffle_partitions
 
 # The most shingles in a block of sets that are compared in one task.
@@ -53,6 +56,11 @@ class Resemblance:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
             raise ValueError("Shingles need a word, and the similarity must be a share above 0.")
 
+    @property
+    def least_share(self) -> Fraction:
+        """The similarity as the fraction that was meant, for comparisons without rounding."""
+        return Fraction(self.similarity).limit_denominator(1_000_000)
+
     def miss_chance(self, index: MultiIndex) -> float:
         """The chance that a pair with the least similarity lies beyond the index's radius."""
         differs, total = (1 - self.similarity) * (1 - 1 / 256), index.symbols
@@ -88,8 +96,8 @@ class Resemblance:
 
     def compare(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """The exact test between the non-empty sets of one tile."""
-        sets, least = from_binary(payloads, np.uint64), Fraction(self.similarity)
-        sizes, least = sets.sizes, least.limit_denominator(1_000_000)
+        sets = from_binary(payloads, np.uint64)
+        sizes, least = sets.sizes, self.least_share
         vocabulary, codes = np.unique(sets.values, return_inverse=True)
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
@@ -188,4 +196,35 @@ def _confirm(
     # Repeats of a row would otherwise bring its text once each.
     once = wanted.select("member.group", "member.node", "member.load", "text").distinct()
     sets = map_texts("text", lambda batch: rule.sets(batch).to_binary(), pa.binary())
-    return connect_groups(materialize(once.withColumn("payload", sets).drop("text")), rule.compare)
+    loaded = materialize(once.withColumn("payload", sets).drop("text"))
+    return connect_groups(loaded, rule.compare, partial(_sharing_a_prefix, least=rule.least_share))
+
+
+def _sharing_a_prefix(members: DataFrame, least: Fraction) -> DataFrame:
+    """The nodes that may be linked with another label, by the prefix filter (Xiao et al., 2008).
+
+    Counting from the rarest shingle that two linked sets share, each has enough shingles left to
+    make up their whole overlap. Pages that only share a template have no such shingle in common.
+    """
+
+    def unpacked(payloads: pa.Array) -> pa.Array:
+        values, bounds = from_binary(payloads, np.int64)
+        return pa.ListArray.from_arrays(bounds, values)
+
+    sets = members.withColumn("set", F.arrow_udf(unpacked, "array<long>")("payload"))
+    uses = sets.select(
+        "node", "label", F.size("set").alias("size"), F.explode_outer("set").alias("key")
+    )
+    holders = uses.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("size").alias("smallest"))
+    shared = attach(uses, F.col("key"), materialize(holders.where(F.col("n_rows") > 1)), "holders")
+
+    left = F.row_number().over(in_order(["node"], F.desc("holders.n_rows"), "key")).cast("long")
+    union = F.col("size") + F.greatest("holders.smallest", "left") - F.col("left")
+    prefixes = materialize(
+        shared.where(F.isnotnull("holders"))
+        .withColumn("left", left)
+        .where(F.col("left") * least.denominator >= union * least.numerator)
+        .select("key", "node", "label")
+    )
+    spread = prefixes.groupBy("key").agg((F.min("label") != F.max("label")).alias("crosses"))
+    return lookup(prefixes, spread.where("crosses"), ["key"], "left_semi").select("node")

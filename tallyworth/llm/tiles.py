@@ -23,16 +23,23 @@ from tallyworth.workspace import materialize, shuffle_partitions
 # The most nodes in a block, give or take the unevenness of hashing.
 BLOCK_NODES = 256
 
+# For a group of more blocks than this, screening its members costs less than their tiles can.
+SCREEN_BLOCKS = 16
+
 # From the payloads of a tile, makes a test of which `others` a member is linked with.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def connect_groups(members: DataFrame, compare: Comparison) -> DataFrame:
+def connect_groups(
+    members: DataFrame, compare: Comparison, screen: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """`(node, root)` of the components formed by all links between members of one group.
 
     Here a node is in one group only, and `members` is materialized with the `payload`. A large
     group is first cut into blocks in two different ways. That is linear work, and joins up most of
-    a group of copies, so that `complete_groups` has little left to do.
+    a group of copies, so that `complete_groups` has little left to do. The members of very large
+    groups first go to `screen`, with the `label` of their component. It returns the nodes that may
+    still have a link to another label.
     """
     totals = members.groupBy(F.col("group").alias("key")).agg(
         F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("blocks")
@@ -46,9 +53,14 @@ def connect_groups(members: DataFrame, compare: Comparison) -> DataFrame:
     )
     placed = sized.withColumns({"label": F.col("node"), "tiles": tiles})
     roots = component_roots(_forests(placed, compare), "node", "root")
-    if large.isEmpty():
+    most_blocks = large.agg(F.max("blocks")).first()[0]
+    if most_blocks is None:
         return roots
-    unfinished = sized.where(blocks > 1)
+    unfinished = sized.where(blocks.between(2, SCREEN_BLOCKS))
+    if most_blocks > SCREEN_BLOCKS:
+        crowd = sized.where(blocks > SCREEN_BLOCKS)
+        passed = crowd.join(screen(_labelled(crowd, roots)), "node", "left_semi")
+        unfinished = unfinished.unionByName(materialize(passed))
     payloads = unfinished.select("node", "payload")
     return complete_groups(unfinished.select("group", "node", "load"), roots, payloads, compare)
 
@@ -61,7 +73,7 @@ def complete_groups(
     The members of a group's largest component need not meet each other. Each block of the other
     members meets every block, so the work is the group's size times the number of those others.
     """
-    labelled = members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    labelled = _labelled(members, roots)
     parts = labelled.groupBy("group", "label").agg(
         F.count("*").alias("n_rows"), F.sum("load").alias("load")
     )
@@ -107,6 +119,10 @@ def spanning_forest(
     return np.column_stack([labels, current])[labels != current]
 
 
+def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+
+
 def _tile(first: Column, second: Column) -> Column:
     return F.struct(first.cast("long").alias("first"), second.alias("second"))
 

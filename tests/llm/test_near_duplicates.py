@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,9 @@ def test_a_tile_of_copies_takes_one_comparison_each():
     assert forest.tolist() == [[label, 5] for label in range(6, 105)] and len(compared) == 99
 
 
-def test_a_large_group_cut_into_small_blocks_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("screen_blocks", [1, 100])
+def test_a_large_group_cut_into_small_blocks_loses_no_link(spark, monkeypatch, screen_blocks):
+    monkeypatch.setattr(tiles, "SCREEN_BLOCKS", screen_blocks)
     for module in (hamming_join, near_duplicates):
         monkeypatch.setattr(module, "BLOCK_NODES", 16)
     texts = [edited(prose(100, 0), 1 + seed % 7, seed) for seed in range(200)]
@@ -90,6 +93,16 @@ def test_a_large_group_cut_into_small_blocks_loses_no_link(spark, monkeypatch):
     assert 20 < len(set(expected)) < 150
 
 
+def test_thousands_of_pages_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
+    """Any two are 0.74 alike. Only ten pairs, which also share their filling, are copies."""
+    monkeypatch.setattr(tiles, "complete_groups", Mock(wraps=tiles.complete_groups))
+    fillings = [" ".join(f"f{at % 5990}x{word}" for word in range(17)) for at in range(6000)]
+    texts = [f"{prose(100, 0)} {filling} end{at}" for at, filling in enumerate(fillings)]
+    groups = near_duplicate_groups(documents(spark, texts), Resemblance(shingle_words=2))
+    assert by_id(groups, "component_id") == [at % 5990 for at in range(6000)]
+    assert tiles.complete_groups.call_args.args[0].count() <= 20
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(150_000, 3)
     rows = [
