@@ -74,7 +74,7 @@ def positions_long(matrix: DataFrame) -> DataFrame:
 
 def mean_asset_values(valued: DataFrame) -> DataFrame:
     """The mean, not the sum, of an asset's market values over the positions that hold it."""
-    mean = as_amount(known_total("market_value") / F.count("*"))
+    mean = as_amount(F.try_divide(known_total("market_value"), F.count("market_value")))
     return valued.groupBy(*PORTFOLIO_DAY, "name").agg(mean.alias("mean_value"))
 
 

@@ -19,6 +19,10 @@ class SmallFiles:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder with its scheme, so that programs other than Spark find the same one."""
+        return self._system.makeQualified(self._new_path(self.folder)).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern; none if the folder is missing."""
         return [_name(status) for status in self._matching(pattern)]
