@@ -73,6 +73,7 @@ def write_tokens(
     published = SmallFiles(documents.sparkSession, folder)
     if published.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds token files.")
+    folder = published.uri()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = bits_for(max(TextEncoder(definition).largest_id, end_id))
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has learnt.
@@ -107,6 +108,7 @@ def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
     `start` counts the ids of all documents before it. `ids` is an array or, with `as_bytes`, the
     ids as little-endian unsigned 32-bit integers.
     """
+    folder = SmallFiles(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = locate(folder)

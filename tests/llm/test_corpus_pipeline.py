@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import edited
+from tests.llm.samples import edited, prose
 
 JUNK, COPY, NEAR_COPY, LEAK, BLANK = range(10**6, 10**6 + 5)
 
@@ -75,6 +75,24 @@ def test_every_copy_of_the_mix_is_in_the_token_files(written):
     assert index["start"] == list(accumulate(index["n_tokens"][:-1], initial=0))
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tables, tmp_path):
+    texts = ["twice", "twice", "no id", None, " ", prose(100_000, 1), "a tie", "a tie"]
+    clashing = [
+        "key", "size", "score", "row", "node", "copies", "origin", "a.b", "_mix", "_SITE_key"
+    ]
+    documents = pa.table(
+        {
+            "doc_id": [1, 1, None, 2, 3, 4, 6, 5],
+            "text": texts,
+            **dict.fromkeys(["lang", "source", *clashing], pa.nulls(len(texts), pa.string())),
+        }
+    )
+    unlabelled = tables | {"documents": documents, "labels": tables["labels"][:0]}
+    stages = run_in(spark, tmp_path, **unlabelled)
+    assert stages["mixing"].column_names == documents.column_names
+    assert stages["token_output"].sort_by("start")["doc_id"].to_pylist() == [None, 1, 4, 5]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tables, tmp_path):
     stages = run_in(spark, tmp_path, **{name: table[:0] for name, table in tables.items()})
     assert [len(table) for table in stages.values()] == [0] * 5
