@@ -1,7 +1,12 @@
 """From raw documents to packed training tokens, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with its `labels` and
-`benchmark`. All but the last return rows of `docs`, unchanged.
+`benchmark`. All but the last return rows of `docs`, unchanged and with whatever columns they have.
+
+A null or blank text is rejected by the first stage; the others, given one, keep it, and it is
+packed as a lone end id. A null id, source or language is a value like any other. Repeated rows
+become one in the second stage, and the fourth makes repeats of its own. Texts are read whole,
+however long, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
