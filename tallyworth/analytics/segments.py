@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.conventions import INVESTMENT_CLASSES, SAVINGS
-from tallyworth.functions.money import ratio, total
+from tallyworth.functions.money import or_zero, ratio
 from tallyworth.workspace import materialize
 
 CLASSES = (*INVESTMENT_CLASSES, SAVINGS)
@@ -24,9 +24,9 @@ _POINTS_PER_TASK = 250_000
 
 def class_shares(holdings: DataFrame) -> DataFrame:
     """Each class's part of a portfolio's positive holdings."""
-    account_class = F.col("account_class")
+    account_class, amount = F.col("account_class"), F.col("amount")
     shares = [
-        ratio(total(F.when(account_class == name, F.col("amount"))), F.sum("amount")).alias(share)
+        ratio(or_zero(F.sum(F.when(account_class == name, amount))), F.sum(amount)).alias(share)
         for name, share in zip(CLASSES, SHARES)
     ]
     positive = holdings.where((F.col("amount") > 0) & account_class.isin(*CLASSES))

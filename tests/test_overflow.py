@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyworth import Tables
-from tallyworth.jobs import prices, reports, values
+from tallyworth.jobs import models, prices, reports, values
 from tests.examples import series_payload
 from tests.rows import bag, bag_of, balance, day, entry, listing, payload, price
 from tests.test_jobs import stored
@@ -51,6 +51,11 @@ def test_daily_values_and_statements(spark, tables, tmp_path):
     assert incomplete == bag_of((3, "overflow"))
 
 
+def test_shares_of_an_oversized_total_are_still_known(tables, tmp_path):
+    segmented = models.segment_portfolios(tables, str(tmp_path))
+    assert bag(segmented, "portfolio_id", "index_share") == bag_of((1, 1), (2, 1))
+
+
 def test_a_converted_price_at_the_last_rate_of_its_body(spark, example, tmp_path):
     bars = ",".join(f'"{DAY}":{{"4. close":"{rate}"}}' for rate in ("0.25", "2", "0.5"))
     given = example(
