@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -18,6 +18,8 @@ from tallyworth.functions.columns import ColumnOrName, column
 # Working arrays are many times the size of their text. At this size they stay near the CPU cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 class Ragged(NamedTuple):
     """Rows of unequal length, laid end to end: row `i` is `values[bounds[i]:bounds[i + 1]]`."""
@@ -78,6 +80,20 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit what Spark sends to Python at a time, unless the deployment has chosen a limit.
+
+    Both sides keep several buffers as large as the largest batch so far, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. A worker lives on, and would otherwise keep them."""
+    pa.default_memory_pool().release_unused()
+
+
 def readable(text: ColumnOrName) -> Column:
     """The text as valid UTF-8, and empty if it is null."""
     return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
@@ -93,7 +109,9 @@ def map_texts(
 
     def over_slices(texts: pa.Array) -> pa.Array:
         parts = [function(part).cast(result) for part in slices(texts)]
+        release_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], result)
 
+    keep_batches_small(SparkSession.active())
     # The mark keeps the optimiser from evaluating the function again for a filter on its result.
     return F.arrow_udf(over_slices, from_arrow_type(result)).asNondeterministic()(readable(text))

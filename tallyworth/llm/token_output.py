@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworth.llm.batches import Ragged, readable, spans
+from tallyworth.llm.batches import Ragged, keep_batches_small, readable, release_memory, spans
 from tallyworth.llm.token_format import (
     MANIFEST,
     TokenFile,
@@ -33,8 +33,8 @@ from tallyworth.llm.tokenizing import TextEncoder
 from tallyworth.sinks.small_files import SmallFiles
 
 # How much text is encoded, and how many ids are read back, at a time.
-_ENCODE_BYTES = 4 << 20
-_READ_IDS = 1 << 20
+_ENCODE_BYTES = 2_500_000
+_READ_IDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,7 @@ def write_tokens(
         readable(text).alias("text"),
         F.spark_partition_id().alias("origin"),
     )
+    keep_batches_small(documents.sparkSession)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write, "name string, n_documents long, n_tokens long").collect()
 
@@ -130,6 +131,7 @@ def _encode(
             values, bounds = encoder.encode(batch["text"][start:stop])
             ended = Ragged(np.insert(values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
             yield batch["doc_id"][start:stop], ended
+            release_memory()
 
 
 def _write_files(
