@@ -33,7 +33,7 @@ from tallyworth.llm.tokenizing import TextEncoder
 from tallyworth.sinks.small_files import SmallFiles
 
 # How much text is encoded, and how many ids are read back, at a time.
-_ENCODE_BYTES = 2_500_000
+_ENCODE_BYTES = 5_000_000
 _READ_IDS = 500_000
 
 

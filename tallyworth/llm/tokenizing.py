@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Sequence
 
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 from tallyworth.llm.batches import Ragged, from_binary
 
 # What may be spent on remembering the ids of words, before all but the latest are forgotten.
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 48 << 20
 
 # The library's result objects are large, so only this many exist at a time.
 _CALL_SIZE = 2048
@@ -22,6 +24,10 @@ _CALL_SIZE = 2048
 # Made-up text with every kind of ASCII white space next to letters, digits, marks and symbols.
 _PROBE = " It's  a\ttest,\n\n12 3\r\nÉ \u0301x\x0b- -\x0c's a \n b "
 
+# The Latin, Greek and Cyrillic letters, none of which Unicode normalisation merges with another.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PUNCTUATION = f"[{re.escape(string.punctuation)}]"
+
 
 class TextEncoder:
     """Gives the same ids as the tokenizer does for each whole text, with no special ids added.
@@ -39,6 +45,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._memory = [] if memory is None else memory
         self.by_word = self._discards_white_space()
+        self._spellings = self._letter_spellings() if self.by_word else {}
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"([{letters}]+)({_PUNCTUATION}*)" if letters else "(?!)")
 
     @property
     def largest_id(self) -> int:
@@ -60,13 +69,30 @@ class TextEncoder:
         )
         known = memory.filter(pc.is_in(memory["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        learnt = pa.record_batch([new, self._ids(new.to_numpy(False).tolist())], memory.schema)
+        learnt = pa.record_batch([new, self._word_ids(new.to_numpy(False).tolist())], memory.schema)
         if memory.nbytes > _MEMORY_BYTES:
             self._memory[:] = known.to_batches()
         self._memory.append(learnt)
         current = pa.concat_batches([*known.to_batches(), learnt])
         return current["ids"].take(pc.index_in(words, current["word"]))
 
+    def _word_ids(self, words: Sequence[str]) -> pa.Array:
+        """Like `_ids`, but the letters of a plain word go straight to the tokenizer's model.
+
+        Normalising and splitting a word takes the library far longer than finding its tokens.
+        """
+        matches = list(map(self._plain_word.fullmatch, words))
+        rests = [match[2] if match else word for match, word in zip(matches, words)]
+        distinct = list(set(rests))
+        of_rest, model = dict(zip(distinct, self._ids(distinct).to_pylist())), self._tokenizer.model
+
+        def of_letters(match: re.Match | None) -> bytes:
+            tokens = model.tokenize(match[1].translate(self._spellings)) if match else ()
+            return array("I", [token.id for token in tokens]).tobytes()
+
+        ids = [of_letters(match) + of_rest[rest] for match, rest in zip(matches, rests)]
+        return pa.array(ids, pa.large_binary())
+
     def _ids(self, texts: Sequence[str]) -> pa.Array:
         ids = [
             array("I", encoding.ids).tobytes()
@@ -83,3 +109,27 @@ class TextEncoder:
             return False
         whole, blank, *words = self._ids([_PROBE, " \t\n ", *_PROBE.split()]).to_pylist()
         return not blank and whole == b"".join(words)
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model sees for each letter that looks the same anywhere in a word.
+
+        Empty unless the tokenizer keeps a run of letters whole and cuts punctuation off it.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        fits_in_word = re.compile(f"[{_LETTERS}]*{_PUNCTUATION}*").fullmatch
+        if splitter is None or any(fits_in_word(token.content) for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        if any(pieces(f"a{mark}") != ["a", *pieces(mark)] for mark in string.punctuation):
+            return {}
+        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        return {
+            ord(letter): seen
+            for letter, seen in alone.items()
+            if pieces(f"{letter}a{letter}{letter}") == [f"{seen}a{seen}{seen}"]
+        }

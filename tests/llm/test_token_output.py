@@ -70,6 +70,20 @@ def test_the_encoder_agrees_with_the_tokenizer(name, by_word, texts):
     ]
 
 
+def test_every_letter_is_encoded_alike_in_every_part_of_a_word():
+    letters = [chr(code) for code in [*range(0x21, 0x600), 0x1100, 0x1161]]
+    texts = [f"{a} {a}{b}, x{a}y!? Ab{a} {a}'s {a}'" for a, b in zip(letters, letters[1:])]
+    encoded = encoders(queries.TOKENIZER_FILE)[1].encode(pa.array(texts))
+    assert encoded.values.tolist() == list(chain(*map(plain_ids, texts)))
+
+
+def test_an_added_word_is_still_found_inside_other_words():
+    tokenizer = Tokenizer.from_file(path_of(queries.TOKENIZER_FILE))
+    tokenizer.add_tokens(["qzx"])
+    encoded = tokenizing.TextEncoder(tokenizer.to_str()).encode(pa.array(["aqzxb, c"]))
+    assert encoded.values.tolist() == tokenizer.encode("aqzxb, c").ids
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 0)
     for text in map(prose, [300] * 3, range(3)):
@@ -85,7 +99,7 @@ def test_odd_rows_round_trip_through_several_files_at_an_odd_width(spark, config
     tokenizer.save(tokenizer_file := str(tmp_path / "tokenizer.json"))
     texts = ["a b c " * 30_000, "b a", None, "c", "b a", "", "x"]
     docs = documents(spark, texts, [5, 2, 9, None, 2, -1, 7], origin=texts)
-    folder, sizes = str(tmp_path / "tokens"), FileSizes(block_ids=1001, file_ids=3)
+    folder, sizes = str(tmp_path / "my tokens"), FileSizes(block_ids=1001, file_ids=3)
     write_tokens(docs, folder, tokenizer_file, end_id=1, sizes=sizes)
 
     ids = [[4, 1], [1], [3, 2, 1], [3, 2, 1], [2, 3, 4] * 30_000 + [1], [0, 1], [1]]
