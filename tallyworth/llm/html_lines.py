@@ -22,6 +22,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by the part they play: those without content, those that start a new line, those
 # that divide a page into areas, and those that never hold its main text.
@@ -120,7 +122,8 @@ class _Stripper:
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].stripped:
-            self._pieces.append(decoded := html.unescape(text))
+            decoded = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            self._pieces.append(decoded)
             if self._open[-1].in_link:
                 self._linked += len(" ".join(decoded.split()))
 

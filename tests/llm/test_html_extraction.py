@@ -21,9 +21,8 @@ main_text = LineBlocks().main_text
 
 BLOCKS = ["A title", prose(90, 1), "Short.", prose(70, 2), "The end"]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
-MENU = "<ul>" + "".join(
-    f'<li><a href="/{at}">{prose(3, at)}</a></li>' for at in range(40)
-) + "</ul>"
+LINKS = "".join(f'<li><a href="/{at}">{prose(3, at)}</a></li>' for at in range(40))
+MENU = f"<ul>{LINKS}</ul>"
 CHATTER, ESSAY = f"<p>{prose(25, 3)}</p>", f"<p>{prose(900, 4)}</p>"
 
 LAYOUTS = {
@@ -64,6 +63,13 @@ def test_markup_goes_and_references_and_white_space_are_resolved():
     assert main_text(page) == "Fish & chips! 1 < 2\n<i> &amp;"
 
 
+@pytest.mark.parametrize(
+    ("digit", "ending", "character"), [("9", "", "\ufffd"), ("0", "", "\ufffd"), ("0", "65", "A")]
+)
+def test_a_reference_with_thousands_of_digits_is_one_character(digit, ending, character):
+    assert main_text(f"<p>a &#{digit * 5000}{ending}; b</p>") == f"a {character} b"
+
+
 @given(
     st.lists(st.sampled_from([*"<>/=\"' x\n", "<p>", "</div>", "<div>", "<a href", "<!--", "<td"]))
 )
