@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,10 @@ BROADCAST_ROWS = 200_000
 # A key with no more rows than this cannot unbalance a shuffle.
 HOT_ROWS = 200
 
+# A Bloom filter has at most this many blocks of so many 64-bit words, which is 16 MB of bits. While
+# a block has no more keys than the last figure, fewer than one stranger in a hundred gets through.
+BLOOM_BLOCKS, _BLOOM_WORDS, _KEYS_PER_BLOCK = 250_000, 8, 40
+
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -42,6 +47,49 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     """
     if table.count() > BROADCAST_ROWS:
         return _attach_large(rows, key, table, name)
+    return _attach_small(rows, key, table, name)
+
+
+def attach_to_few(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """`attach` for wide rows, such as whole texts, most of which match nothing.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent instead, and only the
+    rows that pass it are shuffled. The filter's size is bounded: beyond ten million keys it lets
+    more and more rows through, which costs time and changes no result.
+    """
+    keys = table.count()
+    if keys <= BROADCAST_ROWS:
+        return _attach_small(rows, key, table, name)
+    blocks = min(math.ceil(keys / _KEYS_PER_BLOCK), BLOOM_BLOCKS)
+    screened = _screen(rows, key, table, blocks, name)
+    joined = _attach_large(screened.where(F.col(name)).drop(name), key, table, name)
+    nothing = F.lit(None).cast(joined.schema[name].dataType)
+    return joined.union(screened.where(~F.col(name)).withColumn(name, nothing))
+
+
+def _screen(rows: DataFrame, key: Column, table: DataFrame, blocks: int, name: str) -> DataFrame:
+    """Add `name`, which is false only if `table` lacks the key.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets one bit in each
+    word of one block.
+    """
+
+    def place(value: Column) -> tuple[Column, list[Column]]:
+        hashed = F.xxhash64(value.cast(table.schema.toNullable()["key"].dataType))
+        shifts = (F.shiftright(hashed, 6 * word).bitwiseAND(63) for word in range(_BLOOM_WORDS))
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts]
+        return F.pmod(F.xxhash64(hashed), blocks), bits
+
+    block, bits = place(F.col("key"))
+    bloom = table.groupBy(block.alias("key")).agg(F.array(*map(F.bit_or, bits)).alias("words"))
+    block, bits = place(key)
+    found = [F.col(name)["words"][word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits)]
+    return _attach_small(rows, block, bloom, name).withColumn(
+        name, F.isnotnull(name) & F.least(*found)
+    )
+
+
+def _attach_small(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     on = unused_name(rows, f"{name}_key")
     return rows.withColumn(on, key).join(F.broadcast(_packed(table, on, name)), on, "left").drop(on)
 

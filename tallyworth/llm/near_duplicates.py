@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.functions.columns import in_order
 from tallyworth.llm.batches import Ragged, from_binary, map_texts
-from tallyworth.llm.frames import attach, unused_name
+from tallyworth.llm.frames import attach, attach_to_few, unused_name
 from tallyworth.llm.hamming_join import LONGEST_CHUNK, MultiIndex, hamming_components
 from tallyworth.llm.shingles import as_sets, permutations, scramble, shingle_hashes, word_hashes
 from tallyworth.llm.tiles import BLOCK_NODES, connect_groups
@@ -142,7 +142,7 @@ def drop_near_duplicates(
     )
     exceptions = materialize(verdicts.where(~F.col("leads") | (F.col("n_rows") > 1)))
     note = unused_name(documents, "_exception")
-    noted = attach(documents, _identity(key, text), exceptions, note)
+    noted = attach_to_few(documents, _identity(key, text), exceptions, note)
     kept = noted.where(F.isnull(note)).drop(note)
     if exceptions.where("leads").isEmpty():
         return kept
@@ -192,7 +192,7 @@ def _confirm(
     load = F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES)
     renamed = candidates.withColumnsRenamed({"row": "key", "root": "group"})
     members = materialize(renamed.select("key", "n_rows", "node", "group", load.alias("load")))
-    wanted = attach(texts, F.col("row"), members, "member").where(F.isnotnull("member"))
+    wanted = attach_to_few(texts, F.col("row"), members, "member").where(F.isnotnull("member"))
     # Repeats of a row would otherwise bring its text once each.
     once = wanted.select("member.group", "member.node", "member.load", "text").distinct()
     sets = map_texts("text", lambda batch: rule.sets(batch).to_binary(), pa.binary())

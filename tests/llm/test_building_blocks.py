@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -64,6 +65,26 @@ def test_attach_gives_the_same_rows_and_spreads_a_hot_key_either_way(
     assert len({task for value, task in found if value == "hot"}) > 2
 
 
+@pytest.mark.parametrize(("blocks", "most_shuffled"), [(frames.BLOOM_BLOCKS, 2200), (1, 20_000)])
+def test_only_likely_matches_are_shuffled_and_a_full_filter_loses_none(
+    spark, monkeypatch, blocks, most_shuffled
+):
+    shuffle = Mock(wraps=frames._attach_large)
+    monkeypatch.setattr(frames, "_attach_large", shuffle)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(frames, "BLOOM_BLOCKS", blocks)
+    number = F.nullifzero("id")
+    rows = spark.range(20_000).select(number.cast("int").alias("id"), F.lit(1).alias("a.b"))
+    table = spark.range(0, 20_000, 10).select(
+        F.struct(number.alias("id")).alias("key"), F.lit(1).alias("n_rows"), "id"
+    )
+    joined = frames.attach_to_few(rows, F.struct("id"), table, "x")
+    assert joined.columns == ["id", "a.b", "x"]
+    expected = [(at or None, None if at % 10 else at) for at in range(20_000)]
+    assert bag(joined.select("id", F.col("x.id").alias("found"))) == bag_of(*expected)
+    assert shuffle.call_args.args[0].count() <= most_shuffled
+
+
 def test_rows_are_numbered_without_gaps_and_equal_rows_are_split(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = columns(spark, group=["a"] * 400 + [None] * 3, value=[1] * 399 + [0, 3, 2, 1])
