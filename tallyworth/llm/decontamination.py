@@ -159,9 +159,10 @@ def find_benchmark_items(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment(
-        
-    ), text: str = "text"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: Containment = Containment(),
+    text: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_benchmark_items` finds nothing."""
     name = unused_name(documents, "_overlaps")

@@ -95,9 +95,8 @@ class NoticeSearch:
             if not 0 < pieces <= len(phrase):
                 raise ValueError(f"{given.phrase!r} cannot take {given.max_edits} edits.")
             self._patterns[notice] = [
-                regex.compile(
-                    f"(?:{regex.escape(phrase)}){{e<={edits}}}"
-                ) for edits in range(pieces)
+                regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}")
+                for edits in range(pieces)
             ]
             for start, stop in pairwise(len(phrase) * cut // pieces for cut in range(pieces + 1)):
                 seeds[phrase[start:stop]].append((notice, stop - 1))

@@ -77,9 +77,8 @@ def test_training_does_not_depend_on_the_layout(lessons, model):
 @pytest.mark.parametrize("known, answer", [("none", ("und", 0)), ("fw", ("fw", 1))])
 def test_models_of_no_language_or_one(spark, lessons, known, answer):
     poor = fit_language_model(lessons.where(F.col("lang") == known))
-    assert bag(
-        identify_language(documents(spark, ["cba"]), poor), "lang_pred", "score"
-    ) == {answer: 1}
+    identified = identify_language(documents(spark, ["cba"]), poor)
+    assert bag(identified, "lang_pred", "score") == {answer: 1}
 
 
 def test_held_out_accuracy(spark, larger_sample_dir):

@@ -49,9 +49,8 @@ def test_packing_round_trips_at_every_width(bits, data):
 
 
 def test_widths_are_minimal_and_enforced():
-    assert [
-        bits_for(largest) for largest in (0, 1, 2, 31_999, 65_535, 65_536)
-    ] == [1, 1, 2, 15, 16, 17]
+    widths = [bits_for(largest) for largest in (0, 1, 2, 31_999, 65_535, 65_536)]
+    assert widths == [1, 1, 2, 15, 16, 17]
     with pytest.raises(ValueError):
         pack(np.array([8]), 3)
 
