@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from tallyworth import Tables
 from tallyworth.jobs import models, prices, reports, values
 from tests.examples import series_payload
-from tests.rows import bag, bag_of, balance, day, entry, listing, payload, price
+from tests.rows import asx_payload, bag, bag_of, balance, day, entry, listing, payload, price
 from tests.test_jobs import stored
 
 DAY = "2020-12-31"
@@ -70,3 +72,18 @@ def test_a_converted_price_at_the_last_rate_of_its_body(spark, example, tmp_path
     assert bag(listed, "name", "unit_price") == bag_of(("BIG", None), ("SMALL", 8), ("cash", 1))
     oversized = stored(spark, tmp_path, "oversized_quotes", "code", "close_price", "rate")
     assert oversized == bag_of(("BIG", 500_000_000, 0.5))
+
+
+def test_value_at_risk(example):
+    held = [(1, "A", 10, 100), (2, "A", 9e11, 1e8), (2, "B", 9e11, 1e8), (3, "A", 9e11, 9e8)]
+    given = example(
+        ledger_entries=[entry(DAY, name, qty, portfolio_id=owner) for owner, name, qty, _ in held],
+        asset_values=[price(DAY, name, at, portfolio_id=owner) for owner, name, _, at in held],
+        asset_info=[listing(name, name, portfolio_id=owner) for owner, name, *_ in held],
+        quote_payloads=[
+            asx_payload(code, day("2020-12-01") + timedelta(days=at), close)
+            for code in "AB"
+            for at, close in enumerate([100, 50, *[100] * 19])
+        ],
+    )
+    assert (1, 1000, 500) in given.answer("value_at_risk", "portfolio_id exposure var_95")
