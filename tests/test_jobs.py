@@ -186,7 +186,7 @@ def test_price_table_gathers_lists_and_typed_prices_over_several_runs(spark, tmp
         merged = prices.upsert_price_list(tables, str(tmp_path), run_date)
         return bag(merged.where("name != 'cash'"), "date", "name", "unit_price", "action")
 
-    assert upsert(
+    merged = upsert(
         first,
         asset_info=[listing("Fund", "AAA"), listing("Twice", "AAA"), listing("Twice", "BBB")],
         asset_values=[price(first, "Fund", 1), price(first, "House", 500), price(None, "House", 5)],
@@ -195,7 +195,8 @@ def test_price_table_gathers_lists_and_typed_prices_over_several_runs(spark, tmp
             asx_payload("BBB", first, 3),
             payload("asx", "CCC", "Closed for upkeep"),
         ],
-    ) == bag_of((first, "Fund", 2, "updated"), (first, "House", 500, "kept"))
+    )
+    assert merged == bag_of((first, "Fund", 2, "updated"), (first, "House", 500, "kept"))
     assert stored(spark, tmp_path, "quarantined_prices", "reason") == {("incomplete",): 1}
     assert stored(spark, tmp_path, "quarantined_quotes", "reason") == {("conflicting",): 2}
     assert stored(spark, tmp_path, "failed_responses", "code") == bag_of(("CCC",))
@@ -204,11 +205,12 @@ def test_price_table_gathers_lists_and_typed_prices_over_several_runs(spark, tmp
     assert upsert(first) == bag_of((first, "Fund", 2, "kept"), (first, "House", 500, "kept"))
 
     later = {"entered_at": "2021-01-01"}
-    assert upsert(
+    merged = upsert(
         second,
         asset_values=[price(first, "House", 50, **later), price(second, "House", 510, **later)],
         quote_payloads=[asx_payload("AAA", second, 4)],
-    ) == bag_of(
+    )
+    assert merged == bag_of(
         (first, "Fund", 2, "kept"), (second, "Fund", 4, "inserted"), (second, "House", 510, "kept")
     )
 
@@ -281,13 +283,14 @@ def test_a_late_conflict_can_empty_a_portfolios_history(spark, tmp_path):
         tables = Tables(spark, write_tables(tmp_path / "in", **arrivals))
         return bag(history.refresh_history(tables, str(tmp_path)), "change")
 
-    assert refresh(
+    changes = refresh(
         ledger_entries=[entry("2020-01-01", "Fund", 1, kind="loan drawdown")],
         asset_values=[price("2020-01-01", "Fund", 1)],
         cash_accounts=[],
         liabilities=[],
         portfolio_params=[],
-    ) == bag_of(("inserted",))
+    )
+    assert changes == bag_of(("inserted",))
     conflict = price("2020-01-01", "Fund", 2, entered_at="2020-01-02")
     assert refresh(asset_values=[conflict]) == bag_of(("deleted",))
 

@@ -40,7 +40,8 @@ def test_misspellings_match_a_comparison_of_all_with_all(spark):
     }
     typed = Counter(
         (owner, mistype(name)) for owner, known in listed.items() for name in known * 25
-    ) + Counter([(9, "abc")])
+    )
+    typed[9, "abc"] += 1
 
     expected = Counter()
     for (owner, name), entries in typed.items():
