@@ -119,6 +119,7 @@ class _Stripper:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
+        self._after_title: int | None = None
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].stripped:
@@ -141,9 +142,14 @@ class _Stripper:
         element = _child(parent, tag, attributes)
         if is_block and not parent.has_blocks and not element.stripped:
             parent.has_blocks = True
-            self._mark_edge(parent, parent.first_line)
+            # A title belongs with the area below it, unless that opens with its own.
+            if parent.first_line != self._after_title or tag in ("h1", "h2"):
+                self._mark_edge(parent, parent.first_line)
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
+        if element.claim > parent.claim:
+            element.has_blocks = True
+            self._mark_edge(element, len(self.lines))
         element.first_line = len(self.lines)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -156,6 +162,8 @@ class _Stripper:
             self._open_tags[element.tag] -= 1
             if element.has_blocks:
                 self._mark_edge(element, len(self.lines))
+            if element.tag == "h1" and not element.stripped and self._open[-1].divides:
+                self._after_title = len(self.lines)
             if element.tag == tag:
                 break
 
@@ -168,7 +176,7 @@ class _Stripper:
         self._pieces, self._linked = [], 0
 
     def _mark_edge(self, element: _Element, at: int) -> None:
-        """Leave a gap at the edge of an area that has several blocks."""
+        """Leave a gap at the edge of an area that holds blocks, or is marked as the main text."""
         if element.divides and not element.stripped and at and self.lines[at - 1].text:
             self.lines[at:at] = self._gap
 

@@ -20,7 +20,8 @@ from tests.rows import bag, bag_of, columns
 main_text = LineBlocks().main_text
 
 BLOCKS = ["A title", prose(90, 1), "Short.", prose(70, 2), "The end"]
-STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+STORY = TITLE + BODY
 LINKS = "".join(f'<li><a href="/{at}">{prose(3, at)}</a></li>' for at in range(40))
 MENU = f"<ul>{LINKS}</ul>"
 CHATTER, ESSAY = f"<p>{prose(25, 3)}</p>", f"<p>{prose(900, 4)}</p>"
@@ -42,6 +43,9 @@ LAYOUTS = {
     f'<div class="sidebar">{ESSAY}</div></div>',
     "sections": f"<div>{ESSAY}</div><main>{STORY.replace('<p>', '</section><section><p>')}</main>",
     "breaks": f"<div>Hello</div><div>{'<br><br>'.join(BLOCKS)}</div><div>Goodbye</div>",
+    "title above the body": f"<div>{TITLE}<div><div>{BODY}</div></div></div><div>{CHATTER}</div>",
+    "site name above the title": f"<div><h1>Site</h1><div>{STORY}</div></div>",
+    "site name above a subtitle": f"<div><h1>Site</h1><div>{STORY.replace('h1', 'h2')}</div></div>",
 }
 
 
@@ -50,6 +54,12 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(f"<html><head><title>Tab</title></head>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_marked_article_of_bare_text_takes_in_no_neighbour(tag):
+    page = f"<div><h1>Site</h1><{tag}>{BLOCKS[1]}</{tag}><div>All by us</div></div>"
+    assert main_text(page) == BLOCKS[1]
+
+
 def test_text_is_kept_from_the_foot_of_a_surge_to_its_dive():
     lines = [Line("x", length) for length in (9, 0, 0, 0, 5, 100, 0, 80, 0, 0, 0, 20, 0, 0, 0, 90)]
     assert LineBlocks().distribution(lines)[:9] == [9, 9, 9, 0, 5, 105, 105, 180, 80]
