@@ -25,6 +25,9 @@ def misspelled_asset_names(
 
     Case and blanks are ignored. Names are not compared all with all: equal ones meet in an
     equi-join, and each greater distance is tried only for the names that are still without a match.
+
+    Every table here grows with the portfolios, and Spark judges them by the compressed files that
+    they came from. All joins are therefore merge joins, so that none is gathered for a broadcast.
     """
     listed = drop_incomplete(asset_info.select(*ASSET)).distinct()
     unknown = (
@@ -32,14 +35,13 @@ def misspelled_asset_names(
         .where(F.col("unit_type") != DOLLARS)
         .groupBy(*ASSET)
         .agg(F.count("*").alias("entries"))
-        .join(listed.withColumn("listed", F.lit(True)), list(ASSET), "left")
+        .join(listed.withColumn("listed", F.lit(True)).hint("merge"), list(ASSET), "left")
         .where(F.isnull("listed"))
         .select(*ASSET, "entries", squashed("name").alias("typed"))
     )
     unknown = materialize(unknown)
-    owners = unknown.select("portfolio_id").distinct()
     known = materialize(
-        lookup(listed, owners, ["portfolio_id"], "left_semi")
+        _of_same_owners(listed, unknown)
         .groupBy("portfolio_id", squashed("name").alias("known"))
         .agg(F.min("name").alias("suggested_name"))
     )
@@ -47,15 +49,16 @@ def misspelled_asset_names(
     spelling = ["portfolio_id", "typed"]
     matches = known.withColumnRenamed("known", "typed").withColumn("distance", F.lit(0))
     for distance in range(1, max_distance + 1):
-        unmatched = unknown.select(spelling).join(matches, spelling, "left_anti").distinct()
+        unmatched = unknown.select(spelling).join(matches.hint("merge"), spelling, "left_anti")
+        unmatched = materialize(unmatched.distinct())
         near = (
-            close_spellings(materialize(unmatched), known, distance)
+            close_spellings(unmatched, materialize(_of_same_owners(known, unmatched)), distance)
             .where(F.levenshtein("typed", "known", distance) >= 0)
             .groupBy(spelling)
             .agg(F.min("suggested_name").alias("suggested_name"), F.lit(distance).alias("distance"))
         )
         matches = matches.unionByName(materialize(near))
-    return unknown.join(matches, spelling, "left").select(
+    return unknown.join(matches.hint("merge"), spelling, "left").select(
         *ASSET, "entries", "suggested_name", "distance"
     )
 
@@ -94,7 +97,7 @@ def close_spellings(typed: DataFrame, known: DataFrame, distance: int) -> DataFr
     )
     rarest_first = in_order(typed.columns, "uses", "place")
     rarest = (
-        lookup(probes, grams.groupBy("gram").count(), ["gram"])
+        lookup(probes, grams.groupBy("gram").count().hint("merge"), ["gram"])
         .groupBy(*typed.columns, "place")
         .agg(F.sum("count").alias("uses"), F.collect_list("gram").alias("grams"))
         .withColumn("turn", F.row_number().over(rarest_first))
@@ -128,3 +131,9 @@ def asset_identity_groups(asset_info: DataFrame) -> DataFrame:
     )
     codes = grouped.select("code", "group_code").distinct()
     return lookup(codes, sizes, ["group_code"]).select("code", *sizes.columns)
+
+
+def _of_same_owners(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of the portfolios that occur in `others`."""
+    owners = others.select("portfolio_id").distinct()
+    return lookup(rows, owners.hint("merge"), ["portfolio_id"], "left_semi")
