@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.conventions import STANDARD, Conventions
-from tallyworth.functions import dates
 from tallyworth.functions.arrays import collect_cells, dense_array
 from tallyworth.functions.columns import in_order
 from tallyworth.functions.money import market_value, total
-from tallyworth.operators.joins import asof_lookup, lookup
+from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import split_units_cash
-from tallyworth.operators.positions import daily_flows, fill_asset_positions, running_position
+from tallyworth.operators.positions import daily_flows, running_position
 from tallyworth.operators.prices import accepted_prices
 from tallyworth.operators.quotes import listings
-from tallyworth.schemas import ASSET, LISTING, POSITION, PRICE_KEY
-from tallyworth.workspace import materialize, shuffle_partitions
+from tallyworth.schemas import ASSET, LISTING, POSITION
+from tallyworth.workspace import partitions_for
+
+# The number of daily totals that one task keeps while it sums.
+_TOTALS_PER_TASK = 500_000
 
 
 def daily_market_values(
@@ -34,63 +36,127 @@ def daily_market_values(
     Each takes its latest typed price or close, however old; on equal dates the close.
     `market_value` is null if it, or a position's value, is too large to hold.
 
-    Positions and closes meet a month at a time. They become single days only in the task that also
-    sums them, so no row per position and day is ever shuffled.
+    Positions and closes meet a year at a time. They become single days only in the task that also
+    sums them, so no daily row is ever shuffled.
     """
     window = F.lit(conventions.calendar_start), F.lit(run_date)
-    spans = _holding_spans(ledger, accepted_prices(asset_values), window, conventions)
-    months = dates.numbers_between(dates.month_number("first_day"), dates.month_number("last_day"))
+    units, _ = split_units_cash(ledger)
+    partitions = partitions_for(units, asset_values)
+    flows = daily_flows(units, conventions).repartition(partitions, *ASSET)
+    prices = accepted_prices(asset_values.repartition(partitions, *ASSET))
     listed = (
-        lookup(spans, listings(asset_info), ASSET)
-        .withColumn("month", F.explode(months))
+        _pack_years(_cut_at_new_year(_holding_spans(flows, prices, window)), "qty_cum", "typed")
+        .join(listings(asset_info).hint("merge"), list(ASSET), "left")
         # Assets without a listing match nothing either way; this keeps them from sharing one task.
         .withColumn("code", F.coalesce("code", F.xxhash64(*ASSET).cast("string")))
     )
-    quoted = lookup(listed, _closes_by_month(home_closes, window), [*LISTING, "month"])
-    days = _each_day(quoted.repartition(shuffle_partitions(ledger), "portfolio_id", "month"))
-
-    close, typed = F.get("closes", F.day("date") - 1), F.col("typed")
-    uses_close = close.isNotNull() & (typed.isNull() | (close["date"] >= typed["date"]))
-    used = F.when(uses_close, close).otherwise(typed)
+    closes = _closes_by_year(home_closes.repartition(partitions, *LISTING), window)
+    while_held = F.dayofyear("since"), F.datediff("until", "since") + 1
+    quoted = lookup(listed, closes.hint("merge"), [*LISTING, "year"]).withColumns(
+        {name: F.slice(name, *while_held) for name in ("ages", "prices", "wide_prices")}
+    )
+    length = max((run_date - conventions.calendar_start).days + 1, 1)
+    owners = units.select("portfolio_id").distinct()
+    summing = max(partitions, partitions_for(owners, per_task=_TOTALS_PER_TASK // length + 1))
+    dealt = quoted.repartition(summing, "portfolio_id", "year")
+    days = _each_day(dealt.select("*", F.inline("spans")))
+
+    at, typed = F.datediff("date", "since"), F.col("typed")
+    close_date = F.date_sub("date", F.get("ages", at))
+    close_price = F.coalesce(F.get("prices", at), F.get("wide_prices", at))
+    uses_close = close_date.isNotNull() & (typed.isNull() | (close_date >= typed["date"]))
+    price = F.when(uses_close, close_price).otherwise(typed["price"])
     priced = days.select(
         "portfolio_id",
+        "year",
         "date",
         uses_close.alias("quoted"),
-        used["date"].alias("price_date"),
-        _value_at_any_price(F.col("qty_cum"), used["price"]).alias("value"),
+        F.when(uses_close, close_date).otherwise(typed["date"]).alias("price_date"),
+        _value_at_any_price(F.col("qty_cum"), price).alias("value"),
     )
     fits = F.count("value") == F.count("price_date")
-    return priced.groupBy("portfolio_id", "date").agg(
+    # Grouping by the year too tells Spark that a day's rows are already together.
+    totals = priced.groupBy("portfolio_id", "year", "date").agg(
         F.count("*").alias("positions"),
         F.count_if("quoted").alias("quoted_positions"),
         F.count_if(F.isnull("price_date")).alias("unpriced_positions"),
         F.min("price_date").alias("oldest_price_date"),
         F.when(fits, total("value")).alias("market_value"),
     )
+    return totals.drop("year")
 
 
-def _holding_spans(
-    ledger: DataFrame, prices: DataFrame, window: tuple[Column, Column], conventions: Conventions
-) -> DataFrame:
+def _holding_spans(flows: DataFrame, prices: DataFrame, window: tuple[Column, Column]) -> DataFrame:
     """Spans of days over which an open position's `qty_cum` and `typed` price stay the same."""
-    units, _ = split_units_cash(ledger)
-    flows, state = daily_flows(units, conventions), [*POSITION, "date", "qty_cum"]
-    moved, repriced = running_position(flows), fill_asset_positions(flows, prices)
-    changes = materialize(moved.select(state).union(repriced.select(state)).distinct())
-    typed = F.struct("date", F.col("unit_price").alias("price")).alias("typed")
-    known = asof_lookup(changes, prices.select(*PRICE_KEY, typed), ASSET)
-    return _until_next(known, POSITION, window).where(F.col("qty_cum") != 0)
+    held = (
+        _until_next(running_position(flows), POSITION, window)
+        .where(F.col("qty_cum") != 0)
+        .withColumnsRenamed({"first_day": "held_from", "last_day": "held_to"})
+    )
+    years = _pack_years(_price_spans(prices, window), "typed")
+    # `greatest` and `least` skip nulls, so an asset that has no price keeps its spans whole.
+    first, last = F.greatest("held_from", "first_day"), F.least("held_to", "last_day")
+    return (
+        held.join(years.hint("merge"), list(ASSET), "left")
+        .where(F.greatest("held_from", "since") <= F.least("held_to", "until"))
+        .select("*", F.inline_outer("spans"))
+        .where(first <= last)
+        .select(*ASSET, first.alias("first_day"), last.alias("last_day"), "qty_cum", "typed")
+    )
 
 
-def _closes_by_month(home_closes: DataFrame, window: tuple[Column, Column]) -> DataFrame:
-    """Per listing and `month`, the latest close as of each of its days."""
+def _price_spans(prices: DataFrame, window: tuple[Column, Column]) -> DataFrame:
+    """The whole window, cut into spans with one `typed` price. It is null before the first."""
+    start, day = window[0], F.col("date")
+    starts_late = F.lag(day).over(in_order(ASSET, day)).isNull() & (day > start)
+    starts = F.when(F.col("starts_late"), F.array(start, day)).otherwise(F.array(day))
+    typed = F.when(F.col("start") == day, F.struct(day, F.col("unit_price").alias("price")))
+    changes = (
+        prices.withColumn("starts_late", starts_late)
+        .withColumn("start", F.explode(starts))
+        .select(*ASSET, F.col("start").alias("date"), typed.alias("typed"))
+    )
+    return _until_next(changes, ASSET, window)
+
+
+def _cut_at_new_year(spans: DataFrame) -> DataFrame:
+    """A span for each calendar year that a span touches."""
+    years = F.sequence(F.year("first_day"), F.year("last_day"))
+    ends = {
+        "first_day": F.greatest("first_day", F.make_date("year", F.lit(1), F.lit(1))),
+        "last_day": F.least("last_day", F.make_date("year", F.lit(12), F.lit(31))),
+    }
+    return spans.withColumn("year", F.explode(years)).withColumns(ends).drop("year")
+
+
+def _pack_years(spans: DataFrame, *values: str) -> DataFrame:
+    """Per asset and `year`, the `spans` that begin in it, which cover `since` through `until`."""
+    return spans.groupBy(*ASSET, F.year("first_day").alias("year")).agg(
+        F.min("first_day").alias("since"),
+        F.max("last_day").alias("until"),
+        F.collect_list(F.struct("first_day", "last_day", *values)).alias("spans"),
+    )
+
+
+def _closes_by_year(home_closes: DataFrame, window: tuple[Column, Column]) -> DataFrame:
+    """Per listing and `year`, the `ages` and `prices` of the latest close as of each of its days.
+
+    Plain arrays of small numbers compress well. Only a year with a close that is too large for
+    `prices` has `wide_prices` too.
+    """
     closes = home_closes.where(F.isnotnull("price_aud")).withColumnRenamed("close_date", "date")
     close = F.struct("date", F.col("price_aud").alias("price"))
+    new_year, prices = F.make_date("year", F.lit(1), F.lit(1)), F.col("closes.price")
+    ages = F.transform("closes.date", lambda closed_on, at: F.datediff(new_year, closed_on) + at)
+    narrow = prices.try_cast("array<decimal(18,8)>")
+    wide = F.when(F.exists(prices, lambda price: F.abs(price) >= 10**10), prices)
     return (
         _each_day(_until_next(closes.withColumn("close", close), LISTING, window))
-        .groupBy(*LISTING, dates.month_number("date").alias("month"))
-        .agg(collect_cells(F.day("date") - 1, "close").alias("filled"))
-        .select(*LISTING, "month", dense_array("filled", F.lit(31)).alias("closes"))
+        .groupBy(*LISTING, F.year("date").alias("year"))
+        .agg(collect_cells(F.dayofyear("date") - 1, "close").alias("filled"))
+        .select(*LISTING, "year", dense_array("filled", F.lit(366)).alias("closes"))
+        .withColumns({"ages": ages, "prices": narrow, "wide_prices": wide})
+        .drop("closes")
     )
 
 
@@ -103,12 +169,9 @@ def _until_next(rows: DataFrame, keys: tuple[str, ...], window: tuple[Column, Co
 
 
 def _each_day(spans: DataFrame) -> DataFrame:
-    """A row for each `date` of a span; if it has a `month`, for those in that month only."""
-    first, last = F.col("first_day"), F.col("last_day")
-    if "month" in spans.columns:
-        first = F.greatest(first, dates.month_start("month"))
-        last = F.least(last, dates.month_end("month"))
-    numbered = spans.withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+    """A row for each `date` of a span."""
+    days = F.sequence(F.unix_date("first_day"), F.unix_date("last_day"))
+    numbered = spans.withColumn("day", F.explode(days))
     return numbered.withColumn("date", F.date_from_unix_date("day"))
 
 

@@ -24,6 +24,10 @@ class Activity:
         """The rows that were read from files."""
         return sum(stage.inputRecords() for stage in self._stages())
 
+    def rows_shuffled(self) -> int:
+        """The rows that were written to shuffles."""
+        return sum(stage.shuffleWriteRecords() for stage in self._stages())
+
     def busiest_stage_tasks(self) -> list[int]:
         """The rows that each task put out, in the stage that put out the most bytes."""
         stage = max(self._stages(), key=lambda each: each.shuffleWriteBytes() + each.outputBytes())

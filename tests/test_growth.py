@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tests.activity import Activity
-from tests.rows import entry, listing
+from tests.examples import series_payload
+from tests.rows import asx_payload, entry, listing, price
 
 
 def test_matching_names_broadcasts_nothing(spark, example):
@@ -15,3 +16,29 @@ def test_matching_names_broadcasts_nothing(spark, example):
     found = given.answer("misspelled_asset_names", "distance suggested_name")
     assert found == [(distance, "Share Fund") for distance in range(3)]
     assert [plan for plan in activity.plans() if "BroadcastExchange" in plan] == []
+
+
+def test_daily_values_are_summed_without_shuffling_days(spark, example):
+    owners = range(20)
+    given = example(
+        ledger_entries=[entry("2018-12-30", "Fund", 2, portfolio_id=owner) for owner in owners],
+        asset_values=[price("2019-01-01", "Fund", 3, portfolio_id=owner) for owner in owners],
+        asset_info=[listing("Fund", "AAA", portfolio_id=owner) for owner in owners],
+        quote_payloads=[asx_payload("AAA", "2020-12-31", 5)],
+    )
+    activity = Activity(spark)
+    days = given.answer("daily_market_values", "portfolio_id date market_value")
+    assert [value for *_, value in days] == ([0] * 2 + [6] * 730 + [10]) * len(owners)
+    assert activity.rows_shuffled() < len(days) / 10
+
+
+def test_a_close_too_large_for_a_narrow_array_still_values_its_day(example):
+    given = example(
+        ledger_entries=[entry("2020-12-30", "Fund", 2)],
+        asset_info=[listing("Fund", "AAA", "NYSE")],
+        quote_payloads=[
+            series_payload("us", "AAA", {"2020-12-30": 1, "2020-12-31": 10**8}),
+            series_payload("fx", "AUDUSD", {"2020-12-30": 0.01}),
+        ],
+    )
+    assert given.answer("daily_market_values", "market_value") == [(200,), (2 * 10**10,)]
