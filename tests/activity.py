@@ -31,13 +31,20 @@ class Activity:
     def busiest_stage_tasks(self) -> list[int]:
         """The rows that each task put out, in the stage that put out the most bytes."""
         stage = max(self._stages(), key=lambda each: each.shuffleWriteBytes() + each.outputBytes())
-        tasks = self._context.statusStore().taskList(stage.stageId(), stage.attemptId(), 10_000)
-        metrics = [tasks.apply(at).taskMetrics().get() for at in range(tasks.size())]
         return [
             each.shuffleWriteMetrics().recordsWritten() + each.outputMetrics().recordsWritten()
-            for each in metrics
+            for each in self._task_metrics(stage)
         ]
 
+    def most_rows_received(self) -> int:
+        """The most rows that any one task read from shuffles."""
+        tasks = [each for stage in self._stages() for each in self._task_metrics(stage)]
+        return max(each.shuffleReadMetrics().recordsRead() for each in tasks)
+
+    def _task_metrics(self, stage) -> list:
+        tasks = self._context.statusStore().taskList(stage.stageId(), stage.attemptId(), 10_000)
+        return [tasks.apply(at).taskMetrics().get() for at in range(tasks.size())]
+
     def _stages(self) -> list:
         numbers = filter(self._tracker.getStageInfo, range(self._first_stage, self._next_ids()[0]))
         return [self._context.statusStore().lastStageAttempt(number) for number in numbers]

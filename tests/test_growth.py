@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tallyworth.operators import positions
+from tallyworth.plans import catalog
 from tests.activity import Activity
-from tests.examples import series_payload
+from tests.examples import Example, series_payload
 from tests.rows import asx_payload, entry, listing, price
 
 
+def rows_by_task(given: Example, query: str) -> list[int]:
+    rows = catalog.all_queries()[query](given.spark, given.folder)
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def held_all_along(owners: int) -> dict[str, list[dict]]:
+    """Portfolios with one position each, which is reported on all 882 days of the calendar."""
+    ids = range(owners)
+    return {
+        "ledger_entries": [entry("2018-08-03", "Fund", 1, portfolio_id=owner) for owner in ids],
+        "asset_values": [price("2020-12-31", "Fund", 1, portfolio_id=owner) for owner in ids],
+    }
+
+
 def test_matching_names_broadcasts_nothing(spark, example):
     given = example(
         ledger_entries=[entry(None, name, 1) for name in ("share fund", "Shre Fund", "Shre Fnd")],
@@ -42,3 +60,9 @@ def test_a_close_too_large_for_a_narrow_array_still_values_its_day(example):
         ],
     )
     assert given.answer("daily_market_values", "market_value") == [(200,), (2 * 10**10,)]
+
+
+def test_more_daily_positions_are_sorted_by_more_tasks(example, monkeypatch):
+    monkeypatch.setattr(positions, "_STRETCHES_PER_TASK", 100, raising=False)
+    rows = rows_by_task(example(**held_all_along(100)), "daily_positions")
+    assert sum(rows) == 100 * 882 and max(rows) < 2 * 100 * 16
