@@ -66,3 +66,14 @@ def test_more_daily_positions_are_sorted_by_more_tasks(example, monkeypatch):
     monkeypatch.setattr(positions, "_STRETCHES_PER_TASK", 100, raising=False)
     rows = rows_by_task(example(**held_all_along(100)), "daily_positions")
     assert sum(rows) == 100 * 882 and max(rows) < 2 * 100 * 16
+
+
+def test_the_spine_is_made_distinct_without_shuffling_its_days(spark, example):
+    tables = held_all_along(20)
+    strays = ["1969-12-31", "1970-01-01", "2021-01-02"]
+    tables["ledger_entries"] += [entry(stray, name, 1) for stray in strays for name in "AB"]
+    given, activity = example(**tables), Activity(spark)
+    days = given.answer("date_spine", "date portfolio_id")
+    assert len(set(days)) == len(days) == 20 * 882 + 3
+    assert [*days[:2], days[-1]] == [(stray, 1) for stray in strays]
+    assert activity.rows_shuffled() < len(days) / 10
