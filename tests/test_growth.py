@@ -77,3 +77,12 @@ def test_the_spine_is_made_distinct_without_shuffling_its_days(spark, example):
     assert len(set(days)) == len(days) == 20 * 882 + 3
     assert [*days[:2], days[-1]] == [(stray, 1) for stray in strays]
     assert activity.rows_shuffled() < len(days) / 10
+
+
+def test_positions_are_filled_without_shuffling_days(spark, example):
+    tables = held_all_along(20)
+    tables["ledger_entries"].append(entry("2020-01-01", "Fund", -1, portfolio_id=0))
+    given, activity = example(**tables), Activity(spark)
+    days = given.answer("fill_positions", "portfolio_id date qty_cum")
+    assert [qty for *_, qty in days] == [1] * 516 + [0] * 366 + [1] * 19 * 882
+    assert activity.rows_shuffled() < len(days) / 10
