@@ -19,7 +19,7 @@ def history_table(
 ) -> KeyedTable:
     """The stored history, which is replaced a portfolio at a time."""
     path = f"{output_dir}/stored_history"
-    return KeyedTable(spark, path, history_schema(conventions), ["portfolio_id"])
+    return KeyedTable(spark, path, history_schema(conventions), ["portfolio_id"], buckets=1)
 
 
 def refresh_history(

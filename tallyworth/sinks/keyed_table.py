@@ -30,7 +30,9 @@ class KeyedTable:
     earlier versions stay readable.
 
     Layers are partitioned by a hash of `bucket_by`, which defaults to all keys, or else by the
-    month of the key `by_month`. Looking keys up reads only their partitions.
+    month of the key `by_month`. Looking keys up reads only their partitions. A new table has as
+    many `buckets` as the session has shuffle partitions, unless given. One bucket suits a table
+    that is only read whole, since its rows are then written without a shuffle.
 
     A key may have any number of rows and must not be null. There must be one writer at a time.
     """
@@ -44,6 +46,7 @@ class KeyedTable:
         bucket_by: Sequence[str] = (),
         by_month: str | None = None,
         merge_after: int = 8,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -52,6 +55,7 @@ class KeyedTable:
         self._bucket_by = list(bucket_by or keys)
         self._by_month = by_month
         self._merge_after = merge_after
+        self._buckets = buckets
         self._log = CommitLog(spark, f"{path}/commits")
 
     def last_commit(self, up_to: int | None = None) -> Commit | None:
@@ -133,7 +137,8 @@ class KeyedTable:
         note: Mapping | None,
         replaces: bool,
     ) -> int:
-        previous = self.last_commit() or Commit(-1, shuffle_partitions(rows), [], {})
+        buckets = self._buckets or shuffle_partitions(rows)
+        previous = self.last_commit() or Commit(-1, buckets, [], {})
         version = previous.version + 1 if version is None else version
         if version <= previous.version:
             return version
@@ -168,7 +173,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, buckets: int, replaces: bool) -> Layer:
         folder = uuid.uuid4().hex
-        dealt = rows.withColumn("_part", self._partition(buckets)).hint("rebalance", "_part")
+        dealt = rows.withColumn("_part", self._partition(buckets))
+        if self._by_month or buckets > 1:
+            dealt = dealt.hint("rebalance", "_part")
         dealt.write.partitionBy("_part").parquet(self._folder_path(folder))
         written = SmallFiles(self.spark, self._folder_path(folder))
         partitions = [int(name.removeprefix("_part=")) for name in written.names("_part=*")]

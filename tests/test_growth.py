@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworth.operators import positions
@@ -25,6 +28,22 @@ def held_all_along(owners: int) -> dict[str, list[dict]]:
     }
 
 
+def traded_monthly(owners: int, names: str = "ABCDEFGHIJ") -> dict[str, list[dict]]:
+    """Portfolios that buy one unit of each asset, priced 2, on the first of every month of 2020."""
+    months = [f"2020-{month:02}-01" for month in range(1, 13)]
+    keys = list(product(months, names, range(owners)))
+    return {
+        "ledger_entries": [entry(on, name, 1, portfolio_id=owner) for on, name, owner in keys],
+        "asset_values": [price(on, name, 2, portfolio_id=owner) for on, name, owner in keys],
+    }
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Plans as for tables that are too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def test_matching_names_broadcasts_nothing(spark, example):
     given = example(
         ledger_entries=[entry(None, name, 1) for name in ("share fund", "Shre Fund", "Shre Fnd")],
@@ -86,3 +105,10 @@ def test_positions_are_filled_without_shuffling_days(spark, example):
     days = given.answer("fill_positions", "portfolio_id date qty_cum")
     assert [qty for *_, qty in days] == [1] * 516 + [0] * 366 + [1] * 19 * 882
     assert activity.rows_shuffled() < len(days) / 10
+
+
+def test_the_history_shuffles_a_trade_once_and_a_price_twice(spark, example, no_broadcasts):
+    given, activity = example(**traded_monthly(10)), Activity(spark)
+    assert given.answer("history_incremental_refresh", "change") == []
+    # Flows take two more shuffles and their values one. All else has a row per day at most.
+    assert activity.rows_shuffled() < 6.5 * 1200
