@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworth import workspace
 from tallyworth.operators import positions
 from tallyworth.plans import catalog
 from tests.activity import Activity
@@ -112,3 +113,21 @@ def test_the_history_shuffles_a_trade_once_and_a_price_twice(spark, example, no_
     assert given.answer("history_incremental_refresh", "change") == []
     # Flows take two more shuffles and their values one. All else has a row per day at most.
     assert activity.rows_shuffled() < 6.5 * 1200
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        ("approx_net_worth_percentiles", "p50", [(10,)] + [(20,)] * 10),
+    ],
+)
+def test_more_month_ends_are_valued_by_more_tasks(
+    spark, example, monkeypatch, query, column, expected
+):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100, raising=False)
+    tables = traded_monthly(10)
+    sales = [entry("2020-11-15", name, -1, portfolio_id=at) for name in "ABCDE" for at in range(10)]
+    tables["ledger_entries"] = tables["ledger_entries"][:100] + sales
+    given, activity = example(**tables), Activity(spark)
+    assert given.answer(query, column) == expected
+    assert activity.most_rows_received() < 400
