@@ -122,6 +122,7 @@ def test_the_history_shuffles_a_trade_once_and_a_price_twice(spark, example, no_
         ("month_end_net_worth", "net_worth", [(10,)] * 10 + [(20,)] * 100),
         ("net_worth_drawdown", "drawdown", [(0.5,)] * 10),
         ("net_worth_forecast", "monthly_trend", [(-0.454545,)] * 10),
+        ("net_worth_ranking", "place", [(1,)] * 110),
     ],
 )
 def test_more_month_ends_are_valued_by_more_tasks(
