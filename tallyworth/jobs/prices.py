@@ -12,7 +12,13 @@ from tallyworth.conventions import STANDARD, Conventions
 from tallyworth.jobs.reports import quarantine_prices
 from tallyworth.operators.holdings import current_holdings
 from tallyworth.operators.joins import lookup
-from tallyworth.operators.prices import accepted_prices, rejected_prices, unusable_price_rows
+from tallyworth.operators.prices import (
+    accepted_prices,
+    at_valuation_date,
+    rejected_prices,
+    unusable_price_rows,
+    valuation_date,
+)
 from tallyworth.operators.quotes import latest_quote, oversized_quotes, price_lists, quote_history
 from tallyworth.schemas import PRICE_KEY
 from tallyworth.sinks.keyed_table import KeyedTable
@@ -108,8 +114,12 @@ def reprice_holdings(
 
     After a stop between the two steps, run it again: the merge finds nothing left to change.
     """
-    prices = upsert_price_list(tables, output_dir, run_date, conventions)
-    holdings = current_holdings(tables.ledger_entries, prices, tables.cash_accounts, conventions)
+    upsert_price_list(tables, output_dir, run_date, conventions)
+    stored, price = price_table(tables.spark, output_dir).read(), F.coalesce("listed", "typed")
+    prices = stored.where(price.isNotNull()).select(*PRICE_KEY, price.alias("unit_price"))
+    # The snapshot reads its prices several times, and uses only those of the valuation date.
+    latest = materialize_measured(at_valuation_date(prices, valuation_date(prices)))
+    holdings = current_holdings(tables.ledger_entries, latest, tables.cash_accounts, conventions)
     return write_holdings(holdings, output_dir)
 
 

@@ -183,13 +183,19 @@ class KeyedTable:
 
     def _unhidden(self, layers: list[Layer], only: Collection[int] | None = None) -> DataFrame:
         """The rows and removal markers that no later row of these layers replaces."""
-        rows, replacing = self._scan(layers, only), [layer for layer in layers if layer.replaces]
+        replacing = [layer for layer in layers if layer.replaces]
         if not replacing:
-            return rows
-        replaced = self._scan(replacing, only).where("_replaces").groupBy(*self.keys)
-        dated = lookup(rows, replaced.agg(F.max("_version").alias("_newest")), self.keys)
+            return self._scan(layers, only)
+        stored = {number for layer in layers for number in layer.partitions}
+        touched = wanted = stored if only is None else stored & set(only)
+        if self._by_month in self.keys:
+            # A row can only be replaced from within its month, so the other months need no join.
+            touched = wanted & {number for layer in replacing for number in layer.partitions}
+        replaced = self._scan(replacing, touched).where("_replaces").groupBy(*self.keys)
+        newest = replaced.agg(F.max("_version").alias("_newest"))
+        dated = lookup(self._scan(layers, touched), newest, self.keys)
         current = dated.where(F.isnull("_newest") | (F.col("_version") >= F.col("_newest")))
-        return current.drop("_newest")
+        return current.drop("_newest").unionByName(self._scan(layers, wanted - touched))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.isnull("_removed")).select(*self.schema.names, "_version")

@@ -135,3 +135,17 @@ def test_more_month_ends_are_valued_by_more_tasks(
     given, activity = example(**tables), Activity(spark)
     assert given.answer(query, column) == expected
     assert activity.most_rows_received() < 400
+
+
+def test_repricing_shuffles_the_merged_prices_once(spark, example, no_broadcasts):
+    tables = traded_monthly(10)
+    given = example(
+        ledger_entries=[entry("2020-01-01", "A", 3)],
+        asset_values=tables["asset_values"],
+        asset_info=[listing("A", "AAA")],
+        quote_payloads=[asx_payload("AAA", "2020-12-31", 5)],
+    )
+    activity = Activity(spark)
+    assert given.answer("repriced_holdings", "date amount") == [("2020-12-31", 15)]
+    # Accepting, storing, rejecting and quarantining the typed prices take four more.
+    assert activity.rows_shuffled() < 6 * 1200
