@@ -36,8 +36,8 @@ def unusual_entries(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     * `asset_score`: how rarely the owner uses that name, class and unit.
     * `timing_score`: how rarely the owner types an entry that long before or after its date.
 
-    Entries that are alike in all that is judged share a short profile. Only the distinct profiles
-    are scored, and the ledger is joined to them once, on a key that is far finer than the owner.
+    Entries that differ only in quantity share a short profile. Habits are learned from the sums of
+    each profile, and the ledger is joined to them once, on a key that is far finer than the owner.
     """
     delay = F.datediff(utc_day("entered_at"), "date")
     traits = {
@@ -46,15 +46,29 @@ def unusual_entries(ledger: DataFrame, prices: DataFrame) -> DataFrame:
         "named": _habit("name"),
         "type": _habit("transaction_type"),
         "is_cash": is_cash(),
-        "log_qty": _log_size(F.abs("qty")),
-        "positive": F.coalesce(F.col("qty") > 0, F.lit(False)),
     }
     entries = ledger.withColumns(traits).withColumn("profile", _habit(*traits))
-    profiles = materialize(entries.groupBy("portfolio_id", "profile", *traits).count())
-    scored = _with_size_score(profiles, prices)
+    log_qty = _log_size(F.abs("qty"))
+    profiles = materialize(
+        entries.withColumn("log_qty", log_qty)
+        .groupBy("portfolio_id", *traits)
+        .agg(
+            F.count("*").alias("count"),
+            F.count("log_qty").alias("sized"),
+            F.sum("log_qty").alias("log_sum"),
+            F.sum(F.col("log_qty") * F.col("log_qty")).alias("log_squares"),
+            F.count_if(F.col("qty") > 0).alias("above_zero"),
+        )
+    )
+    habits = _with_size_habits(profiles, prices)
     for aspect in ("asset", "timing"):
-        scored = lookup(scored, _rarities(profiles, aspect), ["portfolio_id", aspect])
-    scored = lookup(entries.drop(*traits), scored, ["portfolio_id", "profile"])
+        habits = lookup(habits, _rarities(profiles, aspect), ["portfolio_id", aspect])
+    habits = habits.withColumn("profile", _habit(*traits))
+    scored = (
+        lookup(entries.drop(*traits), habits, ["portfolio_id", "profile"])
+        .withColumn("size", log_qty + F.col("log_price"))
+        .withColumn("size_score", _size_surprise())
+    )
 
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     reasons = [
@@ -83,7 +97,7 @@ def _log_size(value: Column) -> Column:
     return F.round(F.log10(value) * _PER_DECADE).cast("long")
 
 
-def _with_size_score(profiles: DataFrame, prices: DataFrame) -> DataFrame:
+def _with_size_habits(profiles: DataFrame, prices: DataFrame) -> DataFrame:
     """Assets are compared in dollars, at their mean log price; unpriced ones only to themselves."""
     typical = prices.groupBy("portfolio_id", _habit("name").alias("named")).agg(
         F.round(F.avg(_log_size(F.col("unit_price")))).cast("long").alias("log_price")
@@ -92,16 +106,18 @@ def _with_size_score(profiles: DataFrame, prices: DataFrame) -> DataFrame:
     unpriced = log_price.isNull()
     comparable = _habit("type", "is_cash", unpriced, F.when(unpriced, F.col("named")))
     sized = lookup(profiles, typical, ["portfolio_id", "named"]).withColumns(
-        {"size": F.col("log_qty") + or_zero(log_price), "kind": comparable}
+        {"log_price": or_zero(log_price), "kind": comparable}
     )
-    size, count, kind = F.col("size"), F.col("count"), ("portfolio_id", "kind")
+    # A size is a log quantity plus the log price, so the sums of sizes follow from the profile's.
+    n, logs, shift = F.col("sized"), F.col("log_sum"), F.col("log_price")
+    kind = ("portfolio_id", "kind")
     habits = sized.groupBy(*kind).agg(
-        F.sum(F.when(size.isNotNull(), count)).alias("n"),
-        F.sum(count * size).alias("sum"),
-        F.sum(count * size * size).alias("squares"),
-        F.sum(F.when(F.col("positive"), count).otherwise(0)).alias("positives"),
+        F.sum(F.when(n > 0, n)).alias("n"),
+        F.sum(logs + n * shift).alias("sum"),
+        F.sum(F.col("log_squares") + 2 * shift * logs + n * shift * shift).alias("squares"),
+        F.sum("above_zero").alias("positives"),
     )
-    return lookup(sized, habits, kind).withColumn("size_score", _size_surprise())
+    return lookup(sized, habits, kind)
 
 
 def _size_surprise() -> Column:
@@ -114,7 +130,7 @@ def _size_surprise() -> Column:
     of_size = (freedom + 1) / 2 * F.log2(1 + (size - mean) ** 2 / variance / freedom)
 
     positives = F.col("positives")
-    same_sign = F.when(F.col("positive"), positives).otherwise(F.col("n") - positives)
+    same_sign = F.when(F.col("qty") > 0, positives).otherwise(F.col("n") - positives)
     of_sign = F.greatest(F.log2(F.try_divide("n", same_sign * 2)), F.lit(0.0))
     return or_zero(of_size + of_sign)
 

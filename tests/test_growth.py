@@ -149,3 +149,12 @@ def test_repricing_shuffles_the_merged_prices_once(spark, example, no_broadcasts
     assert given.answer("repriced_holdings", "date amount") == [("2020-12-31", 15)]
     # Accepting, storing, rejecting and quarantining the typed prices take four more.
     assert activity.rows_shuffled() < 6 * 1200
+
+
+def test_scoring_shuffles_entries_of_many_sizes_only_once(spark, example, no_broadcasts):
+    sizes = [round(1.03**step, 4) for step in range(500)]
+    given = example(ledger_entries=[entry("2020-01-01", "Fund", size) for size in sizes])
+    activity = Activity(spark)
+    scores = [score for _, score in given.answer("unusual_entries", "qty size_score")]
+    assert len(scores) == 500 and scores[0] > scores[250] < scores[-1]
+    assert activity.rows_shuffled() < 1.5 * len(sizes)
