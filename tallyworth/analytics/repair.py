@@ -10,6 +10,7 @@ from tallyworth.functions.text import tidied
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.ledger import drop_incomplete
 from tallyworth.schemas import ASSET
+from tallyworth.workspace import materialize_measured
 
 KNOWN_LABELS = {
     "account_class": INVESTMENT_CLASSES,
@@ -31,9 +32,14 @@ def repair_entries(ledger: DataFrame, asset_values: DataFrame) -> DataFrame:
         .groupBy("portfolio_id", tidied("name").alias("likeness"))
         .agg(F.min_by("name", F.struct(-F.col("count"), "name")).alias("usual_name"))
     )
-    matched = lookup(
-        ledger.withColumn("likeness", tidied("name")), spellings, ["portfolio_id", "likeness"]
+    # Each distinct name is judged once. The few that change are stored, so Spark sees how few.
+    names = drop_incomplete(ledger.select(*ASSET)).distinct().withColumn("likeness", tidied("name"))
+    renamed = (
+        lookup(names, spellings.hint("merge"), ["portfolio_id", "likeness"], "inner")
+        .where(F.col("name") != F.col("usual_name"))
+        .select(*ASSET, "usual_name")
     )
+    matched = lookup(ledger, materialize_measured(renamed), ASSET)
     repairs = {"name": F.coalesce("usual_name", "name")}
     repairs |= {cell: _known_label(cell, labels) for cell, labels in KNOWN_LABELS.items()}
     both = matched.withColumn("typed", F.struct(*repairs)).withColumns(repairs)
@@ -45,7 +51,13 @@ def repair_entries(ledger: DataFrame, asset_values: DataFrame) -> DataFrame:
         )
         for cell in repairs
     ]
-    changes = F.filter(F.array(*comparisons), lambda cell: cell.old_value != cell.new_value)
+    # Filtering one array would do the same, but Spark cannot compile that.
+    differing = [
+        F.when(cell.old_value != cell.new_value, F.array(cell)).otherwise(F.array())
+        for cell in comparisons
+    ]
+    unchanged = F.col("typed") == F.struct(*repairs)
+    changes = F.when(unchanged, F.array()).otherwise(F.concat(*differing))
     return both.select(*ledger.columns, changes.alias("changes"))
 
 
@@ -53,4 +65,6 @@ def _known_label(cell: str, labels: tuple[str, ...]) -> Column:
     by_likeness = F.create_map(
         *[F.lit(text) for label in labels for text in (label.upper(), label)]
     )
-    return F.coalesce(F.try_element_at(by_likeness, tidied(cell)), cell)
+    # Nearly all labels are right already, and tidying one costs far more than comparing it.
+    known = F.when(~F.col(cell).isin(*labels), F.try_element_at(by_likeness, tidied(cell)))
+    return F.coalesce(known, cell)

@@ -19,6 +19,8 @@ from tallyworth.workspace import materialize_measured, run_together
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_REPEATS = 500_000
+
 
 def review_ledger(
     tables: Tables, output_dir: str, conventions: Conventions = STANDARD
@@ -56,7 +58,12 @@ def repair_ledger(tables: Tables, output_dir: str) -> DataFrame:
     repeats = duplicate_entries(repaired).select(
         "entry_id", F.col("first_entry_id").alias("duplicate_of")
     )
-    entries = repaired.join(materialize_measured(repeats), "entry_id", "left")
+    repeats = materialize_measured(repeats)
+    if repeats.count() <= MAX_BROADCAST_REPEATS:
+        entries = repaired.join(F.broadcast(repeats), "entry_id", "left")
+    else:
+        # Three outputs read this join, and each would shuffle the whole ledger for it.
+        entries = materialize_measured(repaired.join(repeats.hint("merge"), "entry_id", "left"))
     is_repeat, columns = F.isnotnull("duplicate_of"), tables.ledger_entries.columns
     outputs = {
         "repaired_ledger": entries.where(~is_repeat).select(columns),

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworth import workspace
+from tallyworth.analytics.repair import repair_entries
+from tallyworth.jobs import reviews
 from tallyworth.operators import positions
 from tallyworth.plans import catalog
+from tallyworth.sources.tables import Tables
 from tests.activity import Activity
 from tests.examples import Example, series_payload
 from tests.rows import asx_payload, entry, listing, price
@@ -158,3 +161,25 @@ def test_scoring_shuffles_entries_of_many_sizes_only_once(spark, example, no_bro
     scores = [score for _, score in given.answer("unusual_entries", "qty size_score")]
     assert len(scores) == 500 and scores[0] > scores[250] < scores[-1]
     assert activity.rows_shuffled() < 1.5 * len(sizes)
+
+
+def test_many_repeats_are_joined_to_the_ledger_once(spark, example, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(reviews, "MAX_BROADCAST_REPEATS", 0, raising=False)
+    ledger = [entry("2020-01-01", "Fund", at % 1000, entry_id=at) for at in range(1001)]
+    given, activity = example(ledger_entries=ledger), Activity(spark)
+    actions = given.answer("ledger_repair", "entry_id duplicate_of action")
+    assert actions == [*[(at, None, "kept") for at in range(1000)], (1000, 0, "dropped")]
+    # Without broadcasts, renaming takes one more and finding the repeats two.
+    assert activity.rows_shuffled() < 4.5 * len(ledger)
+
+
+def test_a_few_misspellings_are_repaired_without_shuffling_the_ledger(spark, example, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    ledger = [entry(None, "Fund 1", 1) for _ in range(20_000)] + [entry(None, " fund 1", 1)]
+    typed = [price(None, f"Fund {number}", 1) for number in range(3000)]
+    tables = Tables(spark, example(ledger_entries=ledger, asset_values=typed).folder)
+    activity = Activity(spark)
+    repaired = repair_entries(tables.ledger_entries, tables.asset_values).collect()
+    assert {row.name for row in repaired} == {"Fund 1"} and len(repaired) == len(ledger)
+    assert [change for row in repaired for change in row.changes] == [("name", " fund 1", "Fund 1")]
+    assert activity.rows_shuffled() < len(ledger) / 2
