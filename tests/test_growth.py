@@ -183,3 +183,15 @@ def test_a_few_misspellings_are_repaired_without_shuffling_the_ledger(spark, exa
     assert {row.name for row in repaired} == {"Fund 1"} and len(repaired) == len(ledger)
     assert [change for row in repaired for change in row.changes] == [("name", " fund 1", "Fund 1")]
     assert activity.rows_shuffled() < len(ledger) / 2
+
+
+def test_more_trades_are_reconciled_by_more_tasks(spark, example, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100, raising=False)
+    trades = product(range(100), range(1, 21))
+    given = example(
+        ledger_entries=[entry("2020-01-01", "A", qty / 100, portfolio_id=at) for at, qty in trades],
+        asset_values=[price("2020-01-01", "A", 10, portfolio_id=at) for at in range(100)],
+    )
+    activity = Activity(spark)
+    assert given.answer("report_reconciliation", "history_total agrees") == [(21, True)] * 100
+    assert activity.most_rows_received() < 500
