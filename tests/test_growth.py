@@ -15,7 +15,7 @@ from tallyworth.plans import catalog
 from tallyworth.sources.tables import Tables
 from tests.activity import Activity
 from tests.examples import Example, series_payload
-from tests.rows import asx_payload, entry, listing, price
+from tests.rows import asx_payload, balance, entry, listing, price
 
 
 def rows_by_task(given: Example, query: str) -> list[int]:
@@ -195,3 +195,18 @@ def test_more_trades_are_reconciled_by_more_tasks(spark, example, monkeypatch):
     activity = Activity(spark)
     assert given.answer("report_reconciliation", "history_total agrees") == [(21, True)] * 100
     assert activity.most_rows_received() < 500
+
+
+def test_more_entries_and_balances_are_netted_by_more_tasks(spark, example, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    records = [
+        balance(f"2020-{month:02}-{day:02}", month * day, portfolio_id=owner)
+        for month, day, owner in product(range(1, 13), range(1, 4), range(20))
+    ]
+    bank = [{**record, "name": name} for record in records for name in ("main bank", "savings")]
+    given = example(**traded_monthly(20), cash_accounts=bank, liabilities=records)
+    activity = Activity(spark)
+    assert given.answer("month_end_net_worth", "investments bank_cash liabilities") == [
+        (20 * month, 6 * month, 3 * month) for month in range(1, 12) for _ in range(20)
+    ]
+    assert activity.most_rows_received() < 400
