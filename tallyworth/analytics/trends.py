@@ -103,7 +103,8 @@ def net_worth_drawdown(monthly: DataFrame) -> DataFrame:
     """Each portfolio's deepest fall in monthly net worth from a positive peak, and its recovery."""
     worth, peak = F.col("net_worth"), F.col("peak.net_worth")
     earliest_highest = F.struct("net_worth", -F.unix_date("month_end"), "month_end")
-    back_at_peak = F.min(F.when(worth == peak, F.col("month_end")))
+    # Looking ahead in the same order lets one sort serve both the peak and the recovery.
+    back_at_peak = F.expr("lead(at_peak_on) IGNORE NULLS")
     fall = F.struct(
         F.col("peak.month_end").alias("peak_date"),
         peak.alias("peak_value"),
@@ -114,7 +115,8 @@ def net_worth_drawdown(monthly: DataFrame) -> DataFrame:
     )
     return (
         monthly.withColumn("peak", F.max(earliest_highest).over(so_far(_PORTFOLIO, "month_end")))
-        .withColumn("recovered_on", back_at_peak.over(so_far(_PORTFOLIO, F.desc("month_end"))))
+        .withColumn("at_peak_on", F.when(worth == peak, F.col("month_end")))
+        .withColumn("recovered_on", back_at_peak.over(in_order(_PORTFOLIO, "month_end")))
         .where((peak > 0) & (worth < peak))
         .withColumn("drawdown", ratio(peak - worth, peak))
         .groupBy("portfolio_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date, timedelta
 from itertools import product
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworth import workspace
 from tallyworth.analytics.repair import repair_entries
+from tallyworth.analytics.trends import net_worth_drawdown
 from tallyworth.jobs import reviews
 from tallyworth.operators import positions
 from tallyworth.plans import catalog
@@ -16,6 +19,7 @@ from tallyworth.sources.tables import Tables
 from tests.activity import Activity
 from tests.examples import Example, series_payload
 from tests.rows import asx_payload, balance, entry, listing, price
+from tests.test_plans import final_plan
 
 
 def rows_by_task(given: Example, query: str) -> list[int]:
@@ -210,3 +214,18 @@ def test_more_entries_and_balances_are_netted_by_more_tasks(spark, example, monk
         (20 * month, 6 * month, 3 * month) for month in range(1, 12) for _ in range(20)
     ]
     assert activity.most_rows_received() < 400
+
+
+def test_peaks_and_recoveries_are_found_with_one_sort(spark):
+    worths = {1: [8, 8, 2, None, 5, 8, 9, 6], 2: [4, 3, 4, 1, 2]}
+    ends = [date(2020, month, 1) - timedelta(days=1) for month in range(2, 10)]
+    monthly = spark.createDataFrame(
+        [(owner, *month) for owner, series in worths.items() for month in zip(ends, series)],
+        "portfolio_id long, month_end date, net_worth long",
+    )
+    falls = net_worth_drawdown(monthly)
+    assert sorted(falls.collect()) == [
+        (1, ends[0], 8, ends[2], 2, 0.75, ends[5]),
+        (2, ends[0], 4, ends[3], 1, 0.75, None),
+    ]
+    assert len(re.findall(r"Sort \[.*month_end", final_plan(falls))) == 1
