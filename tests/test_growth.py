@@ -216,6 +216,23 @@ def test_more_entries_and_balances_are_netted_by_more_tasks(spark, example, monk
     assert activity.most_rows_received() < 400
 
 
+def priced_twice(owners: int) -> dict[str, list[dict]]:
+    """Portfolios whose two prices span all month ends of 2020. Each has its own id in the bank."""
+    ids, ends = range(owners), ("2020-01-01", "2020-12-31")
+    return {
+        "asset_values": [price(on, "A", 1, portfolio_id=owner) for on in ends for owner in ids],
+        "cash_accounts": [balance(ends[0], owner, portfolio_id=owner) for owner in ids],
+    }
+
+
+def test_more_months_are_fitted_by_more_tasks(spark, example, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    given, activity = example(**priced_twice(200)), Activity(spark)
+    fits = given.answer("net_worth_forecast", "months monthly_trend forecast_12m")
+    assert fits == [(12, 0, owner) for owner in range(200)]
+    assert activity.most_rows_received() < 400
+
+
 def test_peaks_and_recoveries_are_found_with_one_sort(spark):
     worths = {1: [8, 8, 2, None, 5, 8, 9, 6], 2: [4, 3, 4, 1, 2]}
     ends = [date(2020, month, 1) - timedelta(days=1) for month in range(2, 10)]
