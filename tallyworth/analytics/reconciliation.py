@@ -20,6 +20,7 @@ from tallyworth.operators.report_days import report_days
 from tallyworth.operators.savings import carry_savings, cumulative_injections
 from tallyworth.operators.series import stack, to_date
 from tallyworth.schemas import PORTFOLIO_DAY
+from tallyworth.workspace import partitions_for
 
 _CLASS = ("portfolio_id", "account_class")
 
@@ -120,8 +121,12 @@ def report_reconciliation(
         .agg(total("amount").alias("holdings_total"))
     )
     dates = valuation_date(asset_values)
+    partitions = partitions_for(ledger, cash_accounts)
+    # Dealt out by day first, the ledger is netted a bounded share at a time, not a file at a time.
+    entries = ledger.repartition(partitions, *PORTFOLIO_DAY)
     # Gross assets on a day depend on no other day's prices.
-    days = report_days(ledger, at_valuation_date(asset_values, dates), cash_accounts, conventions)
+    days = report_days(entries, at_valuation_date(asset_values, dates), cash_accounts, conventions)
+    days = days.repartition(partitions, "portfolio_id")
     history = carry_savings(cumulative_injections(days), "traded").select(
         *PORTFOLIO_DAY, recorded_assets().alias("history_total")
     )

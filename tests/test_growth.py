@@ -246,3 +246,10 @@ def test_peaks_and_recoveries_are_found_with_one_sort(spark):
         (2, ends[0], 4, ends[3], 1, 0.75, None),
     ]
     assert len(re.findall(r"Sort \[.*month_end", final_plan(falls))) == 1
+
+
+def test_more_trading_days_are_reconciled_by_more_tasks(spark, example, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    given, activity = example(**traded_monthly(10)), Activity(spark)
+    assert given.answer("report_reconciliation", "history_total agrees") == [(240, True)] * 10
+    assert activity.most_rows_received() < 400
