@@ -13,18 +13,23 @@ from tallyworth.operators.assets import listed_codes
 from tallyworth.operators.co_occurrence import co_occurrences
 from tallyworth.operators.joins import lookup
 from tallyworth.operators.sliced_window import SlicedWindow
-from tallyworth.workspace import materialize
+from tallyworth.workspace import materialize, partitions_for
+
+# Slices are dealt to tasks by hash, so a task must have room for several.
+_WORTHS_PER_SLICE = 125_000
 
 
 def net_worth_ranking(monthly: DataFrame) -> DataFrame:
     """Each portfolio's `place` by net worth at every month end, and the places gained in a month.
 
     Ties share a place. A month holds every portfolio, so its distinct net worths are ranked in
-    slices and never in one task.
+    slices and never in one task. More rows make more slices, not larger ones.
     """
     worths = materialize(monthly.select("portfolio_id", "month_end", "net_worth"))
-    levels = worths.groupBy("month_end", "net_worth").agg(F.count("*").alias("tied"))
-    richest_first = SlicedWindow(keys=["month_end"], order=[F.desc("net_worth")])
+    partitions = partitions_for(worths, per_task=_WORTHS_PER_SLICE)
+    level = ["month_end", "net_worth"]
+    levels = worths.repartition(partitions, *level).groupBy(*level).agg(F.count("*").alias("tied"))
+    richest_first = SlicedWindow(["month_end"], [F.desc("net_worth")], partitions)
     reached, peers = F.col("reached"), F.col("reached_overall")
     places = richest_first.running_sums(richest_first.slice(levels), reached=F.col("tied")).select(
         "month_end",
@@ -34,7 +39,8 @@ def net_worth_ranking(monthly: DataFrame) -> DataFrame:
         ratio(peers - reached, peers).alias("share_below"),
     )
     previous_place = F.lag("place").over(in_order(["portfolio_id"], "month_end"))
-    return lookup(worths, places, ["month_end", "net_worth"]).select(
+    placed = lookup(worths, places, level).repartition(partitions, "portfolio_id")
+    return placed.select(
         "portfolio_id", *places.columns, (previous_place - F.col("place")).alias("places_gained")
     )
 

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworth import workspace
+from tallyworth.analytics import peers
 from tallyworth.analytics.repair import repair_entries
 from tallyworth.analytics.trends import net_worth_drawdown
 from tallyworth.jobs import reviews
 from tallyworth.operators import positions
+from tallyworth.operators.sliced_window import SlicedWindow
 from tallyworth.plans import catalog
 from tallyworth.sources.tables import Tables
 from tests.activity import Activity
@@ -248,6 +250,28 @@ def test_peaks_and_recoveries_are_found_with_one_sort(spark):
     assert len(re.findall(r"Sort \[.*month_end", final_plan(falls))) == 1
 
 
+def test_more_net_worths_are_ranked_by_more_tasks(example, monkeypatch):
+    monkeypatch.setattr(peers, "_WORTHS_PER_SLICE", 100, raising=False)
+    tables = priced_twice(200)
+    tables["cash_accounts"].append(balance("2020-12-01", 199, portfolio_id=0))
+    given = example(**tables)
+    places = given.answer("net_worth_ranking", "month_end portfolio_id place places_gained")
+    overtaken = [(201 - owner, -1) for owner in range(1, 199)]
+    assert [row[2:] for row in places[-200:]] == [(1, 199), *overtaken, (1, 0)]
+    rows = rows_by_task(given, "net_worth_ranking")
+    assert sum(rows) == 200 * 12 and max(rows) < 400
+
+
+def test_a_sliced_window_keeps_its_number_of_tasks_in_every_step(spark):
+    window, activity = SlicedWindow(["key"], ["id"], partitions=40), Activity(spark)
+    rows = window.slice(spark.range(4000).withColumn("key", F.col("id") % 2))
+    rows = window.lag(window.running_sums(rows, seen=F.lit(1)), "before", "id")
+    assert sorted(rows.select("id", "seen", "seen_overall", "before").collect()) == [
+        (at, at // 2 + 1, 2000, at - 2 if at > 1 else None) for at in range(4000)
+    ]
+    assert activity.most_rows_received() < 800
+
+
 def test_more_trading_days_are_reconciled_by_more_tasks(spark, example, monkeypatch):
     monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
     given, activity = example(**traded_monthly(10)), Activity(spark)
